@@ -1,0 +1,26 @@
+-- uses: staged
+WITH last_ids AS (
+    SELECT 'header' AS record_type, coalesce(greatest(
+        (SELECT max(header_interface_id) FROM staged),
+        (SELECT max(header_interface_id) FROM interface_rows),
+        (SELECT max(interface_id) FROM interface_rows WHERE record_type = 'header')
+    ), 0) AS last_id
+    UNION ALL
+    SELECT 'line', coalesce(greatest(
+        (SELECT max(interface_transaction_id) FROM staged),
+        (SELECT max(interface_id) FROM interface_rows WHERE record_type = 'line')
+    ), 0)
+), numbered AS (
+    SELECT *, if(pending, last_id + row_number() OVER (PARTITION BY record_type, pending ORDER BY row_id), NULL) AS id
+    FROM staged JOIN last_ids USING (record_type)
+)
+SELECT record_type, row_id, shipment_header_id,
+       count(*) FILTER (record_type = 'header') OVER shipment AS header_count,
+       id AS interface_id,
+       CASE WHEN record_type = 'header' THEN id
+            WHEN header_count = 1
+                THEN max(coalesce(id, header_interface_id)) FILTER (record_type = 'header') OVER shipment
+            ELSE header_interface_id END AS header_interface_id
+FROM numbered
+WINDOW shipment AS (PARTITION BY shipment_header_id)
+QUALIFY pending
