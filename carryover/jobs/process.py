@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover import status
@@ -13,12 +13,27 @@ from carryover.jobs.ids import all_interface_rows
 from carryover.jobs.steps import StepSummary
 from carryover.plans.import_groups import InterfacedHeaders, list_groups, with_group_ids
 from carryover.plans.load import INTERFACES, PRESENT, REJECTED, Interface, after_load, judge
-from carryover.plans.staging import STAGING_TABLE
+from carryover.plans.staging import STAGING_TABLE, Staging
 from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace, partition_of
 
 
+def _is_candidate(settings: Settings) -> Column:
+    return status.has_status(status.VALIDATED) & settings.in_range
+
+
+def _verdicts(workspace: Workspace, settings: Settings, interface: Interface) -> DataFrame:
+    candidates = workspace.read(STAGING_TABLE[interface.record_type]).where(_is_candidate(settings))
+    loaded_ids = all_interface_rows(workspace).where(F.col("record_type") == interface.record_type)
+    return judge(candidates, loaded_ids, interface)
+
+
+def foresee_load(workspace: Workspace, settings: Settings) -> Staging:
+    """Per validated header and line, the ``outcome`` and ``reason`` that a load would give it now."""
+    return Staging(*[_verdicts(workspace, settings, interface) for interface in INTERFACES])
+
+
 def load_interface(workspace: Workspace, settings: Settings, interface: Interface) -> Counts:
     """Load the run's validated rows of one record type, keep the rejects, and update their statuses.
 
@@ -26,10 +41,8 @@ def load_interface(workspace: Workspace, settings: Settings, interface: Interfac
     written, so the wide staged rows meet only those few and need no shuffle.
     """
     record_type, staging_table = interface.record_type, STAGING_TABLE[interface.record_type]
-    staged, is_candidate = workspace.read(staging_table), status.has_status(status.VALIDATED) & settings.in_range
-    candidates = staged.where(is_candidate)
-    loaded_ids = all_interface_rows(workspace).where(F.col("record_type") == record_type)
-    verdicts = judge(candidates, loaded_ids, interface).withColumns(
+    staged, is_candidate = workspace.read(staging_table), _is_candidate(settings)
+    verdicts = _verdicts(workspace, settings, interface).withColumns(
         {"run_id": F.lit(settings.run_id), "record_type": F.lit(record_type)}
     )
     outcome = F.col("outcome")
@@ -40,14 +53,15 @@ def load_interface(workspace: Workspace, settings: Settings, interface: Interfac
         return workspace.read("load_log", [path for path in logged.paths if partition_of(path) in outcomes])
 
     if logged.count:
-        accepted = candidates.join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
+        accepted = staged.where(is_candidate).join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
         updated = after_load(staged, is_candidate, logged_as(REJECTED))
-        side_by_side(
-            workspace.spark,
-            lambda: workspace.append(interface.table, interface.rows_for(accepted, settings.now)),
-            lambda: workspace.append(interface.rejects_table, updated.where("reason IS NOT NULL")),
-            lambda: workspace.replace(staging_table, updated),
-        )
+        writes = [
+            partial(workspace.append, interface.table, interface.rows_for(accepted, settings.now)),
+            partial(workspace.replace, staging_table, updated),
+        ]
+        if rejected:
+            writes.append(partial(workspace.append, interface.rejects_table, updated.where("reason IS NOT NULL")))
+        side_by_side(workspace.spark, *writes)
     return Counts("PROCESS", record_type, logged.count - rejected, rejected)
 
 

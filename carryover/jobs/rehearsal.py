@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.jobs.audit import WORK, Counts
-from carryover.jobs.ids import all_interface_rows
+from carryover.jobs.process import foresee_load
 from carryover.jobs.reconcile import import_counts, reconciled
 from carryover.jobs.steps import StepSummary
 from carryover.jobs.validate import validation_counts
@@ -17,12 +17,11 @@ from carryover.operators.frames import tagged_union
 from carryover.operators.lineage import materialize, store
 from carryover.plans import extract, validate
 from carryover.plans.legacy import Legacy, open_po_lines
-from carryover.plans.load import INTERFACES, REJECTED, judge
+from carryover.plans.load import REJECTED
 from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, Staging
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.settings import Settings
-from carryover.sources.schemas import shipment_attributes, transaction_attributes
 from carryover.sources.workspace import Workspace
 
 
@@ -35,8 +34,8 @@ def _count(run_mode: str, staging: Staging, aggregates: Mapping[str, Column]) ->
 def _extract_counts(legacy: Legacy, settings: Settings) -> list[Counts]:
     usable = extract.has_clear_distribution()
     gathered = extract.work_rows(legacy, open_po_lines(legacy.po_lines).where(settings.in_range))
-    line_attributes = [*shipment_attributes("_11i"), *transaction_attributes("_11i_txn")]
-    stored = store(gathered.drop(*line_attributes), usable=F.count_if(usable))
+    no_attributes = {name: F.lit(None).cast("array<string>") for name in gathered.columns if name.endswith("_attributes")}
+    stored = store(gathered.withColumns(no_attributes), usable=F.count_if(usable))
     work = stored.rows.where(usable)
     lines = store(extract.receipt_lines(work, legacy.masters).select(SHIPMENT, "vendor_site_code"))
     return [
@@ -49,9 +48,13 @@ def _extract_counts(legacy: Legacy, settings: Settings) -> list[Counts]:
 def _validate_counts(staging: Staging, target: Target) -> list[Counts]:
     selected = status.is_pending() & target.settings.in_range
     chosen, columns = staging.where(selected), (SHIPMENT, "header_interface_id", "process_status", "error_message")
-    checked = materialize(validate.check_headers(chosen.headers, target).select(*columns))
-    headers = validate.with_unselected(checked, staging.headers, selected)
-    checked = materialize(validate.check_lines(chosen.lines, headers, target).select(*columns))
+    headers, lines = side_by_side(
+        staging.lines.sparkSession,
+        lambda: materialize(validate.check_headers(chosen.headers, target).select(*columns)),
+        lambda: materialize(validate.check_lines_alone(chosen.lines, target).select(*columns)),
+    )
+    headers = validate.with_unselected(headers, staging.headers, selected)
+    checked = validate.check_parentage(lines, headers)
     lines, failed = validate.with_unselected(checked, staging.lines, selected), validate.failed_shipments(checked)
     final = Staging(
         validate.fail_with_shipment(headers, failed, HEADER), validate.fail_with_shipment(lines, failed, LINE)
@@ -59,15 +62,9 @@ def _validate_counts(staging: Staging, target: Target) -> list[Counts]:
     return _count("VALIDATE", final, validation_counts())
 
 
-def _process_counts(workspace: Workspace, staging: Staging, settings: Settings) -> list[Counts]:
-    candidates = staging.where(status.has_status(status.VALIDATED) & settings.in_range)
-    loaded = all_interface_rows(workspace)
-    verdicts = [
-        judge(candidates[interface.record_type], loaded.where(F.col("record_type") == interface.record_type), interface)
-        for interface in INTERFACES
-    ]
+def _process_counts(verdicts: Staging) -> list[Counts]:
     rejected = F.col("outcome") == REJECTED
-    return _count("PROCESS", Staging(*verdicts), {"ok": F.count_if(~rejected), "failed": F.count_if(rejected)})
+    return _count("PROCESS", verdicts, {"ok": F.count_if(~rejected), "failed": F.count_if(rejected)})
 
 
 def rehearse(workspace: Workspace, settings: Settings) -> StepSummary:
@@ -77,7 +74,7 @@ def rehearse(workspace: Workspace, settings: Settings) -> StepSummary:
         workspace.spark,
         lambda: _extract_counts(Legacy.read(workspace), settings),
         lambda: _validate_counts(staging, Target(workspace, settings)),
-        lambda: _process_counts(workspace, staging, settings),
+        lambda: _process_counts(foresee_load(workspace, settings)),
         lambda: _count("IMPORT", reconciled(staging, workspace.sources), import_counts()),
     )
     return StepSummary([counts for stage in stages for counts in stage])

@@ -11,6 +11,8 @@ from carryover import status
 from carryover.jobs.audit import Counts
 from carryover.jobs.ids import last_interface_ids, note_interface_id
 from carryover.jobs.steps import StepSummary
+from carryover.operators.lineage import materialize
+from carryover.operators.ordered import number_rows
 from carryover.plans import validate as plan
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, RECORD_TYPES, SHIPMENT, STAGING_TABLE, Staging
 from carryover.plans.target import Target
@@ -73,10 +75,15 @@ def check_staged_headers(workspace: Workspace, target: Target) -> DataFrame:
 
 
 def check_staged_lines(workspace: Workspace, target: Target) -> DataFrame:
-    """Run the line rules alone, under the headers as stored; return the lines that were checked."""
-    selected, staging = _selected(target.settings), Staging.read(workspace)
-    lines = staging.lines.where(selected)
-    results = plan.check_lines(lines, staging.headers, target).selectExpr("row_id", *plan.LINE_RESULTS)
+    """Run the header and line rules and store the results, no failure spreading; return the checked lines."""
+    selected = _selected(target.settings)
+    lines = workspace.read("staged_lines").where(selected)
+    results, _ = side_by_side(
+        workspace.spark,
+        lambda: materialize(plan.check_lines_alone(lines, target).selectExpr("row_id", SHIPMENT, *plan.LINE_RESULTS)),
+        lambda: check_staged_headers(workspace, target),
+    )
+    results = plan.check_parentage(results, workspace.read("staged_headers"))
     return _update_selected(workspace, LINE, selected, plan.merge_results(lines, results))
 
 
@@ -84,12 +91,7 @@ def assign_interface_ids(workspace: Workspace, settings: Settings) -> Staging:
     """Give the run's pending rows fresh interface ids without checking them; return those rows."""
     selected, staging = _selected(settings), Staging.read(workspace)
     chosen, last_ids = staging.where(selected), last_interface_ids(workspace)
-
-    def numbered(record_type: str) -> DataFrame:
-        ids = plan.with_interface_ids(chosen[record_type].select("row_id"), record_type, last_ids)
-        return plan.merge_results(chosen[record_type], ids)
-
-    headers, lines = side_by_side(workspace.spark, *[partial(numbered, kind) for kind in RECORD_TYPES])
+    headers, lines = (number_rows(chosen[kind], "row_id", INTERFACE_ID[kind], last_ids[kind] + 1) for kind in RECORD_TYPES)
     parents = headers.select(SHIPMENT, "process_status", "header_interface_id")
     updated = Staging(headers, plan.under_headers(lines, plan.with_unselected(parents, staging.headers, selected)))
     writes = [partial(_update_selected, workspace, kind, selected, updated[kind]) for kind in RECORD_TYPES]

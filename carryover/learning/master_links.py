@@ -47,7 +47,7 @@ def _name_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
         new.selectExpr("block", "number", "plain AS known"), ["block", "number"]
     )
     truth = same_master.select("block", "sought", "known").distinct().withColumn("label", F.lit(1))
-    pairs = similar_texts(old.withColumnRenamed("plain", "sought"), new.withColumnRenamed("plain", "known"), "block")
+    pairs = similar_texts(old.withColumnRenamed("plain", "sought"), new.withColumnRenamed("plain", "known"), "block", segments=4)
     same_figures = "regexp_replace(sought, '[^0-9]', '') = regexp_replace(known, '[^0-9]', '')"
     return pairs.join(truth, ["block", "sought", "known"], "full").selectExpr(
         "block",

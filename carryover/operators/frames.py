@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,10 +31,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).drop("id"), schema).limit(0)
 
 
+def literal_array(rows: Iterable[Mapping[str, Any]], columns: str) -> Column:
+    """A constant array of structs, with their fields given as DDL."""
+    return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A handful of rows, such as audit counts, with columns given as DDL. Needs no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, columns)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Numbering and running aggregates over ordered rows, however many rows one key has.
+"""Numbering and running aggregates without ever bringing a whole table, or a hot key, into one task.
 
-The rows are cut into slices of about equal size along their sort order, so a hot key spreads over many
-tasks. Each slice is worked alone, and what it inherits from the slices before it comes from a summary with
-one row per slice. That summary is bounded by the number of shuffle partitions, not by the data.
+The rows are cut into slices of about equal size. Each slice is worked alone, and what it inherits from the
+slices before it comes from a summary with one row per slice, whose size does not depend on the data.
 """
 
 from __future__ import annotations
@@ -16,17 +15,21 @@ from carryover.operators.lineage import materialize
 
 SLICE = "_slice"
 
+# Fixed, so that the numbers do not depend on the cluster or on how the input is divided into files.
+_NUMBERING_SLICES = 8192
 
-def number_rows(rows: DataFrame, order: str, name: str, first: int = 1) -> DataFrame:
-    """Set ``name`` to consecutive integers from ``first``, following a column of unique values."""
-    in_order = rows.repartitionByRange(order).sortWithinPartitions(order)
-    sliced = materialize(
-        in_order.withColumns({SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    sizes = sliced.groupBy(SLICE).agg(F.expr("count(*) AS size"), F.expr("min(_place) AS start"))
-    offsets = sizes.selectExpr(SLICE, f"sum(size) OVER (ORDER BY {SLICE}) - size - start AS _offset")
-    numbered = sliced.join(F.broadcast(offsets), SLICE).withColumn(name, F.expr("_place + _offset") + first)
-    return numbered.drop(SLICE, "_place", "_offset")
+
+def number_rows(rows: DataFrame, key: str, name: str, first: int = 1, keys: DataFrame | None = None) -> DataFrame:
+    """Set ``name`` to consecutive integers from ``first``. The same unique keys always get the same numbers.
+
+    The keys are read twice. If ``rows`` are costly to compute, pass a cheaper frame with the same ``keys``.
+    """
+    slice_of_row = F.expr(f"pmod(xxhash64({key}), {_NUMBERING_SLICES})")
+    sizes = (rows if keys is None else keys).groupBy(slice_of_row.alias(SLICE)).count()
+    offsets = sizes.selectExpr(SLICE, f"sum(count) OVER (ORDER BY {SLICE}) - count + {first - 1} AS _offset")
+    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(key))
+    placed = rows.withColumn(SLICE, slice_of_row).withColumn(name, place)
+    return placed.join(F.broadcast(offsets), SLICE).withColumn(name, F.expr(f"_offset + {name}")).drop(SLICE, "_offset")
 
 
 class RunningWindow:

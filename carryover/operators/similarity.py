@@ -13,41 +13,46 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.frames import literal_array
+
 MAX_EDITS = 2
-_SEGMENTS = 8
 
 
-def _signatures(texts: DataFrame, column: str, max_shift: int) -> DataFrame:
-    """One ``signature`` per choice of two segments and of the amounts by which edits made them longer."""
+def _signatures(rows: DataFrame, block: str, column: str, segments: int, max_shift: int) -> DataFrame:
+    """One ``signature`` per text, choice of two segments, and amounts by which edits made those longer."""
     shifts = range(-max_shift, max_shift + 1)
-    choices = ", ".join(
-        f"({first}, {second}, {first_shift}, {first_shift + second_shift})"
-        for first, second in combinations(range(_SEGMENTS), 2)
+    choices = [
+        {"first": first, "second": second, "middle_shift": first_shift, "tail_shift": first_shift + second_shift}
+        for first, second in combinations(range(segments), 2)
         for first_shift, second_shift in product(shifts, shifts)
         if abs(first_shift) + abs(second_shift) <= max_shift
-    )
-    known_length = f"(length({column}) - tail_shift)"
+    ]
 
     def start_of(segment: str) -> str:
-        return f"CAST(({segment}) * {known_length} div {_SEGMENTS} AS INT)"
+        return f"CAST(({segment}) * (size - tail_shift) div {segments} AS INT)"
 
     head = f"substring({column}, 1, {start_of('first')})"
     middle_start = start_of("first + 1")
     middle = f"substring({column}, {middle_start} + middle_shift + 1, {start_of('second')} - {middle_start})"
     tail = f"substring({column}, {start_of('second + 1')} + tail_shift + 1)"
-    exploded = texts.selectExpr("*", f"inline(array({choices})) AS (first, second, middle_shift, tail_shift)")
+    # The texts are about to multiply, which adaptive execution cannot foresee when it merges partitions.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.select(block, column).dropna().distinct().repartition(partitions, column)
+    layout = "first int, second int, middle_shift int, tail_shift int"
+    exploded = texts.withColumn("size", F.length(column)).select("*", F.inline(literal_array(choices, layout)))
     return exploded.selectExpr(
-        *texts.columns, f"xxhash64({known_length}, first, second, {head}, {middle}, {tail}) AS signature"
+        block, column, f"xxhash64(size - tail_shift, first, second, {head}, {middle}, {tail}) AS signature"
     )
 
 
-def similar_texts(sought: DataFrame, known: DataFrame, block: str) -> DataFrame:
+def similar_texts(sought: DataFrame, known: DataFrame, block: str, segments: int = 8) -> DataFrame:
     """All pairs of a ``sought`` and a ``known`` text of one ``block`` within ``MAX_EDITS``, with ``distance``.
 
-    The inputs hold their texts in columns named ``sought`` and ``known``. Edits count in code points.
+    The inputs hold their texts in columns named ``sought`` and ``known``. Edits count in code points. The
+    number of segments does not change the result: more make more keys, but fewer false candidates.
     """
-    probes = _signatures(sought.select(block, "sought").dropna().distinct(), "sought", MAX_EDITS)
-    index = _signatures(known.select(block, "known").dropna().distinct(), "known", 0)
-    pairs = probes.join(index, [block, "signature"]).drop("signature").distinct()
-    distance = F.levenshtein("sought", "known", MAX_EDITS)
-    return pairs.withColumn("distance", distance).where("distance >= 0")
+    probes = _signatures(sought, block, "sought", segments, MAX_EDITS)
+    index = _signatures(known, block, "known", segments, 0)
+    # Size estimates do not see the multiplying either, so neither side may be chosen for a broadcast.
+    pairs = probes.join(index.hint("merge"), ["signature", block]).drop("signature").distinct()
+    return pairs.withColumn("distance", F.levenshtein("sought", "known", MAX_EDITS)).where("distance >= 0")

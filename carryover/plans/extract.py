@@ -15,18 +15,23 @@ from carryover.functions.text import like_prefix
 from carryover.operators.groups import distinct_keys, latest_per_key
 from carryover.plans.legacy import Legacy, is_former_employee, is_receipt, master, receipt_quantity
 from carryover.plans.staging import SHIPMENT, Staging
-from carryover.sources.schemas import PO_LINE_KEY, PO_LINE_SLOTS, shipment_attributes, transaction_attributes
+from carryover.sources.schemas import PO_LINE_KEY, po_line_attributes, shipment_attributes, transaction_attributes
 
 # On a work row these describe the shipment header; a staged line takes them from its own transaction.
 _PARTY_COLUMNS = ("vendor_num", "vendor_name", "employee_number", "employee_name")
 
 
-def _renamed(old_names: list[str], new_names: list[str]) -> list[str]:
-    return [f"{old} AS {new}" for old, new in zip(old_names, new_names)]
+def _packed(columns: list[str], name: str) -> str:
+    """The forty attributes only ride along. As four arrays, each join copies them in four blocks."""
+    return f"array({', '.join(columns)}) AS {name}"
 
 
-def _as_new(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"process_status": F.lit(status.NEW), "process_stage": F.lit(status.EXTRACT_STAGE)})
+def _unpacked(name: str, columns: list[str]) -> list[str]:
+    return [f"{name}[{place}] AS {column}" for place, column in enumerate(columns)]
+
+
+def _as_new(rows: DataFrame, *attributes: str) -> DataFrame:
+    return rows.selectExpr("*", f"'{status.NEW}' AS process_status", f"'{status.EXTRACT_STAGE}' AS process_stage", *attributes)
 
 
 def distribution_count() -> Column:
@@ -57,7 +62,7 @@ def work_rows(legacy: Legacy, po_lines: DataFrame) -> DataFrame:
         receipt_quantity().alias("receipt_quantity"),
         distribution_count().alias("distribution_count"),
         F.when(distribution_count() == 1, F.get("distribution_nums", 0)).alias("po_distribution_num"),
-        *[F.expr(f"line_attribute{slot}_r12 AS attribute{slot}_r12_txn") for slot in PO_LINE_SLOTS],
+        F.expr(_packed(po_line_attributes("_r12", prefix="line_"), "po_line_attributes")),
     )
     receipts = legacy.transactions.where(is_receipt()).selectExpr(
         "transaction_id",
@@ -72,25 +77,29 @@ def work_rows(legacy: Legacy, po_lines: DataFrame) -> DataFrame:
         "location_id",
         "deliver_to_location_id",
         "reason_id",
-        *_renamed(transaction_attributes(), transaction_attributes("_11i_txn")),
-    )
-    lines = legacy.shipment_lines.withColumnsRenamed(dict(zip(shipment_attributes(), shipment_attributes("_11i"))))
-    headers = legacy.shipment_headers.withColumnsRenamed(
-        dict(zip(shipment_attributes(), shipment_attributes("_header")))
+        _packed(transaction_attributes(), "transaction_attributes"),
     )
-    masters = legacy.masters
-    ship_to = master(
-        masters, "location", "ship_to_location_id", ship_to_location_code="code", ship_to_organization_id="parent_id"
-    )
-    rows = (
+    return (
         receipts.join(orders, list(PO_LINE_KEY))
-        .join(headers, SHIPMENT)
-        .where(like_prefix(F.col("legacy_po_number"), F.col("attribute9_header")))
-        .join(lines, [SHIPMENT, "shipment_line_id"])
-        .join(ship_to, "ship_to_location_id")
-        .join(master(masters, "terms", "payment_terms_id", payment_terms="name"), "payment_terms_id", "left")
+        .join(_shipment_lines(legacy), [SHIPMENT, "shipment_line_id"])
+        .join(_shipment_headers(legacy), SHIPMENT)
+        .where(like_prefix(F.col("legacy_po_number"), F.col("typed_po_number")))
     )
-    return _with_parties(rows, masters, "vendor_id", "vendor_site_id", "employee_id")
+
+
+def _shipment_lines(legacy: Legacy) -> DataFrame:
+    key = "ship_to_location_id"
+    ship_to = master(legacy.masters, "location", key, ship_to_location_code="code", ship_to_organization_id="parent_id")
+    attributes = shipment_attributes()
+    return legacy.shipment_lines.selectExpr("*", _packed(attributes, "line_attributes")).drop(*attributes).join(ship_to, key)
+
+
+def _shipment_headers(legacy: Legacy) -> DataFrame:
+    attributes = shipment_attributes()
+    headers = legacy.shipment_headers.selectExpr("*", "attribute9 AS typed_po_number", _packed(attributes, "header_attributes"))
+    terms = master(legacy.masters, "terms", "payment_terms_id", payment_terms="name")
+    with_terms = headers.drop(*attributes).join(terms, "payment_terms_id", "left")
+    return _with_parties(with_terms, legacy.masters, "vendor_id", "vendor_site_id", "employee_id")
 
 
 def _with_parties(rows: DataFrame, masters: DataFrame, vendor: str, site: str, employee: str) -> DataFrame:
@@ -119,11 +128,18 @@ def latest_receipts(work: DataFrame) -> DataFrame:
 def as_lines(latest: DataFrame, masters: DataFrame) -> DataFrame:
     """Turn work rows into staged lines, with the names and codes that validation will look up."""
     rows = _with_parties(latest.drop(*_PARTY_COLUMNS), masters, "txn_vendor_id", "txn_vendor_site_id", "txn_employee_id")
+    for kind, key, columns in (
+        ("location", "location_id", {"location_code": "code"}),
+        ("location", "deliver_to_location_id", {"deliverto": "code"}),
+        ("reason", "reason_id", {"reason_name": "name"}),
+        ("category", "category_id", {"category": "code"}),
+    ):
+        rows = rows.join(master(masters, kind, key, **columns), key, "left")
     return _as_new(
-        rows.join(master(masters, "location", "location_id", location_code="code"), "location_id", "left")
-        .join(master(masters, "location", "deliver_to_location_id", deliverto="code"), "deliver_to_location_id", "left")
-        .join(master(masters, "reason", "reason_id", reason_name="name"), "reason_id", "left")
-        .join(master(masters, "category", "category_id", category="code"), "category_id", "left")
+        rows,
+        *_unpacked("line_attributes", shipment_attributes("_11i")),
+        *_unpacked("transaction_attributes", transaction_attributes("_11i_txn")),
+        *_unpacked("po_line_attributes", po_line_attributes("_r12_txn")),
     )
 
 
@@ -146,9 +162,10 @@ def receipt_headers(work: DataFrame, lines: DataFrame) -> DataFrame:
         "ship_to_location_code",
         "ship_to_organization_id",
         "payment_terms",
-        *_renamed(shipment_attributes("_header"), shipment_attributes("_11i")),
+        "header_attributes",
     )
-    return _as_new(headers.distinct().join(lines.select(SHIPMENT, "vendor_site_code").distinct(), SHIPMENT))
+    paired = headers.distinct().join(lines.select(SHIPMENT, "vendor_site_code").distinct(), SHIPMENT)
+    return _as_new(paired, *_unpacked("header_attributes", shipment_attributes("_11i")))
 
 
 def not_among(rows: DataFrame, staged: DataFrame, key: str) -> DataFrame:

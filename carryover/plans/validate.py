@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from carryover import status
 from carryover.functions.text import empty_to_null, join_text
 from carryover.operators.groups import per_key
+from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
 from carryover.plans.attributes import derive_header_attributes, derive_line_attributes
 from carryover.plans.lookups import HEADER_RULES, LINE_RULES, Rule, apply_rules
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, update_where, with_remark
 from carryover.plans.target import Target
+from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
 
 # Error texts that do not come from a lookup.
@@ -34,7 +36,7 @@ def _filled_by(rules: Sequence[Rule]) -> list[str]:
     return [name for rule in rules for name in rule.fills]
 
 
-# The staged columns that ``check_headers`` and ``check_lines`` set.
+# The staged columns that ``check_headers`` and ``check_lines_alone`` set.
 HEADER_RESULTS = (
     *STATUS_COLUMNS,
     *_filled_by(HEADER_RULES),
@@ -104,22 +106,27 @@ def under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, headers: DataFrame, target: Target) -> DataFrame:
-    """Run every line rule and set ``LINE_RESULTS``. ``headers`` are all staged ones, already checked."""
-    rows = under_headers(apply_rules(lines, target, *LINE_RULES), headers)
-    texts = join_text(F.when(F.col("header_failed"), HEADER_FAILED), *_error_texts(target, LINE_RULES))
+def check_lines_alone(lines: DataFrame, target: Target) -> DataFrame:
+    """Run every line rule that does not depend on the header. Sets ``LINE_RESULTS``."""
     organizations = {"to_organization_id_r12": _organization(target, "to_organization_id")}
     if target.context.org_id is not None:
         organizations["from_organization_id_r12"] = _organization(target, "from_organization_id")
     return _with_verdict(
-        rows,
-        F.when(F.col("header_count") == 1, texts).otherwise(NO_SOLE_HEADER),
+        apply_rules(lines, target, *LINE_RULES),
+        join_text(*_error_texts(target, LINE_RULES)),
         org_id_r12=target.id("org_id"),
         user_id_r12=target.id("user_id"),
         **organizations,
     )
 
 
+def check_parentage(checked_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Fail lines unless they have exactly one header and it passed. ``headers`` are all staged ones."""
+    texts = join_text(F.when(F.col("header_failed"), HEADER_FAILED), F.col("error_message"))
+    message = F.when(F.col("header_count") == 1, texts).otherwise(NO_SOLE_HEADER)
+    return _with_verdict(under_headers(checked_lines, headers), message).selectExpr(*checked_lines.columns)
+
+
 def with_unselected(judged: DataFrame, staged: DataFrame, selected: Column) -> DataFrame:
     """Complete the judged rows with the same columns of the staged rows that were not selected."""
     return judged.unionByName(staged.where(~selected).selectExpr(*judged.columns))
@@ -141,11 +148,6 @@ def fail_with_shipment(rows: DataFrame, failed: DataFrame, record_type: str) ->
     ).drop("failed_lines")
 
 
-def with_interface_ids(rows: DataFrame, record_type: str, last_ids: Mapping[str, int]) -> DataFrame:
-    """Give rows consecutive interface ids above the last one used, in the order of their row ids."""
-    return number_rows(rows, "row_id", INTERFACE_ID[record_type], last_ids[record_type] + 1)
-
-
 def merge_results(staged: DataFrame, results: DataFrame) -> DataFrame:
     """The staged rows that have a result, with the result's columns in place of their own."""
     return staged.drop(*[name for name in results.columns if name != "row_id"]).join(results, "row_id")
@@ -154,16 +156,22 @@ def merge_results(staged: DataFrame, results: DataFrame) -> DataFrame:
 def validate_staging(staging: Staging, selected: Column, target: Target, last_ids: Mapping[str, int]) -> Staging:
     """All of staging after its ``selected`` rows have been checked, numbered and given their attributes.
 
-    The joins and the numbering see only the columns they need. Their result is stored once, and meets the
-    wide staged rows in a single join at the end.
+    The lookups and the numbering see only the columns they need. Their result is stored once, and meets
+    the wide staged rows in a single join at the end.
     """
     chosen, others = staging.where(selected), staging.where(~selected)
-    checked = check_headers(chosen.headers, target).selectExpr("row_id", SHIPMENT, *HEADER_RESULTS)
-    headers = with_interface_ids(checked, HEADER, last_ids)
-    checked = check_lines(chosen.lines, with_unselected(headers, staging.headers, selected), target)
-    lines = with_interface_ids(
-        checked.selectExpr("row_id", SHIPMENT, "header_interface_id", *LINE_RESULTS), LINE, last_ids
+
+    def checked(record_type: str, check: Callable[[DataFrame, Target], DataFrame], *results: str) -> DataFrame:
+        rows = check(chosen[record_type], target).selectExpr("row_id", SHIPMENT, "header_interface_id", *results)
+        first_id = last_ids[record_type] + 1
+        return materialize(number_rows(rows, "row_id", INTERFACE_ID[record_type], first_id, chosen[record_type]))
+
+    headers, lines = side_by_side(
+        staging.lines.sparkSession,
+        lambda: checked(HEADER, check_headers, *HEADER_RESULTS),
+        lambda: checked(LINE, check_lines_alone, *LINE_RESULTS),
     )
+    lines = check_parentage(lines, with_unselected(headers, staging.headers, selected))
     failed = failed_shipments(lines)
 
     def complete(record_type: str, derived: DataFrame, results: DataFrame) -> DataFrame:

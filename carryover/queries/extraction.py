@@ -12,12 +12,14 @@ from carryover.jobs import upkeep
 from carryover.jobs.audit import WORK
 from carryover.jobs.steps import run_step
 from carryover.operators.frames import literal_rows, union_all
+from carryover.plans import extract as plan
 from carryover.plans.id_ranges import UnusableSetting, configured_range_count, range_sizes, split_conversion_ids
+from carryover.plans.legacy import Legacy, open_po_lines
 from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, STAGING_TABLE, Staging
 from carryover.queries.common import CUTOVER, read, trial, with_old_row_ids
 from carryover.settings import Settings
-from carryover.sources.schemas import PO_LINE_KEY, PO_LINE_SLOTS, shipment_attributes, transaction_attributes
-from carryover.sources.workspace import Workspace
+from carryover.sources.schemas import PO_LINE_KEY, po_line_attributes, shipment_attributes, transaction_attributes
+from carryover.sources.workspace import Workspace, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ def extract_receipts(spark: SparkSession, folder: str, settings: Settings = CUTO
         "process_stage",
         *shipment_attributes("_11i"),
         *transaction_attributes("_11i_txn"),
-        *[f"attribute{slot}_r12_txn" for slot in PO_LINE_SLOTS],
+        *po_line_attributes("_r12_txn"),
     )
 
 
@@ -68,6 +70,15 @@ def extract_work_rows(spark: SparkSession, folder: str, settings: Settings = CUT
     )
 
 
+def quarantined_work_rows(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
+    """List the receipts that extraction sets aside because their PO line has several distributions."""
+    legacy = Legacy.read(open_tables(spark, folder))
+    gathered = plan.work_rows(legacy, open_po_lines(legacy.po_lines).where(settings.in_range))
+    return gathered.where(~plan.has_clear_distribution()).select(
+        "conversion_id", "transaction_id", SHIPMENT, *PO_LINE_KEY, "po_number", "distribution_count", "receipt_quantity"
+    )
+
+
 def extract_receipt_lines(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Stage the latest receipt of every open PO line, with its legacy names and codes."""
     workspace = Workspace.scratch(spark, folder)

@@ -46,6 +46,12 @@ def load_transaction_interface(spark: SparkSession, folder: str, settings: Setti
     return _load(spark, folder, settings, TRANSACTION_INTERFACE)
 
 
+def load_rejects(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
+    """List the validated rows that the interface tables would refuse, each with the rules that it breaks."""
+    verdicts = process.foresee_load(trial(spark, folder), settings)
+    return verdicts.records("row_id", "reason").dropna(subset="reason")
+
+
 def assign_import_groups(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Divide pending interface rows into import groups, and show how much smaller groups would fall."""
     workspace = trial(spark, folder)

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryover.queries.common import CUTOVER, read, staging_in, target_in
+from carryover.jobs.process import load
+from carryover.jobs.reconcile import reconcile
+from carryover.jobs.steps import run_step
+from carryover.jobs.validate import validate
+from carryover.operators.frames import tagged_union
+from carryover.queries.common import CUTOVER, read, staging_in, target_in, trial
 from carryover.reports import dependencies, staging_health
 from carryover.settings import Settings
 
@@ -19,6 +24,21 @@ def staging_state_violations(spark: SparkSession, folder: str) -> DataFrame:
     return staging_health.state_violations(staging_in(spark, folder))
 
 
+def status_transitions(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
+    """Try reconciling, validating and loading in turn, and count the status changes that each step makes."""
+    workspace, moves = trial(spark, folder), {}
+    for step in (reconcile, validate, load):
+        before = Staging.read(workspace)
+        run_step(workspace, settings, step)
+        moves[step.__name__] = staging_health.status_moves(before, Staging.read(workspace))
+    return tagged_union("step", moves)
+
+
+def half_loaded_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """List the shipments that reached the interface only in part, with the quantity left behind."""
+    return staging_health.half_loaded_shipments(staging_in(spark, folder))
+
+
 def staging_width_check(spark: SparkSession, folder: str) -> DataFrame:
     """List staged values that are wider than their columns, before a database refuses them."""
     return staging_health.too_wide_values(staging_in(spark, folder))

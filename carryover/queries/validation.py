@@ -35,10 +35,8 @@ def validate_headers(spark: SparkSession, folder: str, settings: Settings = CUTO
 def validate_lines(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Run every line rule on the pending lines, after their headers, but before failures spread."""
     workspace = trial(spark, folder)
-    target = Target(workspace, settings)
     with workspace.transaction():
-        jobs.check_staged_headers(workspace, target)
-        lines = jobs.check_staged_lines(workspace, target)
+        lines = jobs.check_staged_lines(workspace, Target(workspace, settings))
     return lines.select("row_id", SHIPMENT, *LINE_RESULTS)
 
 

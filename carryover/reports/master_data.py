@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.text import fill_in
-from carryover.operators.frames import literal_rows, union_all
+from carryover.operators.frames import literal_array, literal_rows, union_all
 from carryover.operators.groups import first_per_key, per_key
 from carryover.operators.lineage import materialize
 from carryover.operators.lookup import AMBIGUOUS, MISSING
@@ -95,17 +95,17 @@ def fix_plan(staging: Staging, target: Target, steps: int = 20) -> DataFrame:
     # A step that can free nothing takes the best gap that is left, which is always among the first few.
     fallbacks = gaps.orderBy("gap").limit(steps).selectExpr("array(gap) AS gaps", "0L AS count")
     blockers = materialize(gap_sets.unionByName(fallbacks))
-    blocked, plan = shipment_gaps.select(SHIPMENT).distinct().count(), []
+    blocked, fixed, plan = shipment_gaps.select(SHIPMENT).distinct().count(), [], []
     for step_no in range(1, steps + 1):
-        fixed = F.lit([f"{step['lookup']}:{step['legacy_value']}" for step in plan]).cast("array<string>")
-        unfixed = F.filter("gaps", lambda gap: ~F.array_contains(fixed, F.concat_ws(":", gap.lookup, gap.legacy_value)))
-        last_gaps = blockers.select(unfixed.alias("unfixed"), "count").where("size(unfixed) = 1")
-        gains = last_gaps.groupBy(F.col("unfixed")[0].alias("gap")).agg(F.sum("count").alias("freed"))
+        unfixed = F.array_except("gaps", literal_array(fixed, "fewer bigint, lookup string, legacy_value string"))
+        last_gaps = blockers.withColumn("unfixed", unfixed).where("size(unfixed) = 1")
+        gains = last_gaps.groupBy(F.expr("unfixed[0] AS gap")).agg(F.expr("sum(count) AS freed"))
         best = gains.orderBy(F.desc("freed"), "gap").first()
         if best is None:
             break
+        fixed.append(best.gap.asDict())
         blocked -= best.freed
-        plan.append({"step_no": step_no, **best.gap.asDict(), "freed_shipments": best.freed, "still_blocked": blocked})
+        plan.append({"step_no": step_no, **fixed[-1], "freed_shipments": best.freed, "still_blocked": blocked})
     columns = "step_no int, lookup string, legacy_value string, freed_shipments bigint, still_blocked bigint"
     return literal_rows(shipment_gaps.sparkSession, plan, columns)
 

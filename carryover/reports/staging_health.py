@@ -91,6 +91,31 @@ def state_violations(staging: Staging) -> DataFrame:
     return joined.select("record_type", "row_id", F.explode(violations).alias("violation"), SHIPMENT)
 
 
+def status_moves(before: Staging, after: Staging) -> DataFrame:
+    """How many rows went from which status to which in one step, and whether a step is ``allowed`` to."""
+    key = ["record_type", "row_id"]
+    old = before.records("row_id", "process_status").select(*key, status.status_label().alias("old_status"))
+    new = after.records("row_id", "process_status").select(*key, status.status_label().alias("new_status"))
+    moves = old.join(new, key).where("old_status <> new_status").groupBy("record_type", "old_status", "new_status")
+    allowed = has_status(status.IMPORT_ERROR, status.REPROCESS, column="new_status")
+    for old_status, new_statuses in status.NEXT_STATUSES.items():
+        allowed |= has_status(old_status, column="old_status") & has_status(*new_statuses, column="new_status")
+    return moves.agg(F.count("*").alias("row_count")).withColumn("allowed", allowed)
+
+
+def half_loaded_shipments(staging: Staging) -> DataFrame:
+    """Shipments of which some rows were loaded and others were not, as a reject of single rows leaves them."""
+    is_header, loaded = F.col("record_type") == HEADER, has_status(*status.LOADED)
+    shipments = staging.records(SHIPMENT, "process_status", "receipt_quantity").groupBy(SHIPMENT).agg(
+        F.count_if(is_header & loaded).alias("loaded_headers"),
+        F.count_if(is_header & ~loaded).alias("other_headers"),
+        F.count_if(~is_header & loaded).alias("loaded_lines"),
+        F.count_if(~is_header & ~loaded).alias("other_lines"),
+        F.zeroifnull(F.sum(F.when(~loaded, F.col("receipt_quantity")))).alias("quantity_behind"),
+    )
+    return shipments.where("loaded_headers + loaded_lines > 0 AND other_headers + other_lines > 0")
+
+
 def too_wide_values(staging: Staging) -> DataFrame:
     """Staged values that exceed the width of their column, in the unit that the column is declared in."""
 

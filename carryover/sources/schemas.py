@@ -36,9 +36,6 @@ TEXT_WIDTHS = {
     "error_message": MESSAGE_WIDTH,
 }
 
-# The transaction attribute slots that the PO line fills.
-PO_LINE_SLOTS = (1, 2, 5, 6)
-
 
 def shipment_attributes(suffix: str = "") -> list[str]:
     """Names of the eleven free-text columns of a shipment header or line."""
@@ -50,6 +47,11 @@ def transaction_attributes(suffix: str = "") -> list[str]:
     return [f"attribute{slot}{suffix}" for slot in range(1, 15)]
 
 
+def po_line_attributes(suffix: str, prefix: str = "") -> list[str]:
+    """Names of the four free-text columns that a transaction takes from its PO line."""
+    return [f"{prefix}attribute{slot}{suffix}" for slot in (1, 2, 5, 6)]
+
+
 def _of_type(data_type: T.DataType) -> Callable[..., list[T.StructField]]:
     return lambda *names: [T.StructField(name, data_type) for name in names]
 
@@ -61,6 +63,7 @@ def _layout(*columns: list[T.StructField]) -> T.StructType:
 _bigint = _of_type(T.LongType())
 _int = _of_type(T.IntegerType())
 _text = _of_type(T.StringType())
+_texts = _of_type(T.ArrayType(T.StringType()))
 _time = _of_type(T.TimestampNTZType())
 _quantity = _of_type(QUANTITY)
 
@@ -102,7 +105,7 @@ SOURCE_TABLES = {
         _of_type(T.ArrayType(T.LongType()))("distribution_nums"),
         _quantity("quantity", "quantity_received", "quantity_billed", "sum_inv_quantity"),
         _text("uom_code", "cancel_flag", "process_status"),
-        _text(*[f"line_attribute{slot}_r12" for slot in PO_LINE_SLOTS]),
+        _text(*po_line_attributes("_r12", prefix="line_")),
     ),
     "target_masters": _layout(
         _bigint("master_id"),
@@ -200,8 +203,7 @@ _WORK_ROWS = _layout(
     _bigint("from_organization_id", "to_organization_id", "ship_to_location_id", "ship_to_organization_id"),
     _text("ship_to_location_code", "vendor_num", "vendor_name", "payment_terms"),
     _text("employee_number", "employee_name"),
-    _text(*shipment_attributes("_header"), *shipment_attributes("_11i"), *transaction_attributes("_11i_txn")),
-    _text(*[f"attribute{slot}_r12_txn" for slot in PO_LINE_SLOTS]),
+    _texts("header_attributes", "line_attributes", "transaction_attributes", "po_line_attributes"),
 )
 
 # Tables that the jobs make.

@@ -30,6 +30,16 @@ STATUSES_OF_STAGE = {
     INTERFACE_STAGE: (INTERFACED, LOAD_ERROR, SUCCESS, IMPORT_ERROR),
 }
 
+# The statuses that one step can give to a row that has a status. Besides these, the import may refuse a row
+# of any status, and any row can be marked for re-extraction by hand.
+NEXT_STATUSES = {
+    NEW: (VALIDATED, VALIDATION_ERROR),
+    VALIDATION_ERROR: (VALIDATED,),
+    IMPORT_ERROR: (VALIDATED, VALIDATION_ERROR),
+    VALIDATED: (VALIDATION_ERROR, INTERFACED, LOAD_ERROR),
+    INTERFACED: (SUCCESS,),
+}
+
 
 def has_status(*statuses: str, column: str = "process_status") -> Column:
     """Whether a row has one of the statuses. They get edited by hand, so case is ignored; null has none."""
@@ -52,6 +62,6 @@ def is_pending() -> Column:
     return has_status(*PENDING)
 
 
-def status_label() -> Column:
+def status_label(column: str = "process_status") -> Column:
     """The status as reports show it: lower case, and 'none' where there is none."""
-    return F.coalesce(F.lower("process_status"), F.lit("none"))
+    return F.coalesce(F.lower(column), F.lit("none"))
