@@ -80,7 +80,7 @@ def check_staged_lines(workspace: Workspace, target: Target) -> DataFrame:
     lines = workspace.read("staged_lines").where(selected)
     results, _ = side_by_side(
         workspace.spark,
-        lambda: materialize(plan.check_lines_alone(lines, target).selectExpr("row_id", SHIPMENT, *plan.LINE_RESULTS)),
+        lambda: materialize(plan.check_lines_alone(lines, target).selectExpr(*plan.ROW_COLUMNS, *plan.LINE_RESULTS)),
         lambda: check_staged_headers(workspace, target),
     )
     results = plan.check_parentage(results, workspace.read("staged_headers"))

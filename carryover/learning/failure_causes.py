@@ -2,7 +2,8 @@
 
 Error texts are templates with names and numbers filled in, and they open with their subject. Within each
 subject, the rare words are dropped, which leaves the wording of the template. The common wordings then lead
-a cause each, unless they resemble a more common one, and every wording joins the leader most like it.
+a cause each, unless they resemble a more common one, and every wording joins the leader most like it. A
+wording that holds all of a more common leader joins it whatever it opens with, as after a prefix "Retry:".
 Nothing is linked through chains of resemblance, so one garbled text cannot merge two causes.
 """
 
@@ -25,12 +26,9 @@ MIN_LIKENESS = 0.6
 
 def error_texts(import_errors: DataFrame, staging: Staging) -> DataFrame:
     """Each error text of the import and each remark in staging, with its ``source`` and ``error_count``."""
-    texts = union_all(
-        [
-            import_errors.where("error_message IS NOT NULL").selectExpr("'import' AS source", "error_message AS error_text"),
-            error_remarks(staging).selectExpr("record_type AS source", "remark AS error_text"),
-        ]
-    )
+    from_import = import_errors.selectExpr("'import' AS source", "error_message AS error_text").dropna()
+    from_staging = error_remarks(staging).selectExpr("record_type AS source", "remark AS error_text")
+    texts = union_all([from_import, from_staging])
     return texts.groupBy("source", "error_text").agg(F.count("*").alias("error_count"))
 
 
@@ -58,14 +56,27 @@ def _leaders(wordings: DataFrame, subjects: DataFrame) -> DataFrame:
 
     by_frequency = F.sort_array(F.collect_list(F.struct((-F.col("errors")).alias("rarity"), "wording", "example")))
     candidates = per_key(_common(wordings, subjects), ["subject"], by_frequency.alias("candidates"))
-    return candidates.select("subject", F.aggregate("candidates", F.slice("candidates", 1, 0), consider).alias("leaders"))
+    leaders = F.aggregate("candidates", F.slice("candidates", 1, 0), consider)
+    return candidates.select(F.col("subject").alias("led_subject"), leaders.alias("leaders"))
 
 
-def group_by_cause(texts: DataFrame) -> DataFrame:
-    """Give each of the ``error_texts`` a ``cause_id``, an example as ``cause``, and the size of its cause.
+def _causes(wordings: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Per wording, the example of the leader that it joins, or its own if it resembles none."""
+    own = F.col("wording")
+
+    def score(leader: Column) -> Column:
+        likeness, same_subject = _likeness(leader.wording, own), F.col("led_subject") == F.col("subject")
+        held = (F.size(F.array_except(leader.wording, own)) == 0) & (-leader.rarity > F.col("errors"))
+        ranking = F.struct(held.alias("held"), likeness.alias("likeness"), leader.example.alias("example"))
+        return F.when((likeness >= MIN_LIKENESS) & (same_subject | held), ranking)
+
+    offers = wordings.withColumn("led_subject", F.explode_outer(own)).join(leaders, "led_subject", "left")
+    best = F.max(F.array_max(F.transform("leaders", score)))
+    return per_key(offers, ["subject", "wording", "errors"], F.coalesce(best.example, F.max("example")).alias("cause"))
 
-    A wording that resembles no leader is a cause of its own.
-    """
+
+def group_by_cause(texts: DataFrame) -> DataFrame:
+    """Give each of the ``error_texts`` a ``cause_id``, an example as ``cause``, and the size of its cause."""
     words = distinct_words(F.col("error_text"))
     texts = materialize(texts.withColumns({"words": words, "subject": F.coalesce(F.get(words, 0), F.lit(""))}))
     subjects = per_key(texts, ["subject"], F.sum("error_count").alias("subject_errors"))
@@ -73,14 +84,7 @@ def group_by_cause(texts: DataFrame) -> DataFrame:
     pattern = mask_digits(F.trim("error_text"))
     plainest = F.max_by(pattern, F.struct(-F.length(pattern), pattern))
     wordings = per_key(texts, ["subject", "wording"], F.sum("error_count").alias("errors"), plainest.alias("example"))
-    scores = F.transform(
-        "leaders", lambda leader: F.struct(_likeness(leader.wording, F.col("wording")).alias("likeness"), leader.example.alias("example"))
-    )
-    best = F.array_max(scores)
-    cause = F.when(best.likeness >= MIN_LIKENESS, best.example).otherwise(F.col("example"))
-    causes = materialize(
-        wordings.join(_leaders(wordings, subjects), "subject", "left").select("subject", "wording", "errors", cause.alias("cause"))
-    )
+    causes = materialize(_causes(wordings, _leaders(wordings, subjects)))
     sizes = per_key(causes, ["cause"], F.sum("errors").alias("cause_errors"))
     return texts.join(causes.join(sizes, "cause"), ["subject", "wording"]).select(
         F.xxhash64("cause").alias("cause_id"), "cause", "cause_errors", "source", "error_text", "error_count"

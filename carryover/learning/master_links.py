@@ -31,11 +31,12 @@ def _names(masters: DataFrame) -> DataFrame:
     """Every name that a master has had, reduced to its letters and digits."""
     plain = F.trim(F.regexp_replace(F.upper("name"), r"[^\p{L}\p{N}]+", " "))
     number = F.when(F.isnotnull("code"), F.concat_ws("/", "code", "code2"))
-    return masters.where(F.col("kind").isin(*KINDS)).select("kind", "master_id", number.alias("number"), "name", plain.alias("plain"))
+    linkable = masters.where(F.col("kind").isin(*KINDS)).select("kind", "master_id", "code", "code2", "name")
+    return linkable.withColumns({"number": number, "plain": plain})
 
 
 def _pooled(own: DataFrame, other: DataFrame, pool: Column) -> DataFrame:
-    """One row per pool and plain name. Namesakes are told apart later, so they make no extra pairs here."""
+    """Deal the masters whose number the other system has into pools; all the rest share the unlinked pool."""
     linked = distinct_keys(other, "kind", "number").withColumn("pool", pool)
     pooled = own.where("plain <> ''").join(linked, ["kind", "number"], "left").fillna({"pool": _UNLINKED_POOL})
     return materialize(pooled.withColumn("block", F.struct("kind", "pool")).distinct())
@@ -43,11 +44,9 @@ def _pooled(own: DataFrame, other: DataFrame, pool: Column) -> DataFrame:
 
 def _name_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pairs of similar names within a pool, with their features; ``label`` says if they share a number."""
-    same_master = old.selectExpr("block", "number", "plain AS sought").join(
-        new.selectExpr("block", "number", "plain AS known"), ["block", "number"]
-    )
-    truth = same_master.select("block", "sought", "known").distinct().withColumn("label", F.lit(1))
-    pairs = similar_texts(old.withColumnRenamed("plain", "sought"), new.withColumnRenamed("plain", "known"), "block", segments=4)
+    old, new = old.selectExpr("block", "number", "plain AS sought"), new.selectExpr("block", "number", "plain AS known")
+    truth = old.join(new, ["block", "number"]).selectExpr("block", "sought", "known", "1 AS label").distinct()
+    pairs = similar_texts(old, new, "block", segments=4)
     same_figures = "regexp_replace(sought, '[^0-9]', '') = regexp_replace(known, '[^0-9]', '')"
     return pairs.join(truth, ["block", "sought", "known"], "full").selectExpr(
         "block",
@@ -71,19 +70,32 @@ def _quality(scored: DataFrame) -> dict[str, float | None]:
 
 
 def _one_to_one(pairs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Pairs of masters that are each other's best choice; between namesakes the closer number decides."""
+    """The masters behind pairs of names, each linked once at the most.
+
+    A name that several masters share does not say which is meant. They are linked only if the first segment
+    of their numbers agrees.
+    """
 
     def side(masters: DataFrame, prefix: str, plain: str) -> DataFrame:
-        return masters.selectExpr(
-            "block", f"plain AS {plain}", f"master_id AS {prefix}_id", f"number AS {prefix}_number", f"name AS {prefix}_name"
+        unlinked = masters.where(F.col("pool") == _UNLINKED_POOL)
+        holders = per_key(unlinked, ["kind", "plain"], F.count_distinct("master_id").alias("holders"))
+        return unlinked.join(holders, ["kind", "plain"]).selectExpr(
+            "kind",
+            f"plain AS {plain}",
+            "explode(array(code, if(holders = 1, '', NULL))) AS evidence",
+            f"master_id AS {prefix}_id",
+            f"number AS {prefix}_number",
+            f"name AS {prefix}_name",
         )
 
-    links = pairs.join(side(old, "legacy", "sought"), ["block", "sought"]).join(side(new, "target", "known"), ["block", "known"])
-    links = links.withColumn("kind", F.col("block.kind"))
-    number_distance = F.levenshtein("legacy_number", "target_number").asc_nulls_last()
+    links = (
+        pairs.withColumn("kind", F.col("block.kind"))
+        .join(side(old, "legacy", "sought"), ["kind", "sought"])
+        .join(side(new, "target", "known"), ["kind", "known", "evidence"])
+    )
     columns = ["legacy_id", "legacy_number", "legacy_name", "target_id", "target_number", "target_name"]
     for key in ("legacy_id", "target_id"):
-        links = first_per_key(links, ["kind", key], [F.desc("chance"), number_distance, *columns], 1, "place")
+        links = first_per_key(links, ["kind", key], [F.desc("chance"), F.desc("evidence"), *columns], 1, "place")
     return links.select("kind", *columns, "distance", "chance")
 
 

@@ -42,9 +42,8 @@ def addressed_errors(errors: DataFrame) -> DataFrame:
 def complaints(errors: DataFrame, interface_rows: DataFrame) -> DataFrame:
     """The errors that count: those about a failed row, from the batch in which the row was last imported."""
     failed = interface_rows.where(status.has_import_status("ERROR"))
-    return addressed_errors(errors).join(
-        failed.select(*INTERFACE_ROW_KEY, "header_interface_id"), list(INTERFACE_ROW_KEY)
-    )
+    header_id = f"if(record_type = '{HEADER}', interface_id, header_interface_id) AS header_interface_id"
+    return addressed_errors(errors).join(failed.selectExpr(*INTERFACE_ROW_KEY, header_id), list(INTERFACE_ROW_KEY))
 
 
 def complaint_messages(counting_errors: DataFrame) -> DataFrame:

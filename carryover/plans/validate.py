@@ -29,6 +29,7 @@ FAILED_WITH_SHIPMENT = {
     LINE: " |One or More line(s) failed validation for this Header",
 }
 
+ROW_COLUMNS = ("row_id", SHIPMENT, "header_interface_id")
 STATUS_COLUMNS = ("process_status", "process_stage", "error_message")
 
 
@@ -162,7 +163,7 @@ def validate_staging(staging: Staging, selected: Column, target: Target, last_id
     chosen, others = staging.where(selected), staging.where(~selected)
 
     def checked(record_type: str, check: Callable[[DataFrame, Target], DataFrame], *results: str) -> DataFrame:
-        rows = check(chosen[record_type], target).selectExpr("row_id", SHIPMENT, "header_interface_id", *results)
+        rows = check(chosen[record_type], target).selectExpr(*ROW_COLUMNS, *results)
         first_id = last_ids[record_type] + 1
         return materialize(number_rows(rows, "row_id", INTERFACE_ID[record_type], first_id, chosen[record_type]))
 
