@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from carryover.jobs.audit import WORK, Counts
 from carryover.jobs.ids import add_staged_rows, keep_staged_rows
 from carryover.jobs.steps import StepSummary, run_step
-from carryover.operators.lineage import store
+from carryover.operators.lineage import materialize, store
 from carryover.operators.ranges import IdRange
 from carryover.plans import extract as plan
 from carryover.plans.id_ranges import configured_range_count, split_conversion_ids
@@ -100,7 +100,7 @@ def reextract(workspace: Workspace, settings: Settings) -> StepSummary:
     po_lines = unsettled_po_lines(legacy.po_lines).join(affected, list(PO_LINE_KEY), "left_semi")
     work_counts, _ = side_by_side(
         workspace.spark,
-        lambda: _replace_work_rows(workspace, legacy, po_lines),
+        lambda: _replace_work_rows(workspace, legacy, materialize(po_lines)),
         lambda: _keep_staging(workspace, staging.map(lambda rows: rows.join(marked.rows, SHIPMENT, "left_anti"))),
     )
     work = workspace.read("work_rows")

@@ -26,8 +26,9 @@ def import_counts() -> dict[str, Column]:
 def reconciled(staging: Staging, import_results: Tables) -> Staging:
     """Staging as it is once the interface rows and errors that the import left have been read back."""
     errors = plan.complaints(import_results.read("import_errors"), import_results.read("interface_rows"))
-    messages = materialize(plan.complaint_messages(errors))
-    return plan.with_import_errors(staging, messages).map(plan.with_successes)
+    messages = plan.complaint_messages(errors)
+    failures = materialize(plan.import_failures(staging, messages))
+    return Staging(*[plan.after_import(staging[record_type], failures, record_type) for record_type in RECORD_TYPES])
 
 
 def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:

@@ -13,7 +13,7 @@ from carryover.jobs.process import foresee_load
 from carryover.jobs.reconcile import import_counts, reconciled
 from carryover.jobs.steps import StepSummary
 from carryover.jobs.validate import validation_counts
-from carryover.operators.frames import tagged_union
+from carryover.operators.frames import tagged_union, union_all
 from carryover.operators.lineage import materialize, store
 from carryover.plans import extract, validate
 from carryover.plans.legacy import Legacy, open_po_lines
@@ -34,7 +34,8 @@ def _count(run_mode: str, staging: Staging, aggregates: Mapping[str, Column]) ->
 def _extract_counts(legacy: Legacy, settings: Settings) -> list[Counts]:
     usable = extract.has_clear_distribution()
     gathered = extract.work_rows(legacy, open_po_lines(legacy.po_lines).where(settings.in_range))
-    no_attributes = {name: F.lit(None).cast("array<string>") for name in gathered.columns if name.endswith("_attributes")}
+    attributes = [name for name in gathered.columns if name.endswith("_attributes")]
+    no_attributes = dict.fromkeys(attributes, F.lit(None).cast("array<string>"))
     stored = store(gathered.withColumns(no_attributes), usable=F.count_if(usable))
     work = stored.rows.where(usable)
     lines = store(extract.receipt_lines(work, legacy.masters).select(SHIPMENT, "vendor_site_code"))
@@ -53,12 +54,8 @@ def _validate_counts(staging: Staging, target: Target) -> list[Counts]:
         lambda: materialize(validate.check_headers(chosen.headers, target).select(*columns)),
         lambda: materialize(validate.check_lines_alone(chosen.lines, target).select(*columns)),
     )
-    headers = validate.with_unselected(headers, staging.headers, selected)
-    checked = validate.check_parentage(lines, headers)
-    lines, failed = validate.with_unselected(checked, staging.lines, selected), validate.failed_shipments(checked)
-    final = Staging(
-        validate.fail_with_shipment(headers, failed, HEADER), validate.fail_with_shipment(lines, failed, LINE)
-    )
+    checked, others = validate.settle_shipments(Staging(headers, lines), staging.where(~selected))
+    final = Staging(*[union_all([checked[record_type], others[record_type]]) for record_type in RECORD_TYPES])
     return _count("VALIDATE", final, validation_counts())
 
 

@@ -28,7 +28,8 @@ def refresh_lines(workspace: Workspace, settings: Settings) -> DataFrame:
         compared, others = staged.where(settings.in_range), staged.where(~settings.in_range)
         extracted = receipt_lines(workspace.read("work_rows"), workspace.read("legacy_masters"))
         actions = materialize(plan.refresh_actions(compared, extracted))
-        keep_staged_rows(workspace, LINE, others.unionByName(plan.lines_with_action(compared, actions, "keep", "locked")))
+        kept = plan.lines_with_action(compared, actions, "keep", "locked")
+        keep_staged_rows(workspace, LINE, others.unionByName(kept))
         add_staged_rows(workspace, LINE, plan.lines_with_action(extracted, actions, "insert", "replace"))
     return actions
 
@@ -38,7 +39,8 @@ def mark_stuck_shipments(workspace: Workspace) -> DataFrame:
     staging = Staging(*[workspace.read_as_stored(STAGING_TABLE[record_type]) for record_type in RECORD_TYPES])
     marked = staging.map(partial(plan.with_marks, stuck=materialize(plan.stuck_shipments(staging))))
     with workspace.transaction():
-        writes = [partial(workspace.replace, STAGING_TABLE[kind], empty_strings_to_null(marked[kind])) for kind in RECORD_TYPES]
+        stored = marked.map(empty_strings_to_null)
+        writes = [partial(workspace.replace, STAGING_TABLE[kind], stored[kind]) for kind in RECORD_TYPES]
         side_by_side(workspace.spark, *writes)
     return marked.records("row_id", SHIPMENT, "action", "old_status", "process_status").dropna(subset="action")
 

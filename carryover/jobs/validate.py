@@ -83,7 +83,8 @@ def check_staged_lines(workspace: Workspace, target: Target) -> DataFrame:
         lambda: materialize(plan.check_lines_alone(lines, target).selectExpr(*plan.ROW_COLUMNS, *plan.LINE_RESULTS)),
         lambda: check_staged_headers(workspace, target),
     )
-    results = plan.check_parentage(results, workspace.read("staged_headers"))
+    facts = plan.shipment_facts(Staging(workspace.read("staged_headers"), results))
+    results = plan.check_parentage(results.join(facts, SHIPMENT)).selectExpr("row_id", *plan.LINE_RESULTS)
     return _update_selected(workspace, LINE, selected, plan.merge_results(lines, results))
 
 
@@ -91,8 +92,10 @@ def assign_interface_ids(workspace: Workspace, settings: Settings) -> Staging:
     """Give the run's pending rows fresh interface ids without checking them; return those rows."""
     selected, staging = _selected(settings), Staging.read(workspace)
     chosen, last_ids = staging.where(selected), last_interface_ids(workspace)
-    headers, lines = (number_rows(chosen[kind], "row_id", INTERFACE_ID[kind], last_ids[kind] + 1) for kind in RECORD_TYPES)
-    parents = headers.select(SHIPMENT, "process_status", "header_interface_id")
-    updated = Staging(headers, plan.under_headers(lines, plan.with_unselected(parents, staging.headers, selected)))
+    headers = number_rows(chosen.headers, "row_id", INTERFACE_ID[HEADER], last_ids[HEADER] + 1)
+    lines = number_rows(chosen.lines, "row_id", INTERFACE_ID[LINE], last_ids[LINE] + 1)
+    all_headers = headers.unionByName(staging.headers.where(~selected))
+    lines = lines.join(plan.shipment_facts(Staging(all_headers, lines.limit(0))), SHIPMENT, "left")
+    updated = Staging(headers, lines.withColumn("header_interface_id", plan.inherited_header_id()))
     writes = [partial(_update_selected, workspace, kind, selected, updated[kind]) for kind in RECORD_TYPES]
     return Staging(*side_by_side(workspace.spark, *writes))

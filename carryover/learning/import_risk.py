@@ -25,7 +25,7 @@ _FEATURES = {
     "unit": "uom",
     "destination": "destination_type_code",
     "size": "coalesce(log1p(abs(double(receipt_quantity))), 0)",
-    "shape": "CASE WHEN receipt_quantity % 1 = 0 THEN 'whole' WHEN receipt_quantity IS NULL THEN 'none' ELSE 'part' END",
+    "shape": "CASE WHEN receipt_quantity % 1 = 0 THEN 'whole' WHEN receipt_quantity % 1 <> 0 THEN 'fraction' END",
 }
 # A value needs about this much evidence before half of its apparent effect is believed.
 _PRIOR_STRENGTH = 5.0
@@ -69,8 +69,10 @@ def predict_failures(workspace: Workspace, learn_before: Column) -> DataFrame:
     training_count, others = examples.metrics["training"], examples.rows.where(~is_training)
     if not training_count:
         return others.select("row_id", "subset", "label", F.lit(0.5).alias("risk"))
-    fitted = fit_logistic(examples.rows.where(is_training), list(_FEATURES), _PRIOR_STRENGTH / training_count, _HASH_SLOTS)
-    risks = with_chance(others, keep_model(workspace, MODEL, fitted), "risk").select("row_id", "subset", "label", "risk")
+    penalty = _PRIOR_STRENGTH / training_count
+    fitted = fit_logistic(examples.rows.where(is_training), list(_FEATURES), penalty, _HASH_SLOTS)
+    model = keep_model(workspace, MODEL, fitted)
+    risks = with_chance(others, model, "risk").select("row_id", "subset", "label", "risk")
     scored = store(risks, test_lines=F.count("label"), test_failures=F.count_if(F.col("label") == 1))
     area = None
     if 0 < scored.metrics["test_failures"] < scored.metrics["test_lines"]:

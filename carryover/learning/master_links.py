@@ -64,7 +64,8 @@ def _quality(scored: DataFrame) -> dict[str, float | None]:
     proposed, true = F.isnotnull("distance") & (F.col("chance") >= MIN_CHANCE), F.col("label") == 1
     right = F.count_if(proposed & true)
     (figures,) = scored.agg(
-        F.try_divide(right, F.count_if(proposed)).alias("precision"), F.try_divide(right, F.count_if(true)).alias("recall")
+        F.try_divide(right, F.count_if(proposed)).alias("precision"),
+        F.try_divide(right, F.count_if(true)).alias("recall"),
     ).collect()
     return figures.asDict()
 

@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = graph.rows.selectExpr("node", "node AS component").limit(0)
     for leaders in reversed(renamings):
         later = components.selectExpr("node AS component", "component AS final")
-        components = leaders.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        renamed = leaders.join(later, "component", "left")
+        components = renamed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -62,7 +63,8 @@ def nearest_origins(bridges: DataFrame, seeds: DataFrame, links_per_task: int =
     """
     components = materialize(connected_components(bridges.selectExpr("node", "hub AS neighbour")))
     links = bridges.drop("hub").join(components, "node").join(seeds, "node", "left")
-    seeded = per_key(links, ["component"], F.expr("count(*) AS size"), F.expr("count(origin) AS seeds")).where("seeds > 0")
+    sizes = per_key(links, ["component"], F.expr("count(*) AS size"), F.expr("count(origin) AS seeds"))
+    seeded = sizes.where("seeds > 0")
     is_large = F.col("size") > links_per_task
     stored = store(links.join(seeded.drop("seeds"), "component"), large=F.count_if(is_large))
     tasks = max(bridges.sparkSession.sparkContext.defaultParallelism, stored.count // links_per_task)

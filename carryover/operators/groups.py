@@ -61,3 +61,8 @@ def most_frequent(value: str, frequency: str) -> Column:
     """Aggregate over counted values: the non-null one seen most often, ties going to the least."""
     ranking = F.when(F.isnotnull(value), F.struct(-F.col(frequency), value))
     return F.min(ranking)[value]
+
+
+def varies(column: str) -> Column:
+    """Aggregate: whether a column holds more than one value, null counting as one. Cheaper than a distinct."""
+    return F.expr(f"NOT min({column}) <=> max({column}) OR count({column}) NOT IN (0, count(*))")

@@ -1,7 +1,7 @@
 """Numbering and running aggregates without ever bringing a whole table, or a hot key, into one task.
 
 The rows are cut into slices of about equal size. Each slice is worked alone, and what it inherits from the
-slices before it comes from a summary with one row per slice, whose size does not depend on the data.
+slices before it comes from a summary with one row per slice, so one per task: small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -15,17 +15,19 @@ from carryover.operators.lineage import materialize
 
 SLICE = "_slice"
 
-# Fixed, so that the numbers do not depend on the cluster or on how the input is divided into files.
-_NUMBERING_SLICES = 8192
+# Numbering slices by these alone, so that the numbers depend neither on the cluster nor on the input's files.
+_ROWS_PER_SLICE = 2_000_000
+_MIN_SLICES = 256
 
 
 def number_rows(rows: DataFrame, key: str, name: str, first: int = 1, keys: DataFrame | None = None) -> DataFrame:
     """Set ``name`` to consecutive integers from ``first``. The same unique keys always get the same numbers.
 
-    The keys are read twice. If ``rows`` are costly to compute, pass a cheaper frame with the same ``keys``.
+    The keys are counted beforehand. If ``rows`` are costly, pass a cheaper frame with the same ``keys``.
     """
-    slice_of_row = F.expr(f"pmod(xxhash64({key}), {_NUMBERING_SLICES})")
-    sizes = (rows if keys is None else keys).groupBy(slice_of_row.alias(SLICE)).count()
+    keys = rows if keys is None else keys
+    slice_of_row = F.expr(f"pmod(xxhash64({key}), {_MIN_SLICES + keys.count() // _ROWS_PER_SLICE})")
+    sizes = keys.groupBy(slice_of_row.alias(SLICE)).count()
     offsets = sizes.selectExpr(SLICE, f"sum(count) OVER (ORDER BY {SLICE}) - count + {first - 1} AS _offset")
     place = F.row_number().over(Window.partitionBy(SLICE).orderBy(key))
     placed = rows.withColumn(SLICE, slice_of_row).withColumn(name, place)

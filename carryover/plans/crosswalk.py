@@ -37,10 +37,12 @@ def master_crosswalk(legacy_masters: DataFrame, transactions: DataFrame, target:
             "kind", "legacy_id", f"{rule.outcome_column} AS outcome", f"{target_id} AS target_id"
         )
 
-    used = transactions.selectExpr("transaction_id", *[f"{column} AS {kind}" for kind, (_, column, _) in _CROSSWALKS.items()])
+    ids = [f"{column} AS {kind}" for kind, (_, column, _) in _CROSSWALKS.items()]
+    used = transactions.selectExpr("transaction_id", *ids)
     usage = used.distinct().unpivot([], list(_CROSSWALKS), "kind", "legacy_id").groupBy("kind", "legacy_id").count()
     masters = union_all(resolved(kind, rule, sources) for kind, (rule, _, sources) in _CROSSWALKS.items())
-    return masters.join(usage, ["kind", "legacy_id"], "left").selectExpr(*masters.columns, "coalesce(count, 0) AS transactions")
+    counted = masters.join(usage, ["kind", "legacy_id"], "left")
+    return counted.selectExpr(*masters.columns, "coalesce(count, 0) AS transactions")
 
 
 def translate_items(shipment_lines: DataFrame, legacy_masters: DataFrame, target: Target) -> DataFrame:
@@ -73,7 +75,8 @@ def translate_organizations(shipment_lines: DataFrame, legacy_masters: DataFrame
     old_units = legacy_masters.where(is_kind("operating_unit"))
     new_units = target.master("operating_unit").where(current_at(target.now))
     new_organizations = target.master("organization").where(lasts_until(target.now))
-    rows = exact_one(rows, old_organizations, {"old_id": "master_id"}, {"old_code": "code", "unit_id": "parent_id"}, "old")
+    values = {"old_code": "code", "unit_id": "parent_id"}
+    rows = exact_one(rows, old_organizations, {"old_id": "master_id"}, values, "old")
     rows = exact_one(rows, old_units, {"unit_id": "master_id"}, {"unit_name": "name"}, "old_units")
     rows = exact_one(rows, new_units, {"unit_name": "name"}, {"org_id_r12": "master_id"}, "new_units")
     keys = {"org_id_r12": "org_id", "old_code": "code"}

@@ -31,7 +31,8 @@ def _unpacked(name: str, columns: list[str]) -> list[str]:
 
 
 def _as_new(rows: DataFrame, *attributes: str) -> DataFrame:
-    return rows.selectExpr("*", f"'{status.NEW}' AS process_status", f"'{status.EXTRACT_STAGE}' AS process_stage", *attributes)
+    state = (f"'{status.NEW}' AS process_status", f"'{status.EXTRACT_STAGE}' AS process_stage")
+    return rows.selectExpr("*", *state, *attributes)
 
 
 def distribution_count() -> Column:
@@ -91,12 +92,15 @@ def _shipment_lines(legacy: Legacy) -> DataFrame:
     key = "ship_to_location_id"
     ship_to = master(legacy.masters, "location", key, ship_to_location_code="code", ship_to_organization_id="parent_id")
     attributes = shipment_attributes()
-    return legacy.shipment_lines.selectExpr("*", _packed(attributes, "line_attributes")).drop(*attributes).join(ship_to, key)
+    lines = legacy.shipment_lines.selectExpr("*", _packed(attributes, "line_attributes"))
+    return lines.drop(*attributes).join(ship_to, key)
 
 
 def _shipment_headers(legacy: Legacy) -> DataFrame:
     attributes = shipment_attributes()
-    headers = legacy.shipment_headers.selectExpr("*", "attribute9 AS typed_po_number", _packed(attributes, "header_attributes"))
+    headers = legacy.shipment_headers.selectExpr(
+        "*", "attribute9 AS typed_po_number", _packed(attributes, "header_attributes")
+    )
     terms = master(legacy.masters, "terms", "payment_terms_id", payment_terms="name")
     with_terms = headers.drop(*attributes).join(terms, "payment_terms_id", "left")
     return _with_parties(with_terms, legacy.masters, "vendor_id", "vendor_site_id", "employee_id")
@@ -127,7 +131,8 @@ def latest_receipts(work: DataFrame) -> DataFrame:
 
 def as_lines(latest: DataFrame, masters: DataFrame) -> DataFrame:
     """Turn work rows into staged lines, with the names and codes that validation will look up."""
-    rows = _with_parties(latest.drop(*_PARTY_COLUMNS), masters, "txn_vendor_id", "txn_vendor_site_id", "txn_employee_id")
+    rows = latest.drop(*_PARTY_COLUMNS)
+    rows = _with_parties(rows, masters, "txn_vendor_id", "txn_vendor_site_id", "txn_employee_id")
     for kind, key, columns in (
         ("location", "location_id", {"location_code": "code"}),
         ("location", "deliver_to_location_id", {"deliverto": "code"}),

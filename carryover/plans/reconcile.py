@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover import status
-from carryover.operators.groups import distinct_keys, joined_texts
-from carryover.plans.staging import HEADER, LINE, Staging, update_where, with_remark
+from carryover.operators.groups import joined_texts, per_key
+from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, update_where, with_remark
 from carryover.sources.schemas import MESSAGE_WIDTH
 
 # How the import's error table names the receiving feed and its two interface tables.
@@ -20,6 +20,7 @@ FAILED_WITH_LINE = " |Corresponding line(s) failed during import"
 FAILED_WITH_HEADER = " |Corresponding header failed during import"
 
 INTERFACE_ROW_KEY = ("record_type", "interface_id", "group_id")
+_COMPLAINT_KEY = ("record_type", "interface_id", "header_interface_id")
 
 
 def receiving_errors(errors: DataFrame) -> DataFrame:
@@ -48,39 +49,57 @@ def complaints(errors: DataFrame, interface_rows: DataFrame) -> DataFrame:
 
 def complaint_messages(counting_errors: DataFrame) -> DataFrame:
     """One message per failed interface row, the same in whatever order and how often its errors came."""
-    keys = ["record_type", "interface_id", "header_interface_id"]
-    return joined_texts(counting_errors, keys, "error_message", " |", MESSAGE_WIDTH)
+    return joined_texts(counting_errors, _COMPLAINT_KEY, "error_message", " |", MESSAGE_WIDTH)
 
 
-def _with_own_errors(rows: DataFrame, messages: DataFrame, record_type: str, keys: list[str]) -> DataFrame:
-    own = messages.where(F.col("record_type") == record_type).selectExpr(
-        "header_interface_id", "interface_id AS interface_transaction_id", "error_message AS _message"
-    )
-    joined = rows.join(own.selectExpr(*keys, "_message", "true AS refused"), keys, "left")
-    failed = update_where(joined, F.col("refused"), process_status=status.IMPORT_ERROR, error_message=F.col("_message"))
-    return failed.drop("_message")
-
+def import_failures(staging: Staging, messages: DataFrame) -> DataFrame:
+    """The staged rows that end with an import error: those refused, and their headers or lines.
 
-def _fail_with(rows: DataFrame, other_side: DataFrame, remark: str) -> DataFrame:
-    failed = distinct_keys(other_side.where(status.has_status(status.IMPORT_ERROR)), "header_interface_id")
-    joined = rows.join(failed.withColumn("_other_failed", F.lit(True)), "header_interface_id", "left")
-    return update_where(
-        joined, F.col("_other_failed"), process_status=status.IMPORT_ERROR, error_message=with_remark(remark)
-    ).drop("_other_failed")
+    A failure is passed on once only: a line that fails its header does not fail its siblings, which the
+    import may well have taken. ``refused`` is true on the rows that have an error of their own.
+    """
+    header_id, line_id = INTERFACE_ID[HEADER], INTERFACE_ID[LINE]
+    is_header, has_failed = F.col("record_type") == HEADER, status.has_status(status.IMPORT_ERROR)
+    rows = staging.records("row_id", SHIPMENT, header_id, line_id, "process_status", "error_message")
+    rows = rows.withColumn("interface_id", F.when(is_header, F.col(header_id)).otherwise(F.col(line_id)))
+    refusals = messages.selectExpr(*_COMPLAINT_KEY, "error_message AS complaint", "true AS refused")
+    rows = update_where(
+        rows.join(refusals, list(_COMPLAINT_KEY), "left"),
+        F.col("refused"),
+        process_status=status.IMPORT_ERROR,
+        error_message=F.col("complaint"),
+    )
+    failed_sides = per_key(
+        rows.where(has_failed),
+        [header_id],
+        F.bool_or(is_header).alias("header_failed"),
+        F.bool_or(~is_header).alias("line_failed"),
+    )
+    rows = update_where(
+        rows.join(failed_sides, header_id, "left"),
+        F.when(is_header, F.col("line_failed")).otherwise(F.col("header_failed")),
+        process_status=status.IMPORT_ERROR,
+        error_message=F.when(is_header, with_remark(FAILED_WITH_LINE)).otherwise(with_remark(FAILED_WITH_HEADER)),
+    )
+    return rows.where(has_failed).select(
+        "record_type", "row_id", SHIPMENT, header_id, "process_status", "error_message", "refused"
+    )
 
 
-def with_import_errors(staging: Staging, messages: DataFrame) -> Staging:
-    """Fail the rows that the import refused, and then their headers or lines.
+def after_import(rows: DataFrame, failures: DataFrame, record_type: str) -> DataFrame:
+    """Staged rows once the import has ended: whatever was interfaced and is no failure went in.
 
-    The failure is passed on once only: a line that fails its header does not fail its siblings, which the
-    import may well have taken. The added column ``refused`` is true on rows with an error of their own.
+    Adds the columns ``imported`` and ``refused``.
     """
-    headers = _with_own_errors(staging.headers, messages, HEADER, ["header_interface_id"])
-    lines = _with_own_errors(staging.lines, messages, LINE, ["header_interface_id", "interface_transaction_id"])
-    return Staging(_fail_with(headers, lines, FAILED_WITH_LINE), _fail_with(lines, headers, FAILED_WITH_HEADER))
-
-
-def with_successes(rows: DataFrame) -> DataFrame:
-    """Once the import has ended, whatever is still interfaced went in. Adds the column ``imported``."""
-    flagged = rows.withColumn("imported", status.has_exact_status(status.INTERFACED))
-    return update_where(flagged, F.col("imported"), process_status=status.SUCCESS)
+    own = failures.where(F.col("record_type") == record_type).selectExpr(
+        "row_id", "refused", "process_status AS failure_status", "error_message AS failure_message"
+    )
+    failed = F.isnotnull("failure_status")
+    imported = ~failed & status.has_exact_status(status.INTERFACED)
+    return rows.join(own, "row_id", "left").withColumns(
+        {
+            "imported": imported,
+            "process_status": F.coalesce("failure_status", F.when(imported, status.SUCCESS), "process_status"),
+            "error_message": F.when(failed, F.col("failure_message")).otherwise(F.col("error_message")),
+        }
+    )

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.text import empty_to_null, join_text
+from carryover.operators.frames import union_all
 from carryover.operators.groups import per_key
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
 from carryover.plans.attributes import derive_header_attributes, derive_line_attributes
 from carryover.plans.lookups import HEADER_RULES, LINE_RULES, Rule, apply_rules
-from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, update_where, with_remark
+from carryover.plans.staging import (
+    HEADER,
+    INTERFACE_ID,
+    LINE,
+    RECORD_TYPES,
+    SHIPMENT,
+    Staging,
+    update_where,
+    with_remark,
+)
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
@@ -85,28 +95,6 @@ def check_headers(headers: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def shipment_facts(headers: DataFrame) -> DataFrame:
-    """Per shipment: how many headers it has, whether any failed validation, and the id of a sole one."""
-    return per_key(
-        headers,
-        [SHIPMENT],
-        F.expr("count(*) AS header_count"),
-        F.bool_or(status.has_exact_status(status.VALIDATION_ERROR)).alias("header_failed"),
-        F.expr("max(header_interface_id) AS sole_header_id"),
-    )
-
-
-def under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add ``shipment_facts`` to lines, and hand the interface id of a sole header down to them."""
-    joined = lines.join(shipment_facts(headers), SHIPMENT, "left")
-    return joined.withColumns(
-        {
-            "header_count": F.zeroifnull("header_count"),
-            "header_interface_id": F.expr("if(header_count = 1, sole_header_id, header_interface_id)"),
-        }
-    )
-
-
 def check_lines_alone(lines: DataFrame, target: Target) -> DataFrame:
     """Run every line rule that does not depend on the header. Sets ``LINE_RESULTS``."""
     organizations = {"to_organization_id_r12": _organization(target, "to_organization_id")}
@@ -121,32 +109,63 @@ def check_lines_alone(lines: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def check_parentage(checked_lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Fail lines unless they have exactly one header and it passed. ``headers`` are all staged ones."""
-    texts = join_text(F.when(F.col("header_failed"), HEADER_FAILED), F.col("error_message"))
-    message = F.when(F.col("header_count") == 1, texts).otherwise(NO_SOLE_HEADER)
-    return _with_verdict(under_headers(checked_lines, headers), message).selectExpr(*checked_lines.columns)
+def shipment_facts(staging: Staging) -> DataFrame:
+    """What the rows of a shipment need to know of each other, from all headers and the checked lines.
+
+    Per shipment: ``header_count``, ``header_failed``, the interface id of a sole header, and whether any of
+    those lines fails, for its own sake or for its header's (``shipment_failed``).
+    """
+    is_header, failed = F.col("record_type") == HEADER, status.has_exact_status(status.VALIDATION_ERROR)
+    header_count = F.count_if(is_header)
+    return per_key(
+        staging.records(SHIPMENT, "header_interface_id", "process_status"),
+        [SHIPMENT],
+        header_count.alias("header_count"),
+        F.bool_or(is_header & failed).alias("header_failed"),
+        F.max(F.when(is_header, F.col("header_interface_id"))).alias("sole_header_id"),
+        (F.bool_or(~is_header) & (F.bool_or(failed) | (header_count != 1))).alias("shipment_failed"),
+    )
 
 
-def with_unselected(judged: DataFrame, staged: DataFrame, selected: Column) -> DataFrame:
-    """Complete the judged rows with the same columns of the staged rows that were not selected."""
-    return judged.unionByName(staged.where(~selected).selectExpr(*judged.columns))
+def inherited_header_id() -> Column:
+    """On a line with its ``shipment_facts``: the id of its sole header, or else the id that it had."""
+    return F.expr("if(header_count = 1, sole_header_id, header_interface_id)")
 
 
-def failed_shipments(lines: DataFrame) -> DataFrame:
-    """The shipments that have a line which failed validation."""
-    failed = lines.where(F.col("process_status") == status.VALIDATION_ERROR)
-    return per_key(failed, [SHIPMENT], F.expr("count(*) AS failed_lines"))
+def check_parentage(lines: DataFrame) -> DataFrame:
+    """Fail checked lines, joined to their ``shipment_facts``, unless they have one header and it passed."""
+    texts = join_text(F.when(F.col("header_failed"), HEADER_FAILED), F.col("error_message"))
+    message = F.when(F.col("header_count") == 1, texts).otherwise(NO_SOLE_HEADER)
+    return _with_verdict(lines, message, header_interface_id=inherited_header_id())
 
 
-def fail_with_shipment(rows: DataFrame, failed: DataFrame, record_type: str) -> DataFrame:
-    """Fail the validated rows of the ``failed`` shipments: a shipment is received whole or not at all."""
+def _fail_with_shipment(rows: DataFrame, record_type: str) -> DataFrame:
     return update_where(
-        rows.join(failed, SHIPMENT, "left"),
-        F.isnotnull("failed_lines") & status.has_exact_status(status.VALIDATED),
+        rows,
+        F.col("shipment_failed") & status.has_exact_status(status.VALIDATED),
         process_status=status.VALIDATION_ERROR,
         error_message=with_remark(FAILED_WITH_SHIPMENT[record_type]),
-    ).drop("failed_lines")
+    )
+
+
+def settle_shipments(checked: Staging, others: Staging) -> tuple[Staging, Staging]:
+    """Let a failed line fail all validated rows of its shipment, which is received whole or not at all.
+
+    ``checked`` are the rows that this run checked and ``others`` the rest of staging; both are returned.
+    """
+    facts = materialize(shipment_facts(Staging(union_all([checked.headers, others.headers]), checked.lines)))
+    failed = facts.where("shipment_failed").select(SHIPMENT, "shipment_failed")
+
+    def settled(rows: Staging, joined: Staging) -> Staging:
+        return Staging(
+            *[_fail_with_shipment(joined[kind], kind).selectExpr(*rows[kind].columns) for kind in RECORD_TYPES]
+        )
+
+    with_facts = checked.map(lambda rows: rows.join(facts, SHIPMENT))
+    return (
+        settled(checked, Staging(with_facts.headers, check_parentage(with_facts.lines))),
+        settled(others, others.map(lambda rows: rows.join(failed, SHIPMENT, "left"))),
+    )
 
 
 def merge_results(staged: DataFrame, results: DataFrame) -> DataFrame:
@@ -172,14 +191,8 @@ def validate_staging(staging: Staging, selected: Column, target: Target, last_id
         lambda: checked(HEADER, check_headers, *HEADER_RESULTS),
         lambda: checked(LINE, check_lines_alone, *LINE_RESULTS),
     )
-    lines = check_parentage(lines, with_unselected(headers, staging.headers, selected))
-    failed = failed_shipments(lines)
-
-    def complete(record_type: str, derived: DataFrame, results: DataFrame) -> DataFrame:
-        judged = merge_results(derived, fail_with_shipment(results, failed, record_type))
-        return judged.unionByName(fail_with_shipment(others[record_type], failed, record_type))
-
+    results, others = settle_shipments(Staging(headers, lines), others)
     return Staging(
-        complete(HEADER, derive_header_attributes(chosen.headers), headers),
-        complete(LINE, derive_line_attributes(chosen.lines), lines),
+        merge_results(derive_header_attributes(chosen.headers), results.headers).unionByName(others.headers),
+        merge_results(derive_line_attributes(chosen.lines), results.lines).unionByName(others.lines),
     )

@@ -182,7 +182,8 @@ def plan_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
     def ranges_of(rows: DataFrame, *modes: str) -> DataFrame:
         split = split_conversion_ids(rows, range_count)
-        return range_sizes(rows, split).select(F.explode(F.lit(list(modes))).alias("run_mode"), "*") if split else no_ranges
+        run_mode = F.explode(F.lit(list(modes))).alias("run_mode")
+        return range_sizes(rows, split).select(run_mode, "*") if split else no_ranges
 
     return union_all([ranges_of(po_lines, "EXTRACT"), ranges_of(headers, "VALIDATE", "PROCESS")])
 

@@ -60,7 +60,8 @@ def lookup_location(spark: SparkSession, folder: str, settings: Settings = CUTOV
     pending, target = staging_in(spark, folder).where(status.is_pending()), target_in(spark, folder, settings)
     roles = ((rules.SHIP_TO, pending.headers), (rules.LOCATION, pending.lines), (rules.DELIVER_TO, pending.lines))
     columns = ("row_id", "outcome", "location_id_r12", "error_text")
-    return tagged_union("location_role", {rule.name: _results(rows, target, rule).toDF(*columns) for rule, rows in roles})
+    results = {rule.name: _results(rows, target, rule).toDF(*columns) for rule, rows in roles}
+    return tagged_union("location_role", results)
 
 
 def lookup_payment_terms(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:

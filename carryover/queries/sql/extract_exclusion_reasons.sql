@@ -19,8 +19,9 @@ SELECT transaction_id, vendor_id, CASE
     WHEN transaction_id NOT IN (SELECT transaction_id FROM matched) THEN 'no_po_line'
     WHEN transaction_id NOT IN (SELECT transaction_id FROM matched WHERE process_status = 'SUCCESS')
         THEN 'po_not_converted'
-    WHEN transaction_id NOT IN (SELECT transaction_id FROM matched WHERE process_status = 'SUCCESS' AND cancel_flag = 'N')
-        THEN 'cancelled'
+    WHEN transaction_id NOT IN (
+        SELECT transaction_id FROM matched WHERE process_status = 'SUCCESS' AND cancel_flag = 'N'
+    ) THEN 'cancelled'
     WHEN transaction_id NOT IN (SELECT transaction_id FROM matched WHERE eligible) THEN 'nothing_open'
     WHEN transaction_id NOT IN (SELECT transaction_id FROM shipped) THEN 'no_shipment'
     WHEN transaction_id NOT IN (SELECT transaction_id FROM mastered) THEN 'no_master'

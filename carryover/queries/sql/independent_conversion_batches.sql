@@ -3,7 +3,11 @@ WITH RECURSIVE batches (po_header_id, batch_id) USING KEY (po_header_id) AS (
     SELECT DISTINCT po_header_id, po_header_id FROM order_links
     UNION
     SELECT po_header_id, min(offer)
-    FROM (SELECT shipment_header_id, min(batch_id) AS offer FROM batches JOIN order_links USING (po_header_id) GROUP BY ALL)
+    FROM (
+        SELECT shipment_header_id, min(batch_id) AS offer
+        FROM batches JOIN order_links USING (po_header_id)
+        GROUP BY shipment_header_id
+    )
     JOIN order_links USING (shipment_header_id)
     JOIN recurring.batches so_far USING (po_header_id)
     WHERE offer < so_far.batch_id

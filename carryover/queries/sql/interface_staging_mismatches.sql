@@ -26,5 +26,7 @@ WITH s AS (
         SELECT 1 FROM interface_rows h WHERE h.record_type = 'header' AND h.interface_id = l.header_interface_id
     )
 )
-SELECT *, (SELECT count(*) FROM s WHERE s.record_type = p.record_type AND s.interface_id = p.interface_id) AS staged_rows
+SELECT *, (
+    SELECT count(*) FROM s WHERE s.record_type = p.record_type AND s.interface_id = p.interface_id
+) AS staged_rows
 FROM problems p

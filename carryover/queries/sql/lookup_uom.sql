@@ -6,6 +6,8 @@ SELECT row_id,
        CASE WHEN outcome IN ('missing', 'ambiguous') THEN concat(' |UOM code', uom, ' is not converted to r12') END
            AS error_text
 FROM staged, LATERAL (
-    SELECT count(*) AS n FROM new_masters WHERE kind = 'uom' AND code = uom AND (end_date IS NULL OR end_date > run_time)
+    SELECT count(*) AS n
+    FROM new_masters
+    WHERE kind = 'uom' AND code = uom AND (end_date IS NULL OR end_date > run_time)
 )
 WHERE pending AND record_type = 'line'

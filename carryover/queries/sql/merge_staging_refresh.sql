@@ -1,7 +1,11 @@
 -- uses: extract_receipt_lines
 WITH sides AS (
     SELECT *, count(*) OVER line AS n, bool_or(lower(process_status) IN ('interfaced', 'success')) OVER line AS sent
-    FROM (SELECT 'old' AS side, * FROM staged_lines UNION ALL BY NAME SELECT 'new' AS side, * FROM extract_receipt_lines)
+    FROM (
+        SELECT 'old' AS side, * FROM staged_lines
+        UNION ALL BY NAME
+        SELECT 'new' AS side, * FROM extract_receipt_lines
+    )
     WINDOW line AS (PARTITION BY side, po_header_id, po_line_id, po_line_location_id)
     QUALIFY row_number() OVER (line ORDER BY transaction_id DESC, receipt_quantity DESC NULLS LAST) = 1
 )

@@ -4,7 +4,8 @@
 WITH results (rule, record_type, row_id, outcome) AS (
     SELECT 'vendor', record_type, row_id, outcome FROM lookup_vendor
     UNION ALL SELECT 'vendor_site', record_type, row_id, outcome FROM lookup_vendor_site
-    UNION ALL SELECT location_role, if(location_role = 'ship_to', 'header', 'line'), row_id, outcome FROM lookup_location
+    UNION ALL SELECT location_role, if(location_role = 'ship_to', 'header', 'line'), row_id, outcome
+              FROM lookup_location
     UNION ALL SELECT 'employee', record_type, row_id, outcome FROM lookup_employee
     UNION ALL SELECT 'payment_terms', 'header', row_id, outcome FROM lookup_payment_terms
     UNION ALL SELECT 'category', 'line', row_id, outcome FROM lookup_category

@@ -46,11 +46,11 @@ def assign_interface_ids(spark: SparkSession, folder: str, settings: Settings =
     with workspace.transaction():
         numbered = jobs.assign_interface_ids(workspace, settings)
     rows = numbered.records("row_id", SHIPMENT, "header_interface_id", "interface_transaction_id")
-    return rows.join(shipment_facts(workspace.read("staged_headers")), SHIPMENT, "left").select(
+    return rows.join(shipment_facts(Staging(workspace.read("staged_headers"), numbered.lines)), SHIPMENT).select(
         "record_type",
         "row_id",
         SHIPMENT,
-        F.zeroifnull("header_count").alias("header_count"),
+        "header_count",
         F.coalesce("interface_transaction_id", "header_interface_id").alias("interface_id"),
         "header_interface_id",
     )

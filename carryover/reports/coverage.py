@@ -63,11 +63,12 @@ def _receipt_progress(legacy: Legacy) -> DataFrame:
         SHIPMENT, "true AS header", "attribute9 AS typed_po_number", "header_vendor", "header_site", "header_former"
     )
     lines = _flag_masters(legacy.shipment_lines, masters, "location", "ship_to_location_id", "ship_to", F.lit(True))
+    lines = lines.selectExpr(SHIPMENT, "shipment_line_id", "true AS line", "ship_to")
     combinations = (
         _judge_parties(receipts, masters, "line")
         .join(po_lines.distinct(), list(PO_LINE_KEY), "left")
         .join(headers, SHIPMENT, "left")
-        .join(lines.selectExpr(SHIPMENT, "shipment_line_id", "true AS line", "ship_to"), [SHIPMENT, "shipment_line_id"], "left")
+        .join(lines, [SHIPMENT, "shipment_line_id"], "left")
     )
     conditions = (
         F.col("po_line"),

@@ -22,7 +22,10 @@ def conversion_batches(transactions: DataFrame) -> DataFrame:
     extra_links = materialize(bridging_links(links).where("node <> hub").selectExpr("node", "hub AS neighbour"))
     # A shipment counts for the least of its orders only, so the figures of a batch's orders simply add up.
     own_figures = union_all(
-        [links.selectExpr("node", "1 AS shipments", "count AS receipts"), extra_links.selectExpr("node", "-1 AS shipments")]
+        [
+            links.selectExpr("node", "1 AS shipments", "count AS receipts"),
+            extra_links.selectExpr("node", "-1 AS shipments"),
+        ]
     )
     orders = materialize(
         own_figures.groupBy("node")
@@ -49,7 +52,10 @@ def reprocess_reach(staging: Staging, transactions: DataFrame) -> DataFrame:
     seeds = materialize(links.join(marked, "via").groupBy("node").agg(F.min("via").alias("origin")))
     orders = nearest_origins(materialize(bridging_links(links)), seeds)
     paths = union_all(
-        [marked.selectExpr("via", "0 AS hops", "via AS origin"), links.join(orders, "node").selectExpr("via", "hops + 1 AS hops", "origin")]
+        [
+            marked.selectExpr("via", "0 AS hops", "via AS origin"),
+            links.join(orders, "node").selectExpr("via", "hops + 1 AS hops", "origin"),
+        ]
     )
     nearest = paths.groupBy(F.col("via").alias(SHIPMENT)).agg(F.min(F.struct("hops", "origin")).alias("path"))
     loaded = distinct_keys(staging.lines.where(status.has_status(*status.LOADED)), SHIPMENT)
@@ -60,7 +66,9 @@ def reprocess_reach(staging: Staging, transactions: DataFrame) -> DataFrame:
 
 def transaction_roots(transactions: DataFrame) -> DataFrame:
     """Per transaction, the transaction without a parent that it stems from, if its chain has one."""
-    nodes = transactions.selectExpr("transaction_id AS node", "parent_transaction_id AS parent", "transaction_type AS label")
+    nodes = transactions.selectExpr(
+        "transaction_id AS node", "parent_transaction_id AS parent", "transaction_type AS label"
+    )
     return chain_ends(nodes.distinct()).selectExpr(
         "node AS transaction_id", "outcome", "root AS root_transaction_id", "root_label AS root_type", "depth"
     )

@@ -9,6 +9,7 @@ from carryover import status
 from carryover.functions.labels import first_label
 from carryover.operators.frames import union_all
 from carryover.operators.groups import per_key
+from carryover.operators.lineage import materialize
 from carryover.operators.ordered import RunningWindow
 from carryover.plans import legacy
 from carryover.plans.target import (
@@ -37,7 +38,8 @@ def unbilled_aging(po_lines: DataFrame, transactions: DataFrame, as_of: Column)
     band = first_label(
         {"no receipt": age.isNull(), **{name: age <= days for name, days in _AGE_BANDS.items()}}, "over 365"
     )
-    bands = lines.join(latest, list(PO_LINE_KEY), "left").groupBy("vendor_id", "line.uom_code", band.alias("age_band")).agg(
+    aged = lines.join(latest, list(PO_LINE_KEY), "left")
+    bands = aged.groupBy("vendor_id", "line.uom_code", band.alias("age_band")).agg(
         F.count("*").alias("po_lines"), F.sum(-F.col("line.minus_open")).cast(QUANTITY_TOTAL).alias("open_quantity")
     )
     total = F.sum("open_quantity").over(Window.partitionBy("vendor_id", "uom_code"))
@@ -49,7 +51,8 @@ def receipt_days_in_periods(transactions: DataFrame, target: Target) -> DataFram
     day = F.col("receipt_day")
     receipts = legacy.distinct_receipts(transactions, F.col("transaction_date").cast("date").alias("receipt_day"))
     days = receipts.groupBy(day).agg(F.count("*").alias("receipts")).withColumn("year", F.year(day))
-    organizations = target.masters.where(is_receiving_organization(target.settings)).selectExpr("master_id AS parent_id")
+    receiving = target.masters.where(is_receiving_organization(target.settings))
+    organizations = receiving.selectExpr("master_id AS parent_id")
     periods = union_all(
         [
             target.masters.where(is_open_purchasing_period() & (F.col("parent_id") == target.id("books_id"))),
@@ -96,7 +99,9 @@ def source_against_target(staged_lines: DataFrame, target_receipts: DataFrame) -
     """Per legacy shipment line, whether what staging calls successful is in the target, once and in full."""
     success = status.has_status(status.SUCCESS)
     sent = staged_lines.where(status.has_status(*status.LOADED)).select(
-        "shipment_line_id", F.when(success, F.zeroifnull("receipt_quantity")).alias("source"), (~success).alias("waiting")
+        "shipment_line_id",
+        F.when(success, F.zeroifnull("receipt_quantity")).alias("source"),
+        (~success).alias("waiting"),
     )
     arrived = target_receipts.where(legacy.is_receipt() & F.isnotnull("interface_source_line_id")).select(
         F.col("interface_source_line_id").alias("shipment_line_id"), F.zeroifnull("quantity").alias("target")
@@ -159,8 +164,11 @@ def late_activity(staged_lines: DataFrame, transactions: DataFrame) -> DataFrame
         F.max("transaction_id").alias("sent_transaction_id"),
     )
     later = transactions.join(sent, list(PO_LINE_KEY)).where("transaction_id > sent_transaction_id")
-    movements = legacy.distinct_movements(later, *PO_LINE_KEY, "sent_transaction_id", "transaction_date", "creation_date")
-    return movements.groupBy(*PO_LINE_KEY, "sent_transaction_id").agg(
+    key = [*PO_LINE_KEY, "sent_transaction_id"]
+    columns = [*key, "transaction_date", "creation_date"]
+    # Stored first: an aggregate that could reuse the partitioning of a join keeps it from being split.
+    later = materialize(later.select("transaction_id", "transaction_type", "quantity", *columns))
+    return legacy.distinct_movements(later, *columns).groupBy(*key).agg(
         F.count("*").alias("later_transactions"),
         F.sum("change").cast(QUANTITY_TOTAL).alias("net_change"),
         F.max("creation_date").alias("last_entered"),

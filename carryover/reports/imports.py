@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.labels import all_labels
-from carryover.operators.groups import most_frequent
+from carryover.operators.groups import most_frequent, varies
 from carryover.plans.reconcile import INTERFACE_ROW_KEY, addressed_errors, complaints
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, Staging
 from carryover.status import has_import_status, has_status
@@ -20,12 +20,13 @@ def staging_mismatches(staging: Staging, interface_rows: DataFrame) -> DataFrame
         staging.headers.withColumnRenamed(INTERFACE_ID[HEADER], "interface_id"),
         staging.lines.withColumnRenamed(INTERFACE_ID[LINE], "interface_id"),
     )
-    staged = by_id.records("interface_id", "process_status", "receipt_quantity").dropna(subset="interface_id").groupBy(*key).agg(
+    with_id = by_id.records("interface_id", "process_status", "receipt_quantity").dropna(subset="interface_id")
+    staged = with_id.groupBy(*key).agg(
         F.count("*").alias("staged_rows"),
         F.bool_or(has_status(status.INTERFACED)).alias("any_interfaced"),
         F.bool_or(has_status(status.VALIDATED)).alias("any_validated"),
         F.bool_or(has_status(status.SUCCESS)).alias("any_success"),
-        F.expr("count(receipt_quantity) NOT IN (0, count(*)) OR min(receipt_quantity) < max(receipt_quantity) AS mixed"),
+        varies("receipt_quantity").alias("mixed"),
         F.max("receipt_quantity").alias("staged_quantity"),
     )
     header_ids = interface_rows.where(F.col("record_type") == HEADER).selectExpr(

@@ -82,7 +82,10 @@ def orphan_references(legacy: Legacy) -> DataFrame:
         "po_line_location_id": "schedule",
     }
     to_rows = union_all(
-        [ids_in("legacy_transactions", transaction_links), ids_in("legacy_shipment_lines", {"shipment_header_id": "shipment"})]
+        [
+            ids_in("legacy_transactions", transaction_links),
+            ids_in("legacy_shipment_lines", {"shipment_header_id": "shipment"}),
+        ]
     )
     to_masters = union_all(ids_in(table, kinds) for table, kinds in _MASTER_COLUMNS.items())
     master_ids = legacy.masters.selectExpr("kind AS target", "master_id AS missing_id")
@@ -106,7 +109,8 @@ def received_check(po_lines: DataFrame, transactions: DataFrame) -> DataFrame:
         F.max("stated").alias("stated_quantity"),
     )
     difference = (F.col("stated_quantity") - F.col("net_quantity")).cast(QUANTITY_TOTAL)
-    verdict = first_label({"no_po_line": difference.isNull(), "agrees": F.abs(difference) < QUANTITY_TOLERANCE}, "differs")
+    agrees = F.abs(difference) < QUANTITY_TOLERANCE
+    verdict = first_label({"no_po_line": difference.isNull(), "agrees": agrees}, "differs")
     return totals.withColumns({"difference": difference, "verdict": verdict})
 
 
@@ -139,7 +143,7 @@ def unusual_quantities(
     window = RunningWindow(["item_id"], ["quantity"])
     histogram = window.slice(receipts.groupBy("item_id", "quantity").agg(F.count("*").alias("times")))
     sizes = per_key(histogram, ["item_id"], F.sum("times").alias("item_receipts"))
-    medians = (
+    medians = materialize(
         window.earlier_sum(histogram, F.col("times"), "below")
         .join(sizes.where(F.col("item_receipts") >= min_receipts), "item_id")
         .where("(item_receipts + 1) div 2 BETWEEN below + 1 AND below + times")
@@ -168,7 +172,11 @@ def receivers_as_of_receipt(transactions: DataFrame, masters: DataFrame) -> Data
         F.max(F.when(covers, F.struct("start", "name", "person_type"))).alias("version"),
     )
     outcome = first_label(
-        {"unknown": F.expr("versions = 0"), "gap": F.expr("covering_versions = 0"), "found": F.expr("covering_versions = 1")},
+        {
+            "unknown": F.expr("versions = 0"),
+            "gap": F.expr("covering_versions = 0"),
+            "found": F.expr("covering_versions = 1"),
+        },
         otherwise="overlap",
     )
     receipts = with_receiver.select("transaction_id", "employee_id", "day").distinct()
@@ -185,8 +193,9 @@ def receivers_as_of_receipt(transactions: DataFrame, masters: DataFrame) -> Data
 
 def attribute_profile(transactions: DataFrame, shipment_headers: DataFrame, shipment_lines: DataFrame) -> DataFrame:
     """Per free-text column: how it is filled, how wide it gets and what it most often holds."""
+    once = transactions.select("transaction_id", *transaction_attributes()).distinct()
     attributes = {
-        "legacy_transactions": transactions.select("transaction_id", *transaction_attributes()).distinct().drop("transaction_id"),
+        "legacy_transactions": once.drop("transaction_id"),
         "legacy_shipment_headers": shipment_headers.select(*shipment_attributes()),
         "legacy_shipment_lines": shipment_lines.select(*shipment_attributes()),
     }
@@ -195,7 +204,11 @@ def attribute_profile(transactions: DataFrame, shipment_headers: DataFrame, ship
     )
     every_column = literal_rows(
         transactions.sparkSession,
-        [{"table_name": name, "column_name": column, "times": 0} for name, rows in attributes.items() for column in rows.columns],
+        [
+            {"table_name": name, "column_name": column, "times": 0}
+            for name, rows in attributes.items()
+            for column in rows.columns
+        ],
         "table_name string, column_name string, times bigint",
     )
     counted = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("times"))

@@ -75,7 +75,8 @@ def gaps_by_impact(staging: Staging, target: Target) -> DataFrame:
     )
     window = RunningWindow([], ["fewer"])
     histogram = window.slice(gaps.groupBy((-F.col("shipments")).alias("fewer")).count())
-    ranks = window.earlier_sum(histogram, F.col("count"), "ahead").selectExpr("-fewer AS shipments", "ahead + 1 AS impact_rank")
+    ahead = window.earlier_sum(histogram, F.col("count"), "ahead")
+    ranks = ahead.selectExpr("-fewer AS shipments", "ahead + 1 AS impact_rank")
     return gaps.join(ranks, "shipments").select(*gaps.columns, "impact_rank")
 
 
@@ -91,7 +92,8 @@ def fix_plan(staging: Staging, target: Target, steps: int = 20) -> DataFrame:
         shipment_gaps.groupBy(*GAP).agg(F.struct((-F.count("*")).alias("fewer"), *GAP).alias("gap"))
     )
     within_reach = _with_gap_count(shipment_gaps).where(F.col("gap_count") <= steps).join(gaps, list(GAP))
-    gap_sets = within_reach.groupBy(SHIPMENT).agg(F.sort_array(F.collect_list("gap")).alias("gaps")).groupBy("gaps").count()
+    shipments = within_reach.groupBy(SHIPMENT).agg(F.sort_array(F.collect_list("gap")).alias("gaps"))
+    gap_sets = shipments.groupBy("gaps").count()
     # A step that can free nothing takes the best gap that is left, which is always among the first few.
     fallbacks = gaps.orderBy("gap").limit(steps).selectExpr("array(gap) AS gaps", "0L AS count")
     blockers = materialize(gap_sets.unionByName(fallbacks))
@@ -119,7 +121,8 @@ def name_suggestions(staging: Staging, target: Target, limit: int = 3) -> DataFr
         f"stack(2, 'vendor', vendor_name, {lookups.VENDOR.outcome_column}, "
         f"'person', employee_name, {lookups.EMPLOYEE.outcome_column}) AS (kind, legacy_name, outcome)"
     )
-    missing = names.where(F.col("outcome") == MISSING).groupBy("kind", "legacy_name").agg(F.count("*").alias("staged_rows"))
+    not_found = names.where(F.col("outcome") == MISSING)
+    missing = not_found.groupBy("kind", "legacy_name").agg(F.count("*").alias("staged_rows"))
     sought = materialize(missing.withColumn("sought", F.upper(F.trim("legacy_name"))))
     known = target.masters.where("kind IN ('vendor', 'person') AND name IS NOT NULL").selectExpr(
         "kind", "upper(trim(name)) AS known", "master_id AS target_id"

@@ -53,10 +53,10 @@ def dominant_keys(transactions: DataFrame, percent: int = 1) -> DataFrame:
     """
     (candidates,) = transactions.freqItems(list(_KEY_COLUMNS), percent / 200).collect()
     total = transactions.count()
-    kept = [
-        f"if({column} IN ({', '.join(['NULL', *[str(value) for value in values if value is not None]])}), {column}, NULL) AS {column}"
-        for column, values in zip(_KEY_COLUMNS, candidates)
-    ]
+    kept = []
+    for column, values in zip(_KEY_COLUMNS, candidates):
+        listed = ", ".join(str(value) for value in values if value is not None) or "NULL"
+        kept.append(f"if({column} IN ({listed}), {column}, NULL) AS {column}")
     values = transactions.selectExpr(*kept).unpivot([], None, "column_name", "key_value").dropna()
     counted = values.groupBy("column_name", "key_value").agg(F.count("*").alias("estimated_rows"))
     dominant = counted.where(F.col("estimated_rows") * 100 >= total * percent)

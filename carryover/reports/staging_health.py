@@ -9,7 +9,7 @@ from carryover import status
 from carryover.functions.labels import all_labels, first_label
 from carryover.functions.text import empty_to_null, mask_digits, remarks_of
 from carryover.operators.frames import tagged_union
-from carryover.operators.groups import per_key
+from carryover.operators.groups import per_key, varies
 from carryover.plans import lookups
 from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, Staging
 from carryover.plans.target import Target
@@ -75,13 +75,14 @@ def state_violations(staging: Staging) -> DataFrame:
     ).where("copies > 1")
     passed, has_message = has_status(*status.PASSED), F.isnotnull("error_message")
     stage = first_label({name: has_status(*statuses) for name, statuses in status.STATUSES_OF_STAGE.items()})
+    lacks_id = F.isnull("header_interface_id") | (is_line & F.isnull("interface_transaction_id"))
     violations = all_labels(
         {
             "unknown_status": ~has_status(*status.KNOWN),
             "wrong_stage": stage.isNotNull() & ~stage.eqNullSafe(F.col("process_stage")),
             "no_message": has_status(status.VALIDATION_ERROR, status.LOAD_ERROR) & ~has_message,
             "stray_message": passed & has_message,
-            "no_interface_id": passed & (F.isnull("header_interface_id") | (is_line & F.isnull("interface_transaction_id"))),
+            "no_interface_id": passed & lacks_id,
             "alone": F.col("one_sided"),
             "ahead_of_header": is_line & passed & F.col("header_behind"),
             "repeated": F.col("first_row_id") < F.col("row_id"),
@@ -151,11 +152,7 @@ def error_patterns(staging: Staging) -> DataFrame:
 
 def split_shipments(staging: Staging) -> DataFrame:
     """Shipments with several headers, whose lines cannot pass validation, and the columns that differ."""
-
-    def differs(column: str) -> Column:
-        return F.expr(f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))")
-
-    differing = F.array_join(all_labels({column: differs(column) for column in _HEADER_GRAIN}), ",")
+    differing = F.array_join(all_labels({column: varies(column) for column in _HEADER_GRAIN}), ",")
     shipments = staging.headers.groupBy(SHIPMENT).agg(
         F.count("*").alias("header_rows"),
         F.count_distinct("conversion_id").alias("conversion_ids"),

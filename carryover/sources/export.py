@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carryover.functions.dates import month_of
 from carryover.functions.labels import first_label
-from carryover.operators.groups import distinct_keys
+from carryover.operators.groups import first_per_key
 from carryover.operators.lineage import materialize
 from carryover.session import side_by_side
 from carryover.sources.schemas import ATTRIBUTE_BYTES, SCHEMAS, transaction_attributes
@@ -26,36 +26,39 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file whose values may hold line breaks cannot be split, so each has to stay small enough for one task.
-_RECORDS_PER_FILE = 500_000
 _SCHEMA = SCHEMAS["legacy_transactions"]
-_TYPED_FIELDS = [field for field in _SCHEMA if field.dataType != StringType()]
+_TYPES = {field.name: field.dataType for field in _SCHEMA if field.dataType != StringType()}
 _REQUIRED = ("transaction_id", "transaction_date", "creation_date", "shipment_header_id", "shipment_line_id")
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder in the form that ``land_export`` reads."""
+def write_export(rows: DataFrame, folder: str, records_per_file: int = 500_000) -> None:
+    """Write rows to a new folder in the form that ``land_export`` reads.
+
+    A file whose values may hold line breaks cannot be split, so each has to stay small enough for one task.
+    """
     text = rows.selectExpr(*[f"CAST({name} AS STRING) AS {name}" for name in rows.columns])
-    text.write.options(**_DIALECT, quoteAll="true", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+    text.write.options(**_DIALECT, quoteAll="true", maxRecordsPerFile=records_per_file).csv(folder)
+
+
+def _outcome() -> Column:
+    malformed = ["raw.unparsed_record IS NOT NULL", *[f"{name} IS NULL" for name in _REQUIRED]]
+    malformed += [f"{name} IS NULL AND raw.{name} IS NOT NULL" for name in _TYPES if name != "quantity"]
+    too_wide = [f"octet_length({name}) > {ATTRIBUTE_BYTES}" for name in transaction_attributes()]
+    faults = {"malformed": malformed, "bad_quantity": ["quantity IS NULL"], "too_wide": too_wide}
+    return first_label({name: F.expr(" OR ".join(tests)) for name, tests in faults.items()}, otherwise=LANDED)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record, typed as declared, with its ``outcome``; a value that cannot be read is null.
 
-    A record that does not land also keeps its fields as they were, in the struct ``raw``.
+    A record that does not land also keeps its fields as they were, in the struct ``raw``. A file whose
+    header does not name the declared columns fails the job.
     """
+    strictness = {"multiLine": "true", "enforceSchema": "false", "columnNameOfCorruptRecord": "unparsed_record"}
     layout = ", ".join(f"{name} string" for name in [*_SCHEMA.names, "unparsed_record"])
-    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false", columnNameOfCorruptRecord="unparsed_record")
-    text = reader.schema(layout).csv(folder)
-    typed = text.withColumns({"raw": F.struct("*"), **{field.name: F.col(field.name).try_cast(field.dataType) for field in _TYPED_FIELDS}})
-    unreadable = [f"{field.name} IS NULL AND raw.{field.name} IS NOT NULL" for field in _TYPED_FIELDS if field.name != "quantity"]
-    malformed = ["unparsed_record IS NOT NULL", *[f"{name} IS NULL" for name in _REQUIRED], *unreadable]
-    too_wide = [f"octet_length({name}) > {ATTRIBUTE_BYTES}" for name in transaction_attributes()]
-    outcome = first_label(
-        {"malformed": F.expr(" OR ".join(malformed)), "bad_quantity": F.isnull("quantity"), "too_wide": F.expr(" OR ".join(too_wide))},
-        otherwise=LANDED,
-    )
-    judged = typed.withColumn("outcome", outcome).drop("unparsed_record")
+    text = spark.read.options(**_DIALECT, **strictness).schema(layout).csv(folder)
+    casts = {name: F.col(name).try_cast(data_type) for name, data_type in _TYPES.items()}
+    judged = text.withColumns({"raw": F.struct("*"), **casts}).drop("unparsed_record").withColumn("outcome", _outcome())
     return judged.withColumn("raw", F.when(F.col("outcome") != LANDED, F.col("raw")))
 
 
@@ -65,15 +68,17 @@ def land_export(workspace: Workspace, folder: str) -> DataFrame:
     What the workspace already holds is not added again. Returns all records as ``read_export`` gives them.
     """
     records = materialize(read_export(workspace.spark, folder))
-    is_good = F.col("outcome") == LANDED
-    known = distinct_keys(workspace.read("landed_transactions"), "transaction_id")
-    fresh = records.where(is_good).select(*_SCHEMA.names).dropDuplicates(["transaction_id"]).join(known, "transaction_id", "left_anti")
-    bad = records.where(~is_good).selectExpr("raw.*", "outcome AS reason").subtract(workspace.read("quarantined_records"))
+    is_good, key = F.col("outcome") == LANDED, "transaction_id"
     month = month_of("transaction_date").alias("transaction_month")
+    once = first_per_key(records.where(is_good).drop("raw"), [key], ["creation_date"], 1, "copy")
+    fresh = once.join(workspace.read("landed_transactions"), key, "left_anti")
+    by_month = fresh.select("*", month).hint("rebalance", "transaction_month")
+    bad = records.where(~is_good).selectExpr("raw.*", "outcome AS reason")
+    newly_bad = bad.subtract(workspace.read("quarantined_records"))
     with workspace.transaction():
         side_by_side(
             workspace.spark,
-            lambda: workspace.append("landed_transactions", fresh.select("*", month).hint("rebalance", "transaction_month"), month),
-            lambda: workspace.append("quarantined_records", bad),
+            lambda: workspace.append("landed_transactions", by_month, month),
+            lambda: workspace.append("quarantined_records", newly_bad),
         )
     return records

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carryover import status
 from carryover.functions.dates import SECONDS_PER_DAY, month_of, seconds_between
 from carryover.operators.groups import distinct_keys
-from carryover.operators.lineage import materialize
 from carryover.plans import reconcile
-from carryover.plans.staging import SHIPMENT, Staging
+from carryover.plans.staging import Staging
 from carryover.sources.workspace import Workspace
 from carryover.streaming.sink import Pace, id_block, start_stream, upsert
 
@@ -25,9 +23,8 @@ def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuer
     staging, interface_rows = Staging.read(workspace), workspace.sources.read("interface_rows")
     family = "header_interface_id"
 
-    def judge(rows: Staging, messages: DataFrame) -> None:
-        failed = reconcile.with_import_errors(rows, messages).where(status.has_status(status.IMPORT_ERROR))
-        failures = failed.records("row_id", SHIPMENT, family, "error_message")
+    def judge(rows: Staging, complaints: DataFrame) -> None:
+        failures = reconcile.import_failures(rows, reconcile.complaint_messages(complaints))
         upsert(workspace, "import_failures", failures, ["record_type", "row_id"], id_block(family))
 
     def apply_batch(errors: DataFrame) -> None:
@@ -36,12 +33,11 @@ def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuer
             return
         named = distinct_keys(workspace.read("import_complaints", written.paths), family)
         so_far = workspace.read("import_complaints").join(named, family, "left_semi")
-        messages = materialize(reconcile.complaint_messages(so_far))
-        judge(staging.map(lambda rows: rows.join(named, family, "left_semi")), messages)
+        judge(staging.map(lambda rows: rows.join(named, family, "left_semi")), so_far)
 
     if "import_failures" not in workspace.state.tables:
         with workspace.transaction():
-            judge(staging, reconcile.complaint_messages(workspace.read("import_complaints")))
+            judge(staging, workspace.read("import_complaints"))
     errors = workspace.stream("import_errors", pace.files_per_batch)
     return start_stream(workspace, "reconcile_errors", errors, apply_batch, pace)
 
@@ -56,7 +52,8 @@ def error_rates(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
         "table_name",
         F.coalesce("column_name", F.lit("none")).alias("blamed_column"),
     )
-    counts = identified.dropDuplicates(["digest"]).groupBy(F.window("creation_date", "1 hour", "15 minutes"), "blamed_column").agg(
+    period = F.window("creation_date", "1 hour", "15 minutes")
+    counts = identified.dropDuplicates(["digest"]).groupBy(period, "blamed_column").agg(
         F.count("*").alias("error_count"),
         F.count_if(F.col("table_name") == reconcile.HEADER_TABLE_NAME).alias("header_errors"),
         F.count_if(F.col("table_name") == reconcile.LINE_TABLE_NAME).alias("line_errors"),
@@ -77,7 +74,8 @@ def feedback(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     and each batch is joined to it.
     """
     key = list(reconcile.INTERFACE_ROW_KEY)
-    loads = workspace.sources.stream("interface_rows", pace.files_per_batch).selectExpr(*key, "creation_date AS load_time")
+    interface_rows = workspace.sources.stream("interface_rows", pace.files_per_batch)
+    loads = interface_rows.selectExpr(*key, "creation_date AS load_time")
     errors = reconcile.addressed_errors(workspace.stream("import_errors", pace.files_per_batch))
     errors = errors.selectExpr(*key, "creation_date AS error_time", "error_message").dropna(subset="error_time")
     events = loads.unionByName(errors, allowMissingColumns=True).dropna(subset=key)

@@ -60,7 +60,8 @@ def validate_headers(workspace: Workspace, settings: Settings, pace: Pace = Pace
         workspace.route(check_headers(headers, target), passed, "passed_headers", "failed_headers", order="row_id")
 
     arriving = workspace.sources.stream("staged_headers", pace.files_per_batch)
-    return start_stream(workspace, "validate_headers", arriving.where(status.is_pending() & settings.in_range), apply_batch, pace)
+    pending = arriving.where(status.is_pending() & settings.in_range)
+    return start_stream(workspace, "validate_headers", pending, apply_batch, pace)
 
 
 def daily_receipts(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:

@@ -56,7 +56,9 @@ def test_resuming_equals_its_steps(spark, rough):
 
     given = {(kind, row["row_id"]) for kind in ("header", "line") for row in read_table(rough, f"staged_{kind}s")}
     rows = staged(workspace, "row_id", "shipment_header_id", "transaction_id", "process_status")
-    expected = Counter((kind, row_id if (kind, row_id) in given else None, *rest) for kind, row_id, *rest in rows.elements())
+    expected = Counter(
+        (kind, row_id if (kind, row_id) in given else None, *rest) for kind, row_id, *rest in rows.elements()
+    )
     assert bag(resume_conversion(spark, rough)) == expected
     assert not {(row[-1] or "").lower() for row in expected} & {"new", "validated", "re-process"}
 
@@ -92,7 +94,9 @@ def test_from_the_command_line_to_success(spark, tmp_path, capsys, one_receipt):
     write_table(f"{sources}/interface_rows.parquet", "interface_rows", [imported | {"record_type": "line"}])
     assert main(["run", "reconcile", *options]) == 0
     assert main(["query", "conversion_progress", workspace, "--output", str(tmp_path / "progress")]) == 0
-    assert ("status", "success", 1) in bag(spark.read.parquet(str(tmp_path / "progress")), "grain", "status", "line_count")
+    assert ("status", "success", 1) in bag(
+        spark.read.parquet(str(tmp_path / "progress")), "grain", "status", "line_count"
+    )
 
 
 def test_an_unresolved_operating_unit_is_an_error_but_no_stop(spark, tmp_path, one_receipt):

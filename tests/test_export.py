@@ -7,14 +7,30 @@ from tests.support import bag
 from tests.world import World
 
 # Made up for the test: texts that delimited files tend to mangle.
-AWKWARD = [" blanks ", 'say "hi"', '"', "a,b", "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "\n", "\t", "é\U0001f600", "#", "null"]
+AWKWARD = [
+    " blanks ",
+    'say "hi"',
+    '"',
+    "a,b",
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "\n",
+    "\t",
+    "é\U0001f600",
+    "#",
+    "null",
+]
 
 
 def test_an_export_lands_exactly_and_only_once(spark, tmp_path):
     world = World()
     for number, text in enumerate(AWKWARD, 1):
         time = datetime(2024, 2 + number % 2, 10, 2, 30, 0, 123_456)
-        world.transaction(number, attribute1=text, attribute14=text, attribute5="", transaction_date=time, quantity=-0.0001)
+        world.transaction(
+            number, attribute1=text, attribute14=text, attribute5="", transaction_date=time, quantity=-0.0001
+        )
     world.tables["legacy_transactions"] *= 2
     workspace = Workspace.scratch(spark, world.write(tmp_path / "sources"))
     write_export(workspace.read_as_stored("legacy_transactions"), str(tmp_path / "export"))
@@ -32,11 +48,19 @@ def test_bad_records_are_quarantined_as_they_came(spark, tmp_path):
     faults = [{}, {"quantity": "n/a"}, {"quantity": '"1,5"'}, {"attribute3": "é" * 76}, {"vendor_id": "x"}]
     records = [",".join((good | fault).get(column, "") for column in columns) for fault in faults]
     (tmp_path / "export").mkdir()
-    (tmp_path / "export" / "part.csv").write_text("\n".join([",".join(columns), *records, "2,cut short"]) + "\n", "utf-8")
+    (tmp_path / "export" / "part.csv").write_text(
+        "\n".join([",".join(columns), *records, "2,cut short"]) + "\n", "utf-8"
+    )
     workspace = Workspace.scratch(spark, str(tmp_path))
     for _ in range(2):
         land_export(workspace, str(tmp_path / "export"))
     assert workspace.read("landed_transactions").count() == 1
     assert bag(workspace.read("quarantined_records"), "reason", "quantity") == dict.fromkeys(
-        [("bad_quantity", "n/a"), ("bad_quantity", "1,5"), ("too_wide", "1"), ("malformed", "1"), ("malformed", None)], 1
+        [
+            ("bad_quantity", "n/a"),
+            ("bad_quantity", "1,5"),
+            ("too_wide", "1"),
+            ("malformed", "1"),
+            ("malformed", None),
+        ], 1
     )

@@ -120,7 +120,9 @@ def test_stuck_shipments_come_back_by_marking_and_reextraction(spark, tmp_path):
     assert set(bag(upkeep.mark_stuck_shipments(workspace), "action")) == {("held",)}
     run_step(workspace, CUTOVER, reextract)
     lines = rows_of(workspace.read("staged_lines"))
-    assert set(bag(lines, "transaction_id", "process_status", "receipt_quantity")) == {(1, "new", 0), (2, "load_error", 1)}
+    assert set(
+        bag(lines, "transaction_id", "process_status", "receipt_quantity")
+    ) == {(1, "new", 0), (2, "load_error", 1)}
     assert (1,) not in bag(lines, "row_id")
     run_step(workspace, NEXT_DAY, reextract)
     assert bag(workspace.read("staged_lines")) == bag(lines)
@@ -137,7 +139,9 @@ def test_refresh_applies_its_actions_and_then_finds_nothing_to_do(spark, tmp_pat
     workspace = trial(spark, world.write(tmp_path))
     actions = dict(bag(upkeep.refresh_lines(workspace, CUTOVER), "po_line_id", "action").keys())
     assert actions == {1: "insert", 2: "keep", 3: "replace", 4: "locked", 5: "delete"}
-    assert bag(workspace.read("staged_lines"), "po_line_id", "receipt_quantity") == dict.fromkeys([(1, 6), (2, 6), (3, 6), (4, 1)], 1)
+    assert bag(
+        workspace.read("staged_lines"), "po_line_id", "receipt_quantity"
+    ) == dict.fromkeys([(1, 6), (2, 6), (3, 6), (4, 1)], 1)
     assert bag(upkeep.refresh_lines(workspace, CUTOVER), "action") == {("keep",): 3, ("locked",): 1}
 
 

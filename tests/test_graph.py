@@ -15,7 +15,9 @@ def test_components_of_chains_stars_and_tangles(spark):
     edges = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1300)]
     edges += [(chance.randrange(2000, 2400), chance.randrange(2400, 2800)) for _ in range(450)]
     found = defaultdict(set)
-    for node, component in bag(connected_components(spark.createDataFrame(edges + [(5, 5)], "node long, neighbour long"))):
+    for node, component in bag(
+        connected_components(spark.createDataFrame(edges + [(5, 5)], "node long, neighbour long"))
+    ):
         found[component].add(node)
     neighbours = neighbours_through([(node, edge) for edge in edges for node in edge])
     assert set(map(frozenset, found.values())) == {frozenset(distances_from(node, neighbours)) for node in neighbours}
@@ -47,7 +49,9 @@ def test_chains_end_in_roots_gaps_or_cycles(spark):
     parents = {0: None, 100: 999, 200: 200, 300: 307, 400: None}
     for first, length in {0: 70, 100: 17, 200: 5, 300: 20}.items():
         parents |= {node: node - 1 for node in range(first + 1, first + length)}
-    nodes = spark.createDataFrame([(node, parent, f"n{node}") for node, parent in parents.items()], "node long, parent long, label string")
+    nodes = spark.createDataFrame(
+        [(node, parent, f"n{node}") for node, parent in parents.items()], "node long, parent long, label string"
+    )
     ends = {node: chain_end(node, parents) for node in parents}
     expected = {(node, *end, None if end[1] is None else f"n{end[1]}"): 1 for node, end in ends.items()}
     assert bag(chain_ends(nodes), "node", "outcome", "root", "depth", "root_label") == expected

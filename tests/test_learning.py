@@ -28,7 +28,9 @@ def test_risk_beats_the_destination_alone_and_is_reproducible(spark, medium):
     workspace = trial(spark, medium)
     risks = rows_of(import_risk.predict_failures(workspace, moment(learning.LEARN_BEFORE)))
     tested = [row for row in risks if row["subset"] == "test"]
-    is_expense = {line["row_id"]: line["destination_type_code"] == "EXPENSE" for line in read_table(medium, "staged_lines")}
+    is_expense = {
+        line["row_id"]: line["destination_type_code"] == "EXPENSE" for line in read_table(medium, "staged_lines")
+    }
     area = area_under_roc([(row["risk"], row["label"]) for row in tested])
     assert area > area_under_roc([(is_expense[row["row_id"]], row["label"]) for row in tested]) + 0.05
     assert all(0 <= row["risk"] <= 1 for row in risks)
@@ -46,7 +48,9 @@ def test_risk_with_little_to_learn_from(spark, tmp_path, history):
     world.staged_line(1, process_status="Validated", receipt_quantity=None)
     for code in history:
         world.staged_line(2, interface_transaction_id=2, uom="EA")
-        world.add("interface_rows", record_type="line", interface_id=2, processing_status_code=code, creation_date=LONG_AGO)
+        world.add(
+            "interface_rows", record_type="line", interface_id=2, processing_status_code=code, creation_date=LONG_AGO
+        )
     ((row_id, subset, label, risk),) = bag(learning.predict_import_failure(spark, world.write(tmp_path)))
     assert (row_id, subset, label) == (1, "score", None) and 0 <= risk <= 1
 
@@ -60,7 +64,9 @@ def test_errors_are_routed_to_the_column_they_name(spark, medium):
     message = named[0]["error_message"]
     later = spark.createDataFrame([(message.upper(),), (message.lower(),)], "error_message string")
     predictions = error_routing.route_errors(later, load_model(workspace, error_routing.MODEL))
-    assert bag(predictions, "predicted_column", "confidence") == {(named[0]["predicted_column"], named[0]["confidence"]): 2}
+    assert bag(predictions, "predicted_column", "confidence") == {
+        (named[0]["predicted_column"], named[0]["confidence"]): 2
+    }
 
 
 @pytest.mark.parametrize("known_column", [None, "QUANTITY"])
@@ -101,7 +107,9 @@ def test_renumbered_masters_are_linked_again(spark, tiny, tmp_path):
     holders = bag(tables["target_masters"], "kind", "code", "code2")
     for row in tables["target_masters"]:
         number = (row["kind"], row["code"], row["code2"])
-        if row["kind"] in master_links.KINDS and number in legacy_ids and holders[number] == 1 and chance.random() < 0.02:
+        if row[
+            "kind"
+        ] in master_links.KINDS and number in legacy_ids and holders[number] == 1 and chance.random() < 0.02:
             truth[row["kind"], legacy_ids[number]] = row["master_id"]
             row["code"] = f"X{chance.randrange(10**9)}"
     workspace = Workspace.scratch(spark, write_tables(tmp_path, tables))

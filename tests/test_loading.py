@@ -54,12 +54,16 @@ def test_import_failures_are_passed_on_once(spark, tmp_path):
         world.add("interface_rows", **row, group_id=5, processing_status_code="Error", creation_date=NOW)
         error = {"interface_header_id": header_id, "interface_line_id": interface_id, "batch_id": batch_id}
         for message in messages:
-            world.add("import_errors", **error, table_name=names[record_type], interface_type="RCV-856", error_message=message)
+            world.add(
+                "import_errors", **error, table_name=names[record_type], interface_type="RCV-856", error_message=message
+            )
 
     for shipment in (1, 2, 3):
         world.staged_header(shipment, process_status="interfaced", header_interface_id=shipment)
         for line in (10 * shipment, 10 * shipment + 1):
-            world.staged_line(line, shipment, process_status="interfaced", header_interface_id=shipment, interface_transaction_id=line)
+            world.staged_line(
+                line, shipment, process_status="interfaced", header_interface_id=shipment, interface_transaction_id=line
+            )
     refuse("line", 10, 1, ["b", "a", "b", None, ""])
     refuse("header", 2, 2, [None])
     refuse("line", 30, 3, ["from an earlier batch"], batch_id=4)

@@ -87,7 +87,9 @@ def test_running_window_spreads_a_hot_key_and_stays_exact(spark):
     expected = {
         (key, place, total, greatest)
         for key, values in groups.items()
-        for place, total, greatest in zip(range(len(values)), [0, *accumulate(values)], [None, *accumulate(values, max)])
+        for place, total, greatest in zip(
+            range(len(values)), [0, *accumulate(values)], [None, *accumulate(values, max)]
+        )
     }
     assert set(bag(result, "key", "place", "sum", "max")) == expected
     assert len({row[SLICE] for row in result if row["key"] == 7}) >= 5

@@ -50,7 +50,13 @@ def test_extraction_filters_reach_the_scans(spark, tiny, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["check_already_loaded", "lookup_category", "receipt_period_check", "receiver_at_receipt_time", "stale_target_ids"]
+    "name", [
+        "check_already_loaded",
+        "lookup_category",
+        "receipt_period_check",
+        "receiver_at_receipt_time",
+        "stale_target_ids",
+    ]
 )
 def test_lookups_work_without_broadcasts_and_read_no_attributes(spark, tiny, plan_of, name):
     with configured(spark, NOTHING_IS_SMALL):

@@ -77,9 +77,15 @@ def test_volumes_are_within_three_percent(spark, medium):
             months[f"{row['transaction_date']:%Y-%m}"].append(row)
             months["all"].append(row)
     estimates = {row["receipt_month"]: row for row in rows_of(planning.approx_conversion_volumes(spark, medium))}
-    assert {month: row["row_count"] for month, row in estimates.items()} == {month: len(rows) for month, rows in months.items()}
+    assert {
+        month: row["row_count"] for month, row in estimates.items()
+    } == {month: len(rows) for month, rows in months.items()}
     for month, rows in months.items():
-        for name, column in {"shipments": "shipment_header_id", "po_count": "po_header_id", "schedules": "po_line_location_id"}.items():
+        for name, column in {
+            "shipments": "shipment_header_id",
+            "po_count": "po_header_id",
+            "schedules": "po_line_location_id",
+        }.items():
             assert estimates[month][name] == pytest.approx(len({row[column] for row in rows} - {None}), rel=0.03)
 
 

@@ -17,7 +17,9 @@ VENDOR = {"vendor_num": "100", "vendor_name": "Another Name"}
 # Per case: the staged header, and what validation must make of it.
 HEADERS = {
     "no input is no error": ({}, {"error_message": None, "org_id_r12": UNIT, "created_by": USER}),
-    "vendor by number alone": (VENDOR | {"vendor_site_code": "main"}, {"vendor_id_r12": 511, "vendor_site_id_r12": 512}),
+    "vendor by number alone": (
+        VENDOR | {"vendor_site_code": "main"}, {"vendor_id_r12": 511, "vendor_site_id_r12": 512}
+    ),
     "skipped lookup keeps its id": ({"vendor_num": "100", "vendor_id_r12": 7}, {"vendor_id_r12": 7}),
     "skipped terms lose their id": ({"payment_terms_id_r12": 7}, {"payment_terms_id_r12": None}),
     "leading zero": ({"ship_to_location_code": "123"}, {"ship_to_location_id_r12": 513}),
@@ -78,12 +80,16 @@ def validated(spark, tmp_path_factory):
         world.po_line(number)
         world.staged_header(number)
         numbers = {"po_number": f"R{number}", "po_line_num": 1, "shipment_num": 1, "po_distribution_num": 1}
-        world.staged_line(number, **numbers, attribute3_11i_txn="three", attribute4_11i_txn="four", attribute5_11i_txn="R")
+        world.staged_line(
+            number, **numbers, attribute3_11i_txn="three", attribute4_11i_txn="four", attribute5_11i_txn="R"
+        )
     ids = dict.fromkeys(["po_header_id", "po_line_id", "po_line_location_id", "po_distribution_id"], 9600)
     world.add("target_receipts", transaction_id=1, interface_source_line_id=600, **ids)
     workspace = trial(spark, world.write(tmp_path_factory.mktemp("cases")))
     run_step(workspace, replace(CUTOVER, ids=IdRange(high=1000)), validate)
-    return [{row["row_id"]: row for row in rows_of(workspace.read(table))} for table in ("staged_headers", "staged_lines")]
+    return [
+        {row["row_id"]: row for row in rows_of(workspace.read(table))} for table in ("staged_headers", "staged_lines")
+    ]
 
 
 @pytest.mark.parametrize(("number", "case"), list(enumerate(HEADERS, 1)), ids=list(HEADERS))
@@ -105,7 +111,10 @@ def test_one_bad_line_fails_its_whole_shipment(validated):
 def test_a_line_needs_exactly_one_good_header(validated):
     _, lines = validated
     assert lines[201]["error_message"] == " Header Failed Validation | |reason with name Why is not converted to r12"
-    assert {lines[302]["error_message"], lines[400]["error_message"]} == {"Unexpected Error while setting header_interface_id"}
+    assert {
+        lines[302]["error_message"],
+        lines[400]["error_message"],
+    } == {"Unexpected Error while setting header_interface_id"}
 
 
 def test_a_good_line_gets_ids_and_attributes_unless_it_is_loaded_already(validated):
@@ -130,23 +139,31 @@ def test_set_up_faults_are_errors_or_warnings(spark, tmp_path):
     world.new("operating_unit", 1, name="Domestic Goods")
     world.new("organization", 2, code="dmi")
     context = target_in(spark, world.write(tmp_path), CUTOVER).context
-    assert (context.org_id, context.organization_id, context.purchasing_open, context.inventory_open) == (None, None, False, True)
+    assert (
+        context.org_id, context.organization_id, context.purchasing_open, context.inventory_open
+    ) == (None, None, False, True)
     assert (len(context.errors), len(context.warnings)) == (1, 1)
 
 
 def test_interface_ids_are_fresh_consecutive_and_handed_down(spark, rough):
     result = rows_of(validation.assign_interface_ids(spark, rough))
-    headers, lines, loaded = (read_table(rough, table) for table in ("staged_headers", "staged_lines", "interface_rows"))
+    headers, lines, loaded = (
+        read_table(rough, table) for table in ("staged_headers", "staged_lines", "interface_rows")
+    )
     new_ids = {(row["record_type"], row["row_id"]): row["interface_id"] for row in result}
     for kind, rows, column in (("header", headers, "header_interface_id"), ("line", lines, "interface_transaction_id")):
         used = [row.get(column) for row in headers + lines + loaded]
         last = max(filter(None, used + [row["interface_id"] for row in loaded if row["record_type"] == kind]))
-        pending = [row for row in rows if (row["process_status"] or "").lower() in ("new", "validation error", "import error")]
+        pending = [
+            row for row in rows if (row["process_status"] or "").lower() in ("new", "validation error", "import error")
+        ]
         assert sorted(new_ids[kind, row["row_id"]] for row in pending) == list(range(last + 1, last + 1 + len(pending)))
         assert bag(result, "record_type")[(kind,)] == len(pending)
     parents, stored = defaultdict(list), {line["row_id"]: line["header_interface_id"] for line in lines}
     for header in headers:
-        parents[header["shipment_header_id"]].append(new_ids.get(("header", header["row_id"]), header["header_interface_id"]))
+        parents[header["shipment_header_id"]].append(
+            new_ids.get(("header", header["row_id"]), header["header_interface_id"])
+        )
     for row in result:
         ids = parents[row["shipment_header_id"]]
         inherited = ids[0] if len(ids) == 1 else stored.get(row["row_id"])

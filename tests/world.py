@@ -37,7 +37,9 @@ class World:
         self.new("uom", 516, code="EA")
 
     def add(self, table, **row):
-        quantities = {name: Decimal(str(value)) for name, value in row.items() if "quantity" in name and value is not None}
+        quantities = {
+            name: Decimal(str(value)) for name, value in row.items() if "quantity" in name and value is not None
+        }
         self.tables[table].append({**row, **quantities})
 
     def old(self, kind, master_id, **columns):
@@ -74,7 +76,9 @@ class World:
         standard = {"transaction_type": "RECEIVE", "transaction_date": NOW - DAY, "creation_date": NOW - DAY}
         standard |= {"vendor_id": 1, "vendor_site_id": 1, "employee_id": 1, "location_id": 1, "quantity": 10}
         self.add("legacy_shipment_lines", **line, ship_to_location_id=1, item_id=1)
-        self.add("legacy_transactions", transaction_id=number, **line, **{**_po_key(po or number), **standard, **columns})
+        self.add(
+            "legacy_transactions", transaction_id=number, **line, **{**_po_key(po or number), **standard, **columns}
+        )
 
     def receipt(self, number, po_line=None, shipment=None, **transaction):
         """A PO line, a shipment and one receipt, all with the same number."""
