@@ -95,7 +95,8 @@ def test_names_in_a_text_do_not_split_its_cause(spark, tmp_path):
     world, chance = World(), random.Random(2)
     for row_id in range(1, 400):
         name = "".join(chance.choices("abcdefghij", k=8)) + chance.choice([" Mills", " and Sons"])
-        vendor, unit = f"Vendor with name {name} and number {row_id} is not set up", f"UOM code{row_id} is not converted"
+        vendor = f"Vendor with name {name} and number {row_id} is not set up"
+        unit = f"UOM code{row_id} is not converted"
         world.staged_line(row_id, error_message=f" |{vendor} |{unit} |{row_id}")
     causes = bag(learning.cluster_failure_causes(spark, world.write(tmp_path)), "cause_id", "cause_errors")
     assert [size for _, size in causes] == [399, 399, 399]
