@@ -27,16 +27,15 @@ def add_staged_rows(workspace: Workspace, record_type: str, rows: DataFrame, by:
     that is run again stays within its own block of ids.
     """
     table = STAGING_TABLE[record_type]
-    last = last_row_id(workspace, record_type)
+    last = _last_row_id(workspace, record_type)
     numbered = rows.withColumn("row_id", F.monotonically_increasing_id() + (last + 1))
     written = workspace.append(table, numbered, by, last=F.max("row_id"))
-    if written.count:
-        workspace.state.marks[f"{table}.row_id"] = written.metrics["last"]
+    note_taken(workspace, f"{table}.row_id", written.metrics["last"])
     return written
 
 
-def last_row_id(workspace: Workspace, record_type: str) -> int:
-    """The greatest row id that a staging table has had. Call it before removing rows from an adopted one."""
+def _last_row_id(workspace: Workspace, record_type: str) -> int:
+    """The greatest row id that a staging table has had. An adopted table is scanned for it, once."""
     table = STAGING_TABLE[record_type]
     mark = f"{table}.row_id"
     if mark not in workspace.state.marks:
@@ -46,7 +45,7 @@ def last_row_id(workspace: Workspace, record_type: str) -> int:
 
 def keep_staged_rows(workspace: Workspace, record_type: str, rows: DataFrame) -> None:
     """Reduce a staging table to some of its rows; the row ids of the others are not used again."""
-    last_row_id(workspace, record_type)
+    _last_row_id(workspace, record_type)
     workspace.replace(STAGING_TABLE[record_type], rows)
 
 
@@ -77,15 +76,20 @@ def last_interface_ids(workspace: Workspace) -> dict[str, int]:
         ]
     )
     (in_tables,) = used.agg(F.max(header_id).alias(HEADER), F.max(line_id).alias(LINE)).collect()
-    last_ids = {}
-    for record_type in RECORD_TYPES:
-        known = (in_tables[record_type], workspace.state.marks.get(INTERFACE_ID[record_type]))
-        last_ids[record_type] = max((value for value in known if value is not None), default=0)
-    return last_ids
+    return {kind: _greatest(in_tables[kind], workspace.state.marks.get(INTERFACE_ID[kind])) for kind in RECORD_TYPES}
 
 
-def note_interface_id(workspace: Workspace, record_type: str, greatest: int | None) -> None:
-    """Remember that interface ids up to ``greatest`` are taken."""
+def last_group_id(workspace: Workspace) -> int:
+    """The greatest import group id in the interface or handed out earlier; 0 if there is none."""
+    ((in_tables,),) = all_interface_rows(workspace).agg(F.max("group_id")).collect()
+    return _greatest(in_tables, workspace.state.marks.get("group_id"))
+
+
+def note_taken(workspace: Workspace, id_column: str, greatest: int | None) -> None:
+    """Remember that the ids of a column are taken up to ``greatest``."""
     if greatest is not None:
-        mark = INTERFACE_ID[record_type]
-        workspace.state.marks[mark] = max(greatest, workspace.state.marks.get(mark, greatest))
+        workspace.state.marks[id_column] = _greatest(greatest, workspace.state.marks.get(id_column))
+
+
+def _greatest(*ids: int | None) -> int:
+    return max((value for value in ids if value is not None), default=0)

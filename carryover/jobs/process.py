@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.jobs.audit import Counts
-from carryover.jobs.ids import all_interface_rows
+from carryover.jobs.ids import all_interface_rows, last_group_id, note_taken
 from carryover.jobs.steps import StepSummary
 from carryover.plans.import_groups import InterfacedHeaders, list_groups, with_group_ids
 from carryover.plans.load import INTERFACES, PRESENT, REJECTED, Interface, after_load, judge
@@ -73,21 +73,22 @@ def load(workspace: Workspace, settings: Settings) -> StepSummary:
 
 def assign_groups(workspace: Workspace, settings: Settings) -> StepSummary:
     """Put pending interface rows into new import groups, and list those groups for the import."""
-    headers, [(last_group_id,)] = side_by_side(
+    headers, last_id = side_by_side(
         workspace.spark,
         lambda: InterfacedHeaders.measure(workspace.read("staged_headers")),
-        lambda: all_interface_rows(workspace).selectExpr("coalesce(max(group_id), 0)").collect(),
+        lambda: last_group_id(workspace),
     )
     group_number = headers.group_number(settings.import_group_size)
-    grouped = with_group_ids(all_interface_rows(workspace).where(group_number.isNotNull()), group_number, last_group_id)
+    grouped = with_group_ids(all_interface_rows(workspace).where(group_number.isNotNull()), group_number, last_id)
 
     def regroup(table: str) -> None:
-        workspace.replace(table, with_group_ids(workspace.read(table), group_number, last_group_id))
+        workspace.replace(table, with_group_ids(workspace.read(table), group_number, last_id))
 
     tables = ["interface_rows", *[interface.table for interface in INTERFACES]]
-    side_by_side(
+    listed, *_ = side_by_side(
         workspace.spark,
-        lambda: workspace.replace("import_groups", list_groups(grouped)),
+        lambda: workspace.replace("import_groups", list_groups(grouped), last=F.max("group_id")),
         *[partial(regroup, table) for table in tables if workspace.paths(table)],
     )
+    note_taken(workspace, "group_id", listed.metrics["last"])
     return StepSummary()

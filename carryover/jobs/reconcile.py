@@ -11,6 +11,7 @@ from carryover.jobs.audit import Counts
 from carryover.jobs.steps import StepSummary
 from carryover.operators.lineage import materialize
 from carryover.plans import reconcile as plan
+from carryover.plans.load import INTERFACES
 from carryover.plans.staging import RECORD_TYPES, STAGING_TABLE, Staging
 from carryover.session import side_by_side
 from carryover.settings import Settings
@@ -35,9 +36,14 @@ def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:
     """Fail the staged rows that the import refused and mark the other loaded ones successful.
 
     The import runs outside, so its ``interface_rows`` and ``import_errors`` are read from the source
-    folder. It works by import group, not by conversion id, and so this step ignores the id range.
+    folder. It works by import group, not by conversion id, and so this step ignores the id range. The rows
+    of the interface tables move to their history, where no later import group can pick them up again.
     """
     result = reconciled(Staging.read(workspace), workspace.sources)
+    workspace.keep("interface_rows", workspace.sources.paths("interface_rows"))
+    for table in (interface.table for interface in INTERFACES):
+        workspace.keep(f"{table}_history", workspace.paths(f"{table}_history") + workspace.paths(table))
+        workspace.keep(table)
 
     def write_back(record_type: str) -> Counts:
         written = workspace.replace(STAGING_TABLE[record_type], result[record_type], **import_counts())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.jobs.audit import Counts
-from carryover.jobs.ids import last_interface_ids, note_interface_id
+from carryover.jobs.ids import last_interface_ids, note_taken
 from carryover.jobs.steps import StepSummary
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
@@ -46,7 +46,7 @@ def validate(workspace: Workspace, settings: Settings) -> StepSummary:
         measured = workspace.replace(
             STAGING_TABLE[record_type], validated[record_type], greatest_id=greatest_id, **validation_counts()
         ).metrics
-        note_interface_id(workspace, record_type, measured["greatest_id"])
+        note_taken(workspace, INTERFACE_ID[record_type], measured["greatest_id"])
         return Counts("VALIDATE", record_type, measured["ok"], measured["failed"])
 
     counts = side_by_side(workspace.spark, *[partial(write_back, record_type) for record_type in RECORD_TYPES])
@@ -63,7 +63,7 @@ def _update_selected(workspace: Workspace, record_type: str, selected: Column, u
         lambda: workspace.append(table, updated, greatest_id=F.max(INTERFACE_ID[record_type])),
         lambda: workspace.append(table, others),
     )
-    note_interface_id(workspace, record_type, written.metrics["greatest_id"])
+    note_taken(workspace, INTERFACE_ID[record_type], written.metrics["greatest_id"])
     return workspace.read(table, written.paths)
 
 

@@ -26,7 +26,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float, s
     weighted = examples.groupBy(*features, "label").agg(F.count("*").alias("weight"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
     regression = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, family="binomial", maxIter=60, tol=1e-5
+        weightCol="weight", regParam=penalty, standardization=False, family="binomial", maxIter=30, tol=1e-5
     )
     return Pipeline(stages=[hasher, regression]).fit(weighted)
 

@@ -106,7 +106,8 @@ def _search_hop_by_hop(links: DataFrame) -> list[DataFrame]:
     levels = [links.where("origin IS NOT NULL").select("node", "origin").distinct()]
     while True:
         entered = per_key(edges.join(levels[-1], "node"), ["via"], F.min("origin").alias("origin"))
-        reached = edges.join(entered, "via").groupBy("node").agg(F.min("origin").alias("origin"))
+        # Stored, so that a small frontier is known to be small and the links need not be shuffled for it.
+        reached = edges.join(materialize(entered), "via").groupBy("node").agg(F.min("origin").alias("origin"))
         # Links work both ways, so a node that was seen before lies in one of the last two levels.
         fresh = store(reached.join(union_all(levels[-2:]), "node", "left_anti").withColumn("hops", F.lit(len(levels))))
         if not fresh.count:

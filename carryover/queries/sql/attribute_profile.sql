@@ -13,10 +13,16 @@ WITH cells AS (
     FROM cells
     GROUP BY ALL
     ORDER BY top_count DESC, top_value
+), profiled AS (
+    SELECT table_name, 'attribute' || unnest(generate_series(1, slots)) AS column_name
+    FROM (VALUES ('legacy_transactions', 14), ('legacy_shipment_headers', 11), ('legacy_shipment_lines', 11))
+        AS widths (table_name, slots)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(text) AS filled_count,
+SELECT table_name, column_name, count(cells.table_name) AS row_count, count(text) AS filled_count,
        count(DISTINCT text) AS distinct_count, count(*) FILTER (regexp_full_match(text, '[0-9]+')) AS digit_count,
        count(*) FILTER (strlen(text) > 150) AS too_wide_count, max(strlen(text))::INT AS max_bytes,
-       top_value, top_count
-FROM cells JOIN tops USING (table_name, column_name)
+       top_value, coalesce(top_count, 0) AS top_count
+FROM profiled
+LEFT JOIN cells USING (table_name, column_name)
+LEFT JOIN tops USING (table_name, column_name)
 GROUP BY ALL

@@ -206,36 +206,42 @@ _WORK_ROWS = _layout(
     _texts("header_attributes", "line_attributes", "transaction_attributes", "po_line_attributes"),
 )
 
+_HEADER_INTERFACE = _layout(
+    _bigint("header_interface_id", "group_id"),
+    _text("processing_status_code", "receipt_source_code", "transaction_type"),
+    _time("creation_date"),
+    _bigint("created_by"),
+    _text("vendor_num"),
+    _bigint("vendor_id"),
+    _text("vendor_site_code"),
+    _bigint("vendor_site_id", "ship_to_organization_id"),
+    _text("location_code"),
+    _bigint("location_id", "payment_terms_id", "employee_id", "org_id"),
+    _text(*shipment_attributes()),
+)
+
+_TRANSACTION_INTERFACE = _layout(
+    _bigint("interface_transaction_id", "header_interface_id", "group_id"),
+    _text("processing_status_code", "transaction_status_code", "receipt_source_code", "transaction_type"),
+    _text("auto_transact_code", "source_document_code", "processing_mode_code", "validation_flag"),
+    _time("transaction_date", "expected_receipt_date"),
+    _bigint("created_by", "interface_source_line_id"),
+    _quantity("quantity"),
+    _text("uom_code", "destination_type_code"),
+    _bigint("category_id", "employee_id", "vendor_id", "vendor_site_id"),
+    _bigint("from_organization_id", "to_organization_id", *PO_LINE_KEY, "po_distribution_id"),
+    _bigint("location_id", "ship_to_location_id", "deliver_to_location_id", "reason_id", "org_id"),
+    _text(*transaction_attributes()),
+)
+
 # Tables that the jobs make.
 RESULT_TABLES = {
     "work_rows": _WORK_ROWS,
     "quarantined_work_rows": _WORK_ROWS,
-    "header_interface": _layout(
-        _bigint("header_interface_id", "group_id"),
-        _text("processing_status_code", "receipt_source_code", "transaction_type"),
-        _time("creation_date"),
-        _bigint("created_by"),
-        _text("vendor_num"),
-        _bigint("vendor_id"),
-        _text("vendor_site_code"),
-        _bigint("vendor_site_id", "ship_to_organization_id"),
-        _text("location_code"),
-        _bigint("location_id", "payment_terms_id", "employee_id", "org_id"),
-        _text(*shipment_attributes()),
-    ),
-    "transaction_interface": _layout(
-        _bigint("interface_transaction_id", "header_interface_id", "group_id"),
-        _text("processing_status_code", "transaction_status_code", "receipt_source_code", "transaction_type"),
-        _text("auto_transact_code", "source_document_code", "processing_mode_code", "validation_flag"),
-        _time("transaction_date", "expected_receipt_date"),
-        _bigint("created_by", "interface_source_line_id"),
-        _quantity("quantity"),
-        _text("uom_code", "destination_type_code"),
-        _bigint("category_id", "employee_id", "vendor_id", "vendor_site_id"),
-        _bigint("from_organization_id", "to_organization_id", *PO_LINE_KEY, "po_distribution_id"),
-        _bigint("location_id", "ship_to_location_id", "deliver_to_location_id", "reason_id", "org_id"),
-        _text(*transaction_attributes()),
-    ),
+    "header_interface": _HEADER_INTERFACE,
+    "header_interface_history": _HEADER_INTERFACE,
+    "transaction_interface": _TRANSACTION_INTERFACE,
+    "transaction_interface_history": _TRANSACTION_INTERFACE,
     "load_log": _layout(_text("run_id", "record_type"), _bigint("row_id"), _text("outcome", "reason")),
     "rejected_headers": STAGED_HEADERS,
     "rejected_lines": STAGED_LINES,

@@ -127,7 +127,7 @@ class Workspace(Tables):
             self._in_transaction = False
 
     def keep(self, table: str, paths: Collection[str] = ()) -> None:
-        """Reduce a table to some of its folders; without any, empty it."""
+        """Let a table consist of just the given folders; without any, empty it. No data is moved."""
         self._require_transaction()
         self.state.tables[table] = list(paths)
 

@@ -19,6 +19,7 @@ AWKWARD = [
     "\n",
     "\t",
     "é\U0001f600",
+    "\0a\0",
     "#",
     "null",
 ]

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from carryover.jobs.process import assign_groups, load
+from carryover.jobs.reconcile import reconcile
 from carryover.jobs.steps import run_step
+from carryover.operators.ranges import IdRange
 from carryover.plans.import_groups import InterfacedHeaders
 from carryover.queries.common import CUTOVER, trial
 from carryover.queries.loading import reconcile_import
@@ -38,6 +40,19 @@ def test_bad_rows_are_rejected_alone_and_nothing_is_sent_twice(spark, tmp_path):
     }
 
 
+def test_imported_rows_are_not_grouped_again(spark, tmp_path):
+    world = World()
+    for row_id, interface_id in {1: 20, 2: 10, 3: 30}.items():
+        world.staged_header(row_id, process_status="validated", header_interface_id=interface_id)
+    workspace = trial(spark, world.write(tmp_path))
+    for step in (load, assign_groups, reconcile):
+        run_step(workspace, replace(CUTOVER, ids=IdRange(1, 1)), step)
+    for step in (load, assign_groups):
+        run_step(workspace, CUTOVER, step)
+    assert set(bag(workspace.read("header_interface_history"), "header_interface_id", "group_id")) == {(20, 1)}
+    assert set(bag(workspace.read("header_interface"), "header_interface_id", "group_id")) == {(10, 2), (30, 2)}
+
+
 @pytest.mark.parametrize(("headers", "groups"), [(10_000, 1), (14_999, 1), (15_000, 2), (34_999, 3)])
 def test_number_of_import_groups(spark, headers, groups):
     rows = spark.range(1, headers + 1).selectExpr("id AS header_interface_id", "'Pending' AS processing_status_code")
