@@ -82,7 +82,7 @@ def extract(workspace: Workspace, settings: Settings) -> StepSummary:
         for table in STAGING_TABLE.values():
             workspace.keep(table)
     else:
-        _keep_staging(workspace, Staging.read(workspace).where(~settings.in_range))
+        _keep_staging(workspace, Staging.read_as_stored(workspace).where(~settings.in_range))
     return extract_new(workspace, settings)
 
 
@@ -92,7 +92,7 @@ def reextract(workspace: Workspace, settings: Settings) -> StepSummary:
     The id range only chooses which marks are heeded; a shipment is always replaced whole. A PO line comes
     back even if its received quantity has since gone to zero.
     """
-    staging, legacy = Staging.read(workspace), Legacy.read(workspace)
+    staging, legacy = Staging.read_as_stored(workspace), Legacy.read(workspace)
     marked = store(plan.marked_shipments(staging.where(settings.in_range)))
     if not marked.count:
         return _summary("RE-EXTRACT", (0, 0), 0, 0)

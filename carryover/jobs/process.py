@@ -41,7 +41,7 @@ def load_interface(workspace: Workspace, settings: Settings, interface: Interfac
     written, so the wide staged rows meet only those few and need no shuffle.
     """
     record_type, staging_table = interface.record_type, STAGING_TABLE[interface.record_type]
-    staged, is_candidate = workspace.read(staging_table), _is_candidate(settings)
+    staged, is_candidate = workspace.read_as_stored(staging_table), _is_candidate(settings)
     verdicts = _verdicts(workspace, settings, interface).withColumns(
         {"run_id": F.lit(settings.run_id), "record_type": F.lit(record_type)}
     )
@@ -53,7 +53,8 @@ def load_interface(workspace: Workspace, settings: Settings, interface: Interfac
         return workspace.read("load_log", [path for path in logged.paths if partition_of(path) in outcomes])
 
     if logged.count:
-        accepted = staged.where(is_candidate).join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
+        candidates = workspace.read(staging_table).where(is_candidate)
+        accepted = candidates.join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
         updated = after_load(staged, is_candidate, logged_as(REJECTED))
         writes = [
             partial(workspace.append, interface.table, interface.rows_for(accepted, settings.now)),
@@ -82,7 +83,7 @@ def assign_groups(workspace: Workspace, settings: Settings) -> StepSummary:
     grouped = with_group_ids(all_interface_rows(workspace).where(group_number.isNotNull()), group_number, last_id)
 
     def regroup(table: str) -> None:
-        workspace.replace(table, with_group_ids(workspace.read(table), group_number, last_id))
+        workspace.replace(table, with_group_ids(workspace.read_as_stored(table), group_number, last_id))
 
     tables = ["interface_rows", *[interface.table for interface in INTERFACES]]
     listed, *_ = side_by_side(

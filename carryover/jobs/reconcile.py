@@ -39,7 +39,7 @@ def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:
     folder. It works by import group, not by conversion id, and so this step ignores the id range. The rows
     of the interface tables move to their history, where no later import group can pick them up again.
     """
-    result = reconciled(Staging.read(workspace), workspace.sources)
+    result = reconciled(Staging.read_as_stored(workspace), workspace.sources)
     workspace.keep("interface_rows", workspace.sources.paths("interface_rows"))
     for table in (interface.table for interface in INTERFACES):
         workspace.keep(f"{table}_history", workspace.paths(f"{table}_history") + workspace.paths(table))

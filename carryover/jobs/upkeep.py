@@ -16,7 +16,6 @@ from carryover.plans.staging import LINE, RECORD_TYPES, SHIPMENT, STAGING_TABLE,
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.settings import Settings
-from carryover.sources.tables import empty_strings_to_null
 from carryover.sources.workspace import Workspace
 
 
@@ -24,7 +23,7 @@ def refresh_lines(workspace: Workspace, settings: Settings) -> DataFrame:
     """Merge a fresh extract into line staging, leaving loaded PO lines alone; return what was done to each."""
     with workspace.transaction():
         stage_work_rows(workspace, settings)
-        staged = workspace.read("staged_lines")
+        staged = workspace.read_as_stored("staged_lines")
         compared, others = staged.where(settings.in_range), staged.where(~settings.in_range)
         extracted = receipt_lines(workspace.read("work_rows"), workspace.read("legacy_masters"))
         actions = materialize(plan.refresh_actions(compared, extracted))
@@ -36,11 +35,10 @@ def refresh_lines(workspace: Workspace, settings: Settings) -> DataFrame:
 
 def mark_stuck_shipments(workspace: Workspace) -> DataFrame:
     """Mark shipments with load errors for re-extraction; return their rows with the old and the new status."""
-    staging = Staging(*[workspace.read_as_stored(STAGING_TABLE[record_type]) for record_type in RECORD_TYPES])
+    staging = Staging.read_as_stored(workspace)
     marked = staging.map(partial(plan.with_marks, stuck=materialize(plan.stuck_shipments(staging))))
     with workspace.transaction():
-        stored = marked.map(empty_strings_to_null)
-        writes = [partial(workspace.replace, STAGING_TABLE[kind], stored[kind]) for kind in RECORD_TYPES]
+        writes = [partial(workspace.replace, STAGING_TABLE[kind], marked[kind]) for kind in RECORD_TYPES]
         side_by_side(workspace.spark, *writes)
     return marked.records("row_id", SHIPMENT, "action", "old_status", "process_status").dropna(subset="action")
 

@@ -36,10 +36,8 @@ def validation_counts() -> dict[str, Column]:
 def validate(workspace: Workspace, settings: Settings) -> StepSummary:
     """Check the run's pending rows, give them target values and fresh interface ids, and write all back."""
     target = Target(workspace, settings)
-    context, last_ids, staging = side_by_side(
-        workspace.spark, lambda: target.context, lambda: last_interface_ids(workspace), lambda: Staging.read(workspace)
-    )
-    validated = plan.validate_staging(staging, _selected(settings), target, last_ids)
+    context, last_ids = side_by_side(workspace.spark, lambda: target.context, lambda: last_interface_ids(workspace))
+    validated = plan.validate_staging(Staging.read_as_stored(workspace), _selected(settings), target, last_ids)
 
     def write_back(record_type: str) -> Counts:
         greatest_id = F.max(INTERFACE_ID[record_type])
@@ -56,7 +54,7 @@ def validate(workspace: Workspace, settings: Settings) -> StepSummary:
 def _update_selected(workspace: Workspace, record_type: str, selected: Column, updated: DataFrame) -> DataFrame:
     """Store ``updated`` in place of the selected rows of a staging table; return them as stored."""
     table = STAGING_TABLE[record_type]
-    others = workspace.read(table).where(~selected)
+    others = workspace.read_as_stored(table).where(~selected)
     workspace.keep(table)
     written, _ = side_by_side(
         workspace.spark,
@@ -85,12 +83,13 @@ def check_staged_lines(workspace: Workspace, target: Target) -> DataFrame:
     )
     facts = plan.shipment_facts(Staging(workspace.read("staged_headers"), results))
     results = plan.check_parentage(results.join(facts, SHIPMENT)).selectExpr("row_id", *plan.LINE_RESULTS)
-    return _update_selected(workspace, LINE, selected, plan.merge_results(lines, results))
+    merged = plan.merge_results(workspace.read_as_stored("staged_lines").where(selected), results)
+    return _update_selected(workspace, LINE, selected, merged)
 
 
 def assign_interface_ids(workspace: Workspace, settings: Settings) -> Staging:
     """Give the run's pending rows fresh interface ids without checking them; return those rows."""
-    selected, staging = _selected(settings), Staging.read(workspace)
+    selected, staging = _selected(settings), Staging.read_as_stored(workspace)
     chosen, last_ids = staging.where(selected), last_interface_ids(workspace)
     headers = number_rows(chosen.headers, "row_id", INTERFACE_ID[HEADER], last_ids[HEADER] + 1)
     lines = number_rows(chosen.lines, "row_id", INTERFACE_ID[LINE], last_ids[LINE] + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryover.functions.text import join_text, subfield
+from carryover.functions.text import empty_to_null, join_text, subfield
 
 _COPIED_HEADER_SLOTS = (2, 4, 5, 6, 7, 8)
 
@@ -24,7 +24,7 @@ def derive_header_attributes(headers: DataFrame) -> DataFrame:
     new[1] = F.when(F.upper(old(1)) == "CUSTOM DECORATING", "PIC").otherwise("RMS")
     new[3] = join_text(F.lit("0"), old(3))
     renumbered = F.when(F.trim(subfield(old(9), 2)) == "CMD", F.concat(subfield(old(9), 1), F.lit("-PIC")))
-    new[9] = F.coalesce(renumbered, old(9), "attribute9_r12")
+    new[9] = F.coalesce(renumbered, empty_to_null(old(9)), "attribute9_r12")
     return headers.withColumns({f"attribute{slot}_r12": value for slot, value in new.items()})
 
 

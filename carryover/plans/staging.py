@@ -34,6 +34,11 @@ class Staging:
         """Both staging tables of a folder or workspace."""
         return cls(tables.read(STAGING_TABLE[HEADER]), tables.read(STAGING_TABLE[LINE]))
 
+    @classmethod
+    def read_as_stored(cls, tables: Tables) -> Staging:
+        """Both staging tables with their empty strings left in, for a step that writes them back."""
+        return cls(tables.read_as_stored(STAGING_TABLE[HEADER]), tables.read_as_stored(STAGING_TABLE[LINE]))
+
     def __getitem__(self, record_type: str) -> DataFrame:
         return {HEADER: self.headers, LINE: self.lines}[record_type]
 

@@ -28,6 +28,7 @@ from carryover.plans.staging import (
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
+from carryover.sources.tables import empty_strings_to_null
 
 # Error texts that do not come from a lookup.
 PURCHASING_CLOSED = " |Purchasing Period Not Open for the date "
@@ -182,7 +183,7 @@ def validate_staging(staging: Staging, selected: Column, target: Target, last_id
     chosen, others = staging.where(selected), staging.where(~selected)
 
     def checked(record_type: str, check: Callable[[DataFrame, Target], DataFrame], *results: str) -> DataFrame:
-        rows = check(chosen[record_type], target).selectExpr(*ROW_COLUMNS, *results)
+        rows = check(empty_strings_to_null(chosen[record_type]), target).selectExpr(*ROW_COLUMNS, *results)
         first_id = last_ids[record_type] + 1
         return materialize(number_rows(rows, "row_id", INTERFACE_ID[record_type], first_id, chosen[record_type]))
 

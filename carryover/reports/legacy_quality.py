@@ -43,60 +43,40 @@ _MASTER_COLUMNS = {
 }
 
 
-def _receiving_tables(legacy: Legacy) -> dict[str, DataFrame]:
-    return {
+def orphan_references(legacy: Legacy) -> DataFrame:
+    """Ids that lead nowhere, with the number of rows that hold them and the first of those rows."""
+    tables = {
         "legacy_transactions": legacy.transactions,
         "legacy_shipment_headers": legacy.shipment_headers,
         "legacy_shipment_lines": legacy.shipment_lines,
     }
+    master_ids = legacy.masters.selectExpr("kind", "master_id AS missing_id")
 
+    def counted(table: str, ids: DataFrame) -> DataFrame:
+        groups = ids.groupBy(F.lit(table).alias("table_name"), "column_name", "missing_id")
+        return groups.agg(F.count("*").alias("row_count"), F.min(tables[table].columns[0]).alias("first_id"))
+
+    def among_masters(table: str, kinds: Mapping[str, str]) -> DataFrame:
+        """Against the few masters, testing first leaves little to count."""
+        cells = ", ".join(f"'{column}', '{kind}', {column}" for column, kind in kinds.items())
+        ids = tables[table].selectExpr("*", f"stack({len(kinds)}, {cells}) AS (column_name, kind, missing_id)")
+        return counted(table, ids.where("missing_id IS NOT NULL").join(master_ids, ["kind", "missing_id"], "left_anti"))
+
+    def among_rows(table: str, column: str, others: DataFrame, key: str) -> DataFrame:
+        """Against a big table, counting first takes the hot ids out of the join."""
+        ids = tables[table].where(F.isnotnull(column))
+        ids = ids.selectExpr("*", f"'{column}' AS column_name", f"{column} AS missing_id")
+        return counted(table, ids).join(others.selectExpr(f"{key} AS missing_id").distinct(), "missing_id", "left_anti")
 
-def orphan_references(legacy: Legacy) -> DataFrame:
-    """Ids that lead nowhere, with the number of rows that hold them and the first of those rows."""
-    tables = _receiving_tables(legacy)
-
-    def ids_in(table: str, targets: Mapping[str, str]) -> DataFrame:
-        rows = tables[table]
-        cells = ", ".join(f"'{column}', '{target}', {column}" for column, target in targets.items())
-        return rows.selectExpr(
-            f"'{table}' AS table_name",
-            f"{rows.columns[0]} AS own_id",
-            f"stack({len(targets)}, {cells}) AS (column_name, target, missing_id)",
-        ).where("missing_id IS NOT NULL")
-
-    def counted(ids: DataFrame) -> DataFrame:
-        return ids.groupBy("table_name", "column_name", "target", "missing_id").agg(
-            F.count("*").alias("row_count"), F.min("own_id").alias("first_id")
-        )
-
-    row_ids = {
-        "transaction": legacy.transactions.selectExpr("transaction_id AS missing_id"),
-        "shipment": legacy.shipment_headers.selectExpr("shipment_header_id AS missing_id"),
-        "shipment_line": legacy.shipment_lines.selectExpr("shipment_line_id AS missing_id"),
-        "schedule": legacy.po_lines.selectExpr("po_line_location_id AS missing_id"),
-    }
-    transaction_links = {
-        "parent_transaction_id": "transaction",
-        "shipment_header_id": "shipment",
-        "shipment_line_id": "shipment_line",
-        "po_line_location_id": "schedule",
-    }
-    to_rows = union_all(
-        [
-            ids_in("legacy_transactions", transaction_links),
-            ids_in("legacy_shipment_lines", {"shipment_header_id": "shipment"}),
-        ]
-    )
-    to_masters = union_all(ids_in(table, kinds) for table, kinds in _MASTER_COLUMNS.items())
-    master_ids = legacy.masters.selectExpr("kind AS target", "master_id AS missing_id")
-    keys = ["target", "missing_id"]
-    # Against the few masters, testing first leaves little to count. Against the big tables, counting first
-    # takes the hot ids out of the join.
     orphans = [
-        counted(to_masters.join(master_ids, keys, "left_anti")),
-        counted(to_rows).join(tagged_union("target", row_ids).distinct(), keys, "left_anti"),
+        *[among_masters(table, kinds) for table, kinds in _MASTER_COLUMNS.items()],
+        among_rows("legacy_transactions", "parent_transaction_id", legacy.transactions, "transaction_id"),
+        among_rows("legacy_transactions", "shipment_header_id", legacy.shipment_headers, "shipment_header_id"),
+        among_rows("legacy_transactions", "shipment_line_id", legacy.shipment_lines, "shipment_line_id"),
+        among_rows("legacy_transactions", "po_line_location_id", legacy.po_lines, "po_line_location_id"),
+        among_rows("legacy_shipment_lines", "shipment_header_id", legacy.shipment_headers, "shipment_header_id"),
     ]
-    return union_all(orphans).select("table_name", "column_name", "missing_id", "row_count", "first_id")
+    return union_all(orphans)
 
 
 def received_check(po_lines: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash joins spare the sorting of wide rows; they are chosen only where every partition is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Columns of ids compress so well that their file size would let far too large a table be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A run has hundreds of stages, many of them alike, and builds thousands of column expressions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -47,7 +47,7 @@ class Tables:
         return empty_strings_to_null(self.read_as_stored(table))
 
     def read_as_stored(self, table: str) -> DataFrame:
-        """A table, with its text exactly as in the files."""
+        """A table with its text exactly as in the files: cheaper, and right for rows that only pass through."""
         return self._scan(table, self.paths(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

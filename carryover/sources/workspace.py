@@ -105,10 +105,7 @@ class Workspace(Tables):
 
     def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
         """A table, or some of its folders. Within a transaction this sees the transaction's writes."""
-        paths = self.paths(table) if paths is None else paths
-        rows = self._scan(table, paths)
-        written_here = all(path.startswith(f"{self.folder}/data/") for path in paths)
-        return rows if written_here else empty_strings_to_null(rows)
+        return empty_strings_to_null(self._scan(table, self.paths(table) if paths is None else paths))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
