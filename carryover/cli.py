@@ -50,6 +50,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         run_time=options.run_time,
         ids=IdRange(options.from_id, options.to_id),
         user_name=options.user,
+        fallback_user_id=options.fallback_user_id,
         operating_unit=options.operating_unit,
         organization_code=options.organization,
         import_group_size=options.group_size,
@@ -100,7 +101,8 @@ def _land(options: argparse.Namespace) -> None:
 def _snapshot(options: argparse.Namespace) -> None:
     """Copy the legacy tables out of their database, or resume such a copy."""
     jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
-    Snapshot(_workspace(options), Database(options.url, jdbc_options), options.name).take().show(truncate=False)
+    database = Database(options.url, jdbc_options, options.as_of)
+    Snapshot(_workspace(options), database, options.name).take().show(truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -144,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = command(_snapshot, _workspace_options)
     snapshot.add_argument("name", help="name of the snapshot; give the same one to resume it")
     snapshot.add_argument("--url", required=True, help="JDBC address of the database")
+    snapshot.add_argument("--as-of", default="", help="the database's clause for reading a table at a fixed moment")
     snapshot.add_argument("--jdbc-options", type=Path, help="JSON file with further options, such as the login")
 
     query = command(_query, _settings_options)
@@ -171,6 +174,7 @@ def _settings_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--from-id", type=int, help="least conversion id")
     parser.add_argument("--to-id", type=int, help="greatest conversion id")
     parser.add_argument("--user", default=Settings.user_name)
+    parser.add_argument("--fallback-user-id", type=int, help="used if the target has no such user")
     parser.add_argument("--operating-unit", default=Settings.operating_unit)
     parser.add_argument("--organization", default=Settings.organization_code)
     parser.add_argument("--group-size", type=int, default=Settings.import_group_size)

@@ -61,6 +61,8 @@ def append_audit(workspace: Workspace, settings: Settings, step: str, counts: Se
     run_columns = {
         "run_id": F.lit(settings.run_id),
         "step": F.lit(step),
+        "from_id": F.lit(settings.ids.low),
+        "to_id": F.lit(settings.ids.high),
         "entity": F.lit("Receipt"),
         "user_name": F.lit(settings.user_name),
         "run_time": settings.now,

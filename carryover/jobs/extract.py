@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +14,7 @@ from carryover.operators.ranges import IdRange
 from carryover.plans import extract as plan
 from carryover.plans.id_ranges import configured_range_count, split_conversion_ids
 from carryover.plans.legacy import Legacy, open_po_lines, unsettled_po_lines
-from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, STAGING_TABLE, Staging
+from carryover.plans.staging import HEADER, LINE, SHIPMENT, STAGING_TABLE, Staging, for_both
 from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.schemas import PO_LINE_KEY
@@ -66,7 +65,7 @@ def stage_headers(workspace: Workspace, settings: Settings) -> int:
 
 
 def _keep_staging(workspace: Workspace, kept: Staging) -> None:
-    side_by_side(workspace.spark, *[partial(keep_staged_rows, workspace, kind, kept[kind]) for kind in RECORD_TYPES])
+    for_both(workspace.spark, lambda record_type: keep_staged_rows(workspace, record_type, kept[record_type]))
 
 
 def extract_new(workspace: Workspace, settings: Settings) -> StepSummary:

@@ -57,7 +57,7 @@ def load_interface(workspace: Workspace, settings: Settings, interface: Interfac
         accepted = candidates.join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
         updated = after_load(staged, is_candidate, logged_as(REJECTED))
         writes = [
-            partial(workspace.append, interface.table, interface.rows_for(accepted, settings.now)),
+            partial(workspace.append, interface.table, interface.rows_for(accepted, settings)),
             partial(workspace.replace, staging_table, updated),
         ]
         if rejected:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from carryover.jobs.steps import StepSummary
 from carryover.operators.lineage import materialize
 from carryover.plans import reconcile as plan
 from carryover.plans.load import INTERFACES
-from carryover.plans.staging import RECORD_TYPES, STAGING_TABLE, Staging
-from carryover.session import side_by_side
+from carryover.plans.staging import STAGING_TABLE, Staging, for_both
 from carryover.settings import Settings
 from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
@@ -29,7 +26,7 @@ def reconciled(staging: Staging, import_results: Tables) -> Staging:
     errors = plan.complaints(import_results.read("import_errors"), import_results.read("interface_rows"))
     messages = plan.complaint_messages(errors)
     failures = materialize(plan.import_failures(staging, messages))
-    return Staging(*[plan.after_import(staging[record_type], failures, record_type) for record_type in RECORD_TYPES])
+    return Staging.of(lambda record_type: plan.after_import(staging[record_type], failures, record_type))
 
 
 def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:
@@ -49,4 +46,4 @@ def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:
         written = workspace.replace(STAGING_TABLE[record_type], result[record_type], **import_counts())
         return Counts("IMPORT", record_type, **written.metrics)
 
-    return StepSummary(side_by_side(workspace.spark, *[partial(write_back, kind) for kind in RECORD_TYPES]))
+    return StepSummary(for_both(workspace.spark, write_back))

@@ -34,6 +34,7 @@ def _count(run_mode: str, staging: Staging, aggregates: Mapping[str, Column]) ->
 def _extract_counts(legacy: Legacy, settings: Settings) -> list[Counts]:
     usable = extract.has_clear_distribution()
     gathered = extract.work_rows(legacy, open_po_lines(legacy.po_lines).where(settings.in_range))
+    # The attributes change no count, and are most of a work row.
     attributes = [name for name in gathered.columns if name.endswith("_attributes")]
     no_attributes = dict.fromkeys(attributes, F.lit(None).cast("array<string>"))
     stored = store(gathered.withColumns(no_attributes), usable=F.count_if(usable))
@@ -55,7 +56,7 @@ def _validate_counts(staging: Staging, target: Target) -> list[Counts]:
         lambda: materialize(validate.check_lines_alone(chosen.lines, target).select(*columns)),
     )
     checked, others = validate.settle_shipments(Staging(headers, lines), staging.where(~selected))
-    final = Staging(*[union_all([checked[record_type], others[record_type]]) for record_type in RECORD_TYPES])
+    final = Staging.of(lambda record_type: union_all([checked[record_type], others[record_type]]))
     return _count("VALIDATE", final, validation_counts())
 
 

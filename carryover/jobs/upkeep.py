@@ -12,9 +12,8 @@ from carryover.operators.lineage import materialize
 from carryover.plans import upkeep as plan
 from carryover.plans.crosswalk import master_crosswalk
 from carryover.plans.extract import receipt_lines
-from carryover.plans.staging import LINE, RECORD_TYPES, SHIPMENT, STAGING_TABLE, Staging
+from carryover.plans.staging import LINE, SHIPMENT, STAGING_TABLE, Staging, for_both
 from carryover.plans.target import Target
-from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
@@ -38,8 +37,7 @@ def mark_stuck_shipments(workspace: Workspace) -> DataFrame:
     staging = Staging.read_as_stored(workspace)
     marked = staging.map(partial(plan.with_marks, stuck=materialize(plan.stuck_shipments(staging))))
     with workspace.transaction():
-        writes = [partial(workspace.replace, STAGING_TABLE[kind], marked[kind]) for kind in RECORD_TYPES]
-        side_by_side(workspace.spark, *writes)
+        for_both(workspace.spark, lambda kind: workspace.replace(STAGING_TABLE[kind], marked[kind]))
     return marked.records("row_id", SHIPMENT, "action", "old_status", "process_status").dropna(subset="action")
 
 

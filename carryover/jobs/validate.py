@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from carryover.jobs.steps import StepSummary
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
 from carryover.plans import validate as plan
-from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, RECORD_TYPES, SHIPMENT, STAGING_TABLE, Staging
+from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, STAGING_TABLE, Staging, for_both
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.settings import Settings
@@ -47,8 +45,7 @@ def validate(workspace: Workspace, settings: Settings) -> StepSummary:
         note_taken(workspace, INTERFACE_ID[record_type], measured["greatest_id"])
         return Counts("VALIDATE", record_type, measured["ok"], measured["failed"])
 
-    counts = side_by_side(workspace.spark, *[partial(write_back, record_type) for record_type in RECORD_TYPES])
-    return StepSummary(counts, context.warnings, context.errors)
+    return StepSummary(for_both(workspace.spark, write_back), context.warnings, context.errors)
 
 
 def _update_selected(workspace: Workspace, record_type: str, selected: Column, updated: DataFrame) -> DataFrame:
@@ -96,5 +93,4 @@ def assign_interface_ids(workspace: Workspace, settings: Settings) -> Staging:
     all_headers = headers.unionByName(staging.headers.where(~selected))
     lines = lines.join(plan.shipment_facts(Staging(all_headers, lines.limit(0))), SHIPMENT, "left")
     updated = Staging(headers, lines.withColumn("header_interface_id", plan.inherited_header_id()))
-    writes = [partial(_update_selected, workspace, kind, selected, updated[kind]) for kind in RECORD_TYPES]
-    return Staging(*side_by_side(workspace.spark, *writes))
+    return Staging(*for_both(workspace.spark, lambda kind: _update_selected(workspace, kind, selected, updated[kind])))

@@ -13,6 +13,7 @@ from carryover.operators.constraints import Constraint, at_most_bytes, required,
 from carryover.operators.frames import union_all
 from carryover.operators.groups import per_key
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE
+from carryover.settings import Settings
 from carryover.sources.schemas import ATTRIBUTE_BYTES, SCHEMAS, shipment_attributes, transaction_attributes
 
 WRITTEN = "written"
@@ -41,14 +42,15 @@ class Interface:
         """The unique id, which has the same name in staging."""
         return INTERFACE_ID[self.record_type]
 
-    def rows_for(self, staged: DataFrame, run_time: Column) -> DataFrame:
+    def rows_for(self, staged: DataFrame, settings: Settings) -> DataFrame:
         """The interface rows for staged rows."""
+        constants = {"operating_unit": settings.operating_unit, **self.constants}
 
         def source(name: str) -> Column:
-            if name in self.constants:
-                return F.lit(self.constants[name]).alias(name)
+            if name in constants:
+                return F.lit(constants[name]).alias(name)
             if name in self.run_time_columns:
-                return run_time.alias(name)
+                return settings.now.alias(name)
             if name in self.copied_columns:
                 return F.col(name)
             return F.expr(f"{self.renamed_columns.get(name, name + '_r12')} AS {name}")
@@ -70,9 +72,13 @@ HEADER_INTERFACE = Interface(
         "receipt_source_code": "VENDOR",
         "transaction_type": "NEW",
     },
-    run_time_columns=("creation_date",),
+    run_time_columns=("creation_date", "last_update_date"),
     copied_columns=("header_interface_id", "created_by", "vendor_num", "vendor_site_code"),
-    renamed_columns={"location_code": "ship_to_location_code", "location_id": "ship_to_location_id_r12"},
+    renamed_columns={
+        "last_updated_by": "created_by",
+        "location_code": "ship_to_location_code",
+        "location_id": "ship_to_location_id_r12",
+    },
 )
 
 TRANSACTION_INTERFACE = Interface(
@@ -96,10 +102,11 @@ TRANSACTION_INTERFACE = Interface(
         "processing_mode_code": "BATCH",
         "validation_flag": "Y",
     },
-    run_time_columns=("transaction_date", "expected_receipt_date"),
+    run_time_columns=("transaction_date", "expected_receipt_date", "creation_date", "last_update_date"),
     copied_columns=("interface_transaction_id", "header_interface_id", "destination_type_code"),
     renamed_columns={
         "created_by": "user_id_r12",
+        "last_updated_by": "user_id_r12",
         "interface_source_line_id": "shipment_line_id",
         "quantity": "receipt_quantity",
         "uom_code": "uom_r12",

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.functions.text import join_text
 from carryover.operators.frames import tagged_union
+from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
 from carryover.sources.tables import Tables
 
@@ -29,15 +31,20 @@ class Staging:
     headers: DataFrame
     lines: DataFrame
 
+    @classmethod
+    def of(cls, rows_for: Callable[[str], DataFrame]) -> Staging:
+        """Headers and lines as a function of the record type gives them."""
+        return cls(rows_for(HEADER), rows_for(LINE))
+
     @classmethod
     def read(cls, tables: Tables) -> Staging:
         """Both staging tables of a folder or workspace."""
-        return cls(tables.read(STAGING_TABLE[HEADER]), tables.read(STAGING_TABLE[LINE]))
+        return cls.of(lambda record_type: tables.read(STAGING_TABLE[record_type]))
 
     @classmethod
     def read_as_stored(cls, tables: Tables) -> Staging:
         """Both staging tables with their empty strings left in, for a step that writes them back."""
-        return cls(tables.read_as_stored(STAGING_TABLE[HEADER]), tables.read_as_stored(STAGING_TABLE[LINE]))
+        return cls.of(lambda record_type: tables.read_as_stored(STAGING_TABLE[record_type]))
 
     def __getitem__(self, record_type: str) -> DataFrame:
         return {HEADER: self.headers, LINE: self.lines}[record_type]
@@ -57,6 +64,11 @@ class Staging:
         return both.selectExpr("record_type", *columns)
 
 
+def for_both(spark: SparkSession, action: Callable[[str], Any]) -> list[Any]:
+    """Run an action for headers and for lines at the same time; return its two results in that order."""
+    return side_by_side(spark, lambda: action(HEADER), lambda: action(LINE))
+
+
 def with_remark(remark: str) -> Column:
     """A row's error message with one more remark, cut to the width of the column."""
     return F.substring(join_text(F.col("error_message"), F.lit(remark)), 1, MESSAGE_WIDTH)

@@ -55,9 +55,10 @@ def resolve_context(masters: DataFrame, settings: Settings) -> DataFrame:
     def every(condition: Column, column: str) -> Column:
         return F.collect_set(F.when(condition, F.col(column)))
 
+    user = F.when(F.count_if(is_user) == 0, settings.fallback_user_id).otherwise(sole(is_user, "master_id"))
     books = sole(is_unit, "parent_id")
     return masters.agg(
-        sole(is_user, "master_id").alias("user_id"),
+        user.alias("user_id"),
         sole(is_unit, "master_id").alias("org_id"),
         books.alias("books_id"),
         sole(is_organization, "master_id").alias("organization_id"),

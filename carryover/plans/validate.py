@@ -15,16 +15,7 @@ from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
 from carryover.plans.attributes import derive_header_attributes, derive_line_attributes
 from carryover.plans.lookups import HEADER_RULES, LINE_RULES, Rule, apply_rules
-from carryover.plans.staging import (
-    HEADER,
-    INTERFACE_ID,
-    LINE,
-    RECORD_TYPES,
-    SHIPMENT,
-    Staging,
-    update_where,
-    with_remark,
-)
+from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, update_where, with_remark
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
@@ -158,9 +149,7 @@ def settle_shipments(checked: Staging, others: Staging) -> tuple[Staging, Stagin
     failed = facts.where("shipment_failed").select(SHIPMENT, "shipment_failed")
 
     def settled(rows: Staging, joined: Staging) -> Staging:
-        return Staging(
-            *[_fail_with_shipment(joined[kind], kind).selectExpr(*rows[kind].columns) for kind in RECORD_TYPES]
-        )
+        return Staging.of(lambda kind: _fail_with_shipment(joined[kind], kind).selectExpr(*rows[kind].columns))
 
     with_facts = checked.map(lambda rows: rows.join(facts, SHIPMENT))
     return (

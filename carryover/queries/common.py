@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.jobs.ids import greatest_row_id
-from carryover.plans.staging import RECORD_TYPES, STAGING_TABLE, Staging
+from carryover.plans.staging import STAGING_TABLE, Staging, for_both
 from carryover.plans.target import Target
-from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace, open_tables
 
@@ -42,8 +40,9 @@ def trial(spark: SparkSession, folder: str) -> Workspace:
 def with_old_row_ids(workspace: Workspace) -> Staging:
     """The staging of a trial with ``old_row_id``: the row id of an adopted row, null on one added since."""
 
-    def rows_of(table: str) -> DataFrame:
+    def rows_of(record_type: str) -> DataFrame:
+        table = STAGING_TABLE[record_type]
         adopted = F.col("row_id") <= greatest_row_id(workspace.sources, table)
         return workspace.read(table).withColumn("old_row_id", F.when(adopted, F.col("row_id")))
 
-    return Staging(*side_by_side(workspace.spark, *[partial(rows_of, STAGING_TABLE[kind]) for kind in RECORD_TYPES]))
+    return Staging(*for_both(workspace.spark, rows_of))

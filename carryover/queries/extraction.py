@@ -190,24 +190,20 @@ def plan_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_by_ranges(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Extract with a commit after each conversion id range; one row per range, with what it added."""
+    workspace = Workspace.scratch(spark, folder)
     try:
-        summaries = jobs.extract_by_ranges(Workspace.scratch(spark, folder), settings)
+        finished = list(jobs.extract_by_ranges(workspace, settings))
     except UnusableSetting as error:
         log.error("No ranges extracted: %s", error)
-        summaries = {}
-    rows = [
-        {
-            "range_no": number,
-            "from_id": ids.low,
-            "to_id": ids.high,
-            "work_rows": summary.ok(WORK),
-            "line_rows": summary.ok(LINE),
-            "header_rows": summary.ok(HEADER),
-        }
-        for number, (ids, summary) in enumerate(summaries.items(), 1)
-    ]
-    columns = "range_no int, from_id bigint, to_id bigint, work_rows bigint, line_rows bigint, header_rows bigint"
-    return literal_rows(spark, rows, columns)
+        finished = []
+    starts = F.lit([ids.low for ids in finished]).cast("array<bigint>")
+    entries = workspace.read("audit").where("outcome = 'ok'")
+    ranges = entries.groupBy(
+        F.array_position(starts, F.col("from_id")).cast("int").alias("range_no"), "from_id", "to_id"
+    )
+    return ranges.agg(
+        *[F.expr(f"sum(if(record_type = '{kind}', record_count, 0)) AS {kind}_rows") for kind in (WORK, LINE, HEADER)]
+    )
 
 
 def merge_staging_refresh(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:

@@ -23,7 +23,7 @@ def _load(spark: SparkSession, folder: str, settings: Settings, interface: Inter
     workspace = trial(spark, folder)
     with workspace.transaction():
         process.load_interface(workspace, settings, interface)
-    return workspace.read(interface.table)
+    return workspace.read(interface.table).drop("last_update_date", "last_updated_by")
 
 
 def process_receipts(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
@@ -38,12 +38,12 @@ def process_receipts(spark: SparkSession, folder: str, settings: Settings = CUTO
 
 def load_header_interface(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Write validated headers to the header interface, rejecting single rows; the rows written."""
-    return _load(spark, folder, settings, HEADER_INTERFACE)
+    return _load(spark, folder, settings, HEADER_INTERFACE).drop("operating_unit")
 
 
 def load_transaction_interface(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Write validated lines to the transaction interface, rejecting single rows; the rows written."""
-    return _load(spark, folder, settings, TRANSACTION_INTERFACE)
+    return _load(spark, folder, settings, TRANSACTION_INTERFACE).drop("creation_date")
 
 
 def load_rejects(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:

@@ -17,11 +17,13 @@ class Settings:
 
     Nothing reads the clock: every date test uses ``run_time``, so a restarted run decides as the first
     attempt did. The run time and the id range also identify the run in the workspace and the audit table.
+    Rows are created in the name of ``user_name``, or of ``fallback_user_id`` if the target has no such user.
     """
 
     run_time: datetime
     ids: IdRange = IdRange()
     user_name: str = "CONVERSION"
+    fallback_user_id: int | None = None
     operating_unit: str = "Domestic Goods"
     organization_code: str = "DMI"
     category_set: str = "Inventory"

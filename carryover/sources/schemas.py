@@ -218,6 +218,9 @@ _HEADER_INTERFACE = _layout(
     _text("location_code"),
     _bigint("location_id", "payment_terms_id", "employee_id", "org_id"),
     _text(*shipment_attributes()),
+    _time("last_update_date"),
+    _bigint("last_updated_by"),
+    _text("operating_unit"),
 )
 
 _TRANSACTION_INTERFACE = _layout(
@@ -232,6 +235,8 @@ _TRANSACTION_INTERFACE = _layout(
     _bigint("from_organization_id", "to_organization_id", *PO_LINE_KEY, "po_distribution_id"),
     _bigint("location_id", "ship_to_location_id", "deliver_to_location_id", "reason_id", "org_id"),
     _text(*transaction_attributes()),
+    _time("creation_date", "last_update_date"),
+    _bigint("last_updated_by"),
 )
 
 # Tables that the jobs make.
@@ -251,7 +256,7 @@ RESULT_TABLES = {
     "audit": _layout(
         _bigint("audit_id"),
         _text("run_id", "step", "run_mode", "entity", "record_type", "outcome", "description"),
-        _bigint("record_count"),
+        _bigint("record_count", "from_id", "to_id"),
         _text("user_name"),
         _time("run_time"),
     ),

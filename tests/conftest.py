@@ -11,8 +11,9 @@ from tests.support import read_tables, roughen, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

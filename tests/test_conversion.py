@@ -33,14 +33,14 @@ def test_modes_one_by_one_with_a_stop_equal_one_run(spark, tiny, monkeypatch):
     workspace = Workspace.scratch(spark, tiny)
     run_as_stated(workspace, "extract", "extract_receipts", IDENTITY)
     run_as_stated(workspace, "Validate", "validate_receipts", VERDICT)
-    lines = bag(stated(workspace, "load_transaction_interface"))
+    lines = stated(workspace, "load_transaction_interface")
     stop_at(monkeypatch, Workspace, "append", lambda table, *_: table == "audit")
     assert convert(workspace, "PROCESS", CUTOVER).status == RunStatus.ERROR
     workspace = Workspace(spark, workspace.folder)
     run_as_stated(workspace, "ALL", "process_receipts", VERDICT)
 
     loaded = rows_of(workspace.read("transaction_interface"))
-    assert lines and bag([row | {"group_id": None} for row in loaded]) == lines
+    assert bag([row | {"group_id": None} for row in loaded], *lines[0]) == bag(lines)
     assert set(bag(workspace.read("header_interface"), "group_id")) == {(1,)}
     assert bag(workspace.read("audit"), "run_mode") == {("EXTRACT",): 6, ("VALIDATE",): 4, ("PROCESS",): 4}
     columns = (*IDENTITY, "vendor_id_r12", "po_distribution_id_r12", "process_status")

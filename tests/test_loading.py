@@ -30,6 +30,7 @@ def test_bad_rows_are_rejected_alone_and_nothing_is_sent_twice(spark, tmp_path):
     run_step(workspace, CUTOVER, assign_groups)
     assert bag(workspace.read("header_interface"), "header_interface_id", "group_id") == {(20, 71): 1}
     assert bag(workspace.read("transaction_interface"), "interface_transaction_id", "transaction_date") == {(1, NOW): 1}
+    assert bag(workspace.read("header_interface"), "operating_unit", "last_update_date") == {("Domestic Goods", NOW): 1}
     assert bag(workspace.read("import_groups")) == {(71, 1, 0, 20, 20): 1}
     assert bag(workspace.read("rejected_headers"), "error_message") == {("attribute2_r12 is longer than 150 bytes",): 1}
     assert set(bag(workspace.read("staged_lines"), "row_id", "process_status", "error_message")) == {

@@ -145,6 +145,12 @@ def test_set_up_faults_are_errors_or_warnings(spark, tmp_path):
     assert (len(context.errors), len(context.warnings)) == (1, 1)
 
 
+def test_the_fallback_user_stands_in_only_for_a_missing_one(spark, tmp_path):
+    folder, settings = World().write(tmp_path), replace(CUTOVER, fallback_user_id=9)
+    assert target_in(spark, folder, settings).context.user_id == USER
+    assert target_in(spark, folder, replace(settings, user_name="NOBODY")).context.user_id == 9
+
+
 def test_interface_ids_are_fresh_consecutive_and_handed_down(spark, rough):
     result = rows_of(validation.assign_interface_ids(spark, rough))
     headers, lines, loaded = (

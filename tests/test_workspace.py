@@ -1,7 +1,11 @@
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from carryover.jobs.ids import add_staged_rows
 from carryover.session import scratch_path
 from carryover.sources.tables import SchemaMismatch, Tables
 from carryover.sources.workspace import Workspace, open_tables
@@ -68,5 +72,23 @@ def test_a_missing_source_column_is_reported(spark, workspace):
         Tables(spark, workspace.sources.folder).verify("legacy_masters")
 
 
+def test_tasks_that_die_halfway_leave_counts_and_ids_right(spark, workspace):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is gone")
+
+    rows = spark.range(0, 50_000, numPartitions=2).mapInArrow(dying_once, "id long").selectExpr("id AS conversion_id")
+    with workspace.transaction():
+        assert [add_staged_rows(workspace, "header", rows).count for _ in range(2)] == [50_000, 50_000]
+    assert len(set(row_ids(workspace))) == len(row_ids(workspace)) == 100_000
+
+
 def test_scratch_paths_lie_in_the_shared_folder(spark):
     assert scratch_path(spark, "rows").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_has_to_name_a_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "rows")
