@@ -12,7 +12,7 @@ from pathlib import Path
 from typing import Any
 
 from carryover.jobs import upkeep
-from carryover.jobs.conversion import MODES, convert
+from carryover.jobs.conversion import MODES, RunStatus, convert
 from carryover.jobs.extract import extract_by_ranges
 from carryover.operators.ranges import IdRange
 from carryover.plans.staging import HEADER, LINE
@@ -42,7 +42,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carryover").setLevel(logging.INFO)
-    return int(options.command(options) or 0)
+    try:
+        return int(options.command(options) or 0)
+    except Exception:
+        logging.getLogger(__name__).exception("The command stopped")
+        return int(RunStatus.ERROR)
 
 
 def _settings(options: argparse.Namespace) -> Settings:

@@ -34,14 +34,13 @@ MODES: dict[str, tuple[Step, ...]] = {
     "REHEARSE": (rehearse,),
 }
 
-_IMPORT_RESULTS = ("interface_rows", "import_errors")
 _SOURCES_OF_STEP = {
     extract: Legacy.TABLES,
     extract_new: Legacy.TABLES,
     reextract: Legacy.TABLES,
     validate: Target.TABLES,
-    reconcile: _IMPORT_RESULTS,
-    rehearse: Legacy.TABLES + Target.TABLES + _IMPORT_RESULTS,
+    reconcile: ("import_errors",),
+    rehearse: (*Legacy.TABLES, *Target.TABLES, "import_errors"),
 }
 
 
@@ -79,7 +78,7 @@ def convert(workspace: Workspace, mode: str, settings: Settings) -> RunResult:
             raise ValueError(f"Unknown run mode {mode!r}; choose from {', '.join(MODES)}")
         steps = MODES[mode.upper()]
         sources = {table for step in steps for table in _SOURCES_OF_STEP.get(step, ())}
-        side_by_side(workspace.spark, *[partial(workspace.sources.verify, table) for table in sources])
+        side_by_side(workspace.spark, *[partial(workspace.verify, table) for table in sources])
         summaries = [run_step(workspace, settings, step) for step in steps]
         return RunResult(*_verdict(summaries), write_summary(workspace, settings))
     except Exception as error:

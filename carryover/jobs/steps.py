@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from carryover.jobs.audit import Counts, append_audit
+from carryover.operators.lineage import short_lived_results
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
@@ -37,7 +38,7 @@ def run_step(workspace: Workspace, settings: Settings, step: Step) -> StepSummar
         stored = workspace.state.steps[key]
         return StepSummary([Counts(**counts) for counts in stored["counts"]], stored["warnings"], stored["errors"])
     log.info("Starting step %s", key)
-    with workspace.transaction():
+    with short_lived_results(workspace.spark), workspace.transaction():
         summary = step(workspace, settings)
         append_audit(workspace, settings, step.__name__, summary.counts)
         workspace.state.steps[key] = asdict(summary)

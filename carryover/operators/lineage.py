@@ -6,13 +6,19 @@ size of the result, from which it decides whether it may be broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.session import scratch_path
+from carryover.sources.files import Files
+
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 @dataclass(frozen=True)
@@ -43,9 +49,23 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     spark, meter = rows.sparkSession, Meter(rows, **metrics)
     path = scratch_path(spark, "rows")
     meter.rows.write.parquet(path)
+    _made_in_block.get([]).append(path)
     return Stored(spark.read.schema(rows.schema).parquet(path), *meter.reading())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that is read several times or must not change between reads."""
     return store(rows).rows
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the folders that ``store`` has made within it, and no others."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            Files(spark, path).delete(path)

@@ -22,7 +22,8 @@ def exact_one(
 
     ``keys`` pairs SQL expressions over the rows with SQL expressions over the candidates; a null matches
     nothing. ``values`` maps each new column to a candidate column, and is null unless exactly one candidate
-    matches. The new column ``matches`` counts the candidates and is null if there is none.
+    matches. The new column ``matches`` counts the candidates and is null if there is none. The
+    candidates' keys come along too, under names that begin with an underscore.
 
     The candidates shrink to one row per key before the join. Spark broadcasts them if their measured size
     allows it, and shuffles with skew splitting if not.
@@ -34,7 +35,7 @@ def exact_one(
     sole = [f"CASE WHEN count(*) = 1 THEN max({source}) END AS {name}" for name, source in values.items()]
     summary = per_key(keyed, names, F.expr(f"count(*) AS {matches}"), *map(F.expr, sole))
     condition = " AND ".join(f"({key}) = {name}" for key, name in zip(keys, names))
-    return rows.join(summary, F.expr(condition), "left").drop(*names)
+    return rows.join(summary, F.expr(condition), "left")
 
 
 def outcome_of(matches: str) -> Column:

@@ -33,7 +33,7 @@ def master_crosswalk(legacy_masters: DataFrame, transactions: DataFrame, target:
         latest = first_per_key(versions, ["master_id"], [F.desc_nulls_last("start_date")], 1, "place")
         inputs = [f"{source} AS {name}" for source, name in zip(sources, rule.inputs)]
         as_staged = latest.selectExpr("kind", "master_id AS legacy_id", f"CAST(NULL AS BIGINT) AS {target_id}", *inputs)
-        return rule.apply(as_staged, target).selectExpr(
+        return lookups.apply_rules(as_staged, target, rule).selectExpr(
             "kind", "legacy_id", f"{rule.outcome_column} AS outcome", f"{target_id} AS target_id"
         )
 

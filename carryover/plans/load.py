@@ -58,6 +58,7 @@ class Interface:
         return staged.select(*map(source, SCHEMAS[self.table].names))
 
 
+# The constants are the codes by which the import knows a new vendor receipt against a PO, delivered at once.
 HEADER_INTERFACE = Interface(
     record_type=HEADER,
     table="header_interface",

@@ -1,9 +1,8 @@
 """How each legacy name or code on a staged row is translated into a target id.
 
-A rule takes staged rows and returns the same rows with its target columns filled in, and with two more
-columns that hold its outcome and its error text. A missing input is no error; only a value that is present
-but cannot be resolved is. The error texts are what operators search staging for, so their wording and
-spacing must stay as they are.
+A rule fills in its target columns and adds two more, for its outcome and its error text. A missing input is
+no error; only a value that is present but cannot be resolved is. The error texts are what operators search
+staging for, so their wording and spacing must stay as they are.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.dates import current_at, ends_after
@@ -21,6 +20,7 @@ from carryover.functions.text import fill_in
 from carryover.operators.groups import per_key
 from carryover.operators.lookup import AMBIGUOUS, FOUND, MISSING, SKIPPED, exact_one, outcome_of
 from carryover.plans.target import Target
+from carryover.sources.schemas import PO_LINE_KEY
 
 MAPPED = "mapped"
 EMPLOYEE_TYPE = 6
@@ -28,10 +28,14 @@ EMPLOYEE_TYPE = 6
 
 @dataclass(frozen=True)
 class Rule(ABC):
-    """One check of a staged row against the target. ``error`` is a template over the row's columns."""
+    """One check of a staged row against the target.
+
+    ``inputs`` are the staged columns that it looks up, and ``error`` is a template over the row's columns.
+    """
 
     name: str
     error: str
+    inputs: tuple[str, ...]
 
     @property
     def outcome_column(self) -> str:
@@ -49,15 +53,18 @@ class Rule(ABC):
         """The staged columns that the rule sets."""
 
     @abstractmethod
-    def apply(self, rows: DataFrame, target: Target) -> DataFrame:
-        """Check all rows; none is lost or multiplied."""
+    def join(self, rows: DataFrame, target: Target) -> DataFrame:
+        """Add to the rows what the target has for them; none is lost or multiplied."""
+
+    @abstractmethod
+    def results(self) -> dict[str, Column]:
+        """The filled columns, the outcome and the error text, over the joined rows."""
 
 
 @dataclass(frozen=True)
 class Lookup(Rule):
     """A rule that needs exactly one candidate. It is skipped, and stored values stay, if an input is null."""
 
-    inputs: tuple[str, ...]
     candidates: Callable[[Target], DataFrame]
     keys: Mapping[str, str]
     values: Mapping[str, str]
@@ -66,14 +73,17 @@ class Lookup(Rule):
     def fills(self) -> tuple[str, ...]:
         return tuple(self.values)
 
-    def apply(self, rows: DataFrame, target: Target) -> DataFrame:
+    def join(self, rows: DataFrame, target: Target) -> DataFrame:
         fresh = {f"_fresh_{name}": source for name, source in self.values.items()}
-        matched = exact_one(rows, self.candidates(target), self.keys, fresh, "_matches")
-        skipped = " OR ".join(f"{name} IS NULL" for name in self.inputs)
-        results = {name: F.expr(f"if({skipped}, {name}, _fresh_{name})") for name in self.values}
-        results[self.outcome_column] = F.when(F.expr(skipped), SKIPPED).otherwise(outcome_of("_matches"))
-        results[self.error_column] = F.when(F.expr(f"NOT ({skipped} OR _matches <=> 1)"), fill_in(self.error))
-        return matched.withColumns(results).drop("_matches", *fresh)
+        return exact_one(rows, self.candidates(target), self.keys, fresh, f"_{self.name}")
+
+    def results(self) -> dict[str, Column]:
+        skipped, matches = " OR ".join(f"{name} IS NULL" for name in self.inputs), f"_{self.name}"
+        return {
+            **{name: F.expr(f"if({skipped}, {name}, _fresh_{name})") for name in self.values},
+            self.outcome_column: F.when(F.expr(skipped), SKIPPED).otherwise(outcome_of(matches)),
+            self.error_column: F.when(F.expr(f"NOT ({skipped} OR {matches} <=> 1)"), fill_in(self.error)),
+        }
 
 
 class PaymentTerms(Rule):
@@ -81,12 +91,14 @@ class PaymentTerms(Rule):
 
     fills = ("payment_terms_id_r12",)
 
-    def apply(self, rows: DataFrame, target: Target) -> DataFrame:
+    def join(self, rows: DataFrame, target: Target) -> DataFrame:
         terms = target.master("terms").where("flag IN ('Y', 'y')")
         value_map = target.master("value_map").where((F.col("name") == "PAY_TERM") & ends_after(target.now))
         rows = exact_one(rows, terms, {"trim(payment_terms)": "name"}, {"_direct_id": "master_id"}, "_direct")
         rows = exact_one(rows, value_map, {"payment_terms": "code"}, {"_new_name": "code2"}, "_entries")
-        rows = exact_one(rows, terms, {"_new_name": "name"}, {"_mapped_id": "master_id"}, "_mapped")
+        return exact_one(rows, terms, {"_new_name": "name"}, {"_mapped_id": "master_id"}, "_mapped")
+
+    def results(self) -> dict[str, Column]:
         outcome = first_label(
             {
                 SKIPPED: F.isnull("payment_terms"),
@@ -96,12 +108,11 @@ class PaymentTerms(Rule):
             },
             otherwise=MISSING,
         )
-        results = {
+        return {
             "payment_terms_id_r12": F.coalesce("_direct_id", "_mapped_id"),
             self.outcome_column: outcome,
             self.error_column: F.when(outcome.isin(MISSING, AMBIGUOUS), fill_in(self.error)),
         }
-        return rows.withColumns(results).drop("_direct", "_direct_id", "_entries", "_new_name", "_mapped", "_mapped_id")
 
 
 class AlreadyLoaded(Rule):
@@ -109,29 +120,25 @@ class AlreadyLoaded(Rule):
 
     fills = ()
 
-    def apply(self, rows: DataFrame, target: Target) -> DataFrame:
-        staged_names = {
-            "po_header_id": "po_header_id_r12",
-            "po_line_id": "po_line_id_r12",
-            "po_line_location_id": "po_line_location_id_r12",
-            "po_distribution_id": "po_distribution_id_r12",
-            "interface_source_line_id": "shipment_line_id",
-        }
-        keys = list(staged_names.values())
+    def join(self, rows: DataFrame, target: Target) -> DataFrame:
+        receipts = target.receipts.select(
+            *PO_LINE_KEY, "po_distribution_id", "interface_source_line_id", "transaction_id"
+        )
         loaded = per_key(
-            target.receipts.withColumnsRenamed(staged_names),
-            keys,
+            receipts.toDF(*self.inputs, "transaction_id"),
+            self.inputs,
             F.expr("count(*) AS existing_rows"),
             F.expr("min(transaction_id) AS first_transaction_id"),
         )
+        return rows.join(loaded, list(self.inputs), "left")
+
+    def results(self) -> dict[str, Column]:
         exists = F.isnotnull("existing_rows")
-        return rows.join(loaded, keys, "left").withColumns(
-            {
-                "existing_rows": F.zeroifnull("existing_rows"),
-                self.outcome_column: F.when(exists, FOUND).otherwise(MISSING),
-                self.error_column: F.when(exists, self.error),
-            }
-        )
+        return {
+            "existing_rows": F.zeroifnull("existing_rows"),
+            self.outcome_column: F.when(exists, FOUND).otherwise(MISSING),
+            self.error_column: F.when(exists, self.error),
+        }
 
 
 def _enabled_vendors(target: Target) -> DataFrame:
@@ -217,7 +224,11 @@ EMPLOYEE = Lookup(
     keys={"upper(employee_name)": "upper(name)"},
     values={"employee_id_r12": "master_id"},
 )
-PAYMENT_TERMS = PaymentTerms(name="payment_terms", error=" |Payment terms{payment_terms} not valid ")
+PAYMENT_TERMS = PaymentTerms(
+    name="payment_terms",
+    error=" |Payment terms{payment_terms} not valid ",
+    inputs=("payment_terms",),
+)
 CATEGORY = Lookup(
     name="category",
     error=" |Category {category} is not set up",
@@ -270,7 +281,11 @@ PO_LINE = Lookup(
         "po_distribution_id_r12": "po_distribution_id",
     },
 )
-ALREADY_LOADED = AlreadyLoaded(name="already_loaded", error=" |Receipt already created for this record")
+ALREADY_LOADED = AlreadyLoaded(
+    name="already_loaded",
+    error=" |Receipt already created for this record",
+    inputs=(*PO_HEADER.fills, *PO_LINE.fills, "shipment_line_id"),
+)
 
 # In the order in which their texts appear in an error message.
 HEADER_RULES = (VENDOR, VENDOR_SITE, SHIP_TO, EMPLOYEE, PAYMENT_TERMS)
@@ -290,7 +305,14 @@ LINE_RULES = (
 
 
 def apply_rules(rows: DataFrame, target: Target, *rules: Rule) -> DataFrame:
-    """Apply rules one after another; a later one sees the ids that the earlier ones found."""
+    """Apply rules in order; a later one sees the ids that the earlier ones found.
+
+    Results are projected only when a rule needs them, as every projection makes planning the chain slower.
+    """
+    results: dict[str, Column] = {}
     for rule in rules:
-        rows = rule.apply(rows, target)
-    return rows
+        if results.keys() & set(rule.inputs):
+            rows, results = rows.withColumns(results), {}
+        rows = rule.join(rows, target)
+        results |= rule.results()
+    return rows.withColumns(results)

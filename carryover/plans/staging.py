@@ -69,6 +69,11 @@ def for_both(spark: SparkSession, action: Callable[[str], Any]) -> list[Any]:
     return side_by_side(spark, lambda: action(HEADER), lambda: action(LINE))
 
 
+def without_attributes(rows: DataFrame) -> DataFrame:
+    """Staged rows without the free-text half of their columns, which no check needs."""
+    return rows.selectExpr(*[name for name in rows.columns if not name.startswith("attribute")])
+
+
 def with_remark(remark: str) -> Column:
     """A row's error message with one more remark, cut to the width of the column."""
     return F.substring(join_text(F.col("error_message"), F.lit(remark)), 1, MESSAGE_WIDTH)

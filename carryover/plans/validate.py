@@ -15,7 +15,16 @@ from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
 from carryover.plans.attributes import derive_header_attributes, derive_line_attributes
 from carryover.plans.lookups import HEADER_RULES, LINE_RULES, Rule, apply_rules
-from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, update_where, with_remark
+from carryover.plans.staging import (
+    HEADER,
+    INTERFACE_ID,
+    LINE,
+    SHIPMENT,
+    Staging,
+    update_where,
+    with_remark,
+    without_attributes,
+)
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
@@ -88,12 +97,12 @@ def check_headers(headers: DataFrame, target: Target) -> DataFrame:
 
 
 def check_lines_alone(lines: DataFrame, target: Target) -> DataFrame:
-    """Run every line rule that does not depend on the header. Sets ``LINE_RESULTS``."""
+    """Run every line rule that does not depend on the header. Sets ``LINE_RESULTS``; attributes are left out."""
     organizations = {"to_organization_id_r12": _organization(target, "to_organization_id")}
     if target.context.org_id is not None:
         organizations["from_organization_id_r12"] = _organization(target, "from_organization_id")
     return _with_verdict(
-        apply_rules(lines, target, *LINE_RULES),
+        apply_rules(without_attributes(lines), target, *LINE_RULES),
         join_text(*_error_texts(target, LINE_RULES)),
         org_id_r12=target.id("org_id"),
         user_id_r12=target.id("user_id"),

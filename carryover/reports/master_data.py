@@ -15,7 +15,7 @@ from carryover.operators.ordered import RunningWindow
 from carryover.operators.similarity import similar_texts
 from carryover.plans import lookups
 from carryover.plans.lookups import Rule, apply_rules
-from carryover.plans.staging import SHIPMENT, Staging
+from carryover.plans.staging import SHIPMENT, Staging, without_attributes
 from carryover.plans.target import Target
 
 GAP = ("lookup", "legacy_value")
@@ -50,7 +50,7 @@ def _shipment_gaps(staging: Staging, target: Target) -> DataFrame:
         ]
         return apply_rules(rows, target, *rules).select(SHIPMENT, F.inline(F.array(*gaps)))
 
-    pending, outcome = staging.where(status.is_pending()), F.col("outcome")
+    pending, outcome = staging.where(status.is_pending()).map(without_attributes), F.col("outcome")
     both = union_all([results(pending.headers, lookups.HEADER_RULES), results(pending.lines, lookups.LINE_RULES)])
     return materialize(
         both.where(outcome.isin(MISSING, AMBIGUOUS)).groupBy(SHIPMENT, *GAP).agg(

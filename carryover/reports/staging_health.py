@@ -11,7 +11,7 @@ from carryover.functions.text import empty_to_null, mask_digits, remarks_of
 from carryover.operators.frames import tagged_union
 from carryover.operators.groups import per_key, varies
 from carryover.plans import lookups
-from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, Staging
+from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, Staging, without_attributes
 from carryover.plans.target import Target
 from carryover.sources.schemas import ATTRIBUTE_BYTES, TEXT_WIDTHS
 from carryover.status import has_status
@@ -175,7 +175,7 @@ def stale_ids(staging: Staging, target: Target) -> DataFrame:
             "row_id", f"stack({len(rules)}, {cells}) AS (column_name, stored_id, fresh_id, outcome)"
         )
 
-    validated = staging.where(has_status(status.VALIDATED))
+    validated = staging.where(has_status(status.VALIDATED)).map(without_attributes)
     parties = (lookups.VENDOR, lookups.VENDOR_SITE, lookups.EMPLOYEE)
     both = {
         HEADER: compared(validated.headers, *parties),

@@ -66,7 +66,8 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def land_export(workspace: Workspace, folder: str) -> DataFrame:
     """Store each good transaction of an export once, by month, and quarantine the bad records.
 
-    What the workspace already holds is not added again. Returns all records as ``read_export`` gives them.
+    What the workspace already holds is not added again. From then on its jobs read the landed transactions
+    instead of those among the sources. Returns all records as ``read_export`` gives them.
     """
     records = materialize(read_export(workspace.spark, folder))
     is_good, key = F.col("outcome") == LANDED, "transaction_id"
@@ -82,4 +83,5 @@ def land_export(workspace: Workspace, folder: str) -> DataFrame:
             lambda: workspace.append("landed_transactions", by_month, month),
             lambda: workspace.append("quarantined_records", newly_bad),
         )
+        workspace.keep("legacy_transactions", workspace.paths("landed_transactions"))
     return records

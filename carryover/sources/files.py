@@ -23,6 +23,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def delete(self, path: str) -> None:
+        """Remove a folder that this run has made, with its content."""
+        self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._path(path))

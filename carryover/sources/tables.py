@@ -61,8 +61,8 @@ class Tables:
 
     def verify(self, table: str) -> None:
         """Fail unless the files have all declared columns; a reader would fill a missing one with nulls."""
-        for path in self.paths(table):
-            found = dict(self.spark.read.parquet(path).dtypes)
+        if paths := self.paths(table):
+            found = dict(self.spark.read.parquet(*paths).dtypes)
             faults = [
                 f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
                 for field in SCHEMAS[table]

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carryover.functions.dates import SECONDS_PER_DAY, month_of, seconds_between
+from carryover.functions.dates import SECONDS_PER_DAY, seconds_between
 from carryover.operators.groups import distinct_keys
 from carryover.plans import reconcile
 from carryover.plans.staging import Staging
 from carryover.sources.workspace import Workspace
-from carryover.streaming.sink import Pace, id_block, start_stream, upsert
+from carryover.streaming.sink import Pace, id_block, start_stream, upsert, upsert_totals
 
 
 def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
@@ -38,13 +38,13 @@ def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuer
     if "import_failures" not in workspace.state.tables:
         with workspace.transaction():
             judge(staging, workspace.read("import_complaints"))
-    errors = workspace.stream("import_errors", pace.files_per_batch)
+    errors = workspace.sources.stream("import_errors", pace.files_per_batch)
     return start_stream(workspace, "reconcile_errors", errors, apply_batch, pace)
 
 
 def error_rates(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``import_error_rates`` at the distinct errors per blamed column and hour, every quarter hour."""
-    errors = reconcile.receiving_errors(workspace.stream("import_errors", pace.files_per_batch))
+    errors = reconcile.receiving_errors(workspace.sources.stream("import_errors", pace.files_per_batch))
     # Messages can be long, so the state remembers each error by a digest.
     identified = errors.dropna(subset="creation_date").select(
         F.sha2(F.to_json(F.struct(*[F.col(name).cast("string") for name in errors.columns])), 256).alias("digest"),
@@ -61,7 +61,7 @@ def error_rates(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
 
     def apply_batch(changed: DataFrame) -> None:
         rows = changed.withColumn("period_start", F.col("window.start"))
-        upsert(workspace, "import_error_rates", rows, ["period_start", "blamed_column"], month_of("period_start"))
+        upsert_totals(workspace, "import_error_rates", rows, "period_start", "blamed_column")
 
     return start_stream(workspace, "error_rates", counts, apply_batch, pace, "update")
 
@@ -76,7 +76,7 @@ def feedback(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     key = list(reconcile.INTERFACE_ROW_KEY)
     interface_rows = workspace.sources.stream("interface_rows", pace.files_per_batch)
     loads = interface_rows.selectExpr(*key, "creation_date AS load_time")
-    errors = reconcile.addressed_errors(workspace.stream("import_errors", pace.files_per_batch))
+    errors = reconcile.addressed_errors(workspace.sources.stream("import_errors", pace.files_per_batch))
     errors = errors.selectExpr(*key, "creation_date AS error_time", "error_message").dropna(subset="error_time")
     events = loads.unionByName(errors, allowMissingColumns=True).dropna(subset=key)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carryover import status
-from carryover.functions.dates import SECONDS_PER_DAY, month_of, seconds_between
+from carryover.functions.dates import SECONDS_PER_DAY, seconds_between
 from carryover.jobs.ids import add_staged_rows
 from carryover.operators.frames import conform
 from carryover.operators.lineage import materialize
@@ -24,7 +24,7 @@ from carryover.plans.validate import check_headers
 from carryover.settings import Settings
 from carryover.sources.schemas import PO_LINE_KEY, STAGED_LINES
 from carryover.sources.workspace import Workspace
-from carryover.streaming.sink import Pace, id_block, remove_changed, start_stream, upsert
+from carryover.streaming.sink import Pace, id_block, remove_changed, start_stream, upsert, upsert_totals
 
 
 def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace()) -> StreamingQuery:
@@ -47,7 +47,7 @@ def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace())
         lines = extract.as_lines(work.join(winners.rows, "transaction_id", "left_semi"), legacy.masters)
         add_staged_rows(workspace, LINE, conform(lines, STAGED_LINES).distinct(), block.alias("part"))
 
-    transactions = workspace.stream("legacy_transactions", pace.files_per_batch).where(is_receipt())
+    transactions = workspace.sources.stream("legacy_transactions", pace.files_per_batch).where(is_receipt())
     return start_stream(workspace, "extract_lines", transactions, apply_batch, pace)
 
 
@@ -67,7 +67,7 @@ def validate_headers(workspace: Workspace, settings: Settings, pace: Pace = Pace
 def daily_receipts(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep control totals per day and vendor in ``daily_receipts``; a late receipt corrects its own day."""
     is_late = seconds_between("transaction_date", "creation_date") > SECONDS_PER_DAY
-    receipts = workspace.stream("legacy_transactions", pace.files_per_batch).where(is_receipt()).select(
+    receipts = workspace.sources.stream("legacy_transactions", pace.files_per_batch).where(is_receipt()).select(
         "transaction_id",
         F.col("transaction_date").cast("date").alias("receipt_day"),
         "vendor_id",
@@ -83,6 +83,6 @@ def daily_receipts(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     )
 
     def apply_batch(changed: DataFrame) -> None:
-        upsert(workspace, "daily_receipts", changed, keys, month_of("receipt_day"))
+        upsert_totals(workspace, "daily_receipts", changed, *keys)
 
     return start_stream(workspace, "daily_receipts", totals, apply_batch, pace, "update")

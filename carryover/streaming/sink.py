@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carryover.functions.dates import month_of
+from carryover.operators.lineage import short_lived_results
 from carryover.sources.workspace import Workspace, partition_of
 
 _IDS_PER_BLOCK = 10_000_000
@@ -43,7 +45,7 @@ def start_stream(
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with workspace.transaction():
+        with short_lived_results(workspace.spark), workspace.transaction():
             apply_batch(batch)
             workspace.state.marks[mark] = number
 
@@ -68,7 +70,7 @@ class Changes:
 def upsert(workspace: Workspace, table: str, rows: DataFrame, keys: Sequence[str], partition: Column) -> Changes:
     """Put rows in the place of those with the same keys, rewriting only the partitions they fall into."""
     earlier = workspace.paths(table)
-    written = workspace.append(table, rows.hint("rebalance"), partition.alias("part"))
+    written = workspace.append(table, rows, partition.alias("part"))
     changes = Changes(workspace.read(table, written.paths), set(map(partition_of, written.paths)))
     workspace.keep(table, earlier)
     remove_changed(workspace, table, changes, keys, partition)
@@ -76,6 +78,11 @@ def upsert(workspace: Workspace, table: str, rows: DataFrame, keys: Sequence[str
     return changes
 
 
+def upsert_totals(workspace: Workspace, table: str, totals: DataFrame, time: str, *other_keys: str) -> None:
+    """Upsert totals per period into a table partitioned by month. A month has few, so each gets one file."""
+    upsert(workspace, table, totals.repartition(month_of(time)), [time, *other_keys], month_of(time))
+
+
 def remove_changed(workspace: Workspace, table: str, changes: Changes, keys: Sequence[str], partition: Column) -> None:
     """Remove the rows that have the keys of the changes; here null is a key like any other."""
     paths = workspace.paths(table)

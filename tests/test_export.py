@@ -37,7 +37,7 @@ def test_an_export_lands_exactly_and_only_once(spark, tmp_path):
     write_export(workspace.read_as_stored("legacy_transactions"), str(tmp_path / "export"))
     for _ in range(2):
         assert land_export(workspace, str(tmp_path / "export")).count() == 2 * len(AWKWARD)
-    assert bag(workspace.read("landed_transactions")) == bag(workspace.read("legacy_transactions").distinct())
+    assert bag(workspace.read("legacy_transactions")) == bag(workspace.sources.read("legacy_transactions").distinct())
     assert list(map(partition_of, workspace.paths("landed_transactions"))) == ["2024-02", "2024-03"]
 
 

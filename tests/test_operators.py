@@ -1,5 +1,7 @@
 import random
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 
 from carryover.operators.constraints import at_most_bytes, required, violations
 from carryover.operators.groups import joined_texts, latest_per_key
-from carryover.operators.lineage import store
+from carryover.operators.lineage import short_lived_results, store
 from carryover.operators.lookup import exact_one, outcome_of
 from carryover.operators.ordered import SLICE, RunningWindow, number_rows
 from carryover.operators.ranges import EvenSplit, IdRange
 from carryover.operators.similarity import similar_texts
+from carryover.session import side_by_side
 from tests.brute_force import edit_distance
 from tests.support import bag, configured, rows_of
 
@@ -54,6 +57,14 @@ def test_store_measures_even_nothing(spark):
     assert (stored.count, stored.metrics, stored.rows.count()) == (0, {"greatest": None}, 0)
 
 
+def test_short_lived_results_go_and_others_stay(spark):
+    lasting = store(spark.range(3))
+    with short_lived_results(spark):
+        (files,) = side_by_side(spark, lambda: store(spark.range(3)).rows.inputFiles())
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert lasting.rows.count() == 3
+
+
 @given(st.integers(-(2**61), 2**61), st.integers(0, 2**61), st.integers(1, 40))
 def test_even_split_adjoins_and_covers(low, span, parts):
     ranges = [EvenSplit(low, low + span, parts).part(number) for number in range(1, parts + 1)]
