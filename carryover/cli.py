@@ -53,6 +53,7 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         run_time=options.run_time,
         ids=IdRange(options.from_id, options.to_id),
+        run_name=options.run_name,
         user_name=options.user,
         fallback_user_id=options.fallback_user_id,
         operating_unit=options.operating_unit,
@@ -175,6 +176,7 @@ def _run_time_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _settings_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-name", help="tells a new run from a finished one with the same run time")
     parser.add_argument("--from-id", type=int, help="least conversion id")
     parser.add_argument("--to-id", type=int, help="greatest conversion id")
     parser.add_argument("--user", default=Settings.user_name)

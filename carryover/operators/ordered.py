@@ -1,12 +1,14 @@
 """Numbering and running aggregates without ever bringing a whole table, or a hot key, into one task.
 
 The rows are cut into slices of about equal size. Each slice is worked alone, and what it inherits from the
-slices before it comes from a summary with one row per slice, so one per task: small enough to broadcast.
+slices before it comes from a summary with one row per slice, so one per task, which every task can be sent.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +28,12 @@ def number_rows(rows: DataFrame, key: str, name: str, first: int = 1, keys: Data
     The keys are counted beforehand. If ``rows`` are costly, pass a cheaper frame with the same ``keys``.
     """
     keys = rows if keys is None else keys
-    slice_of_row = F.expr(f"pmod(xxhash64({key}), {_MIN_SLICES + keys.count() // _ROWS_PER_SLICE})")
-    sizes = keys.groupBy(slice_of_row.alias(SLICE)).count()
-    offsets = sizes.selectExpr(SLICE, f"sum(count) OVER (ORDER BY {SLICE}) - count + {first - 1} AS _offset")
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(key))
-    placed = rows.withColumn(SLICE, slice_of_row).withColumn(name, place)
-    return placed.join(F.broadcast(offsets), SLICE).withColumn(name, F.expr(f"_offset + {name}")).drop(SLICE, "_offset")
+    slices = _MIN_SLICES + keys.count() // _ROWS_PER_SLICE
+    slice_of_row = F.expr(f"CAST(pmod(xxhash64({key}), {slices}) AS INT)")
+    sizes = dict(keys.groupBy(slice_of_row).count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(slices)), initial=first - 1))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), slice_of_row)
+    return rows.withColumn(name, offset + F.row_number().over(Window.partitionBy(slice_of_row).orderBy(key)))
 
 
 class RunningWindow:

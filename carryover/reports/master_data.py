@@ -11,7 +11,6 @@ from carryover.operators.frames import literal_array, literal_rows, union_all
 from carryover.operators.groups import first_per_key, per_key
 from carryover.operators.lineage import materialize
 from carryover.operators.lookup import AMBIGUOUS, MISSING
-from carryover.operators.ordered import RunningWindow
 from carryover.operators.similarity import similar_texts
 from carryover.plans import lookups
 from carryover.plans.lookups import Rule, apply_rules
@@ -73,10 +72,9 @@ def gaps_by_impact(staging: Staging, target: Target) -> DataFrame:
             F.expr("count_if(gap_count = 1) AS sole_cause_shipments"),
         )
     )
-    window = RunningWindow([], ["fewer"])
-    histogram = window.slice(gaps.groupBy((-F.col("shipments")).alias("fewer")).count())
-    ahead = window.earlier_sum(histogram, F.col("count"), "ahead")
-    ranks = ahead.selectExpr("-fewer AS shipments", "ahead + 1 AS impact_rank")
+    # It takes k * k / 2 blocked shipments to make k different counts, so the histogram always stays small.
+    histogram = gaps.groupBy("shipments").count()
+    ranks = histogram.selectExpr("shipments", "sum(count) OVER (ORDER BY shipments DESC) - count + 1 AS impact_rank")
     return gaps.join(ranks, "shipments").select(*gaps.columns, "impact_rank")
 
 

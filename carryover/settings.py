@@ -16,12 +16,13 @@ class Settings:
     """Parameters of one run.
 
     Nothing reads the clock: every date test uses ``run_time``, so a restarted run decides as the first
-    attempt did. The run time and the id range also identify the run in the workspace and the audit table.
+    attempt did. A run is known by its id range and ``run_name``, which is by default its run time.
     Rows are created in the name of ``user_name``, or of ``fallback_user_id`` if the target has no such user.
     """
 
     run_time: datetime
     ids: IdRange = IdRange()
+    run_name: str | None = None
     user_name: str = "CONVERSION"
     fallback_user_id: int | None = None
     operating_unit: str = "Domestic Goods"
@@ -32,7 +33,7 @@ class Settings:
     @property
     def run_id(self) -> str:
         """Name under which the run's finished steps are remembered."""
-        return f"{self.run_time:%Y%m%d-%H%M%S}-{self.ids}"
+        return f"{self.run_name or self.run_time.strftime('%Y%m%d-%H%M%S')}-{self.ids}"
 
     @property
     def now(self) -> Column:

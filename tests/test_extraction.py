@@ -15,7 +15,7 @@ from carryover.sources.workspace import Workspace
 from tests.support import bag, rows_of, stop_at
 from tests.world import DAY, NOW, World
 
-NEXT_DAY = replace(CUTOVER, run_time=NOW + DAY)
+SECOND_RUN = replace(CUTOVER, run_name="second")
 
 # Per case: how it differs from a plain receipt, the quantities staged for it, and what the report calls it.
 CASES = {
@@ -92,7 +92,7 @@ def test_extracting_new_rows_mends_missing_headers_and_then_adds_nothing(spark,
     world.receipt(2)
     world.staged_line(1, process_status="success")
     workspace = trial(spark, world.write(tmp_path))
-    first, second = run_step(workspace, CUTOVER, extract_new), run_step(workspace, NEXT_DAY, extract_new)
+    first, second = run_step(workspace, CUTOVER, extract_new), run_step(workspace, SECOND_RUN, extract_new)
     assert [(run.ok("header"), run.ok("line")) for run in (first, second)] == [(2, 1), (0, 0)]
     assert bag(workspace.read("staged_lines"), "transaction_id", "process_status") == {(1, "success"): 1, (2, "new"): 1}
 
@@ -124,7 +124,7 @@ def test_stuck_shipments_come_back_by_marking_and_reextraction(spark, tmp_path):
         bag(lines, "transaction_id", "process_status", "receipt_quantity")
     ) == {(1, "new", 0), (2, "load_error", 1)}
     assert (1,) not in bag(lines, "row_id")
-    run_step(workspace, NEXT_DAY, reextract)
+    run_step(workspace, SECOND_RUN, reextract)
     assert bag(workspace.read("staged_lines")) == bag(lines)
 
 
