@@ -13,7 +13,7 @@ from carryover.operators.lineage import materialize, store
 from carryover.operators.ranges import IdRange
 from carryover.plans import extract as plan
 from carryover.plans.id_ranges import configured_range_count, split_conversion_ids
-from carryover.plans.legacy import Legacy, open_po_lines, unsettled_po_lines
+from carryover.plans.legacy import Legacy, is_receipt, open_po_lines, unsettled_po_lines
 from carryover.plans.staging import HEADER, LINE, SHIPMENT, STAGING_TABLE, Staging, for_both
 from carryover.session import side_by_side
 from carryover.settings import Settings
@@ -95,11 +95,16 @@ def reextract(workspace: Workspace, settings: Settings) -> StepSummary:
     marked = store(plan.marked_shipments(staging.where(settings.in_range)))
     if not marked.count:
         return _summary("RE-EXTRACT", (0, 0), 0, 0)
-    affected = staging.lines.join(marked.rows, SHIPMENT, "left_semi").select(*PO_LINE_KEY).distinct()
-    po_lines = unsettled_po_lines(legacy.po_lines).join(affected, list(PO_LINE_KEY), "left_semi")
+
+    def gather() -> tuple[int, int]:
+        affected = staging.lines.join(marked.rows, SHIPMENT, "left_semi").select(*PO_LINE_KEY).distinct()
+        receipts = legacy.transactions.where(is_receipt()).join(materialize(affected), list(PO_LINE_KEY), "left_semi")
+        needed = legacy.around(materialize(receipts))
+        return _replace_work_rows(workspace, needed, unsettled_po_lines(needed.po_lines))
+
     work_counts, _ = side_by_side(
         workspace.spark,
-        lambda: _replace_work_rows(workspace, legacy, materialize(po_lines)),
+        gather,
         lambda: _keep_staging(workspace, staging.map(lambda rows: rows.join(marked.rows, SHIPMENT, "left_anti"))),
     )
     work = workspace.read("work_rows")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,26 @@ class Legacy:
         """The legacy tables of a folder or workspace."""
         return cls(*map(tables.read, cls.TABLES))
 
+    def around(self, transactions: DataFrame, broadcast_limit: int = 1_000_000) -> Legacy:
+        """The tables for extracting just some transactions.
+
+        If those are few enough, their ids are broadcast to filter the other tables as they are scanned, which
+        spares shuffling them whole. The result of an extraction is the same either way.
+        """
+        if transactions.count() > broadcast_limit:
+            return replace(self, transactions=transactions)
+
+        def used(rows: DataFrame, key: str) -> DataFrame:
+            return rows.join(F.broadcast(transactions.select(key)), key, "left_semi")
+
+        return replace(
+            self,
+            transactions=transactions,
+            po_lines=used(self.po_lines, "po_line_location_id"),
+            shipment_headers=used(self.shipment_headers, "shipment_header_id"),
+            shipment_lines=used(self.shipment_lines, "shipment_line_id"),
+        )
+
 
 def master(masters: DataFrame, kind: str, key: str, **columns: str) -> DataFrame:
     """The masters of one kind, ready to join: their id as ``key``, other columns under the names given."""

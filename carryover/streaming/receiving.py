@@ -5,8 +5,6 @@ Receipts are entered weeks late and delivered more than once, so no stream here
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,10 +32,10 @@ def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace())
     older receipt that arrives afterwards cannot take its place.
     """
     legacy, key, block = Legacy.read(workspace), list(PO_LINE_KEY), id_block("po_header_id")
-    po_lines = open_po_lines(legacy.po_lines).where(settings.in_range)
 
     def apply_batch(transactions: DataFrame) -> None:
-        gathered = extract.work_rows(replace(legacy, transactions=transactions), po_lines)
+        needed = legacy.around(transactions)
+        gathered = extract.work_rows(needed, open_po_lines(needed.po_lines).where(settings.in_range))
         work = materialize(gathered.where(extract.has_clear_distribution()))
         known = workspace.read("latest_receipts").withColumnRenamed("transaction_id", "known_id")
         newest = work.groupBy(*key).agg(F.max("transaction_id").alias("transaction_id"))

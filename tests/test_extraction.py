@@ -7,12 +7,15 @@ from carryover.jobs import upkeep
 from carryover.jobs.extract import RangeFailed, extract, extract_by_ranges, extract_new, reextract
 from carryover.jobs.steps import run_step
 from carryover.operators.ranges import IdRange
+from carryover.plans.extract import has_clear_distribution, work_rows
 from carryover.plans.id_ranges import UnusableSetting
+from carryover.plans.legacy import Legacy, open_po_lines
 from carryover.queries.common import CUTOVER, trial
 from carryover.queries.extraction import plan_id_ranges
 from carryover.queries.legacy_checks import extract_exclusion_reasons
+from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
-from tests.support import bag, rows_of, stop_at
+from tests.support import bag, rows_of, stated, stop_at
 from tests.world import DAY, NOW, World
 
 SECOND_RUN = replace(CUTOVER, run_name="second")
@@ -86,6 +89,16 @@ def test_quarantine_and_audit(extracted):
     assert counts["line", "ok"] == len(extracted["staged_lines"]) == len(bag(extracted["staged_lines"], "row_id"))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_cutting_the_tables_down_to_some_transactions_changes_no_work_row(spark, rough, broadcast_limit):
+    legacy, columns = Legacy.read(Tables(spark, rough)), ("transaction_id", "conversion_id", "employee_name")
+    some = legacy.transactions.where("quantity > 100")
+    needed, ids = legacy.around(some, broadcast_limit), bag(some, "transaction_id")
+    expected = [row for row in stated(Tables(spark, rough), "extract_work_rows") if (row["transaction_id"],) in ids]
+    gathered = work_rows(needed, open_po_lines(needed.po_lines)).where(has_clear_distribution())
+    assert expected and bag(gathered, *columns) == bag(expected, *columns)
+
+
 def test_extracting_new_rows_mends_missing_headers_and_then_adds_nothing(spark, tmp_path):
     world = World()
     world.receipt(1)
