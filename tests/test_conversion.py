@@ -11,6 +11,8 @@ from carryover.queries.common import CUTOVER, trial
 from carryover.queries.conversion import resume_conversion, run_conversion
 from carryover.queries.staging_checks import status_transitions
 from carryover.reports.staging_health import status_moves
+from carryover.sources.export import write_export
+from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
 from tests.support import bag, read_table, rows_of, stated, stop_at, write_table
 from tests.world import NOW, World
@@ -99,6 +101,22 @@ def test_from_the_command_line_to_success(spark, tmp_path, capsys, one_receipt):
     )
 
 
+def test_nothing_to_convert_is_a_success(spark, tmp_path):
+    workspace = Workspace.scratch(spark, World().write(tmp_path))
+    assert [convert(workspace, mode, CUTOVER).status for mode in ("ALL", "RECONCILE")] == [RunStatus.SUCCESS] * 2
+    assert bag(workspace.read("audit"), "record_count") == {(0,): 18}
+
+
+def test_a_landed_export_is_converted_in_place_of_the_source_table(spark, tmp_path, one_receipt):
+    exported = Tables(spark, one_receipt.write(tmp_path / "legacy")).read("legacy_transactions")
+    write_export(exported, str(tmp_path / "export"))
+    one_receipt.tables["legacy_transactions"] = []
+    options = ["--workspace", str(tmp_path / "workspace"), "--sources", one_receipt.write(tmp_path / "sources")]
+    assert main(["land", str(tmp_path / "export"), *options]) == 0
+    assert main(["run", "extract", "--run-time", NOW.isoformat(), *options]) == 0
+    assert Workspace(spark, tmp_path / "workspace").read("staged_lines").count() == 1
+
+
 def test_an_unresolved_operating_unit_is_an_error_but_no_stop(spark, tmp_path, one_receipt):
     one_receipt.change("operating_unit", name="Another Unit")
     one_receipt.staged_header(1)
