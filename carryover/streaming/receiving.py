@@ -31,6 +31,8 @@ def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace())
     ``latest_receipts`` remembers the winning transaction of each PO line even if that gave no line, so an
     older receipt that arrives afterwards cannot take its place.
     """
+    if not workspace.read("staged_lines").where(status.has_status(*status.LOADED)).isEmpty():
+        raise RuntimeError("Some staged lines are loaded already; replacing them could send their receipts twice")
     legacy, key, block = Legacy.read(workspace), list(PO_LINE_KEY), id_block("po_header_id")
 
     def apply_batch(transactions: DataFrame) -> None:

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from carryover.queries.common import CUTOVER
+from carryover.queries.common import CUTOVER, trial
 from carryover.sources.files import Files
 from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
 from carryover.streaming import imports, receiving
 from carryover.streaming.sink import Pace
 from tests.support import INPUT_TABLES, Stop, bag, read_table, rows_of, stated, stop_at, write_table
+from tests.world import World
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -94,3 +95,10 @@ def test_stream_reaches_the_batch_result(spark, rough, tmp_path, monkeypatch, na
         # Staged lines have more columns than the statement, and may differ in just those.
         actual = dict.fromkeys(actual, 1)
     assert actual == bag(expected)
+
+
+def test_the_extraction_stream_refuses_staging_with_loaded_lines(spark, tmp_path):
+    world = World()
+    world.staged_line(1, process_status="Interfaced")
+    with pytest.raises(RuntimeError, match="loaded already"):
+        receiving.extract_lines(trial(spark, world.write(tmp_path)), CUTOVER)
