@@ -36,11 +36,18 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see whole or not at all; never replaces one."""
+        """``publish`` a text as UTF-8."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
+        """Create a file that readers see whole or not at all, unless it exists.
+
+        Two writers racing for one path are told apart only where a rename refuses to replace a file, as on HDFS.
+        """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
