@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm import packing, sentence_pieces, sharding
+from carryover.llm import minhash, packing, sentence_pieces, sharding, substrings
 
 SHARDS = 16
+NEAR_DUPLICATES = minhash.MinHash(shingle_words=4)
 END_OF_DOCUMENT = 1
 
 
@@ -31,6 +32,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, at a similarity of 0.8 on shingles of four words."""
+    return minhash.near_duplicate_classes(read_table(spark, folder, "documents"), NEAR_DUPLICATES)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to 13-word windows of earlier ones, and a digest of the words it keeps."""
+    cleaned = substrings.remove_duplicate_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def pack_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     return packing_manifest(read_table(spark, folder, "documents"), tokenizer_dir)

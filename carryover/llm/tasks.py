@@ -72,6 +72,14 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
     return map_partitions(rows, lambda batches: (work(part) for batch in batches for part in slices(batch)), schema)
 
 
+def with_computed(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Add the columns that ``work`` computes for each slice. They replace any columns of the same names."""
+    computed = StructType.fromDDL(schema).names
+    carried = StructType([field for field in rows.schema.toNullable() if field.name.lower() not in computed])
+    names = carried.names
+    return map_slices(rows, lambda batch: (*batch.select(names).columns, *work(batch)), f"{carried.toDDL()}, {schema}")
+
+
 def map_runs(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Like ``map_slices``, on slices that hold whole groups: for many small groups of a bounded size."""
     in_runs = rows.repartition(key).sortWithinPartitions(key)
