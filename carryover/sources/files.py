@@ -23,6 +23,11 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def make_new_folder(self, path: str) -> None:
+        """Create a folder; fails if the path is taken, so that nothing in it can be overwritten."""
+        if self.exists(path) or not self._system.mkdirs(self._path(path)):
+            raise FileExistsError(f"{path} exists already")
+
     def delete(self, path: str) -> None:
         """Remove a folder that this run has made, with its content."""
         self._system.delete(self._path(path), True)
