@@ -8,15 +8,20 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryover.llm import minhash, packing, sentence_pieces, sharding, substrings
+from carryover.llm import minhash, packing, sentence_pieces, sharding, substrings, toxicity, warc
+from carryover.llm.graph_search import GraphIndex
+from carryover.llm.impact_search import exact_top_k
+from carryover.session import scratch_path
 
 SHARDS = 16
 NEAR_DUPLICATES = minhash.MinHash(shingle_words=4)
 END_OF_DOCUMENT = 1
+CAPTURE_TIME = datetime(2024, 6, 28, 12)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,6 +29,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document. A third of them is held out: their labels are never seen."""
+    docs, held_out = read_table(spark, folder, "documents"), F.expr("crc32(CAST(doc_id AS STRING)) % 3 = 1")
+    model = toxicity.ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    scored = model.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, in sixteen shards of near equal bytes."""
     manifest = sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
@@ -63,5 +77,33 @@ def encode_sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return exact_top_k(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def search_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty nearest others that a graph index finds."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def archive_pages(spark: SparkSession, folder: str, captured: datetime = CAPTURE_TIME) -> DataFrame:
+    """Write all pages to archives in the shared folder, and report what reading those archives finds."""
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives, captured)
+    page_id = "try_cast(regexp_extract(fields['{}'], '^<urn:page:(.*)>$') AS BIGINT)".format
+    # A revisit holds no payload, only the length and the digest of the one that it stands for.
+    by_type = "if(fields['warc-type'] = 'response', {}, {})".format
+    return warc.read_archives(spark, archives).records.selectExpr(
+        page_id("warc-record-id") + " AS page_id",
+        by_type("octet_length(payload)", "CAST(http_fields['content-length'] AS BIGINT)") + " AS payload_bytes",
+        by_type("sha2(payload, 256)", "split_part(fields['warc-payload-digest'], ':', 2)") + " AS payload_digest",
+        "fields['warc-type'] AS record_type",
+        page_id("warc-refers-to") + " AS refers_to",
+    )
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from carryover.llm.arrays import from_lists, offsets_of, owners_of, ranges, run_offsets, starts_run
 from carryover.llm.fingerprints import Occurrences, shared_occurrences
 from carryover.llm.relative_lz import ReferenceBlock
-from carryover.llm.tasks import Columns, id_and_text, map_slices, store_and_release, with_computed
+from carryover.llm.tasks import Columns, id_and_text, keeping_columns, map_slices, store_and_release, with_computed
 from carryover.llm.words import Words
 
 WINDOW = 13
@@ -81,6 +81,11 @@ def remove_duplicate_spans(
     return with_computed(marked, _remove, "text string, n_words long, n_removed long")
 
 
+def without_duplicate_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Like ``remove_duplicate_spans``, with just the columns that ``docs`` has, whatever they are called."""
+    return keeping_columns(docs, partial(remove_duplicate_spans, window=window))
+
+
 def _anchor_choices(window: int) -> int:
     """From how many word sequences a window picks its anchor; they are about half as long as it is."""
     return window - max(window // 2, 1) + 1

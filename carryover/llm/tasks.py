@@ -41,6 +41,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty("text"))
 
 
+def keeping_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator drop rows or change ``text``, while the other columns pass through out of its sight."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    changed = change(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    return changed.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in tasks even where it is not installed, by way of the shared folder."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
