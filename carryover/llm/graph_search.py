@@ -74,20 +74,26 @@ def _nonzero_vectors(embeddings: DataFrame) -> DataFrame:
     return usable_vectors(embeddings).where(F.exists("vector", lambda component: component != 0))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in single precision, with the largest component of a typical one at 1, whatever their unit was."""
+    return np.clip(vectors / np.median(np.abs(vectors).max(1)), -1e15, 1e15).astype(np.float32)
+
+
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale vectors and give them one more component, so that all have length 1.
+    """Project vectors stereographically onto a unit sphere, where the graph is built.
 
-    To a query with zero there, the largest inner product is then the least distance (Bachrach et al., 2014).
+    Long vectors, which have the largest inner products, gather around the pole and become well-linked hubs (Zhou
+    et al., "Möbius transformation for fast inner product search on graph", 2019). Among vectors of one length,
+    the order of distances does not change.
     """
-    scaled = vectors / np.abs(vectors).max()
-    squared = (scaled**2).sum(1, keepdims=True)
-    return (np.hstack([scaled, np.sqrt(squared.max() - squared)]) / np.sqrt(squared.max())).astype(np.float32)
+    squared = (_scaled(vectors) ** 2).sum(1, keepdims=True)
+    return np.hstack([2 * _scaled(vectors), squared - 1]) / (squared + 1)
 
 
 def _index_shard(shard: pa.Table, degree: int, width: int, alpha: float) -> Columns:
     distinct, copies = np.unique(matrix_of(shard["vector"]), axis=0, return_inverse=True)
     # Searches enter at the first nodes: the longest vectors, which win many queries, and then some at random.
-    order = np.argsort(-_on_sphere(distinct)[:, -1], kind="stable")[::-1]
+    order = np.argsort(-np.linalg.norm(_scaled(distinct), axis=1), kind="stable")
     np.random.default_rng(0).shuffle(order[_LONGEST_FIRST:])
     vectors, node_of_row, vec_ids = distinct[order], np.argsort(order)[copies.ravel()], shard["vec_id"].to_numpy()
     graph, rows = build_graph(_on_sphere(vectors), degree, width, alpha), np.arange(len(vectors) + 1)
@@ -105,8 +111,7 @@ def _search_graph(shard: pa.Table, block: pa.Table, k: int, width: int) -> Colum
     vectors = matrix_of(shard["vector"])
     queries = matrix_of(block["query"], vectors.shape[1])
     directions = queries / np.abs(queries).max(1, keepdims=True, initial=np.finfo(float).tiny)
-    points = np.ascontiguousarray(_on_sphere(vectors)[:, :-1])
-    beams = beam_search(points, matrix_of(shard["neighbours"]), directions.astype(np.float32), width)
+    beams = beam_search(_scaled(vectors), matrix_of(shard["neighbours"]), directions.astype(np.float32), width)
     return _rescored(shard, block, beams, k)
 
 

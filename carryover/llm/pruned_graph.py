@@ -13,12 +13,59 @@ from carryover.llm.arrays import run_heads
 _ENTRY_POINTS = 128
 _POINTS_AT_ONCE = 256
 _BUILD_PASSES = 2
+# A squared distance, as a share of the squared length; about a cosine of 0.95.
+_NEAR_COPY = 0.1
+
+
+class _Beams:
+    """The best ``nodes`` that the searches for some queries have met so far."""
+
+    def __init__(self, points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> None:
+        self._points, self._graph, self._queries = points, graph, queries
+        self.nodes = np.zeros((len(queries), min(width, len(points))), np.int64)
+        self._scores = np.full(self.nodes.shape, -np.inf, np.float32)
+        self._seen = np.zeros((len(queries), len(points)), bool)
+
+    def advance(self, avoiding: np.ndarray | slice = slice(0)) -> np.ndarray:
+        """From the entry points on, expand the best node of each beam until all its nodes are expanded."""
+        self._seen[:, avoiding] = True
+        expanded, active = np.zeros_like(self._seen), np.arange(len(self._queries))
+        met = np.tile(np.arange(min(_ENTRY_POINTS, len(self._points))), (len(active), 1))
+        while len(active):
+            nodes, scores = self._admit(active, met)
+            scores[expanded[active[:, None], nodes]] = -np.inf
+            going_on = np.flatnonzero(scores.max(1) > -np.inf)
+            active, chosen = active[going_on], nodes[going_on, scores.argmax(1)[going_on]]
+            expanded[active, chosen] = True
+            met = self._graph[chosen]
+        self._seen[:, avoiding] = False
+        return self.nodes
+
+    def _admit(self, active: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Let the nodes that are met for the first time compete for the active beams; return those beams."""
+        scores = (self._points.take(met, axis=0) @ self._queries[active, :, None])[:, :, 0]
+        scores[self._seen[active[:, None], met]] = -np.inf
+        self._seen[active[:, None], met] = True
+        nodes, scores = np.hstack([self.nodes[active], met]), np.hstack([self._scores[active], scores])
+        width = self.nodes.shape[1]
+        best = np.argpartition(scores, -width)[:, -width:] + np.arange(len(active))[:, None] * nodes.shape[1]
+        self.nodes[active], self._scores[active] = beams = nodes.take(best), scores.take(best)
+        return beams
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """For each query, the ``width`` nodes with the largest inner product that a greedy best-first search meets."""
-    width = min(width, len(points))
-    return np.concatenate([_search(points, graph, queries[part], width) for part in _parts(len(queries))])
+    """For each query, the ``width`` nodes with the largest inner product that a greedy best-first search meets.
+
+    A crowd of near copies would fill the beam and end the search early, so the search first runs without them.
+    """
+    to_nearest = ((points - points[graph[:, 0]]) ** 2).sum(1)
+    near_copies = (to_nearest < _NEAR_COPY * (points**2).sum(1)) & (graph[:, 0] != np.arange(len(points)))
+    found = []
+    for part in _parts(len(queries)):
+        beams = _Beams(points, graph, queries[part], width)
+        beams.advance(avoiding=near_copies)
+        found.append(beams.advance() if near_copies.any() else beams.nodes)
+    return np.concatenate(found)
 
 
 def build_graph(points: np.ndarray, degree: int, width: int, alpha: float) -> np.ndarray:
@@ -27,8 +74,8 @@ def build_graph(points: np.ndarray, degree: int, width: int, alpha: float) -> np
     steps = np.random.default_rng(0).permutation(len(points))[:degree]
     graph = _with_ring((nodes[:, None] + steps) % len(points))
     for _ in range(_BUILD_PASSES):
-        proposed = np.hstack([beam_search(points, graph, points, width), graph])
-        forward = robust_prune(points, proposed, degree, alpha)
+        proposed = np.concatenate([_Beams(points, graph, points[part], width).advance() for part in _parts(len(nodes))])
+        forward = robust_prune(points, np.hstack([proposed, graph]), degree, alpha)
         graph = _with_ring(robust_prune(points, np.hstack([forward, _reversed(forward)]), degree, alpha))
     return graph
 
@@ -46,33 +93,6 @@ def _parts(count: int) -> list[np.ndarray]:
     return np.array_split(np.arange(count), -(-count // _POINTS_AT_ONCE))
 
 
-def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return (points.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-
-
-def _search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    seen = np.zeros((len(queries), len(points)), bool)
-    expanded = np.zeros_like(seen)
-    beams = np.zeros((len(queries), width), np.int64)
-    scores = np.full(beams.shape, -np.inf, np.float32)
-    active = np.arange(len(queries))[:, None]
-    met = np.tile(np.arange(min(_ENTRY_POINTS, len(points))), (len(queries), 1))
-    while len(active):
-        rows = active[:, 0]
-        met_scores = np.where(seen[active, met], -np.inf, _products(points, met, queries[rows]))
-        seen[active, met] = True
-        pool, pool_scores = np.hstack([beams[rows], met]), np.hstack([scores[rows], met_scores])
-        best = np.argpartition(pool_scores, -width)[:, -width:] + np.arange(len(rows))[:, None] * pool.shape[1]
-        beam, beam_scores = pool.take(best), pool_scores.take(best)
-        beams[rows], scores[rows] = beam, beam_scores
-        beam_scores[expanded[active, beam]] = -np.inf
-        going_on = np.flatnonzero(beam_scores.max(1) > -np.inf)
-        active, chosen = active[going_on], beam[going_on, beam_scores.argmax(1)[going_on]]
-        expanded[active[:, 0], chosen] = True
-        met = graph[chosen]
-    return beams
-
-
 def _prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     candidates, rows = np.sort(candidates), np.arange(len(nodes))
     offsets = points[candidates] - points[nodes, None]
