@@ -55,7 +55,7 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, sequences: Sequence[Sequence[Item]], labels: Sequence[Sequence[bool]], boundaries: int, penalty: float = 1.0
+        cls, sequences: Sequence[Sequence[Item]], labels: Sequence[Sequence[int]], boundaries: int, penalty: float = 1.0
     ) -> ChainModel:
         """Maximize the conditional likelihood of the labels, less a ``penalty`` on squared weights."""
         names = sorted({name for sequence in sequences for features, _ in sequence for name in features})

@@ -70,7 +70,7 @@ def shared_occurrences(
 
 
 def _with_first(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of the occurrences of shared fingerprints, in order, and for each that of one in the least document."""
+    """The indexes of all shared occurrences, in order, and for each that of its like in the least document."""
     order = np.argsort(found.fingerprint)
     offsets, doc_ids = run_offsets(found.fingerprint[order]), found.doc_id[order]
     least = np.minimum.reduceat(doc_ids, offsets[:-1])

@@ -24,6 +24,10 @@ MAX_TRAINING_BLOCKS = 500
 
 BLOCK_SEPARATOR = "\n\n"
 _BOUNDARY_KINDS = 4
+_PENALTY = 0.3
+# Roles that mean nothing on an element around the whole page, such as one form or a class "has-sidebar".
+_WRAPPER_ROLES = {"form", "aside"}
+_EXAMPLES = "items array<struct<features array<string>, boundary int>>, labels binary"
 
 
 class _Context(NamedTuple):
@@ -45,9 +49,9 @@ def train_extractor(
     rows = labelled.select("html", "main_text").dropna().distinct()
     sample = rows.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
     spread = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-    described = map_slices(spread, _describe, "items array<struct<features array<string>, boundary int>>, labels binary")
-    examples = sorted(described.where(F.size("items") <= max_blocks).collect())
-    return ChainModel.fit([row["items"] for row in examples], [row["labels"] for row in examples], _BOUNDARY_KINDS)
+    examples = sorted(map_slices(spread, _describe, _EXAMPLES).where(F.size("items") <= max_blocks).collect())
+    sequences, labels = ([example[column] for example in examples] for column in ("items", "labels"))
+    return ChainModel.fit(sequences, labels, _BOUNDARY_KINDS, _PENALTY)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -86,13 +90,13 @@ def block_items(page: Page) -> list[Item]:
         side = "none" if headline is None else (number > headline) - (number < headline)
         links, length = round(block.link_share * 4), min(len(block.text).bit_length(), 10)
         features = [
-            "bias",
+            f"first={number == 0},apart={context.is_apart}",
             f"tag={element.tag}",
             f"parent={element.parent and element.parent.tag}",
             f"zone={zone},apart={context.is_apart}",
             f"zone={zone},headline={side}",
             f"zone={zone},tag={element.tag}",
-            f"apart={context.is_apart}",
+            f"last={number == len(page.blocks) - 1},apart={context.is_apart}",
             f"headline={side}",
             f"links={links}",
             f"links={links},tag={element.tag}",
@@ -120,22 +124,26 @@ def _describe(batch: pa.RecordBatch) -> Columns:
 
 def _headline(page: Page) -> int | None:
     """The number of the block that most looks like the headline: an h1, or a heading that repeats the title."""
-    contexts, best = _contexts(page, None), (0, None)
+    contexts, merits = _contexts(page, None), Counter({None: 1})
     for number, block in enumerate(page.blocks):
         if block.element.tag in HEADINGS:
-            roles = {name for name in contexts[block.element].features if name.startswith("role=")}
+            in_content = "role=content" in contexts[block.element].features
+            # A header within the content is the article's; any other holds the name of the site.
+            against = contexts[block.element].nearest_roles - {"none", "content", *["header"] * in_content}
             repeats_title = block.text in page.title and 2 * len(block.text) >= len(page.title)
-            if roles <= {"role=content"} or roles == {"role=content", "role=header"}:
-                best = max(best, (2 * repeats_title + (block.element.tag == "h1"), number), key=lambda pair: pair[0])
-    return best[1]
+            merits[number] = 3 * repeats_title + 2 * (block.element.tag == "h1") + in_content
+            merits[number] -= 3 * bool(against) + 2 * ("header" in against)
+    return merits.most_common(1)[0][0]
 
 
 def _contexts(page: Page, headline: int | None) -> dict[Element | None, _Context]:
-    """Elements around the headline wrap the article whatever they are called, so their roles count separately."""
+    """Elements around the headline wrap the article whatever they are called, so they set nothing apart."""
     contexts: dict[Element | None, _Context] = {None: _Context()}
     for element in page.elements:
         outer, wraps = contexts[element.parent], headline is not None and element.first <= headline < element.end
         roles = element.roles & {"content"} if wraps else element.roles
+        if element.end - element.first == len(page.blocks):
+            roles -= _WRAPPER_ROLES
         own = [f"within={element.tag},wraps={wraps}", *(f"role={role}" for role in roles)]
         is_apart = outer.is_apart or not roles <= {"content"}
         contexts[element] = _Context(outer.features.union(own), roles or outer.nearest_roles, is_apart)

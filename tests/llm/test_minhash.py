@@ -30,7 +30,8 @@ def least_reachable(nodes, edges):
 
 def classes_by_all_pairs(texts, size):
     sets = [shingles_of(text, size) for text in texts]
-    links = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x & y and 5 * len(x & y) >= 4 * len(x | y)]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x & y and 5 * len(x & y) >= 4 * len(x | y)]
     least = least_reachable(range(len(sets)), links)
     return {(n, len(own), least[n], least[n] == n): 1 for n, own in enumerate(sets)}
 

@@ -41,7 +41,8 @@ def test_pieces_hold_exactly_the_ids_of_whole_texts(spark, name):
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         assert piece["start"] == len(found[piece["doc_id"]]) and len(piece["ids"]) == 4 * piece["length"]
         found[piece["doc_id"]] += np.frombuffer(piece["ids"], "<u4").tolist()
-    assert found == {n: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for n, text in enumerate(texts)}
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    assert found == dict(enumerate(expected))
     assert all(piece["doc_tokens"] == len(found[piece["doc_id"]]) for piece in pieces)
     fill_of_sequences(pieces, 128)
 

@@ -35,7 +35,8 @@ def test_the_kept_words_are_those_of_a_plain_scan(spark, window, vocabulary):
         quote = earlier[chance.randrange(len(earlier)) :][: chance.choice([window - 1, window, window + 1, 90])]
         own = [prose(chance, chance.randint(1, 25), vocabulary) for _ in range(2)]
         lists.append(chance.choice([earlier, own[0] + quote + own[1], quote + hot, own[0] + hot + own[1]]))
-    texts = ["".join(word + chance.choice([" ", " ", "\n", "\t "]) for word in words) for words in lists] + ODD_TEXTS * 2
+    texts = ["".join(word + chance.choice([" ", " ", "\n", "\t "]) for word in words) for words in lists]
+    texts += ODD_TEXTS * 2
     chance.shuffle(texts)
     expected, seen = [], set()
     for words in map(words_of, texts):

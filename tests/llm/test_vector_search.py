@@ -53,7 +53,8 @@ def test_odd_vectors_in_both_searches(spark):
     rows = [(1, [1.0, 2.0]), (2, [-1.0]), (2, [-1.0]), (3, [0.0, 0.0]), (4, []), (5, [1.0, 2.0, 9.0]), (6, [1e30])]
     table = spark.createDataFrame(rows + UNUSABLE, EMBEDDINGS).selectExpr("*", "1 AS vector", "2 AS shard")
     asked, nothing = table.where("vec_id = 1 OR vec_id >= 90"), table.limit(0)
-    assert sorted(bag(exact_top_k(table, asked, 10, scale=1))) == [(1, 1, 5, 5), (1, 2, 3, 0), (1, 3, 4, 0), (1, 4, 2, -1)]
+    exact = exact_top_k(table, asked, 10, scale=1)
+    assert sorted(bag(exact)) == [(1, 1, 5, 5), (1, 2, 3, 0), (1, 3, 4, 0), (1, 4, 2, -1)]
     assert sorted(bag(GraphIndex.build(table).search(asked, 10))) == [(1, 1, 6, 1e30), (1, 2, 5, 5), (1, 3, 2, -1)]
     assert exact_top_k(nothing, asked, 3).count() == GraphIndex.build(nothing).search(asked, 3).count() == 0
     assert GraphIndex.build(asked).search(asked, 3).count() == 0
