@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carryover.llm import minhash, packing, sentence_pieces, sharding, substrings, toxicity, warc
 from carryover.llm.graph_search import GraphIndex
 from carryover.llm.impact_search import exact_top_k
+from carryover.llm.tasks import id_and_text
 from carryover.session import scratch_path
 
 SHARDS = 16
@@ -53,7 +54,7 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses to 13-word windows of earlier ones, and a digest of the words it keeps."""
-    cleaned = substrings.remove_duplicate_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = substrings.remove_duplicate_spans(id_and_text(read_table(spark, folder, "documents")))
     single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
