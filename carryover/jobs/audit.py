@@ -28,12 +28,18 @@ _COUNT_WIDTH = 10
 
 @dataclass(frozen=True)
 class Counts:
-    """How many rows of one record type passed and failed in a run mode."""
+    """How many rows of one record type passed and failed in a run mode.
+
+    They are about the run's id range unless they name one. In a ``trial``, no table was changed.
+    """
 
     run_mode: str
     record_type: str
     ok: int
     failed: int = 0
+    from_id: int | None = None
+    to_id: int | None = None
+    trial: bool = False
 
 
 def append_audit(workspace: Workspace, settings: Settings, step: str, counts: Sequence[Counts]) -> None:
@@ -43,8 +49,10 @@ def append_audit(workspace: Workspace, settings: Settings, step: str, counts: Se
             "run_mode": item.run_mode,
             "record_type": item.record_type,
             "outcome": outcome,
-            "description": f"{_SUBJECTS[item.record_type]} {result}",
+            "description": f"{'Trial: ' * item.trial}{_SUBJECTS[item.record_type]} {result}",
             "record_count": getattr(item, outcome),
+            "from_id": settings.ids.low if item.from_id is None else item.from_id,
+            "to_id": settings.ids.high if item.to_id is None else item.to_id,
         }
         for item in counts
         for outcome, result in _RESULTS[item.run_mode].items()
@@ -56,13 +64,11 @@ def append_audit(workspace: Workspace, settings: Settings, step: str, counts: Se
         workspace.spark,
         [{"audit_id": audit_id, **entry} for audit_id, entry in enumerate(entries, last_id + 1)],
         "audit_id bigint, run_mode string, record_type string, outcome string, description string, "
-        "record_count bigint",
+        "record_count bigint, from_id bigint, to_id bigint",
     )
     run_columns = {
         "run_id": F.lit(settings.run_id),
         "step": F.lit(step),
-        "from_id": F.lit(settings.ids.low),
-        "to_id": F.lit(settings.ids.high),
         "entity": F.lit("Receipt"),
         "user_name": F.lit(settings.user_name),
         "run_time": settings.now,

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
-from functools import partial
 
 from carryover.jobs.audit import write_summary
 from carryover.jobs.extract import extract, extract_new, reextract
 from carryover.jobs.process import assign_groups, load
-from carryover.jobs.reconcile import reconcile
+from carryover.jobs.reconcile import reconcile, reconcile_verdicts, take_verdicts
 from carryover.jobs.rehearsal import rehearse
 from carryover.jobs.steps import Step, StepSummary, run_step
 from carryover.jobs.validate import validate
-from carryover.plans.legacy import Legacy
-from carryover.plans.target import Target
-from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
@@ -34,13 +30,14 @@ MODES: dict[str, tuple[Step, ...]] = {
     "REHEARSE": (rehearse,),
 }
 
-_SOURCES_OF_STEP = {
-    extract: Legacy.TABLES,
-    extract_new: Legacy.TABLES,
-    reextract: Legacy.TABLES,
-    validate: Target.TABLES,
-    reconcile: ("import_errors",),
-    rehearse: (*Legacy.TABLES, *Target.TABLES, "import_errors"),
+# The steps that can give a finished step new work.
+_FED_BY: dict[Step, tuple[Step, ...]] = {
+    reextract: (reconcile,),
+    extract_new: (reextract, reconcile),
+    validate: (extract, extract_new, reextract, reconcile),
+    load: (validate,),
+    assign_groups: (load,),
+    reconcile: (load,),
 }
 
 
@@ -71,22 +68,38 @@ def convert(workspace: Workspace, mode: str, settings: Settings) -> RunResult:
     """Run one of the ``MODES``, spelt in any case.
 
     Each step commits on its own. Called again with the same run time and id range, a run goes on at its
-    first unfinished step. Rows that fail make a warning; a stop or an unusable set-up makes an error.
+    first step that is unfinished or has been given new work since. Rows that fail make a warning; a stop or an
+    unusable set-up makes an error.
     """
     try:
         if mode.upper() not in MODES:
             raise ValueError(f"Unknown run mode {mode!r}; choose from {', '.join(MODES)}")
-        steps = MODES[mode.upper()]
-        sources = {table for step in steps for table in _SOURCES_OF_STEP.get(step, ())}
-        side_by_side(workspace.spark, *[partial(workspace.verify, table) for table in sources])
-        summaries = [run_step(workspace, settings, step) for step in steps]
-        return RunResult(*_verdict(summaries), write_summary(workspace, settings))
+        summaries = [run_step(workspace, settings, step, _FED_BY.get(step, ())) for step in MODES[mode.upper()]]
+        return RunResult(*judge_run(summaries), write_summary(workspace, settings))
     except Exception as error:
         log.exception("Run %s stopped", settings.run_id)
         return RunResult(RunStatus.ERROR, f"The run stopped: {error}", failure=error)
 
 
-def _verdict(summaries: list[StepSummary]) -> tuple[RunStatus, str]:
+def resume_and_retry(workspace: Workspace, settings: Settings) -> dict[str, StepSummary]:
+    """Resume, take the import's verdict on all that is pending, then validate and load the refused rows again.
+
+    The phases are audited as runs of their own, and a restart skips their finished steps. Returns the summaries
+    by phase and step, such as 'first/load'.
+    """
+    phases = {
+        "first": (*MODES["RESUME"], take_verdicts, reconcile_verdicts),
+        "retry": (validate, load, assign_groups),
+    }
+    return {
+        f"{phase}/{step.__name__}": run_step(workspace, replace(settings, run_name=f"{settings.name}-{phase}"), step)
+        for phase, steps in phases.items()
+        for step in steps
+    }
+
+
+def judge_run(summaries: list[StepSummary]) -> tuple[RunStatus, str]:
+    """The status of a run whose steps have all ended, and a message about it."""
     errors = [error for summary in summaries for error in summary.errors]
     warnings = [warning for summary in summaries for warning in summary.warnings]
     warnings += [

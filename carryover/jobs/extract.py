@@ -6,9 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from carryover import status
 from carryover.jobs.audit import WORK, Counts
-from carryover.jobs.ids import add_staged_rows, keep_staged_rows
-from carryover.jobs.steps import StepSummary, run_step
+from carryover.jobs.ids import add_staged_rows, keep_staged_rows, last_row_id
+from carryover.jobs.layouts import BY_STATUS, OTHER, by_range, folders_holding, folders_of, put_staged, take_staged
+from carryover.jobs.steps import StepSummary, run_per_range, run_step
 from carryover.operators.lineage import materialize, store
 from carryover.operators.ranges import IdRange
 from carryover.plans import extract as plan
@@ -21,8 +23,8 @@ from carryover.sources.schemas import PO_LINE_KEY
 from carryover.sources.workspace import Workspace
 
 
-class RangeFailed(RuntimeError):
-    """One conversion id range could not be extracted; the ranges before it are finished."""
+class LoadUnderWay(RuntimeError):
+    """Staged rows cannot be discarded while the import has yet to answer for them."""
 
 
 def _summary(run_mode: str, work: tuple[int, int], headers: int, lines: int) -> StepSummary:
@@ -46,42 +48,48 @@ def stage_work_rows(workspace: Workspace, settings: Settings) -> tuple[int, int]
     return _replace_work_rows(workspace, legacy, open_po_lines(legacy.po_lines).where(settings.in_range))
 
 
-def stage_lines(workspace: Workspace, settings: Settings) -> int:
-    """Stage the latest receipts among the run's work rows, unless they are staged; return how many."""
-    work = workspace.read("work_rows").where(settings.in_range)
+def stage_lines(workspace: Workspace, work: DataFrame) -> int:
+    """Stage the latest receipts among some work rows, unless they are staged; return how many."""
     lines = plan.receipt_lines(work, workspace.read("legacy_masters"))
     if workspace.paths("staged_lines"):
         lines = plan.not_among(lines, workspace.read_as_stored("staged_lines"), "transaction_id")
     return add_staged_rows(workspace, LINE, lines).count
 
 
-def stage_headers(workspace: Workspace, settings: Settings) -> int:
-    """Stage headers from the run's work rows for shipments that have lines but no header; return how many."""
-    work = workspace.read("work_rows").where(settings.in_range)
+def stage_headers(workspace: Workspace, work: DataFrame) -> int:
+    """Stage headers from some work rows for shipments that have lines but no header; return how many."""
     lines = workspace.read("staged_lines")
     if workspace.paths("staged_headers"):
         lines = plan.not_among(lines, workspace.read_as_stored("staged_headers"), SHIPMENT)
     return add_staged_rows(workspace, HEADER, plan.receipt_headers(work, lines)).count
 
 
-def _keep_staging(workspace: Workspace, kept: Staging) -> None:
-    for_both(workspace.spark, lambda record_type: keep_staged_rows(workspace, record_type, kept[record_type]))
+def _discard_staging(workspace: Workspace, settings: Settings) -> None:
+    def discard(record_type: str) -> None:
+        table = STAGING_TABLE[record_type]
+        if not workspace.paths(table):
+            return
+        loaded = workspace.read_part(table, BY_STATUS, folders_of(status.INTERFACED))
+        if not loaded.where(status.has_status(status.INTERFACED) & settings.in_range).isEmpty():
+            raise LoadUnderWay("Loaded rows await the import and would be sent twice; reconcile or withdraw them first")
+        if settings.ids == IdRange():
+            workspace.keep(table)
+        else:
+            keep_staged_rows(workspace, record_type, workspace.read_as_stored(table).where(~settings.in_range))
+
+    for_both(workspace.spark, discard)
 
 
 def extract_new(workspace: Workspace, settings: Settings) -> StepSummary:
     """Add the receipts and shipments that are not staged yet; staged rows stay as they are."""
-    work = stage_work_rows(workspace, settings)
-    lines = stage_lines(workspace, settings)
-    return _summary("EXTRACT", work, stage_headers(workspace, settings), lines)
+    work_counts, work = stage_work_rows(workspace, settings), workspace.read("work_rows")
+    lines = stage_lines(workspace, work)
+    return _summary("EXTRACT", work_counts, stage_headers(workspace, work), lines)
 
 
 def extract(workspace: Workspace, settings: Settings) -> StepSummary:
     """Discard what is staged for the run's conversion ids, by default everything, and extract it afresh."""
-    if settings.ids == IdRange():
-        for table in STAGING_TABLE.values():
-            workspace.keep(table)
-    else:
-        _keep_staging(workspace, Staging.read_as_stored(workspace).where(~settings.in_range))
+    _discard_staging(workspace, settings)
     return extract_new(workspace, settings)
 
 
@@ -102,53 +110,46 @@ def reextract(workspace: Workspace, settings: Settings) -> StepSummary:
         needed = legacy.around(materialize(receipts))
         return _replace_work_rows(workspace, needed, unsettled_po_lines(needed.po_lines))
 
-    work_counts, _ = side_by_side(
-        workspace.spark,
-        gather,
-        lambda: _keep_staging(workspace, staging.map(lambda rows: rows.join(marked.rows, SHIPMENT, "left_anti"))),
-    )
+    def remove(record_type: str) -> None:
+        last_row_id(workspace, record_type)
+        folders = folders_holding(staging[record_type].join(marked.rows, SHIPMENT, "left_semi"))
+        kept = take_staged(workspace, record_type, folders).join(marked.rows, SHIPMENT, "left_anti")
+        put_staged(workspace, record_type, kept)
+
+    work_counts, _ = side_by_side(workspace.spark, gather, lambda: for_both(workspace.spark, remove))
     work = workspace.read("work_rows")
     lines = add_staged_rows(workspace, LINE, plan.receipt_lines(work, legacy.masters))
     headers = add_staged_rows(workspace, HEADER, plan.receipt_headers(work, workspace.read("staged_lines")))
     return _summary("RE-EXTRACT", work_counts, headers.count, lines.count)
 
 
-def gather_work_rows(workspace: Workspace, settings: Settings) -> StepSummary:
-    """Empty staging and fill the work table, for the ranges to be staged from one by one."""
-    for table in STAGING_TABLE.values():
-        workspace.keep(table)
-    stage_work_rows(workspace, settings)
-    return StepSummary()
-
-
-def stage_range(workspace: Workspace, settings: Settings) -> StepSummary:
-    """Add the lines and headers of one id range from a work table that is filled already."""
-
-    def work_count(table: str) -> int:
-        return workspace.read(table).where(settings.in_range).count()
-
-    lines, usable, quarantined = side_by_side(
-        workspace.spark,
-        lambda: stage_lines(workspace, settings),
-        lambda: work_count("work_rows"),
-        lambda: work_count("quarantined_work_rows"),
-    )
-    return _summary("EXTRACT", (usable, quarantined), stage_headers(workspace, settings), lines)
-
-
 def extract_by_ranges(workspace: Workspace, settings: Settings) -> dict[IdRange, StepSummary]:
     """Extract into empty staging with a commit after each id range; a restart skips the finished ones.
 
     The legacy tables are not ordered by conversion id, so they are joined once for all ranges instead of
-    being read once per range.
+    being read once per range. That step leaves one folder of work rows for each range.
     """
     range_count = configured_range_count(workspace.read("target_masters"))
     split = split_conversion_ids(workspace.read("converted_po_lines"), range_count)
+    if not split:
+        return {}
+    layout = by_range(split, plan.CLEAR_DISTRIBUTION)
+
+    def gather_work_rows(workspace: Workspace, settings: Settings) -> StepSummary:
+        _discard_staging(workspace, settings)
+        legacy = Legacy.read(workspace)
+        rows = plan.work_rows(legacy, open_po_lines(legacy.po_lines))
+        paths = workspace.replace("work_rows", rows, layout.column).paths
+        workspace.keep("quarantined_work_rows", [path for path in paths if layout.may_hold(path, {OTHER})])
+        workspace.take("work_rows", layout, {OTHER})
+        return StepSummary()
+
+    def stage_range(workspace: Workspace, settings: Settings) -> StepSummary:
+        work = workspace.read_part("work_rows", layout, {str(settings.ids.low)}).where(settings.in_range)
+        quarantined = workspace.read("quarantined_work_rows").where(settings.in_range)
+        actions = (lambda: stage_lines(workspace, work), work.count, quarantined.count)
+        lines, *counts = side_by_side(workspace.spark, *actions)
+        return _summary("EXTRACT", counts, stage_headers(workspace, work), lines)
+
     run_step(workspace, replace(settings, ids=IdRange()), gather_work_rows)
-    summaries = {}
-    for ids in map(split.part, range(1, range_count + 1)) if split else ():
-        try:
-            summaries[ids] = run_step(workspace, replace(settings, ids=ids), stage_range)
-        except Exception as error:
-            raise RangeFailed(f"Conversion ids {ids.low} to {ids.high} were not extracted: {error}") from error
-    return summaries
+    return run_per_range(workspace, settings, stage_range, split)

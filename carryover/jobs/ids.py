@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover.jobs.interface import all_interface_rows
+from carryover.jobs.layouts import BY_STATUS, put_staged
 from carryover.operators.frames import union_all
-from carryover.plans.load import INTERFACES
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, RECORD_TYPES, STAGING_TABLE
 from carryover.sources.tables import Tables
-from carryover.sources.workspace import Workspace, Written
+from carryover.sources.workspace import Layout, Workspace, Written
 
 
 def greatest_row_id(tables: Tables, table: str) -> int:
@@ -20,21 +21,21 @@ def greatest_row_id(tables: Tables, table: str) -> int:
     return greatest
 
 
-def add_staged_rows(workspace: Workspace, record_type: str, rows: DataFrame, by: Column | None = None) -> Written:
+def add_staged_rows(workspace: Workspace, record_type: str, rows: DataFrame, layout: Layout = BY_STATUS) -> Written:
     """Append rows to a staging table under row ids above all that the table has ever had.
 
     Row ids need only be unique, so they come without a shuffle. They are fixed by the write, and a task
     that is run again stays within its own block of ids.
     """
     table = STAGING_TABLE[record_type]
-    last = _last_row_id(workspace, record_type)
+    last = last_row_id(workspace, record_type)
     numbered = rows.withColumn("row_id", F.monotonically_increasing_id() + (last + 1))
-    written = workspace.append(table, numbered, by, last=F.max("row_id"))
+    written = workspace.append(table, numbered, layout.column, last=F.max("row_id"))
     note_taken(workspace, f"{table}.row_id", written.metrics["last"])
     return written
 
 
-def _last_row_id(workspace: Workspace, record_type: str) -> int:
+def last_row_id(workspace: Workspace, record_type: str) -> int:
     """The greatest row id that a staging table has had. An adopted table is scanned for it, once."""
     table = STAGING_TABLE[record_type]
     mark = f"{table}.row_id"
@@ -45,21 +46,9 @@ def _last_row_id(workspace: Workspace, record_type: str) -> int:
 
 def keep_staged_rows(workspace: Workspace, record_type: str, rows: DataFrame) -> None:
     """Reduce a staging table to some of its rows; the row ids of the others are not used again."""
-    _last_row_id(workspace, record_type)
-    workspace.replace(STAGING_TABLE[record_type], rows)
-
-
-def all_interface_rows(workspace: Workspace) -> DataFrame:
-    """The rows that were in the interface before this workspace and those loaded from it, by their ids."""
-    shared = ("header_interface_id", "group_id", "processing_status_code")
-    loaded_here = [
-        workspace.read(interface.table).selectExpr(
-            f"'{interface.record_type}' AS record_type", f"{interface.id_column} AS interface_id", *shared
-        )
-        for interface in INTERFACES
-        if workspace.paths(interface.table)
-    ]
-    return union_all([workspace.read("interface_rows").select("record_type", "interface_id", *shared), *loaded_here])
+    last_row_id(workspace, record_type)
+    workspace.keep(STAGING_TABLE[record_type])
+    put_staged(workspace, record_type, rows)
 
 
 def last_interface_ids(workspace: Workspace) -> dict[str, int]:

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.jobs.audit import Counts
-from carryover.jobs.ids import all_interface_rows, last_group_id, note_taken
+from carryover.jobs.ids import last_group_id, note_taken
+from carryover.jobs.interface import all_interface_rows, rewrite_pending
+from carryover.jobs.layouts import BY_OUTCOME, BY_STATUS, folders_of, take_staged
 from carryover.jobs.steps import StepSummary
 from carryover.plans.import_groups import InterfacedHeaders, list_groups, with_group_ids
 from carryover.plans.load import INTERFACES, PRESENT, REJECTED, Interface, after_load, judge
 from carryover.plans.staging import STAGING_TABLE, Staging
 from carryover.session import side_by_side
 from carryover.settings import Settings
-from carryover.sources.workspace import Workspace, partition_of
+from carryover.sources.tables import empty_strings_to_null
+from carryover.sources.workspace import Layout, Workspace, Written
+
+# Set while ranges are validated one by one: the lines with greater interface ids have not met their shipments yet.
+UNSETTLED_MARK = "unsettled_lines_after"
 
 
 def _is_candidate(settings: Settings) -> Column:
@@ -24,9 +30,9 @@ def _is_candidate(settings: Settings) -> Column:
 
 
 def _verdicts(workspace: Workspace, settings: Settings, interface: Interface) -> DataFrame:
-    candidates = workspace.read(STAGING_TABLE[interface.record_type]).where(_is_candidate(settings))
+    staged = workspace.read_part(STAGING_TABLE[interface.record_type], BY_STATUS, folders_of(status.VALIDATED))
     loaded_ids = all_interface_rows(workspace).where(F.col("record_type") == interface.record_type)
-    return judge(candidates, loaded_ids, interface)
+    return judge(staged.where(_is_candidate(settings)), loaded_ids, interface)
 
 
 def foresee_load(workspace: Workspace, settings: Settings) -> Staging:
@@ -34,40 +40,47 @@ def foresee_load(workspace: Workspace, settings: Settings) -> Staging:
     return Staging(*[_verdicts(workspace, settings, interface) for interface in INTERFACES])
 
 
-def load_interface(workspace: Workspace, settings: Settings, interface: Interface) -> Counts:
-    """Load the run's validated rows of one record type, keep the rejects, and update their statuses.
+def log_verdicts(workspace: Workspace, settings: Settings, interface: Interface) -> Written:
+    """Judge the run's validated rows of one record type, into one folder of the load log per outcome."""
+    labels = {"run_id": F.lit(settings.run_id), "record_type": F.lit(interface.record_type)}
+    verdicts = _verdicts(workspace, settings, interface).withColumns(labels)
+    return workspace.append("load_log", verdicts, BY_OUTCOME.column)
+
 
-    The verdicts go to the load log first, in one folder per outcome. Normally few rows are anything but
-    written, so the wide staged rows meet only those few and need no shuffle.
+def carry_out_verdicts(
+    workspace: Workspace, settings: Settings, interface: Interface, taken: DataFrame, log: DataFrame, layout: Layout
+) -> Counts:
+    """Load the run's candidates among rows ``taken`` out of staging, keep the rejects, and put all rows back.
+
+    ``log`` has the verdicts other than 'written'. Normally they are few, so the wide rows need no shuffle.
     """
-    record_type, staging_table = interface.record_type, STAGING_TABLE[interface.record_type]
-    staged, is_candidate = workspace.read_as_stored(staging_table), _is_candidate(settings)
-    verdicts = _verdicts(workspace, settings, interface).withColumns(
-        {"run_id": F.lit(settings.run_id), "record_type": F.lit(record_type)}
+    is_candidate, rejects = _is_candidate(settings), log.where(F.col("outcome") == REJECTED)
+    accepted = empty_strings_to_null(taken.where(is_candidate)).join(log, "row_id", "left_anti")
+    updated, rejected = after_load(taken, is_candidate, rejects), F.isnotnull("reason")
+    counts = {"ok": F.count_if(F.col("candidate") & ~rejected), "failed": F.count_if(rejected)}
+    written, *_ = side_by_side(
+        workspace.spark,
+        partial(workspace.append, STAGING_TABLE[interface.record_type], updated, layout.column, **counts),
+        partial(workspace.append, interface.table, interface.rows_for(accepted, settings)),
+        partial(workspace.append, interface.rejects_table, updated.where(rejected)),
     )
-    outcome = F.col("outcome")
-    logged = workspace.append("load_log", verdicts, outcome.alias("part"), rejected=F.count_if(outcome == REJECTED))
-    rejected = logged.metrics["rejected"]
-
-    def logged_as(*outcomes: str) -> DataFrame:
-        return workspace.read("load_log", [path for path in logged.paths if partition_of(path) in outcomes])
-
-    if logged.count:
-        candidates = workspace.read(staging_table).where(is_candidate)
-        accepted = candidates.join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
-        updated = after_load(staged, is_candidate, logged_as(REJECTED))
-        writes = [
-            partial(workspace.append, interface.table, interface.rows_for(accepted, settings)),
-            partial(workspace.replace, staging_table, updated),
-        ]
-        if rejected:
-            writes.append(partial(workspace.append, interface.rejects_table, updated.where("reason IS NOT NULL")))
-        side_by_side(workspace.spark, *writes)
-    return Counts("PROCESS", record_type, logged.count - rejected, rejected)
+    return Counts("PROCESS", interface.record_type, **written.metrics)
+
+
+def load_interface(workspace: Workspace, settings: Settings, interface: Interface) -> Counts:
+    """Load the run's validated rows of one record type, keep the rejects, and update their statuses."""
+    logged = log_verdicts(workspace, settings, interface)
+    if not logged.count:
+        return Counts("PROCESS", interface.record_type, 0)
+    log = workspace.read("load_log", [path for path in logged.paths if BY_OUTCOME.may_hold(path, {PRESENT, REJECTED})])
+    taken = take_staged(workspace, interface.record_type, folders_of(status.VALIDATED))
+    return carry_out_verdicts(workspace, settings, interface, taken, log, BY_STATUS)
 
 
 def load(workspace: Workspace, settings: Settings) -> StepSummary:
     """Load headers and lines. A rejected row affects no other, and a row that is there is not sent again."""
+    if UNSETTLED_MARK in workspace.state.marks:
+        raise RuntimeError("A validation by ranges is unfinished; loading now could send parts of shipments")
     loads = [partial(load_interface, workspace, settings, interface) for interface in INTERFACES]
     return StepSummary(side_by_side(workspace.spark, *loads))
 
@@ -81,15 +94,10 @@ def assign_groups(workspace: Workspace, settings: Settings) -> StepSummary:
     )
     group_number = headers.group_number(settings.import_group_size)
     grouped = with_group_ids(all_interface_rows(workspace).where(group_number.isNotNull()), group_number, last_id)
-
-    def regroup(table: str) -> None:
-        workspace.replace(table, with_group_ids(workspace.read_as_stored(table), group_number, last_id))
-
-    tables = ["interface_rows", *[interface.table for interface in INTERFACES]]
-    listed, *_ = side_by_side(
+    listed, _ = side_by_side(
         workspace.spark,
         lambda: workspace.replace("import_groups", list_groups(grouped), last=F.max("group_id")),
-        *[partial(regroup, table) for table in tables if workspace.paths(table)],
+        lambda: rewrite_pending(workspace, lambda rows: with_group_ids(rows, group_number, last_id)),
     )
     note_taken(workspace, "group_id", listed.metrics["last"])
     return StepSummary()

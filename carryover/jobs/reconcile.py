@@ -1,34 +1,24 @@
-"""The step that follows the target's import."""
+"""The steps that follow the target's import."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryover import status
 from carryover.jobs.audit import Counts
+from carryover.jobs.interface import all_interface_rows, rewrite_pending
+from carryover.jobs.layouts import folders_of, put_staged, status_folder, take_staged
 from carryover.jobs.steps import StepSummary
-from carryover.operators.lineage import materialize
+from carryover.operators.frames import union_all
+from carryover.operators.lineage import store
 from carryover.plans import reconcile as plan
 from carryover.plans.load import INTERFACES
-from carryover.plans.staging import STAGING_TABLE, Staging, for_both
+from carryover.plans.staging import Staging, for_both
 from carryover.settings import Settings
-from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
 
 
-def import_counts() -> dict[str, Column]:
-    """The aggregates over reconciled rows that the audit table wants."""
-    return {"ok": F.count_if("imported"), "failed": F.count_if("refused")}
-
-
-def reconciled(staging: Staging, import_results: Tables) -> Staging:
-    """Staging as it is once the interface rows and errors that the import left have been read back."""
-    errors = plan.complaints(import_results.read("import_errors"), import_results.read("interface_rows"))
-    messages = plan.complaint_messages(errors)
-    failures = materialize(plan.import_failures(staging, messages))
-    return Staging.of(lambda record_type: plan.after_import(staging[record_type], failures, record_type))
-
-
 def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:
     """Fail the staged rows that the import refused and mark the other loaded ones successful.
 
@@ -36,14 +26,45 @@ def reconcile(workspace: Workspace, settings: Settings) -> StepSummary:
     folder. It works by import group, not by conversion id, and so this step ignores the id range. The rows
     of the interface tables move to their history, where no later import group can pick them up again.
     """
-    result = reconciled(Staging.read_as_stored(workspace), workspace.sources)
-    workspace.keep("interface_rows", workspace.sources.paths("interface_rows"))
+    sources = workspace.sources
+    workspace.keep("interface_rows", sources.paths("interface_rows"))
     for table in (interface.table for interface in INTERFACES):
         workspace.keep(f"{table}_history", workspace.paths(f"{table}_history") + workspace.paths(table))
         workspace.keep(table)
+    errors = plan.complaints(sources.read("import_errors"), sources.read("interface_rows"))
+    return _carry_into_staging(workspace, errors)
+
+
+def take_verdicts(workspace: Workspace, settings: Settings) -> StepSummary:
+    """Answer every pending interface row, for an import that reports its ``import_refusals`` by legacy ids."""
+    staging, refusals = Staging.read(workspace), workspace.read("import_refusals")
+    workspace.replace("import_answers", plan.import_answers(all_interface_rows(workspace), staging, refusals))
+    verdicts = workspace.read("import_answers").select(*plan.ROW_KEY, "verdict").distinct()
+    code = {"processing_status_code": F.coalesce("verdict", "processing_status_code")}
+    rewrite_pending(workspace, lambda rows: rows.join(verdicts, list(plan.ROW_KEY), "left").withColumns(code))
+    return StepSummary()
+
+
+def reconcile_verdicts(workspace: Workspace, settings: Settings) -> StepSummary:
+    """Like ``reconcile`` after ``take_verdicts``: for the rows that were answered there, only those errors count."""
+    answers = workspace.read("import_answers")
+    unanswered = all_interface_rows(workspace).join(answers, list(plan.ROW_KEY), "left_anti")
+    earlier = plan.complaints(workspace.read("import_errors"), unanswered)
+    return _carry_into_staging(workspace, union_all([answers.where("verdict = 'ERROR'"), earlier]))
+
+
+def _carry_into_staging(workspace: Workspace, errors: DataFrame) -> StepSummary:
+    staging = Staging.read_as_stored(workspace)
+    if workspace.paths("import_baseline"):
+        staging = plan.before_streamed_errors(staging, workspace.read("import_baseline"))
+        workspace.keep("import_baseline")
+    old_folder = F.expr(status_folder("old_status"))
+    failures = store(plan.import_failures(staging, plan.complaint_messages(errors)), folders=F.collect_set(old_folder))
+    folders = folders_of(status.INTERFACED).union(failures.metrics["folders"])
 
     def write_back(record_type: str) -> Counts:
-        written = workspace.replace(STAGING_TABLE[record_type], result[record_type], **import_counts())
+        rows = plan.after_import(take_staged(workspace, record_type, folders), failures.rows, record_type)
+        written = put_staged(workspace, record_type, rows, ok=F.count_if("imported"), failed=F.count_if("refused"))
         return Counts("IMPORT", record_type, **written.metrics)
 
     return StepSummary(for_both(workspace.spark, write_back))

@@ -2,77 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from carryover import status
-from carryover.jobs.audit import WORK, Counts
-from carryover.jobs.process import foresee_load
-from carryover.jobs.reconcile import import_counts, reconciled
-from carryover.jobs.steps import StepSummary
-from carryover.jobs.validate import validation_counts
-from carryover.operators.frames import tagged_union, union_all
-from carryover.operators.lineage import materialize, store
-from carryover.plans import extract, validate
-from carryover.plans.legacy import Legacy, open_po_lines
-from carryover.plans.load import REJECTED
-from carryover.plans.staging import HEADER, LINE, RECORD_TYPES, SHIPMENT, Staging
-from carryover.plans.target import Target
+from dataclasses import replace
+from functools import partial
+
+from carryover.jobs.extract import extract
+from carryover.jobs.process import load
+from carryover.jobs.reconcile import reconcile
+from carryover.jobs.steps import Step, StepSummary
+from carryover.jobs.validate import validate
+from carryover.plans.staging import STAGING_TABLE
 from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
 
-def _count(run_mode: str, staging: Staging, aggregates: Mapping[str, Column]) -> list[Counts]:
-    totals = staging.map(lambda rows: rows.agg(aggregates["ok"].alias("ok"), aggregates["failed"].alias("failed")))
-    rows = tagged_union("record_type", {record_type: totals[record_type] for record_type in RECORD_TYPES})
-    return [Counts(run_mode, *row) for row in sorted(rows.collect())]
-
-
-def _extract_counts(legacy: Legacy, settings: Settings) -> list[Counts]:
-    usable = extract.has_clear_distribution()
-    gathered = extract.work_rows(legacy, open_po_lines(legacy.po_lines).where(settings.in_range))
-    # The attributes change no count, and are most of a work row.
-    attributes = [name for name in gathered.columns if name.endswith("_attributes")]
-    no_attributes = dict.fromkeys(attributes, F.lit(None).cast("array<string>"))
-    stored = store(gathered.withColumns(no_attributes), usable=F.count_if(usable))
-    work = stored.rows.where(usable)
-    lines = store(extract.receipt_lines(work, legacy.masters).select(SHIPMENT, "vendor_site_code"))
-    return [
-        Counts("EXTRACT", WORK, stored.metrics["usable"], stored.count - stored.metrics["usable"]),
-        Counts("EXTRACT", HEADER, extract.receipt_headers(work, lines.rows).count()),
-        Counts("EXTRACT", LINE, lines.count),
-    ]
-
-
-def _validate_counts(staging: Staging, target: Target) -> list[Counts]:
-    selected = status.is_pending() & target.settings.in_range
-    chosen, columns = staging.where(selected), (SHIPMENT, "header_interface_id", "process_status", "error_message")
-    headers, lines = side_by_side(
-        staging.lines.sparkSession,
-        lambda: materialize(validate.check_headers(chosen.headers, target).select(*columns)),
-        lambda: materialize(validate.check_lines_alone(chosen.lines, target).select(*columns)),
-    )
-    checked, others = validate.settle_shipments(Staging(headers, lines), staging.where(~selected))
-    final = Staging.of(lambda record_type: union_all([checked[record_type], others[record_type]]))
-    return _count("VALIDATE", final, validation_counts())
-
-
-def _process_counts(verdicts: Staging) -> list[Counts]:
-    rejected = F.col("outcome") == REJECTED
-    return _count("PROCESS", verdicts, {"ok": F.count_if(~rejected), "failed": F.count_if(rejected)})
-
-
 def rehearse(workspace: Workspace, settings: Settings) -> StepSummary:
-    """Give the audit counts of all four stages. Each starts from the present tables, so they run at once."""
-    staging = Staging.read(workspace)
-    stages = side_by_side(
-        workspace.spark,
-        lambda: _extract_counts(Legacy.read(workspace), settings),
-        lambda: _validate_counts(staging, Target(workspace, settings)),
-        lambda: _process_counts(foresee_load(workspace, settings)),
-        lambda: _count("IMPORT", reconciled(staging, workspace.sources), import_counts()),
-    )
-    return StepSummary([counts for stage in stages for counts in stage])
+    """Run the four stages at once, each in a scratch fork of the workspace, and keep only their counts."""
+
+    def try_out(step: Step) -> StepSummary:
+        fork = workspace.fork()
+        try:
+            with fork.transaction():
+                for table in STAGING_TABLE.values() if step is extract else ():
+                    fork.keep(table)
+                return step(fork, settings)
+        finally:
+            fork.files.delete(fork.folder)
+
+    stages = side_by_side(workspace.spark, *[partial(try_out, step) for step in (extract, validate, load, reconcile)])
+    return StepSummary([replace(counts, trial=True) for stage in stages for counts in stage.counts])

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 
 from carryover.jobs.audit import Counts, append_audit
 from carryover.operators.lineage import short_lived_results
+from carryover.operators.ranges import EvenSplit, IdRange
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
+class RangeFailed(RuntimeError):
+    """A step failed for one conversion id range; the ranges before it are finished."""
+
+
 @dataclass
 class StepSummary:
-    """What a step has to tell: row counts for the audit table, and faults that it met."""
+    """What a step has to tell: row counts for the audit table, faults that it met, and the commit that it made."""
 
     counts: list[Counts] = field(default_factory=list)
     warnings: list[str] = field(default_factory=list)
     errors: list[str] = field(default_factory=list)
+    version: int = 0
 
     def ok(self, record_type: str) -> int:
         """The number of rows of one record type that passed the step."""
@@ -30,22 +36,37 @@ class StepSummary:
 Step = Callable[[Workspace, Settings], StepSummary]
 
 
-def run_step(workspace: Workspace, settings: Settings, step: Step) -> StepSummary:
-    """Run a step unless this run has finished it before; either way return its summary."""
-    key = f"{settings.run_id}/{step.__name__}"
-    if key in workspace.state.steps:
+def run_step(workspace: Workspace, settings: Settings, step: Step, redo_after: Collection[Step] = ()) -> StepSummary:
+    """Run a step unless this run has finished it before; either way return its summary.
+
+    It does not count as finished if one of the steps ``redo_after`` has committed since, in whichever run.
+    """
+    key, finished = f"{settings.run_id}/{step.__name__}", workspace.state.steps
+    feeders = tuple(f"/{feeder.__name__}" for feeder in redo_after)
+    last_fed = max((done.get("version", 0) for name, done in finished.items() if name.endswith(feeders)), default=0)
+    if key in finished and finished[key].get("version", 0) >= last_fed:
         log.info("Step %s is finished already", key)
-        stored = workspace.state.steps[key]
-        return StepSummary([Counts(**counts) for counts in stored["counts"]], stored["warnings"], stored["errors"])
+        return StepSummary(**finished[key] | {"counts": [Counts(**counts) for counts in finished[key]["counts"]]})
     log.info("Starting step %s", key)
     with short_lived_results(workspace.spark), workspace.transaction():
-        summary = step(workspace, settings)
+        summary = replace(step(workspace, settings), version=workspace.state.version + 1)
         append_audit(workspace, settings, step.__name__, summary.counts)
         workspace.state.steps[key] = asdict(summary)
     log_faults(summary.warnings, summary.errors)
     return summary
 
 
+def run_per_range(workspace: Workspace, settings: Settings, step: Step, split: EvenSplit) -> dict[IdRange, StepSummary]:
+    """Run a step for each range of a split in turn, with a commit after each."""
+    summaries = {}
+    for ids in map(split.part, range(1, split.parts + 1)):
+        try:
+            summaries[ids] = run_step(workspace, replace(settings, ids=ids), step)
+        except Exception as error:
+            raise RangeFailed(f"{step.__name__} failed for conversion ids {ids.low} to {ids.high}: {error}") from error
+    return summaries
+
+
 def log_faults(warnings: list[str], errors: list[str]) -> None:
     """Write faults to the log, each at its level."""
     for warning in warnings:

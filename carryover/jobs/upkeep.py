@@ -5,15 +5,22 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from carryover import status
 from carryover.jobs.extract import stage_work_rows
-from carryover.jobs.ids import add_staged_rows, keep_staged_rows
+from carryover.jobs.ids import add_staged_rows, keep_staged_rows, last_row_id
+from carryover.jobs.interface import all_interface_rows, rewrite_pending
+from carryover.jobs.layouts import folders_holding, folders_of, put_staged, take_staged
 from carryover.operators.lineage import materialize
 from carryover.plans import upkeep as plan
 from carryover.plans.crosswalk import master_crosswalk
 from carryover.plans.extract import receipt_lines
-from carryover.plans.staging import LINE, SHIPMENT, STAGING_TABLE, Staging, for_both
+from carryover.plans.reconcile import ROW_KEY
+from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, for_both, update_where
 from carryover.plans.target import Target
+from carryover.reports.tracing import receipt_trace
+from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
@@ -35,10 +42,57 @@ def refresh_lines(workspace: Workspace, settings: Settings) -> DataFrame:
 def mark_stuck_shipments(workspace: Workspace) -> DataFrame:
     """Mark shipments with load errors for re-extraction; return their rows with the old and the new status."""
     staging = Staging.read_as_stored(workspace)
-    marked = staging.map(partial(plan.with_marks, stuck=materialize(plan.stuck_shipments(staging))))
+    with_marks = partial(plan.with_marks, stuck=materialize(plan.stuck_shipments(staging)))
+
+    def mark(record_type: str) -> None:
+        changing = with_marks(staging[record_type]).where("action = 'marked'")
+        folders = folders_holding(changing.selectExpr("old_status AS process_status"))
+        put_staged(workspace, record_type, with_marks(take_staged(workspace, record_type, folders)))
+
+    with workspace.transaction():
+        for_both(workspace.spark, mark)
+    marked = staging.map(with_marks).records("row_id", SHIPMENT, "action", "old_status", "process_status")
+    return marked.dropna(subset="action")
+
+
+def merge_split_headers(workspace: Workspace) -> DataFrame:
+    """Keep one header of each shipment whose several headers agree; return what was done to each such header."""
+    merges = materialize(plan.header_merges(Staging.read(workspace)))
+    with workspace.transaction():
+        last_row_id(workspace, HEADER)
+        taken = take_staged(workspace, HEADER, folders_of(status.NEW, status.VALIDATION_ERROR))
+        put_staged(workspace, HEADER, taken.join(merges.where("action = 'removed'"), "row_id", "left_anti"))
+    return merges
+
+
+def withdraw_pending_load(workspace: Workspace) -> DataFrame:
+    """Take back what the import has not begun and reopen its staged rows; return the action for each pending row."""
+    actions = materialize(plan.withdrawals(all_interface_rows(workspace), Staging.read_as_stored(workspace)))
+    withdrawn = actions.where("action = 'withdrawn'")
+
+    def reopen(record_type: str) -> None:
+        key = INTERFACE_ID[record_type]
+        ids = withdrawn.where(F.col("record_type") == record_type).selectExpr(f"interface_id AS {key}", "action")
+        rows = take_staged(workspace, record_type, folders_of(status.INTERFACED)).join(ids, key, "left")
+        is_reopened = F.isnotnull("action") & status.has_status(status.INTERFACED)
+        values = {"process_status": status.VALIDATED, "process_stage": status.VALIDATION_STAGE}
+        put_staged(workspace, record_type, update_where(rows, is_reopened, **values))
+
+    with workspace.transaction():
+        side_by_side(
+            workspace.spark,
+            lambda: rewrite_pending(workspace, lambda rows: rows.join(withdrawn, list(ROW_KEY), "left_anti")),
+            lambda: for_both(workspace.spark, reopen),
+        )
+    return actions
+
+
+def rebuild_receipt_trace(workspace: Workspace) -> DataFrame:
+    """Replace the auditors' cross-reference from legacy receipts to the target, and return it."""
+    transactions, lines, booked = map(workspace.read, ("legacy_transactions", "staged_lines", "target_receipts"))
     with workspace.transaction():
-        for_both(workspace.spark, lambda kind: workspace.replace(STAGING_TABLE[kind], marked[kind]))
-    return marked.records("row_id", SHIPMENT, "action", "old_status", "process_status").dropna(subset="action")
+        workspace.replace("receipt_trace", receipt_trace(transactions, lines, all_interface_rows(workspace), booked))
+    return workspace.read("receipt_trace")
 
 
 def rebuild_crosswalk(workspace: Workspace, settings: Settings) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carryover import status
 from carryover.jobs.audit import Counts
 from carryover.jobs.ids import last_interface_ids, note_taken
+from carryover.jobs.layouts import folders_of, put_staged, take_staged
 from carryover.jobs.steps import StepSummary
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
@@ -35,13 +36,13 @@ def validate(workspace: Workspace, settings: Settings) -> StepSummary:
     """Check the run's pending rows, give them target values and fresh interface ids, and write all back."""
     target = Target(workspace, settings)
     context, last_ids = side_by_side(workspace.spark, lambda: target.context, lambda: last_interface_ids(workspace))
-    validated = plan.validate_staging(Staging.read_as_stored(workspace), _selected(settings), target, last_ids)
+    taken = Staging.of(lambda kind: take_staged(workspace, kind, folders_of(*status.PENDING, status.VALIDATED)))
+    resting_headers = workspace.read_as_stored(STAGING_TABLE[HEADER])
+    validated = plan.validate_staging(taken, resting_headers, _selected(settings), target, last_ids)
 
     def write_back(record_type: str) -> Counts:
-        greatest_id = F.max(INTERFACE_ID[record_type])
-        measured = workspace.replace(
-            STAGING_TABLE[record_type], validated[record_type], greatest_id=greatest_id, **validation_counts()
-        ).metrics
+        metrics = {"greatest_id": F.max(INTERFACE_ID[record_type]), **validation_counts()}
+        measured = put_staged(workspace, record_type, validated[record_type], **metrics).metrics
         note_taken(workspace, INTERFACE_ID[record_type], measured["greatest_id"])
         return Counts("VALIDATE", record_type, measured["ok"], measured["failed"])
 

@@ -16,14 +16,20 @@ SKIPPED = "skipped"
 
 
 def exact_one(
-    rows: DataFrame, candidates: DataFrame, keys: Mapping[str, str], values: Mapping[str, str], matches: str
+    rows: DataFrame,
+    candidates: DataFrame,
+    keys: Mapping[str, str],
+    values: Mapping[str, str],
+    matches: str,
+    identity: str | None = None,
 ) -> DataFrame:
     """Add to each row the values of its one matching candidate; no row is lost or multiplied.
 
     ``keys`` pairs SQL expressions over the rows with SQL expressions over the candidates; a null matches
     nothing. ``values`` maps each new column to a candidate column, and is null unless exactly one candidate
     matches. The new column ``matches`` counts the candidates and is null if there is none. The
-    candidates' keys come along too, under names that begin with an underscore.
+    candidates' keys come along too, under names that begin with an underscore. Where a candidate spans several
+    rows, ``identity`` names the value that tells candidates apart, and any number above one is counted as two.
 
     The candidates shrink to one row per key before the join. Spark broadcasts them if their measured size
     allows it, and shuffles with skew splitting if not.
@@ -32,8 +38,9 @@ def exact_one(
     keyed = candidates.selectExpr(
         *[f"{key} AS {name}" for key, name in zip(keys.values(), names)], *dict.fromkeys(values.values())
     )
-    sole = [f"CASE WHEN count(*) = 1 THEN max({source}) END AS {name}" for name, source in values.items()]
-    summary = per_key(keyed, names, F.expr(f"count(*) AS {matches}"), *map(F.expr, sole))
+    count = f"if(min({identity}) = max({identity}), 1, 2)" if identity else "count(*)"
+    sole = [f"CASE WHEN {count} = 1 THEN max({source}) END AS {name}" for name, source in values.items()]
+    summary = per_key(keyed, names, F.expr(f"{count} AS {matches}"), *map(F.expr, sole))
     condition = " AND ".join(f"({key}) = {name}" for key, name in zip(keys, names))
     return rows.join(summary, F.expr(condition), "left")
 

@@ -47,6 +47,11 @@ class EvenSplit:
         """The number of ids in each part."""
         return divide_half_up(self.high - self.low, self.parts) + 1
 
+    @property
+    def covered(self) -> IdRange:
+        """The ids of all parts together."""
+        return IdRange(self.low, self.part(self.parts).high)
+
     def part(self, number: int) -> IdRange:
         """The ids of one part, counted from 1."""
         start = self.low + (number - 1) * self.width
@@ -54,5 +59,4 @@ class EvenSplit:
 
     def part_of(self, column: str) -> Column:
         """The number of the part that holds a row's id, null if none does. Plain arithmetic: no range join."""
-        covered = IdRange(self.low, self.part(self.parts).high).holds(column)
-        return F.when(covered, F.expr(f"({column} - ({self.low})) div {self.width} + 1"))
+        return F.when(self.covered.holds(column), F.expr(f"({column} - ({self.low})) div {self.width} + 1"))

@@ -17,6 +17,8 @@ from carryover.plans.legacy import Legacy, is_former_employee, is_receipt, maste
 from carryover.plans.staging import SHIPMENT, Staging
 from carryover.sources.schemas import PO_LINE_KEY, po_line_attributes, shipment_attributes, transaction_attributes
 
+CLEAR_DISTRIBUTION = "distribution_count <= 1"
+
 # On a work row these describe the shipment header; a staged line takes them from its own transaction.
 _PARTY_COLUMNS = ("vendor_num", "vendor_name", "employee_number", "employee_name")
 
@@ -42,7 +44,7 @@ def distribution_count() -> Column:
 
 def has_clear_distribution() -> Column:
     """Whether a work row is usable. With several distributions nobody can say which one was received."""
-    return F.col("distribution_count") <= 1
+    return F.expr(CLEAR_DISTRIBUTION)
 
 
 def work_rows(legacy: Legacy, po_lines: DataFrame) -> DataFrame:

@@ -44,17 +44,14 @@ class Legacy:
         """The legacy tables of a folder or workspace."""
         return cls(*map(tables.read, cls.TABLES))
 
-    def around(self, transactions: DataFrame, broadcast_limit: int = 1_000_000) -> Legacy:
-        """The tables for extracting just some transactions.
+    def around(self, transactions: DataFrame) -> Legacy:
+        """The tables cut down to what extracting some transactions needs; the extraction's result is the same.
 
-        If those are few enough, their ids are broadcast to filter the other tables as they are scanned, which
-        spares shuffling them whole. The result of an extraction is the same either way.
+        Where their ids prove few, Spark broadcasts them and filters the other tables as it scans them.
         """
-        if transactions.count() > broadcast_limit:
-            return replace(self, transactions=transactions)
 
         def used(rows: DataFrame, key: str) -> DataFrame:
-            return rows.join(F.broadcast(transactions.select(key)), key, "left_semi")
+            return rows.join(transactions.select(key), key, "left_semi")
 
         return replace(
             self,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover import status
+from carryover.functions.text import empty_to_null
 from carryover.operators.constraints import Constraint, at_most_bytes, required, violations
 from carryover.operators.frames import union_all
 from carryover.operators.groups import per_key
@@ -138,17 +139,19 @@ def judge(candidates: DataFrame, loaded_ids: DataFrame, interface: Interface) ->
         F.expr("bool_or(row_id IS NULL) AS loaded"),
     ).where("claims > 1")
     repeated = F.when(F.col("first_row_id") < F.col("row_id"), f"{key} is already used by an earlier row")
-    reason = F.when(~F.col("loaded").eqNullSafe(True), F.coalesce("violations", repeated))
+    reason = F.when(~F.col("loaded").eqNullSafe(True), empty_to_null(F.concat_ws("; ", "violations", repeated)))
     outcome = F.when(F.col("loaded"), PRESENT).when(reason.isNotNull(), REJECTED).otherwise(WRITTEN)
     return rows.join(contested, key, "left").select("row_id", outcome.alias("outcome"), reason.alias("reason"))
 
 
 def after_load(staged: DataFrame, is_candidate: Column, rejects: DataFrame) -> DataFrame:
-    """Staged rows after a load: candidates are interfaced, unless they are among the ``rejects``."""
+    """Staged rows after a load: each ``candidate`` is interfaced, unless it is among the ``rejects``."""
     rejected = F.isnotnull("reason")
     new_status = F.when(rejected, status.LOAD_ERROR).when(is_candidate, status.INTERFACED)
-    return staged.join(rejects.select("row_id", "reason"), "row_id", "left").withColumns(
+    joined = staged.join(rejects.select("row_id", "reason"), "row_id", "left")
+    return joined.withColumn("reason", F.when(is_candidate, F.col("reason"))).withColumns(
         {
+            "candidate": is_candidate,
             "process_status": new_status.otherwise(F.col("process_status")),
             "process_stage": F.when(is_candidate, status.INTERFACE_STAGE).otherwise(F.col("process_stage")),
             "error_message": F.coalesce("reason", "error_message"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import current_at, ends_after
 from carryover.functions.labels import first_label
 from carryover.functions.text import fill_in
-from carryover.operators.groups import per_key
 from carryover.operators.lookup import AMBIGUOUS, FOUND, MISSING, SKIPPED, exact_one, outcome_of
 from carryover.plans.target import Target
 from carryover.sources.schemas import PO_LINE_KEY
@@ -68,6 +67,7 @@ class Lookup(Rule):
     candidates: Callable[[Target], DataFrame]
     keys: Mapping[str, str]
     values: Mapping[str, str]
+    identity: str | None = None
 
     @property
     def fills(self) -> tuple[str, ...]:
@@ -75,7 +75,7 @@ class Lookup(Rule):
 
     def join(self, rows: DataFrame, target: Target) -> DataFrame:
         fresh = {f"_fresh_{name}": source for name, source in self.values.items()}
-        return exact_one(rows, self.candidates(target), self.keys, fresh, f"_{self.name}")
+        return exact_one(rows, self.candidates(target), self.keys, fresh, f"_{self.name}", self.identity)
 
     def results(self) -> dict[str, Column]:
         skipped, matches = " OR ".join(f"{name} IS NULL" for name in self.inputs), f"_{self.name}"
@@ -124,11 +124,9 @@ class AlreadyLoaded(Rule):
         receipts = target.receipts.select(
             *PO_LINE_KEY, "po_distribution_id", "interface_source_line_id", "transaction_id"
         )
-        loaded = per_key(
-            receipts.toDF(*self.inputs, "transaction_id"),
-            self.inputs,
-            F.expr("count(*) AS existing_rows"),
-            F.expr("min(transaction_id) AS first_transaction_id"),
+        # The key includes the shipment line and cannot be hot, so the join may reuse the aggregate's shuffle.
+        loaded = receipts.toDF(*self.inputs, "transaction_id").groupBy(*self.inputs).agg(
+            F.expr("count(*) AS existing_rows"), F.expr("min(transaction_id) AS first_transaction_id")
         )
         return rows.join(loaded, list(self.inputs), "left")
 
@@ -178,7 +176,7 @@ def _reasons(target: Target) -> DataFrame:
 def _approved_orders(target: Target) -> DataFrame:
     approved = F.expr("authorization_status = 'APPROVED' AND enabled_flag = 'Y'")
     active = current_at(target.now, "start_date_active", "end_date_active")
-    return target.po_lines.where(approved & active).select("po_number", "po_header_id").distinct()
+    return target.po_lines.where(approved & active)
 
 
 def _own_distributions(target: Target) -> DataFrame:
@@ -260,6 +258,7 @@ PO_HEADER = Lookup(
     candidates=_approved_orders,
     keys={"po_number": "po_number"},
     values={"po_header_id_r12": "po_header_id"},
+    identity="po_header_id",
 )
 PO_LINE = Lookup(
     name="po_line",

@@ -19,8 +19,10 @@ LINE_TABLE_NAME = "RCV_TRANSACTIONS_INTERFACE"
 FAILED_WITH_LINE = " |Corresponding line(s) failed during import"
 FAILED_WITH_HEADER = " |Corresponding header failed during import"
 
-INTERFACE_ROW_KEY = ("record_type", "interface_id", "group_id")
-_COMPLAINT_KEY = ("record_type", "interface_id", "header_interface_id")
+ROW_KEY = ("record_type", "interface_id")
+INTERFACE_ROW_KEY = (*ROW_KEY, "group_id")
+_COMPLAINT_KEY = (*ROW_KEY, "header_interface_id")
+_OWN_HEADER_ID = f"if(record_type = '{HEADER}', interface_id, header_interface_id) AS header_interface_id"
 
 
 def receiving_errors(errors: DataFrame) -> DataFrame:
@@ -43,8 +45,40 @@ def addressed_errors(errors: DataFrame) -> DataFrame:
 def complaints(errors: DataFrame, interface_rows: DataFrame) -> DataFrame:
     """The errors that count: those about a failed row, from the batch in which the row was last imported."""
     failed = interface_rows.where(status.has_import_status("ERROR"))
-    header_id = f"if(record_type = '{HEADER}', interface_id, header_interface_id) AS header_interface_id"
-    return addressed_errors(errors).join(failed.selectExpr(*INTERFACE_ROW_KEY, header_id), list(INTERFACE_ROW_KEY))
+    return addressed_errors(errors).join(failed.selectExpr(*INTERFACE_ROW_KEY, _OWN_HEADER_ID), list(INTERFACE_ROW_KEY))
+
+
+def import_answers(interface_rows: DataFrame, staging: Staging, refusals: DataFrame) -> DataFrame:
+    """The ``verdict`` on each pending interface row, once per distinct error, from refusals that go by legacy ids."""
+    pending = interface_rows.where(status.has_import_status("PENDING")).selectExpr(*ROW_KEY, _OWN_HEADER_ID)
+    subject = ["record_type", SHIPMENT, "shipment_line_id"]
+    sent = staging.by_interface_id(SHIPMENT, "shipment_line_id").fillna({"shipment_line_id": 0})
+    refused = refusals.select(
+        F.when(F.isnull("shipment_line_id"), HEADER).otherwise(LINE).alias("record_type"),
+        SHIPMENT,
+        F.zeroifnull("shipment_line_id").alias("shipment_line_id"),
+        "error_message",
+    )
+    errors = sent.join(refused.distinct(), subject).select(*ROW_KEY, "error_message", F.lit("ERROR").alias("verdict"))
+    return pending.join(errors.distinct(), list(ROW_KEY), "left").fillna({"verdict": "SUCCESS"})
+
+
+def before_streamed_errors(staging: Staging, baseline: DataFrame) -> Staging:
+    """Staging as it was before a stream failed some rows, so that no failure is passed on a second time."""
+
+    def restored(record_type: str) -> DataFrame:
+        key = ["row_id", INTERFACE_ID[HEADER]]
+        earlier = baseline.where(F.col("record_type") == record_type).selectExpr(
+            *key, "struct(process_status, error_message) AS earlier"
+        )
+        return update_where(
+            staging[record_type].join(earlier, key, "left"),
+            status.has_exact_status(status.IMPORT_ERROR) & F.isnotnull("earlier"),
+            process_status=F.col("earlier.process_status"),
+            error_message=F.col("earlier.error_message"),
+        )
+
+    return Staging.of(restored)
 
 
 def complaint_messages(counting_errors: DataFrame) -> DataFrame:
@@ -58,10 +92,10 @@ def import_failures(staging: Staging, messages: DataFrame) -> DataFrame:
     A failure is passed on once only: a line that fails its header does not fail its siblings, which the
     import may well have taken. ``refused`` is true on the rows that have an error of their own.
     """
-    header_id, line_id = INTERFACE_ID[HEADER], INTERFACE_ID[LINE]
+    header_id = INTERFACE_ID[HEADER]
     is_header, has_failed = F.col("record_type") == HEADER, status.has_status(status.IMPORT_ERROR)
-    rows = staging.records("row_id", SHIPMENT, header_id, line_id, "process_status", "error_message")
-    rows = rows.withColumn("interface_id", F.when(is_header, F.col(header_id)).otherwise(F.col(line_id)))
+    rows = staging.by_interface_id("row_id", SHIPMENT, header_id, "process_status", "error_message")
+    rows = rows.withColumn("old_status", F.col("process_status"))
     refusals = messages.selectExpr(*_COMPLAINT_KEY, "error_message AS complaint", "true AS refused")
     rows = update_where(
         rows.join(refusals, list(_COMPLAINT_KEY), "left"),
@@ -82,24 +116,24 @@ def import_failures(staging: Staging, messages: DataFrame) -> DataFrame:
         error_message=F.when(is_header, with_remark(FAILED_WITH_LINE)).otherwise(with_remark(FAILED_WITH_HEADER)),
     )
     return rows.where(has_failed).select(
-        "record_type", "row_id", SHIPMENT, header_id, "process_status", "error_message", "refused"
+        "record_type", "row_id", SHIPMENT, header_id, "old_status", "process_status", "error_message", "refused"
     )
 
 
-def after_import(rows: DataFrame, failures: DataFrame, record_type: str) -> DataFrame:
-    """Staged rows once the import has ended: whatever was interfaced and is no failure went in.
-
-    Adds the columns ``imported`` and ``refused``.
-    """
+def with_failures(rows: DataFrame, failures: DataFrame, record_type: str) -> DataFrame:
+    """Staged rows with the statuses and messages of their ``import_failures``. Adds the column ``refused``."""
     own = failures.where(F.col("record_type") == record_type).selectExpr(
         "row_id", "refused", "process_status AS failure_status", "error_message AS failure_message"
     )
-    failed = F.isnotnull("failure_status")
-    imported = ~failed & status.has_exact_status(status.INTERFACED)
-    return rows.join(own, "row_id", "left").withColumns(
-        {
-            "imported": imported,
-            "process_status": F.coalesce("failure_status", F.when(imported, status.SUCCESS), "process_status"),
-            "error_message": F.when(failed, F.col("failure_message")).otherwise(F.col("error_message")),
-        }
+    return update_where(
+        rows.join(own, "row_id", "left"),
+        F.isnotnull("failure_status"),
+        process_status=F.col("failure_status"),
+        error_message=F.col("failure_message"),
     )
+
+
+def after_import(rows: DataFrame, failures: DataFrame, record_type: str) -> DataFrame:
+    """Staged rows once the import has ended: whatever was interfaced and is no failure was ``imported``."""
+    judged, imported = with_failures(rows, failures, record_type), status.has_exact_status(status.INTERFACED)
+    return update_where(judged.withColumn("imported", imported), imported, process_status=status.SUCCESS)

@@ -63,6 +63,11 @@ class Staging:
         both = tagged_union("record_type", {HEADER: narrow.headers, LINE: narrow.lines})
         return both.selectExpr("record_type", *columns)
 
+    def by_interface_id(self, *columns: str) -> DataFrame:
+        """Like ``records``, with the ``interface_id`` under which each row is known to the interface."""
+        named = Staging.of(lambda kind: self[kind].withColumn("interface_id", F.col(INTERFACE_ID[kind])))
+        return named.records("interface_id", *columns)
+
 
 def for_both(spark: SparkSession, action: Callable[[str], Any]) -> list[Any]:
     """Run an action for headers and for lines at the same time; return its two results in that order."""

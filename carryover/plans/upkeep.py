@@ -7,9 +7,23 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.labels import first_label
-from carryover.operators.groups import per_key
-from carryover.plans.staging import SHIPMENT, Staging, update_where
-from carryover.sources.schemas import PO_LINE_KEY
+from carryover.operators.groups import per_key, varies
+from carryover.plans.reconcile import ROW_KEY
+from carryover.plans.staging import HEADER, SHIPMENT, Staging, update_where
+from carryover.sources.schemas import PO_LINE_KEY, shipment_attributes
+
+# What a header says about its shipment; headers that agree in all of it can stand for each other.
+_HEADER_CONTENT = (
+    "vendor_num",
+    "vendor_name",
+    "vendor_site_code",
+    "ship_to_location_code",
+    "ship_to_organization_id",
+    "payment_terms",
+    "employee_number",
+    "employee_name",
+    *shipment_attributes("_11i"),
+)
 
 
 def refresh_actions(staged: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -64,3 +78,49 @@ def with_marks(rows: DataFrame, stuck: DataFrame) -> DataFrame:
     """Mark all rows of the stuck shipments that are not held. Adds ``action`` and ``old_status``."""
     joined = rows.join(stuck, SHIPMENT, "left").withColumn("old_status", F.col("process_status"))
     return update_where(joined, F.col("action") == "marked", process_status=status.REPROCESS)
+
+
+def header_merges(staging: Staging) -> DataFrame:
+    """Per header of a shipment that has several: whether it is 'kept' for all of them or 'removed'.
+
+    All are 'held' once any row of the shipment is past validation, and in 'conflict' if they disagree.
+    """
+    is_header = F.col("record_type") == HEADER
+    split = per_key(
+        staging.records("row_id", SHIPMENT, "process_status"),
+        [SHIPMENT],
+        F.count_if(is_header).alias("header_rows"),
+        F.count_if(~is_header).alias("line_rows"),
+        F.min(F.when(is_header, F.col("row_id"))).alias("first_row_id"),
+        F.bool_or(~status.has_status(status.NEW, status.VALIDATION_ERROR)).alias("held"),
+    ).where("header_rows > 1")
+    headers = staging.headers.withColumn("content", F.struct(*_HEADER_CONTENT)).join(split, SHIPMENT)
+    actions = {"held": F.col("held"), "conflict": F.col("conflict"), "kept": F.expr("row_id = first_row_id")}
+    return headers.join(per_key(headers, [SHIPMENT], varies("content").alias("conflict")), SHIPMENT).select(
+        "row_id",
+        SHIPMENT,
+        first_label(actions, otherwise="removed").alias("action"),
+        F.expr("if(held OR conflict, NULL, first_row_id) AS kept_row_id"),
+        "line_rows",
+    )
+
+
+def withdrawals(interface_rows: DataFrame, staging: Staging) -> DataFrame:
+    """Per pending interface row: the ``action`` for it and all rows of its header, and its ``reopened_rows``.
+
+    Rows are 'foreign' if none of them came from staging, and 'started' if the import has touched any.
+    """
+    family, is_pending = "header_interface_id", status.has_import_status("PENDING")
+    staged = staging.by_interface_id("process_status").groupBy(*ROW_KEY).agg(
+        F.count_if(status.has_status(status.INTERFACED)).alias("interfaced"),
+        F.bool_or(status.has_status(status.SUCCESS)).alias("succeeded"),
+    )
+    members = interface_rows.join(staged, list(ROW_KEY), "left").withColumns(
+        {"ours": F.isnotnull("interfaced"), "touched": ~is_pending | F.col("succeeded").eqNullSafe(True)}
+    )
+    families = per_key(members, [family], *[F.bool_or(fact).alias(f"any_{fact}") for fact in ("ours", "touched")])
+    obstacles = {"foreign": ~F.coalesce("any_ours", "ours"), "started": F.coalesce("any_touched", "touched")}
+    action = first_label(obstacles, otherwise="withdrawn")
+    judged = members.where(is_pending).join(families, family, "left")
+    reopened = "if(action = 'withdrawn', coalesce(interfaced, 0), 0) AS reopened_rows"
+    return judged.withColumn("action", action).selectExpr(*ROW_KEY, family, "action", reopened)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,12 @@ from carryover.plans.staging import (
     LINE,
     SHIPMENT,
     Staging,
+    for_both,
     update_where,
     with_remark,
     without_attributes,
 )
 from carryover.plans.target import Target
-from carryover.session import side_by_side
 from carryover.sources.schemas import MESSAGE_WIDTH
 from carryover.sources.tables import empty_strings_to_null
 
@@ -149,12 +149,19 @@ def _fail_with_shipment(rows: DataFrame, record_type: str) -> DataFrame:
     )
 
 
-def settle_shipments(checked: Staging, others: Staging) -> tuple[Staging, Staging]:
+def settle_shipments(checked: Staging, others: Staging, resting_headers: DataFrame) -> tuple[Staging, Staging]:
     """Let a failed line fail all validated rows of its shipment, which is received whole or not at all.
 
-    ``checked`` are the rows that this run checked and ``others`` the rest of staging; both are returned.
+    ``checked`` are the rows that this run checked and ``others`` further rows, among them all that are validated
+    or failed validation earlier; both are returned. ``resting_headers`` are the headers that are in neither.
     """
-    facts = materialize(shipment_facts(Staging(union_all([checked.headers, others.headers]), checked.lines)))
+
+    def narrow(*parts: DataFrame) -> DataFrame:
+        return union_all(rows.selectExpr(*ROW_COLUMNS, "process_status") for rows in parts)
+
+    headers = narrow(checked.headers, others.headers, resting_headers)
+    lines = narrow(checked.lines, others.lines.where(status.has_exact_status(status.VALIDATION_ERROR)))
+    facts = materialize(shipment_facts(Staging(headers, lines)))
     failed = facts.where("shipment_failed").select(SHIPMENT, "shipment_failed")
 
     def settled(rows: Staging, joined: Staging) -> Staging:
@@ -172,26 +179,29 @@ def merge_results(staged: DataFrame, results: DataFrame) -> DataFrame:
     return staged.drop(*[name for name in results.columns if name != "row_id"]).join(results, "row_id")
 
 
-def validate_staging(staging: Staging, selected: Column, target: Target, last_ids: Mapping[str, int]) -> Staging:
-    """All of staging after its ``selected`` rows have been checked, numbered and given their attributes.
+def check_alone(rows: DataFrame, record_type: str, target: Target, last_id: int) -> DataFrame:
+    """Per staged row, a fresh interface id and the results of all rules that concern the row alone.
 
-    The lookups and the numbering see only the columns they need. Their result is stored once, and meets
-    the wide staged rows in a single join at the end.
+    The lookups and the numbering see only the columns they need.
     """
-    chosen, others = staging.where(selected), staging.where(~selected)
+    check, results = (check_headers, HEADER_RESULTS) if record_type == HEADER else (check_lines_alone, LINE_RESULTS)
+    checked = check(empty_strings_to_null(rows), target).selectExpr(*ROW_COLUMNS, *results)
+    return number_rows(checked, "row_id", INTERFACE_ID[record_type], last_id + 1, rows)
 
-    def checked(record_type: str, check: Callable[[DataFrame, Target], DataFrame], *results: str) -> DataFrame:
-        rows = check(empty_strings_to_null(chosen[record_type]), target).selectExpr(*ROW_COLUMNS, *results)
-        first_id = last_ids[record_type] + 1
-        return materialize(number_rows(rows, "row_id", INTERFACE_ID[record_type], first_id, chosen[record_type]))
 
-    headers, lines = side_by_side(
-        staging.lines.sparkSession,
-        lambda: checked(HEADER, check_headers, *HEADER_RESULTS),
-        lambda: checked(LINE, check_lines_alone, *LINE_RESULTS),
-    )
-    results, others = settle_shipments(Staging(headers, lines), others)
-    return Staging(
-        merge_results(derive_header_attributes(chosen.headers), results.headers).unionByName(others.headers),
-        merge_results(derive_line_attributes(chosen.lines), results.lines).unionByName(others.lines),
+def with_results(rows: DataFrame, record_type: str, results: DataFrame) -> DataFrame:
+    """Wide staged rows with their results and their target attributes."""
+    derive = derive_header_attributes if record_type == HEADER else derive_line_attributes
+    return merge_results(derive(rows), results)
+
+
+def validate_staging(
+    staging: Staging, resting_headers: DataFrame, selected: Column, target: Target, last_ids: Mapping[str, int]
+) -> Staging:
+    """Staged rows after the ``selected`` ones have been checked, numbered and settled (see ``settle_shipments``)."""
+    chosen = staging.where(selected)
+    checked = for_both(
+        staging.lines.sparkSession, lambda kind: materialize(check_alone(chosen[kind], kind, target, last_ids[kind]))
     )
+    results, others = settle_shipments(Staging(*checked), staging.where(~selected), resting_headers)
+    return Staging.of(lambda kind: with_results(chosen[kind], kind, results[kind]).unionByName(others[kind]))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryover.queries.common import CUTOVER, read, target_in
+from carryover.jobs.upkeep import rebuild_receipt_trace
+from carryover.queries.common import CUTOVER, read, target_in, trial
 from carryover.reports import finance
 from carryover.settings import Settings
 
@@ -38,3 +39,8 @@ def po_balance_reconciliation(spark: SparkSession, folder: str, settings: Settin
 def late_legacy_activity(spark: SparkSession, folder: str) -> DataFrame:
     """List legacy activity entered after the receipt that was already sent for its PO line."""
     return finance.late_activity(*read(spark, folder, "staged_lines", "legacy_transactions"))
+
+
+def trace_legacy_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow every legacy receipt through staging and the interface to the target, for the auditors."""
+    return rebuild_receipt_trace(trial(spark, folder))

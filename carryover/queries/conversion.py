@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.jobs.audit import run_entries, write_summary
-from carryover.jobs.conversion import convert
+from carryover.jobs.by_ranges import validate_and_load_by_ranges
+from carryover.jobs.conversion import convert, resume_and_retry
 from carryover.jobs.rehearsal import rehearse
 from carryover.jobs.steps import log_faults, run_step
+from carryover.plans.id_ranges import UnusableSetting
 from carryover.plans.staging import SHIPMENT, Staging
 from carryover.plans.target import resolve_context
 from carryover.queries.common import CUTOVER, target_in, trial, with_old_row_ids
 from carryover.settings import Settings
 from carryover.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+_ROW = ["record_type", "row_id"]
+
+
+def _verdicts(workspace: Workspace, status_name: str, message_name: str) -> DataFrame:
+    """The status and message of every staged row, under the names given."""
+    rows = Staging.read(workspace).records("row_id", "process_status", "error_message")
+    return rows.toDF(*_ROW, status_name, message_name)
+
 
 def run_conversion(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Extract, validate and load from scratch; one row per staged row, with the status it ends in."""
@@ -42,6 +56,47 @@ def resume_conversion(spark: SparkSession, folder: str, settings: Settings = CUT
     return with_old_row_ids(workspace).records("old_row_id", SHIPMENT, "transaction_id", "process_status")
 
 
+def reconcile_after_resume(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
+    """Load, take the import's verdict, and load the refused rows again; each staged row's status after each."""
+    workspace = trial(spark, folder)
+    steps = resume_and_retry(workspace, settings)
+    loaded = _verdicts(workspace.as_of(steps["first/load"].version), "loaded_status", "load_message")
+    imported = _verdicts(workspace.as_of(steps["first/reconcile_verdicts"].version), "import_status", "message")
+    rows = with_old_row_ids(workspace).records("row_id", "old_row_id", SHIPMENT, "transaction_id", "process_status")
+    was_refused = f"loaded_status = '{status.INTERFACED}' AND import_status = '{status.IMPORT_ERROR}'"
+    return rows.join(loaded, _ROW).join(imported, _ROW).selectExpr(
+        "record_type",
+        "old_row_id",
+        SHIPMENT,
+        "transaction_id",
+        "loaded_status",
+        "import_status",
+        f"if({was_refused}, message, NULL) AS import_message",
+        "process_status",
+    )
+
+
+def validate_process_by_ranges(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
+    """Validate and then load with a commit per conversion id range; one row per staged row."""
+    workspace = trial(spark, folder)
+    try:
+        run = validate_and_load_by_ranges(workspace, settings)
+    except UnusableSetting as error:
+        log.error("No ranges validated: %s", error)
+        run = None
+    before_load = workspace.as_of(run.summaries[0].version) if run else workspace
+    validated = _verdicts(before_load, "status", "validation_message")
+    rows = Staging.read(workspace).records("row_id", SHIPMENT, "conversion_id", "process_status")
+    return rows.join(validated, _ROW).join(workspace.read("load_log"), _ROW, "left").select(
+        *_ROW,
+        SHIPMENT,
+        (run.split.part_of("conversion_id") if run else F.lit(None)).cast("int").alias("range_no"),
+        "validation_message",
+        F.expr("coalesce(outcome, 'untouched') AS outcome"),
+        "process_status",
+    )
+
+
 def run_audit_report(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Audit how many rows each stage passes and fails on the present tables, as a fixed-width summary."""
     workspace = trial(spark, folder)

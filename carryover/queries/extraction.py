@@ -84,7 +84,7 @@ def extract_receipt_lines(spark: SparkSession, folder: str, settings: Settings =
     workspace = Workspace.scratch(spark, folder)
     with workspace.transaction():
         jobs.stage_work_rows(workspace, settings)
-        jobs.stage_lines(workspace, settings)
+        jobs.stage_lines(workspace, workspace.read("work_rows"))
     return workspace.read("staged_lines").select(
         "conversion_id",
         SHIPMENT,
@@ -214,3 +214,8 @@ def merge_staging_refresh(spark: SparkSession, folder: str, settings: Settings =
 def mark_for_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Mark shipments stuck in load_error as RE-PROCESS, unless some of their rows are loaded already."""
     return upkeep.mark_stuck_shipments(trial(spark, folder))
+
+
+def merge_split_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair shipments staged with several headers by keeping one where all agree; one row per such header."""
+    return upkeep.merge_split_headers(trial(spark, folder))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carryover import status
-from carryover.jobs import process
+from carryover.jobs import process, upkeep
+from carryover.jobs.interface import all_interface_rows
 from carryover.jobs.reconcile import reconcile
 from carryover.jobs.steps import run_step
 from carryover.plans.import_groups import InterfacedHeaders
@@ -15,6 +16,7 @@ from carryover.plans.validate import STATUS_COLUMNS
 from carryover.queries.common import CUTOVER, read, staging_in, trial
 from carryover.reports import imports
 from carryover.settings import Settings
+from carryover.sources.workspace import open_tables
 
 TRIAL_GROUP_SIZE = 100
 
@@ -67,6 +69,11 @@ def assign_import_groups(spark: SparkSession, folder: str, settings: Settings =
     )
 
 
+def withdraw_pending_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Back out what the import has not begun, each header with its lines; one row per pending interface row."""
+    return upkeep.withdraw_pending_load(trial(spark, folder))
+
+
 def reconcile_import(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:
     """Carry the import's errors into staging and mark the rest successful; one row per staged row."""
     workspace = trial(spark, folder)
@@ -76,9 +83,9 @@ def reconcile_import(spark: SparkSession, folder: str, settings: Settings = CUTO
 
 def interface_staging_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Find where the interface tables and staging disagree, as after a stopped load or a purge."""
-    return imports.staging_mismatches(staging_in(spark, folder), *read(spark, folder, "interface_rows"))
+    return imports.staging_mismatches(staging_in(spark, folder), all_interface_rows(open_tables(spark, folder)))
 
 
 def import_group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each import group: size, failures, unexplained failures and the column blamed most."""
-    return imports.group_results(*read(spark, folder, "interface_rows", "import_errors"))
+    return imports.group_results(all_interface_rows(open_tables(spark, folder)), *read(spark, folder, "import_errors"))

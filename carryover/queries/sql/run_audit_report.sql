@@ -18,7 +18,7 @@ WITH counted (run_mode, record_type, outcome) AS (
     VALUES (1, 'work', 'Work rows'), (2, 'header', 'Receipt headers'), (3, 'line', 'Receipt lines')
 )
 SELECT row_number() OVER (ORDER BY stage, place, outcome DESC)::INT AS entry_no, run_mode, record_type, outcome,
-       coalesce(n, 0) AS record_count, subject || ' ' || result AS description,
+       coalesce(n, 0) AS record_count, 'Trial: ' || subject || ' ' || result AS description,
        rpad(description, 50, ' ') || lpad(record_count::VARCHAR, 10, ' ') AS summary_line
 FROM results
 JOIN subjects ON record_type <> 'work' OR run_mode = 'EXTRACT'

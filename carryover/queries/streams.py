@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryover import status
 from carryover.plans.lookups import HEADER_RULES
-from carryover.plans.staging import SHIPMENT
+from carryover.plans.staging import SHIPMENT, Staging
 from carryover.queries.common import CUTOVER, trial
 from carryover.settings import Settings
 from carryover.sources.schemas import PO_LINE_KEY
@@ -52,7 +53,8 @@ def stream_reconcile_import(spark: SparkSession, folder: str) -> DataFrame:
     """Carry import errors over to the staged rows while the import is still running; the failed rows."""
     workspace = trial(spark, folder)
     imports.reconcile_errors(workspace).awaitTermination()
-    return workspace.read("import_failures").drop("header_interface_id")
+    failed = Staging.read(workspace).where(status.has_status(status.IMPORT_ERROR))
+    return failed.records("row_id", SHIPMENT, "error_message")
 
 
 def stream_import_error_rates(spark: SparkSession, folder: str) -> DataFrame:

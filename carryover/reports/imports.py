@@ -9,18 +9,14 @@ from carryover import status
 from carryover.functions.labels import all_labels
 from carryover.operators.groups import most_frequent, varies
 from carryover.plans.reconcile import INTERFACE_ROW_KEY, addressed_errors, complaints
-from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, Staging
+from carryover.plans.staging import HEADER, LINE, Staging
 from carryover.status import has_import_status, has_status
 
 
 def staging_mismatches(staging: Staging, interface_rows: DataFrame) -> DataFrame:
     """Interface ids about which staging and the interface disagree, once for each problem."""
     key, is_line = ["record_type", "interface_id"], F.col("record_type") == LINE
-    by_id = Staging(
-        staging.headers.withColumnRenamed(INTERFACE_ID[HEADER], "interface_id"),
-        staging.lines.withColumnRenamed(INTERFACE_ID[LINE], "interface_id"),
-    )
-    with_id = by_id.records("interface_id", "process_status", "receipt_quantity").dropna(subset="interface_id")
+    with_id = staging.by_interface_id("process_status", "receipt_quantity").dropna(subset="interface_id")
     staged = with_id.groupBy(*key).agg(
         F.count("*").alias("staged_rows"),
         F.bool_or(has_status(status.INTERFACED)).alias("any_interfaced"),

@@ -105,14 +105,20 @@ def status_moves(before: Staging, after: Staging) -> DataFrame:
 
 
 def half_loaded_shipments(staging: Staging) -> DataFrame:
-    """Shipments of which some rows were loaded and others were not, as a reject of single rows leaves them."""
-    is_header, loaded = F.col("record_type") == HEADER, has_status(*status.LOADED)
+    """Shipments of which some rows reached the interface and others did not, as single rejects leave them.
+
+    Rows that the import refused did reach it; they count as loaded, and once more as refused.
+    """
+    is_header, refused = F.col("record_type") == HEADER, has_status(status.IMPORT_ERROR)
+    loaded = has_status(*status.LOADED) | refused
     shipments = staging.records(SHIPMENT, "process_status", "receipt_quantity").groupBy(SHIPMENT).agg(
         F.count_if(is_header & loaded).alias("loaded_headers"),
         F.count_if(is_header & ~loaded).alias("other_headers"),
         F.count_if(~is_header & loaded).alias("loaded_lines"),
         F.count_if(~is_header & ~loaded).alias("other_lines"),
         F.zeroifnull(F.sum(F.when(~loaded, F.col("receipt_quantity")))).alias("quantity_behind"),
+        F.count_if(is_header & refused).alias("refused_headers"),
+        F.count_if(~is_header & refused).alias("refused_lines"),
     )
     return shipments.where("loaded_headers + loaded_lines > 0 AND other_headers + other_lines > 0")
 

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Columns of ids compress so well that their file size would let far too large a table be broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # Staging is written to a folder per status; with a writer for each, its wide rows need no sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A run has hundreds of stages, many of them alike, and builds thousands of column expressions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,6 +44,13 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split skewed joins too, unless its owner has decided otherwise."""
+    for name, value in SESSION_DEFAULTS.items():
+        if "skew" in name.lower() and spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name an unused path in the folder that all executors share (``spark.checkpoint.dir``).
 

@@ -30,10 +30,15 @@ class Settings:
     category_set: str = "Inventory"
     import_group_size: int = 10_000
 
+    @property
+    def name(self) -> str:
+        """What the run is called, whichever ids it takes."""
+        return self.run_name or self.run_time.strftime("%Y%m%d-%H%M%S")
+
     @property
     def run_id(self) -> str:
         """Name under which the run's finished steps are remembered."""
-        return f"{self.run_name or self.run_time.strftime('%Y%m%d-%H%M%S')}-{self.ids}"
+        return f"{self.name}-{self.ids}"
 
     @property
     def now(self) -> Column:

@@ -139,6 +139,9 @@ SOURCE_TABLES = {
         _text("column_name", "error_message"),
         _time("creation_date"),
     ),
+    "import_refusals": _layout(
+        _bigint("shipment_header_id", "shipment_line_id"), _text("column_name", "error_message")
+    ),
 }
 
 STAGED_HEADERS = _layout(
@@ -263,6 +266,18 @@ RESULT_TABLES = {
     "master_crosswalk": _layout(
         _text("kind"), _bigint("legacy_id"), _text("outcome"), _bigint("target_id", "transactions")
     ),
+    "receipt_trace": _layout(
+        _bigint("transaction_id"),
+        _text("link"),
+        _bigint("staged_row_id", "staged_transaction_id"),
+        _text("process_status"),
+        _bigint("group_id"),
+        _text("interface_status"),
+        _bigint("target_rows", "target_transaction_id"),
+    ),
+    "import_answers": _layout(
+        _text("record_type"), _bigint("interface_id", "header_interface_id"), _text("verdict", "error_message")
+    ),
     "landed_transactions": SOURCE_TABLES["legacy_transactions"],
     "quarantined_records": _layout(
         _text(*SOURCE_TABLES["legacy_transactions"].names, "unparsed_record", "reason")
@@ -270,6 +285,10 @@ RESULT_TABLES = {
     "passed_headers": STAGED_HEADERS,
     "failed_headers": STAGED_HEADERS,
     "latest_receipts": _layout(_bigint(*PO_LINE_KEY, "transaction_id")),
+    "counted_receipts": _layout(
+        _bigint("transaction_id", "vendor_id"), _time("transaction_date", "creation_date"), _quantity("quantity")
+    ),
+    "counted_errors": _layout(_text("digest", "table_name", "blamed_column"), _time("creation_date")),
     "daily_receipts": _layout(
         _of_type(T.DateType())("receipt_day"),
         _bigint("vendor_id", "receipts"),
@@ -295,10 +314,11 @@ RESULT_TABLES = {
     "import_complaints": _layout(
         _text("record_type"), _bigint("interface_id", "header_interface_id"), _text("error_message")
     ),
-    "import_failures": _layout(
+    "failed_interface_rows": PROGRESS_TABLES["interface_rows"],
+    "import_baseline": _layout(
         _text("record_type"),
-        _bigint("row_id", "shipment_header_id", "header_interface_id"),
-        _text("error_message"),
+        _bigint("row_id", "shipment_header_id", "header_interface_id", "interface_transaction_id"),
+        _text("process_status", "error_message"),
     ),
 }
 

@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from carryover.operators.frames import no_rows
+from carryover.session import split_hot_keys
 from carryover.sources.schemas import SCHEMAS
 
 # Never null and only compared with constants. They stay untouched so that those filters reach the scan.
 _TYPE_CODES = ("transaction_type", "kind", "record_type", "cancel_flag", "authorization_status", "enabled_flag")
+_TYPE_CODES_OF_TABLE = {"converted_po_lines": (*_TYPE_CODES, "process_status")}
 
 
 class SchemaMismatch(ValueError):
     """A table's files lack a declared column or hold it with another type."""
 
 
-def empty_strings_to_null(rows: DataFrame) -> DataFrame:
+def empty_strings_to_null(rows: DataFrame, table: str | None = None) -> DataFrame:
     """The source systems make no difference between an empty string and null; from here on it is null."""
     return rows.selectExpr(
         *[
             f"CASE WHEN {field.name} <> '' THEN {field.name} END AS {field.name}"
-            if field.dataType == StringType() and field.name not in _TYPE_CODES
+            if field.dataType == StringType() and field.name not in _TYPE_CODES_OF_TABLE.get(table, _TYPE_CODES)
             else field.name
             for field in rows.schema
         ]
@@ -32,11 +34,17 @@ def empty_strings_to_null(rows: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """A folder in which each table is a Parquet file or folder named ``<table>.parquet``."""
+    """A folder in which each table is a Parquet file or folder named ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With ``strict``, a table is verified before it is first read. Every job reads so.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False) -> None:
+        split_hot_keys(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._strict = strict
+        self._verified: set[str] = set()
 
     def paths(self, table: str) -> list[str]:
         """The files or folders that make up a table."""
@@ -44,7 +52,7 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """A table, with null for every empty string."""
-        return empty_strings_to_null(self.read_as_stored(table))
+        return empty_strings_to_null(self.read_as_stored(table), table)
 
     def read_as_stored(self, table: str) -> DataFrame:
         """A table with its text exactly as in the files: cheaper, and right for rows that only pass through."""
@@ -59,10 +67,10 @@ class Tables:
         # The file source takes a plain path only for a folder, but a pattern for a single file as well.
         return empty_strings_to_null(reader.parquet(re.sub(r"(.)$", r"[\1]", path)))
 
-    def verify(self, table: str) -> None:
+    def verify(self, table: str, paths: Sequence[str] | None = None) -> None:
         """Fail unless the files have all declared columns; a reader would fill a missing one with nulls."""
-        if paths := self.paths(table):
-            found = dict(self.spark.read.parquet(*paths).dtypes)
+        for path in self.paths(table) if paths is None else paths:
+            found = dict(self.spark.read.parquet(path).dtypes)
             faults = [
                 f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
                 for field in SCHEMAS[table]
@@ -70,7 +78,11 @@ class Tables:
             ]
             if faults:
                 raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+            self._verified.add(path)
 
     def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
+        if self._strict:
+            # Folders with other names were written by a workspace, in the declared layout.
+            self.verify(table, [path for path in paths if path.endswith(".parquet") and path not in self._verified])
         schema = SCHEMAS[table]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)

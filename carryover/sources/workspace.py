@@ -53,16 +53,37 @@ class Written:
     metrics: dict[str, Any]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Deals rows into folders ``name=value``, so that a change to some of them need not rewrite all.
+
+    ``value`` is a SQL expression that is never null. Two layouts with the same name must deal alike.
+    """
+
+    name: str
+    value: str
+
+    @property
+    def column(self) -> Column:
+        """The value, to partition a write by."""
+        return F.expr(self.value).cast("string").alias(self.name)
+
+    def may_hold(self, path: str, values: Collection[str]) -> bool:
+        """Whether a folder can have rows with one of the values, as any that was laid out otherwise can."""
+        name, _, value = path.rpartition("/")[2].partition("=")
+        return bool(values) and (name != self.name or value in values)
+
+
 def partition_of(path: str) -> str | None:
     """The value in a folder name such as ``month=2024-01``; None for a folder that is no partition."""
     _, sign, value = path.rpartition("/")[2].partition("=")
     return value if sign else None
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
+def open_tables(spark: SparkSession, folder: str, strict: bool = False) -> Tables:
     """The tables in a folder, be it a plain table folder or the workspace of a conversion under way."""
     is_workspace = Files(spark, str(folder)).exists(f"{folder}/{_COMMITS}")
-    return Workspace(spark, folder) if is_workspace else Tables(spark, folder)
+    return Workspace(spark, folder) if is_workspace else Tables(spark, folder, strict)
 
 
 class Workspace(Tables):
@@ -73,24 +94,36 @@ class Workspace(Tables):
     """
 
     def __init__(self, spark: SparkSession, folder: str, sources: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, strict=True)
         self.files = Files(spark, self.folder)
         self._in_transaction = False
         commits = self.files.names(f"{self.folder}/{_COMMITS}/*.json")
         if commits:
-            self.state = Commit(**json.loads(self.files.read_text(f"{self.folder}/{_COMMITS}/{commits[-1]}")))
+            self.state = self._commit(int(commits[-1].removesuffix(".json")))
             self.state.sources = str(sources or self.state.sources)
         elif sources:
             self.state = Commit(str(sources))
         else:
             raise ValueError(f"{folder} is a new workspace and needs a folder of source tables")
-        self.sources = open_tables(spark, self.state.sources)
+        self.sources = open_tables(spark, self.state.sources, strict=True)
 
     @classmethod
     def scratch(cls, spark: SparkSession, sources: str) -> Workspace:
         """A new, empty workspace in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "workspace"), sources)
 
+    def fork(self) -> Workspace:
+        """A scratch workspace that starts with this one's tables and ids, to try steps in. No data is copied."""
+        forked = Workspace.scratch(self.spark, self.state.sources)
+        forked.state.tables, forked.state.marks = copy.deepcopy((self.state.tables, self.state.marks))
+        return forked
+
+    def as_of(self, version: int) -> Workspace:
+        """The workspace as an earlier commit left it, for reading."""
+        earlier = copy.copy(self)
+        earlier.state = self._commit(version)
+        return earlier
+
     def adopt_progress(self) -> Workspace:
         """Start from the staging and interface rows that lie with the sources, unless there are own ones."""
         for table in PROGRESS_TABLES:
@@ -105,7 +138,17 @@ class Workspace(Tables):
 
     def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
         """A table, or some of its folders. Within a transaction this sees the transaction's writes."""
-        return empty_strings_to_null(self._scan(table, self.paths(table) if paths is None else paths))
+        return empty_strings_to_null(self._scan(table, self.paths(table) if paths is None else paths), table)
+
+    def read_part(self, table: str, layout: Layout, values: Collection[str]) -> DataFrame:
+        """The folders of a table that may hold rows with some values of a layout."""
+        return self.read(table, [path for path in self.paths(table) if layout.may_hold(path, values)])
+
+    def take(self, table: str, layout: Layout, values: Collection[str]) -> DataFrame:
+        """Take the folders of ``read_part`` out of a table; return their rows as stored, to be changed and appended."""
+        paths = self.paths(table)
+        self.keep(table, [path for path in paths if not layout.may_hold(path, values)])
+        return self._scan(table, [path for path in paths if layout.may_hold(path, values)])
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -115,8 +158,7 @@ class Workspace(Tables):
         try:
             yield
             self.state.version += 1
-            commit_file = f"{self.folder}/{_COMMITS}/{self.state.version:010d}.json"
-            self.files.publish_text(commit_file, json.dumps(asdict(self.state), indent=1))
+            self.files.publish_text(self._commit_file(self.state.version), json.dumps(asdict(self.state), indent=1))
         except BaseException:
             self.state = before
             raise
@@ -170,6 +212,12 @@ class Workspace(Tables):
         rows.write.parquet(path, partitionBy=rows.columns[-1] if partitioned else None)
         return [f"{path}/{name}" for name in self.files.names(f"{path}/*=*")] if partitioned else [path]
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.folder}/{_COMMITS}/{version:010d}.json"
+
+    def _commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self.files.read_text(self._commit_file(version))))
+
     def _require_transaction(self) -> None:
         if not self._in_transaction:
             raise RuntimeError("Tables can only be changed within Workspace.transaction()")

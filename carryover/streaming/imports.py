@@ -6,38 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carryover import status
 from carryover.functions.dates import SECONDS_PER_DAY, seconds_between
 from carryover.operators.groups import distinct_keys
+from carryover.operators.lineage import materialize
 from carryover.plans import reconcile
-from carryover.plans.staging import Staging
+from carryover.plans.staging import STAGING_TABLE, Staging, for_both
+from carryover.sources.schemas import SCHEMAS
 from carryover.sources.workspace import Workspace
-from carryover.streaming.sink import Pace, id_block, start_stream, upsert, upsert_totals
+from carryover.streaming.sink import Batch, Pace, add_to_totals, periods_of, remember, start_stream
 
 
 def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep ``import_failures`` at the staged rows that the errors so far fail, with their messages.
+    """Give the staged rows that the errors so far fail their status and message, batch by batch.
 
-    A failure never spreads beyond a header and its lines. So a batch judges just the headers that it names
-    again, from unchanged staging and all their errors so far, and the order of arrival cannot matter.
+    A failure never spreads beyond a header and its lines. So a batch judges just the headers that it names again,
+    from all their errors so far and from ``import_baseline``, the statuses at the stream's first start. The order
+    of arrival then cannot matter. RECONCILE ends the import, and judges from that baseline too.
     """
-    staging, interface_rows = Staging.read(workspace), workspace.sources.read("interface_rows")
     family = "header_interface_id"
-
-    def judge(rows: Staging, complaints: DataFrame) -> None:
-        failures = reconcile.import_failures(rows, reconcile.complaint_messages(complaints))
-        upsert(workspace, "import_failures", failures, ["record_type", "row_id"], id_block(family))
+    by_family, by_id = pace.blocks_of(family), pace.blocks_of("interface_id")
+
+    def fail(judged: Staging, complaints: DataFrame, taken: Staging) -> None:
+        failures = materialize(reconcile.import_failures(judged, reconcile.complaint_messages(complaints)))
+        updated = Staging.of(lambda kind: reconcile.with_failures(taken[kind], failures, kind))
+        for_both(workspace.spark, lambda kind: workspace.append(STAGING_TABLE[kind], updated[kind], by_family.column))
+
+    def begin() -> None:
+        staging = Staging.read_as_stored(workspace)
+        failed = workspace.sources.read("interface_rows").where(status.has_import_status("ERROR"))
+        workspace.replace("import_baseline", staging.records(*SCHEMAS["import_baseline"].names[1:]), by_family.column)
+        workspace.replace("failed_interface_rows", failed, by_id.column)
+        for table in ("import_complaints", *STAGING_TABLE.values()):
+            workspace.keep(table)
+        fail(staging, workspace.read("import_complaints"), staging)
 
     def apply_batch(errors: DataFrame) -> None:
-        written = workspace.append("import_complaints", reconcile.complaints(errors, interface_rows))
-        if not written.count:
+        arrived = Batch.of(reconcile.addressed_errors(errors), by_id)
+        failed = workspace.read_part("failed_interface_rows", by_id, arrived.parts)
+        new, earlier = remember(workspace, "import_complaints", reconcile.complaints(arrived.rows, failed), by_family)
+        if not new.parts:
             return
-        named = distinct_keys(workspace.read("import_complaints", written.paths), family)
-        so_far = workspace.read("import_complaints").join(named, family, "left_semi")
-        judge(staging.map(lambda rows: rows.join(named, family, "left_semi")), so_far)
-
-    if "import_failures" not in workspace.state.tables:
+        named = distinct_keys(new.rows, family)
+        baseline = workspace.read_part("import_baseline", by_family, new.parts).join(named, family, "left_semi")
+        fail(
+            Staging.of(lambda kind: baseline.where(F.col("record_type") == kind)),
+            earlier.join(named, family, "left_semi").unionByName(new.rows),
+            Staging.of(lambda kind: workspace.take(STAGING_TABLE[kind], by_family, new.parts)),
+        )
+
+    if not workspace.paths("import_baseline"):
         with workspace.transaction():
-            judge(staging, workspace.read("import_complaints"))
+            begin()
     errors = workspace.sources.stream("import_errors", pace.files_per_batch)
     return start_stream(workspace, "reconcile_errors", errors, apply_batch, pace)
 
@@ -45,25 +65,27 @@ def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuer
 def error_rates(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``import_error_rates`` at the distinct errors per blamed column and hour, every quarter hour."""
     errors = reconcile.receiving_errors(workspace.sources.stream("import_errors", pace.files_per_batch))
-    # Messages can be long, so the state remembers each error by a digest.
+    # Messages can be long, so each error is remembered by a digest.
     identified = errors.dropna(subset="creation_date").select(
         F.sha2(F.to_json(F.struct(*[F.col(name).cast("string") for name in errors.columns])), 256).alias("digest"),
         "creation_date",
         "table_name",
         F.coalesce("column_name", F.lit("none")).alias("blamed_column"),
     )
-    period = F.window("creation_date", "1 hour", "15 minutes")
-    counts = identified.dropDuplicates(["digest"]).groupBy(period, "blamed_column").agg(
-        F.count("*").alias("error_count"),
-        F.count_if(F.col("table_name") == reconcile.HEADER_TABLE_NAME).alias("header_errors"),
-        F.count_if(F.col("table_name") == reconcile.LINE_TABLE_NAME).alias("line_errors"),
-    )
 
-    def apply_batch(changed: DataFrame) -> None:
-        rows = changed.withColumn("period_start", F.col("window.start"))
-        upsert_totals(workspace, "import_error_rates", rows, "period_start", "blamed_column")
+    def apply_batch(batch: DataFrame) -> None:
+        new, _ = remember(workspace, "counted_errors", batch, periods_of("creation_date", "yyyy-MM-dd"))
+        shares = new.rows.select(
+            F.window("creation_date", "1 hour", "15 minutes").start.alias("period_start"),
+            "blamed_column",
+            F.lit(1).alias("error_count"),
+            F.col("table_name").eqNullSafe(reconcile.HEADER_TABLE_NAME).cast("int").alias("header_errors"),
+            F.col("table_name").eqNullSafe(reconcile.LINE_TABLE_NAME).cast("int").alias("line_errors"),
+        )
+        sums = dict.fromkeys(["error_count", "header_errors", "line_errors"], F.sum)
+        add_to_totals(workspace, "import_error_rates", shares, ["period_start", "blamed_column"], **sums)
 
-    return start_stream(workspace, "error_rates", counts, apply_batch, pace, "update")
+    return start_stream(workspace, "error_rates", identified, apply_batch, pace)
 
 
 def feedback(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
@@ -71,7 +93,7 @@ def feedback(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
 
     Either side may come first and any time later, so nothing could ever leave the state of a stream-stream
     join, and the errors of one row would all sit in one task. The two sides are therefore kept in a table,
-    and each batch is joined to it.
+    and each batch is joined to the blocks of it that hold the same ids.
     """
     key = list(reconcile.INTERFACE_ROW_KEY)
     interface_rows = workspace.sources.stream("interface_rows", pace.files_per_batch)
@@ -87,9 +109,7 @@ def feedback(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
         return joined.where(delay.between(0, SECONDS_PER_DAY)).withColumn("delay_seconds", F.floor(delay))
 
     def apply_batch(batch: DataFrame) -> None:
-        earlier = workspace.read("import_events")
-        unseen = workspace.append("import_events", batch.select(*earlier.columns).subtract(earlier))
-        new = workspace.read("import_events", unseen.paths)
-        workspace.append("import_feedback", pairs(earlier.union(new), new).union(pairs(new, earlier)))
+        new, earlier = remember(workspace, "import_events", batch, pace.blocks_of("interface_id"))
+        workspace.append("import_feedback", pairs(earlier.union(new.rows), new.rows).union(pairs(new.rows, earlier)))
 
     return start_stream(workspace, "feedback", events, apply_batch, pace)

@@ -11,18 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carryover import status
 from carryover.functions.dates import SECONDS_PER_DAY, seconds_between
-from carryover.jobs.ids import add_staged_rows
+from carryover.jobs.ids import add_staged_rows, last_row_id
 from carryover.operators.frames import conform
-from carryover.operators.lineage import materialize
 from carryover.plans import extract
 from carryover.plans.legacy import Legacy, is_receipt, open_po_lines
 from carryover.plans.staging import LINE
 from carryover.plans.target import Target
 from carryover.plans.validate import check_headers
 from carryover.settings import Settings
-from carryover.sources.schemas import PO_LINE_KEY, STAGED_LINES
+from carryover.sources.schemas import PO_LINE_KEY, SCHEMAS, STAGED_LINES
 from carryover.sources.workspace import Workspace
-from carryover.streaming.sink import Pace, id_block, remove_changed, start_stream, upsert, upsert_totals
+from carryover.streaming.sink import Batch, Pace, add_to_totals, remember, start_stream
 
 
 def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace()) -> StreamingQuery:
@@ -33,19 +32,25 @@ def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace())
     """
     if not workspace.read("staged_lines").where(status.has_status(*status.LOADED)).isEmpty():
         raise RuntimeError("Some staged lines are loaded already; replacing them could send their receipts twice")
-    legacy, key, block = Legacy.read(workspace), list(PO_LINE_KEY), id_block("po_header_id")
+    legacy, key, blocks = Legacy.read(workspace), list(PO_LINE_KEY), pace.blocks_of("po_header_id")
 
     def apply_batch(transactions: DataFrame) -> None:
         needed = legacy.around(transactions)
         gathered = extract.work_rows(needed, open_po_lines(needed.po_lines).where(settings.in_range))
-        work = materialize(gathered.where(extract.has_clear_distribution()))
-        known = workspace.read("latest_receipts").withColumnRenamed("transaction_id", "known_id")
-        newest = work.groupBy(*key).agg(F.max("transaction_id").alias("transaction_id"))
+        work = Batch.of(gathered.where(extract.has_clear_distribution()), blocks)
+        known = workspace.read_part("latest_receipts", blocks, work.parts).toDF(*key, "known_id")
+        newest = work.rows.groupBy(*key).agg(F.max("transaction_id").alias("transaction_id"))
         newer = newest.join(known, key, "left").where("known_id IS NULL OR known_id < transaction_id")
-        winners = upsert(workspace, "latest_receipts", newer, key, block)
-        remove_changed(workspace, "staged_lines", winners, key, block)
-        lines = extract.as_lines(work.join(winners.rows, "transaction_id", "left_semi"), legacy.masters)
-        add_staged_rows(workspace, LINE, conform(lines, STAGED_LINES).distinct(), block.alias("part"))
+        winners = Batch.of(newer.drop("known_id"), blocks)
+
+        def not_replaced(table: str) -> DataFrame:
+            return workspace.take(table, blocks, winners.parts).join(winners.rows, key, "left_anti")
+
+        last_row_id(workspace, LINE)
+        workspace.append("latest_receipts", not_replaced("latest_receipts").unionByName(winners.rows), blocks.column)
+        workspace.append("staged_lines", not_replaced("staged_lines"), blocks.column)
+        lines = extract.as_lines(work.rows.join(winners.rows, "transaction_id", "left_semi"), legacy.masters)
+        add_staged_rows(workspace, LINE, conform(lines, STAGED_LINES).distinct(), blocks)
 
     transactions = workspace.sources.stream("legacy_transactions", pace.files_per_batch).where(is_receipt())
     return start_stream(workspace, "extract_lines", transactions, apply_batch, pace)
@@ -66,23 +71,20 @@ def validate_headers(workspace: Workspace, settings: Settings, pace: Pace = Pace
 
 def daily_receipts(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep control totals per day and vendor in ``daily_receipts``; a late receipt corrects its own day."""
-    is_late = seconds_between("transaction_date", "creation_date") > SECONDS_PER_DAY
-    receipts = workspace.sources.stream("legacy_transactions", pace.files_per_batch).where(is_receipt()).select(
-        "transaction_id",
-        F.col("transaction_date").cast("date").alias("receipt_day"),
-        "vendor_id",
-        F.zeroifnull("quantity").alias("quantity"),
-        is_late.alias("late"),
-    )
-    keys = ["receipt_day", "vendor_id"]
-    totals = receipts.dropDuplicates(["transaction_id"]).groupBy(*keys).agg(
-        F.count("*").alias("receipts"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_if("late").alias("late_receipts"),
-        F.max("transaction_id").alias("last_transaction_id"),
-    )
-
-    def apply_batch(changed: DataFrame) -> None:
-        upsert_totals(workspace, "daily_receipts", changed, *keys)
-
-    return start_stream(workspace, "daily_receipts", totals, apply_batch, pace, "update")
+
+    def apply_batch(receipts: DataFrame) -> None:
+        new, _ = remember(workspace, "counted_receipts", receipts, pace.blocks_of("transaction_id"))
+        shares = new.rows.select(
+            F.col("transaction_date").cast("date").alias("receipt_day"),
+            "vendor_id",
+            F.lit(1).alias("receipts"),
+            F.zeroifnull("quantity").alias("total_quantity"),
+            (seconds_between("transaction_date", "creation_date") > SECONDS_PER_DAY).cast("int").alias("late_receipts"),
+            F.col("transaction_id").alias("last_transaction_id"),
+        )
+        sums = dict.fromkeys(["receipts", "total_quantity", "late_receipts"], F.sum) | {"last_transaction_id": F.max}
+        add_to_totals(workspace, "daily_receipts", shares, ["receipt_day", "vendor_id"], **sums)
+
+    receipts = workspace.sources.stream("legacy_transactions", pace.files_per_batch).where(is_receipt())
+    counted = receipts.select(*SCHEMAS["counted_receipts"].names)
+    return start_stream(workspace, "daily_receipts", counted, apply_batch, pace)

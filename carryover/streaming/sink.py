@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,20 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carryover.functions.dates import month_of
-from carryover.operators.lineage import short_lived_results
-from carryover.sources.workspace import Workspace, partition_of
+from carryover.operators.frames import conform
+from carryover.operators.lineage import short_lived_results, store
+from carryover.sources.schemas import SCHEMAS
+from carryover.sources.workspace import Layout, Workspace, partition_of
 
-_IDS_PER_BLOCK = 10_000_000
-_BLOCKS = 256
+_MOST_FOLDERS_PER_PART = 8
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an ``interval`` it works off what has arrived and then ends."""
+    """How a stream takes its input. Without an ``interval`` it works off what has arrived and then ends.
+
+    Its tables are kept in blocks of ``ids_per_block`` consecutive ids. Ids rise with time, so a batch touches few
+    blocks, and its cost does not grow with the history.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    ids_per_block: int = 1_000_000
+
+    def blocks_of(self, column: str) -> Layout:
+        """The layout of a table in blocks of one of its id columns."""
+        return Layout(f"{column}_by_{self.ids_per_block}", f"coalesce({column}, 0) div {self.ids_per_block}")
 
 
 def start_stream(
@@ -54,42 +64,49 @@ def start_stream(
     return writer.option("checkpointLocation", f"{workspace.folder}/streams/{name}").start()
 
 
-def id_block(column: str) -> Column:
-    """A partition for rows whose ids rise with time, so that a batch of recent ones touches few."""
-    return F.expr(f"pmod(coalesce({column}, 0) div {_IDS_PER_BLOCK}, {_BLOCKS})")
-
-
 @dataclass(frozen=True)
-class Changes:
-    """The rows that an upsert wrote, and the partitions that they fell into."""
+class Batch:
+    """Stored rows, and the ``parts`` of a layout that they fall into."""
 
     rows: DataFrame
-    partitions: set[str]
-
-
-def upsert(workspace: Workspace, table: str, rows: DataFrame, keys: Sequence[str], partition: Column) -> Changes:
-    """Put rows in the place of those with the same keys, rewriting only the partitions they fall into."""
-    earlier = workspace.paths(table)
-    written = workspace.append(table, rows, partition.alias("part"))
-    changes = Changes(workspace.read(table, written.paths), set(map(partition_of, written.paths)))
-    workspace.keep(table, earlier)
-    remove_changed(workspace, table, changes, keys, partition)
-    workspace.keep(table, workspace.paths(table) + written.paths)
-    return changes
-
-
-def upsert_totals(workspace: Workspace, table: str, totals: DataFrame, time: str, *other_keys: str) -> None:
-    """Upsert totals per period into a table partitioned by month. A month has few, so each gets one file."""
-    upsert(workspace, table, totals.repartition(month_of(time)), [time, *other_keys], month_of(time))
-
-
-def remove_changed(workspace: Workspace, table: str, changes: Changes, keys: Sequence[str], partition: Column) -> None:
-    """Remove the rows that have the keys of the changes; here null is a key like any other."""
-    paths = workspace.paths(table)
-    affected = [path for path in paths if partition_of(path) in {None, *changes.partitions}]
-    if affected and changes.partitions:
-        changed = changes.rows.selectExpr(*[f"{key} AS _changed_{key}" for key in keys])
-        same_keys = F.expr(" AND ".join(f"{key} <=> _changed_{key}" for key in keys))
-        kept = workspace.read(table, affected).join(changed, same_keys, "left_anti")
-        workspace.keep(table, [path for path in paths if path not in affected])
-        workspace.append(table, kept, partition.alias("part"))
+    parts: set[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, layout: Layout) -> Batch:
+        """Compute rows once, noting their parts on the way."""
+        stored = store(rows, parts=F.collect_set(layout.column))
+        return cls(stored.rows, set(stored.metrics["parts"]))
+
+
+def periods_of(time: str, pattern: str) -> Layout:
+    """The layout of a table by the periods that a date pattern such as yyyy-MM tells apart."""
+    return Layout("period", f"date_format(CAST({time} AS DATE), '{pattern}')")
+
+
+def remember(workspace: Workspace, table: str, rows: DataFrame, layout: Layout) -> tuple[Batch, DataFrame]:
+    """Add to a table the distinct rows that it lacks. Return those, and the earlier rows of the parts concerned.
+
+    Copies are combined before they are shuffled, and only the parts that the rows fall into are read. A part
+    that has gathered many folders is written anew as one.
+    """
+    arrived = Batch.of(conform(rows, SCHEMAS[table]).distinct(), layout)
+    folders = Counter(map(partition_of, workspace.paths(table)))
+    if crowded := {part for part in arrived.parts if folders[part] >= _MOST_FOLDERS_PER_PART}:
+        workspace.append(table, workspace.take(table, layout, crowded), layout.column)
+    earlier = workspace.read_part(table, layout, arrived.parts)
+    paths = workspace.append(table, arrived.rows.subtract(earlier), layout.column).paths
+    return Batch(workspace.read(table, paths), set(map(partition_of, paths))), earlier
+
+
+def add_to_totals(
+    workspace: Workspace, table: str, rows: DataFrame, keys: Sequence[str], **aggregates: Callable[[str], Column]
+) -> None:
+    """Fold rows into a table of totals by ``keys``, of which the first is a time. Only their months are rewritten."""
+
+    def totals(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+
+    months = periods_of(keys[0], "yyyy-MM")
+    added = Batch.of(totals(rows), months)
+    merged = totals(workspace.take(table, months, added.parts).unionByName(added.rows))
+    workspace.append(table, merged.repartition(F.expr(months.value)), months.column)

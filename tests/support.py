@@ -27,12 +27,13 @@ _RELIABLE = {
     "target_po_lines": {"po_distribution_id", "po_number", *PO_LINE_KEY},
     "target_receipts": {"transaction_id", "transaction_type", "transaction_date"},
     "import_errors": set(),
+    "import_refusals": {"shipment_header_id"},
     "staged_headers": {"row_id", "shipment_header_id", "conversion_id"},
     "staged_lines": {"row_id", "shipment_header_id", "conversion_id", "shipment_line_id", "transaction_id"}
     | set(PO_LINE_KEY),
     "interface_rows": {"interface_id", "record_type", "creation_date"},
 }
-_MAY_REPEAT = ("legacy_transactions", "converted_po_lines", "target_masters", "import_errors")
+_MAY_REPEAT = ("legacy_transactions", "converted_po_lines", "target_masters", "import_errors", "import_refusals")
 _SET_UP_KINDS = ("operating_unit", "category_set", "value_map")
 
 

@@ -35,7 +35,7 @@ def test_modes_one_by_one_with_a_stop_equal_one_run(spark, tiny, monkeypatch):
     workspace = Workspace.scratch(spark, tiny)
     run_as_stated(workspace, "extract", "extract_receipts", IDENTITY)
     run_as_stated(workspace, "Validate", "validate_receipts", VERDICT)
-    lines = stated(workspace, "load_transaction_interface")
+    lines, messages = stated(workspace, "load_transaction_interface"), staged(workspace, *IDENTITY, "error_message")
     stop_at(monkeypatch, Workspace, "append", lambda table, *_: table == "audit")
     assert convert(workspace, "PROCESS", CUTOVER).status == RunStatus.ERROR
     workspace = Workspace(spark, workspace.folder)
@@ -46,7 +46,9 @@ def test_modes_one_by_one_with_a_stop_equal_one_run(spark, tiny, monkeypatch):
     assert set(bag(workspace.read("header_interface"), "group_id")) == {(1,)}
     assert bag(workspace.read("audit"), "run_mode") == {("EXTRACT",): 6, ("VALIDATE",): 4, ("PROCESS",): 4}
     columns = (*IDENTITY, "vendor_id_r12", "po_distribution_id_r12", "process_status")
-    assert bag(run_conversion(spark, tiny), "record_type", *columns) == staged(workspace, *columns)
+    in_one_go = rows_of(run_conversion(spark, tiny))
+    assert bag(in_one_go, "record_type", *columns) == staged(workspace, *columns)
+    assert bag(in_one_go, "record_type", *IDENTITY, "validation_message") == messages
 
 
 def test_resuming_equals_its_steps(spark, rough):
@@ -71,6 +73,19 @@ def test_steps_make_only_allowed_status_changes(spark, tiny):
     assert all(move["allowed"] for move in moves)
 
 
+def test_status_changes_are_counted_per_step(spark, tmp_path):
+    world = World()
+    for row_id, status in enumerate(["interfaced", "new", "new", "load_error"], 1):
+        world.staged_header(row_id, process_status=status)
+    world.staged_line(9)
+    assert set(bag(status_transitions(spark, world.write(tmp_path)))) == {
+        ("reconcile", "header", "interfaced", "success", 1, True),
+        ("validate", "header", "new", "validated", 2, True),
+        ("validate", "line", "new", "validation error", 1, True),
+        ("load", "header", "validated", "interfaced", 2, True),
+    }
+
+
 def test_a_skipped_stage_is_no_allowed_change(spark):
     def staging(status):
         rows = spark.range(1).selectExpr("id AS row_id", f"'{status}' AS process_status")

@@ -4,8 +4,8 @@ from decimal import Decimal
 import pytest
 
 from carryover.jobs import upkeep
-from carryover.jobs.extract import RangeFailed, extract, extract_by_ranges, extract_new, reextract
-from carryover.jobs.steps import run_step
+from carryover.jobs.extract import extract, extract_by_ranges, extract_new, reextract
+from carryover.jobs.steps import RangeFailed, run_step
 from carryover.operators.ranges import IdRange
 from carryover.plans.extract import has_clear_distribution, work_rows
 from carryover.plans.id_ranges import UnusableSetting
@@ -89,11 +89,10 @@ def test_quarantine_and_audit(extracted):
     assert counts["line", "ok"] == len(extracted["staged_lines"]) == len(bag(extracted["staged_lines"], "row_id"))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_cutting_the_tables_down_to_some_transactions_changes_no_work_row(spark, rough, broadcast_limit):
+def test_cutting_the_tables_down_to_some_transactions_changes_no_work_row(spark, rough):
     legacy, columns = Legacy.read(Tables(spark, rough)), ("transaction_id", "conversion_id", "employee_name")
     some = legacy.transactions.where("quantity > 100")
-    needed, ids = legacy.around(some, broadcast_limit), bag(some, "transaction_id")
+    needed, ids = legacy.around(some), bag(some, "transaction_id")
     expected = [row for row in stated(Tables(spark, rough), "extract_work_rows") if (row["transaction_id"],) in ids]
     gathered = work_rows(needed, open_po_lines(needed.po_lines)).where(has_clear_distribution())
     assert expected and bag(gathered, *columns) == bag(expected, *columns)

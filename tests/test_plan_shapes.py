@@ -7,9 +7,13 @@ from carryover.operators.groups import first_per_key, per_key
 from carryover.operators.ranges import IdRange
 from carryover.plans.extract import work_rows
 from carryover.plans.legacy import Legacy, open_po_lines
+from carryover.plans.lookups import PO_HEADER, apply_rules
+from carryover.plans.target import Target
 from carryover.queries.catalog import QUERIES
+from carryover.queries.common import CUTOVER
+from carryover.session import SESSION_DEFAULTS
 from carryover.sources.tables import Tables
-from tests.support import configured
+from tests.support import configured, read_tables, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -35,6 +39,29 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_order_is_split_on_a_session_built_elsewhere(spark, small, tmp_path, plan_of):
+    tables, plain = read_tables(small), spark.newSession()
+    for name in SESSION_DEFAULTS:
+        if "adaptive" in name:
+            plain.conf.unset(name)
+    for line in tables["staged_lines"][300:]:
+        line.update(process_status="new", po_number=tables["target_po_lines"][0]["po_number"])
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(plain, NOTHING_IS_SMALL | tiny_partitions):
+        folder = Tables(plain, write_tables(tmp_path, tables))
+        lines = folder.read("staged_lines").repartition(4, "row_id")
+        found = apply_rules(lines, Target(folder, CUTOVER), PO_HEADER).groupBy("po_number").agg(F.sum("row_id"))
+        assert found.collect() and "skew=true" in plan_of(found)
+
+
+def test_checking_for_loaded_receipts_takes_few_shuffles(spark, tiny, plan_of):
+    with configured(spark, NOTHING_IS_SMALL):
+        assert plan_of(QUERIES["check_already_loaded"](spark, tiny)).count("Exchange") <= 8
+
+
 def test_first_rows_of_a_key_are_chosen_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 2 AS key")
     assert "row_number(), 3, Partial" in plan_of(first_per_key(rows, ["key"], ["id"], 3, "place"))
@@ -46,6 +73,7 @@ def test_extraction_filters_reach_the_scans(spark, tiny, plan_of):
         plan = plan_of(work_rows(legacy, open_po_lines(legacy.po_lines).where(IdRange(5, 9).holds("conversion_id"))))
     for pushed in ("EqualTo(transaction_type,RECEIVE)", "EqualTo(cancel_flag,N)", "LessThanOrEqual(conversion_id,9)"):
         assert pushed in plan
+    assert "EqualTo(process_status,SUCCESS)" in plan
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 

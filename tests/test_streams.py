@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carryover.jobs.reconcile import reconcile
+from carryover.jobs.steps import run_step
+from carryover.plans.staging import Staging
 from carryover.queries.common import CUTOVER, trial
 from carryover.sources.files import Files
 from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
+from carryover.status import IMPORT_ERROR, has_status
 from carryover.streaming import imports, receiving
-from carryover.streaming.sink import Pace
+from carryover.streaming.sink import Pace, remember
 from tests.support import INPUT_TABLES, Stop, bag, read_table, rows_of, stated, stop_at, write_table
-from tests.world import World
+from tests.world import NOW, World
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -33,7 +37,7 @@ STREAMS = {
     "stream_reconcile_import": (
         lambda workspace, pace: imports.reconcile_errors(workspace.adopt_progress(), pace),
         ["import_errors"],
-        ["import_failures"],
+        ["staged_headers", "staged_lines"],
     ),
     "stream_import_error_rates": (imports.error_rates, ["import_errors"], ["import_error_rates"]),
     "stream_import_feedback": (imports.feedback, ["import_errors", "interface_rows"], ["import_feedback"]),
@@ -90,7 +94,10 @@ def test_stream_reaches_the_batch_result(spark, rough, tmp_path, monkeypatch, na
     workspace = run()
 
     expected = stated(Tables(spark, rough), name)
-    actual = bag([row for table in kept for row in rows_of(workspace.read(table))], *expected[0])
+    if name == "stream_reconcile_import":
+        actual = bag(Staging.read(workspace).where(has_status(IMPORT_ERROR)).records(*list(expected[0])[1:]))
+    else:
+        actual = bag([row for table in kept for row in rows_of(workspace.read(table))], *expected[0])
     if name == "stream_extract_lines":
         # Staged lines have more columns than the statement, and may differ in just those.
         actual = dict.fromkeys(actual, 1)
@@ -102,3 +109,45 @@ def test_the_extraction_stream_refuses_staging_with_loaded_lines(spark, tmp_path
     world.staged_line(1, process_status="Interfaced")
     with pytest.raises(RuntimeError, match="loaded already"):
         receiving.extract_lines(trial(spark, world.write(tmp_path)), CUTOVER)
+
+
+def test_a_small_batch_rewrites_only_its_own_block_of_staging(spark, tmp_path):
+    world, pace = World(), Pace(ids_per_block=10)
+    for header in (1, 11, 21):
+        loaded = {"process_status": "interfaced", "header_interface_id": header}
+        world.staged_header(header, **loaded)
+        for line in (header, header + 1):
+            world.staged_line(line, header, interface_transaction_id=line, **loaded)
+        ids = {"interface_id": header, "header_interface_id": header, "group_id": 5}
+        world.add("interface_rows", record_type="line", processing_status_code="ERROR", creation_date=NOW, **ids)
+    sources = tmp_path / "sources"
+    for table in set(INPUT_TABLES) - {"import_errors"}:
+        write_table(sources / f"{table}.parquet", table, world.tables[table])
+    workspace = trial(spark, sources)
+
+    def refuse(line):
+        error = {"table_name": "RCV_TRANSACTIONS_INTERFACE", "interface_type": "RCV-856", "batch_id": 5}
+        error |= {"interface_line_id": line, "error_message": "no"}
+        write_table(sources / "import_errors.parquet" / f"{line}.parquet", "import_errors", [error])
+        imports.reconcile_errors(workspace, pace).awaitTermination()
+        return set(workspace.paths("staged_lines"))
+
+    def statuses():
+        return dict(bag(workspace.read("staged_lines"), "row_id", "process_status").keys())
+
+    first, second = refuse(1), refuse(21)
+    assert len(first) == len(second) == 3 and len(first & second) == 2
+    assert statuses() == dict.fromkeys([2, 11, 12, 22], "interfaced") | dict.fromkeys([1, 21], "import error")
+    run_step(workspace, CUTOVER, reconcile)
+    assert statuses() == dict.fromkeys([2, 11, 12, 22], "success") | dict.fromkeys([1, 21], "import error")
+
+
+def test_remembering_reads_only_the_blocks_concerned_and_compacts_them(spark, tmp_path):
+    workspace = Workspace.scratch(spark, World().write(tmp_path))
+    blocks = Pace(ids_per_block=100).blocks_of("transaction_id")
+    with workspace.transaction():
+        remember(workspace, "counted_receipts", spark.range(500, 510).toDF("transaction_id"), blocks)
+        for last in range(10):
+            new, earlier = remember(workspace, "counted_receipts", spark.range(last + 1).toDF("transaction_id"), blocks)
+    assert bag(new.rows, "transaction_id") == {(9,): 1} and earlier.count() == 9
+    assert len(workspace.paths("counted_receipts")) == 4 and workspace.read("counted_receipts").count() == 20
