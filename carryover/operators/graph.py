@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from carryover.operators.frames import union_all
 from carryover.operators.groups import per_key
@@ -28,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node takes the name of whichever of itself and its neighbours hashes lowest, and
     nodes of one name merge. The graph shrinks by a constant factor per pass whatever its shape, so long
     chains need only logarithmically many (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020).
+    analysis", ICDE 2020). ``lineage`` lists a node's names, the last first; sorting by it keeps close nodes together.
     """
     both_ways = edges.where("node <> neighbour").selectExpr(
         "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
@@ -46,73 +53,65 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("component <> other")
         )
         graph = store(merged.selectExpr("component AS node", "other AS neighbour").distinct())
-    components = graph.rows.selectExpr("node", "node AS component").limit(0)
+    components = graph.rows.selectExpr("node", "node AS component", "array(node) AS lineage").limit(0)
     for leaders in reversed(renamings):
-        later = components.selectExpr("node AS component", "component AS final")
-        renamed = leaders.join(later, "component", "left")
-        components = renamed.selectExpr("node", "coalesce(final, component) AS component")
+        later = components.selectExpr("node AS component", "component AS final", "lineage")
+        components = leaders.join(later, "component", "left").selectExpr(
+            "node",
+            "coalesce(final, component) AS component",
+            "array_append(coalesce(lineage, array()), component) AS lineage",
+        )
     return components
 
 
 def nearest_origins(bridges: DataFrame, seeds: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Per reachable ``node``: the ``hops`` to its nearest seed, and the least ``origin`` at that distance.
 
-    ``bridges`` are ``bridging_links``; ``seeds`` has one ``origin`` per ``node``. A search across the
-    cluster costs a job per hop, and the longest paths tend to lie in small components. So components of at
-    most ``links_per_task`` links are searched inside tasks, and only larger ones hop by hop.
+    ``bridges`` are ``bridging_links``; ``seeds`` has one ``origin`` per ``node``. The links are cut into blocks of
+    equal size that keep close nodes together, whatever the size of a component or a hub. In each pass a block
+    carries the paths that newly reach it as far as its own links go, so a pass covers many hops, and blocks
+    with nothing new drop out (Tian et al., "From 'think like a vertex' to 'think like a graph'", VLDB 2013).
     """
-    components = materialize(connected_components(bridges.selectExpr("node", "hub AS neighbour")))
-    links = bridges.drop("hub").join(components, "node").join(seeds, "node", "left")
-    sizes = per_key(links, ["component"], F.expr("count(*) AS size"), F.expr("count(origin) AS seeds"))
-    seeded = sizes.where("seeds > 0")
-    is_large = F.col("size") > links_per_task
-    stored = store(links.join(seeded.drop("seeds"), "component"), large=F.count_if(is_large))
-    tasks = max(bridges.sparkSession.sparkContext.defaultParallelism, stored.count // links_per_task)
-    found = [seeds.withColumn("hops", F.lit(0)), _search_within_tasks(stored.rows.where(~is_large), tasks)]
-    if stored.metrics["large"]:
-        found += _search_hop_by_hop(stored.rows.where(is_large))
-    return union_all(found)
-
-
-def _search_within_tasks(links: DataFrame, tasks: int) -> DataFrame:
-    """Breadth-first search of whole components, many per task. Returns the nodes that are no seeds."""
-
-    def search(links):
-        import pandas as pd
-
-        frontier = links.loc[links.is_seed, ["node", "origin"]].drop_duplicates()
-        ahead, levels = links[["node", "via"]], []
-        while len(frontier):
-            entered = ahead.merge(frontier).groupby("via", as_index=False).origin.min()
-            ahead = ahead[~ahead.node.isin(frontier.node)]
-            frontier = ahead.merge(entered).groupby("node", as_index=False).origin.min()
-            levels.append(frontier.assign(hops=len(levels) + 1))
-        return pd.concat(levels)
-
-    # pandas would turn a column with nulls into floats, which cannot hold every id.
-    without_nulls = links.selectExpr(
-        f"pmod(xxhash64(component), {tasks}) AS task",
-        "node",
-        "via",
-        "origin IS NOT NULL AS is_seed",
-        "coalesce(origin, 0) AS origin",
+    blocks = max(bridges.sparkSession.sparkContext.defaultParallelism, bridges.count() // links_per_task)
+    located = materialize(bridges.join(connected_components(bridges.selectExpr("node", "hub AS neighbour")), "node"))
+    in_blocks = located.repartitionByRange(blocks, "lineage", "node", "via")
+    links = materialize(in_blocks.select(F.spark_partition_id().alias("block"), "node", "via"))
+    # Nodes and vias are the two kinds of vertex, and a link is one step, or half a hop.
+    ends = "inline(array(struct(false AS is_via, node AS id), struct(true AS is_via, via AS id)))"
+    homes, vertex = materialize(links.selectExpr("block", ends).distinct()), ["is_via", "id"]
+    paths = seeds.selectExpr(
+        "false AS is_via", "node AS id", "0 AS steps", "origin", "true AS is_new", "-1 AS found_in"
     )
-    return without_nulls.groupBy("task").applyInPandas(search, "node bigint, origin bigint, hops int")
-
-
-def _search_hop_by_hop(links: DataFrame) -> list[DataFrame]:
-    """Breadth-first search across the cluster. Returns the nodes that are no seeds, one frame per hop."""
-    edges = links.select("node", "via")
-    levels = [links.where("origin IS NOT NULL").select("node", "origin").distinct()]
-    while True:
-        entered = per_key(edges.join(levels[-1], "node"), ["via"], F.min("origin").alias("origin"))
-        # Stored, so that a small frontier is known to be small and the links need not be shuffled for it.
-        reached = edges.join(materialize(entered), "via").groupBy("node").agg(F.min("origin").alias("origin"))
-        # Links work both ways, so a node that was seen before lies in one of the last two levels.
-        fresh = store(reached.join(union_all(levels[-2:]), "node", "left_anti").withColumn("hops", F.lit(len(levels))))
-        if not fresh.count:
-            return levels[1:]
-        levels.append(fresh.rows)
+    while (arrivals := store(paths.where("is_new").join(homes, vertex).where("block <> found_in"))).count:
+        active = links.join(arrivals.rows.select("block").distinct(), "block", "left_semi")
+        found = active.groupBy("block").cogroup(arrivals.rows.groupBy("block")).applyInArrow(*_block_search())
+        known = paths.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))
+        best = known.groupBy(*vertex).agg(F.min(F.struct("steps", "origin", "is_new", "found_in")).alias("best"))
+        paths = materialize(best.select(*vertex, "best.*"))
+    return paths.where("NOT is_via").selectExpr("id AS node", "origin", "CAST(steps div 2 AS INT) AS hops")
+
+
+def _block_search() -> tuple[Callable[[pa.Table, pa.Table], pa.Table], StructType]:
+    """Dijkstra's search within a block, as a closure so that tasks need not have this library, and its schema."""
+    schema = StructType.fromDDL("is_via boolean, id bigint, steps int, origin bigint, found_in int")
+    fields = to_arrow_schema(schema)
+
+    def search(links, arrivals):
+        neighbours, settled = defaultdict(list), {}
+        for node, via in zip(links["node"].to_pylist(), links["via"].to_pylist()):
+            neighbours[False, node].append(via)
+            neighbours[True, via].append(node)
+        block = arrivals["block"][0].as_py()
+        waiting = sorted(zip(*(arrivals[name].to_pylist() for name in ("steps", "origin", "is_via", "id"))))
+        while waiting:
+            steps, origin, is_via, vertex = heapq.heappop(waiting)
+            if (is_via, vertex) not in settled:
+                settled[is_via, vertex] = is_via, vertex, steps, origin, block
+                for other in neighbours[is_via, vertex]:
+                    heapq.heappush(waiting, (steps + 1, origin, not is_via, other))
+        return pa.table(list(map(list, zip(*settled.values()))), schema=fields)
+
+    return search, schema
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:

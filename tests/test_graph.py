@@ -15,9 +15,8 @@ def test_components_of_chains_stars_and_tangles(spark):
     edges = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1300)]
     edges += [(chance.randrange(2000, 2400), chance.randrange(2400, 2800)) for _ in range(450)]
     found = defaultdict(set)
-    for node, component in bag(
-        connected_components(spark.createDataFrame(edges + [(5, 5)], "node long, neighbour long"))
-    ):
+    components = connected_components(spark.createDataFrame(edges + [(5, 5)], "node long, neighbour long"))
+    for node, component in bag(components, "node", "component"):
         found[component].add(node)
     neighbours = neighbours_through([(node, edge) for edge in edges for node in edge])
     assert set(map(frozenset, found.values())) == {frozenset(distances_from(node, neighbours)) for node in neighbours}
@@ -27,12 +26,13 @@ def test_no_edges_give_no_components(spark):
     assert connected_components(spark.range(3).selectExpr("id AS node", "id AS neighbour")).count() == 0
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 25], ids=["within tasks", "large component across the cluster"])
+@pytest.mark.parametrize("links_per_task", [10_000, 25], ids=["a block per core", "many small blocks"])
 def test_nearest_origin_is_the_least_at_the_least_distance(spark, links_per_task):
     chance = random.Random(5)
     links = {(chance.randrange(60), chance.randrange(45)) for _ in range(130)}
     links |= {(node + step, node) for node in range(100, 110) for step in (0, 1)} | {(200, 200), (201, 200)}
-    seeds = {1: 9, 2: 8, 100: BEYOND_DOUBLES + 2, 108: BEYOND_DOUBLES, 999: 4}
+    links |= {(node + step, node) for node in range(1000, 1150) for step in (0, 1)}
+    seeds = {1000: 1, 1: 9, 2: 8, 100: BEYOND_DOUBLES + 2, 108: BEYOND_DOUBLES, 999: 4}
     found = nearest_origins(
         bridging_links(spark.createDataFrame(sorted(links), "node long, via long")),
         spark.createDataFrame(list(seeds.items()), "node long, origin long"),
