@@ -11,9 +11,15 @@ from datetime import datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame
+
+from carryover.functions.dates import moment
 from carryover.jobs import upkeep
-from carryover.jobs.conversion import MODES, RunStatus, convert
+from carryover.jobs.by_ranges import validate_and_load_by_ranges
+from carryover.jobs.conversion import MODES, RunStatus, convert, judge_run, resume_and_retry
 from carryover.jobs.extract import extract_by_ranges
+from carryover.jobs.steps import StepSummary
+from carryover.learning import error_routing, import_risk, master_links
 from carryover.operators.ranges import IdRange
 from carryover.plans.staging import HEADER, LINE
 from carryover.queries.catalog import QUERIES
@@ -26,7 +32,20 @@ from carryover.sources.workspace import Workspace
 from carryover.streaming import imports, receiving
 from carryover.streaming.sink import Pace
 
-_UPKEEP = {"refresh": upkeep.refresh_lines, "mark": upkeep.mark_stuck_shipments, "crosswalk": upkeep.rebuild_crosswalk}
+_UPKEEP = {
+    "refresh": upkeep.refresh_lines,
+    "mark": upkeep.mark_stuck_shipments,
+    "merge-headers": upkeep.merge_split_headers,
+    "withdraw": upkeep.withdraw_pending_load,
+    "crosswalk": upkeep.rebuild_crosswalk,
+    "trace": upkeep.rebuild_receipt_trace,
+}
+_TRAINERS = {
+    import_risk.MODEL: import_risk.predict_failures,
+    error_routing.MODEL: error_routing.classify_errors,
+    master_links.MODEL: lambda workspace, _: master_links.propose_links(workspace),
+}
+_SCORERS = {import_risk.MODEL: import_risk.score_waiting_lines, error_routing.MODEL: error_routing.route_unnamed_errors}
 _STREAMS = {
     "extract-lines": receiving.extract_lines,
     "validate-headers": receiving.validate_headers,
@@ -87,14 +106,41 @@ def _ranges(options: argparse.Namespace) -> None:
         print(f"{ids.low} to {ids.high}: {summary.ok(HEADER)} headers, {summary.ok(LINE)} lines")
 
 
+def _load_ranges(options: argparse.Namespace) -> int:
+    """Validate and then load with a commit after each conversion id range."""
+    run = validate_and_load_by_ranges(_workspace(options), _settings(options))
+    return _conclude(run.summaries if run else [])
+
+
+def _retry(options: argparse.Namespace) -> int:
+    """Resume, take the import's verdict from the table import_refusals, and load the refused rows again."""
+    return _conclude(list(resume_and_retry(_workspace(options), _settings(options)).values()))
+
+
+def _conclude(summaries: list[StepSummary]) -> int:
+    run_status, message = judge_run(summaries)
+    print(f"{run_status.name}: {message}")
+    return run_status
+
+
 def _upkeep(options: argparse.Namespace) -> None:
-    """Refresh line staging, mark stuck shipments for re-extraction, or rebuild the master crosswalk."""
+    """Repair staging, withdraw a pending load, or rebuild the master crosswalk or the trace of receipts."""
     _call(_UPKEEP[options.job], options, _workspace(options)).show(truncate=False)
 
 
+def _train(options: argparse.Namespace) -> None:
+    """Train a model and keep it in the workspace."""
+    _deliver(_TRAINERS[options.model](_workspace(options), moment(options.learn_before)), options)
+
+
+def _score(options: argparse.Namespace) -> None:
+    """Apply a kept model: to the lines that wait to be loaded, or to the errors that name no column."""
+    _deliver(_SCORERS[options.model](_workspace(options)), options)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a stream."""
-    pace = Pace(options.interval, options.files_per_batch)
+    pace = Pace(options.interval, options.files_per_batch, options.ids_per_block)
     _call(_STREAMS[options.name], options, _workspace(options), pace=pace).awaitTermination()
 
 
@@ -112,7 +158,10 @@ def _snapshot(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a report, or a trial of a job, on a table folder or a workspace, which stays unchanged."""
-    result = _call(QUERIES[options.name], options, build_session(), options.folder)
+    _deliver(_call(QUERIES[options.name], options, build_session(), options.folder), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -130,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable[..., Any], *option_groups: Callable[..., None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+        name = action.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         for add_options in option_groups:
             add_options(added)
@@ -139,12 +189,20 @@ def _parser() -> argparse.ArgumentParser:
     in_workspace = (_workspace_options, _run_time_option, _settings_options)
     command(_run, *in_workspace).add_argument("mode", type=str.upper, choices=MODES)
     command(_ranges, *in_workspace)
+    command(_load_ranges, *in_workspace)
+    command(_retry, *in_workspace)
     command(_upkeep, *in_workspace).add_argument("job", choices=_UPKEEP)
 
     stream = command(_stream, *in_workspace)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream ends when it has caught up")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--ids-per-block", type=int, default=Pace.ids_per_block, help="ids per folder of its tables")
+
+    train = command(_train, _workspace_options, _output_options)
+    train.add_argument("model", choices=_TRAINERS)
+    train.add_argument("--learn-before", type=datetime.fromisoformat, default=datetime.max, help="hold later rows back")
+    command(_score, _workspace_options, _output_options).add_argument("model", choices=_SCORERS)
 
     command(_land, _workspace_options).add_argument("export", help="folder of the export files")
 
@@ -154,17 +212,20 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--as-of", default="", help="the database's clause for reading a table at a fixed moment")
     snapshot.add_argument("--jdbc-options", type=Path, help="JSON file with further options, such as the login")
 
-    query = command(_query, _settings_options)
+    query = command(_query, _settings_options, _output_options)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("folder")
     query.add_argument("--run-time", type=datetime.fromisoformat, default=CUTOVER.run_time)
-    query.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-    query.add_argument("--rows", type=int, default=20)
 
     command(_list)
     return parser
 
 
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    parser.add_argument("--rows", type=int, default=20)
+
+
 def _workspace_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--workspace", required=True, help="folder in which the conversion keeps its tables")
     parser.add_argument("--sources", help="folder of the source tables; needed when the workspace is new")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryover.functions.text import distinct_words
-from carryover.learning.models import keep_model
+from carryover.learning.models import keep_model, load_model
 from carryover.operators.lineage import store
 from carryover.sources.workspace import Workspace
 
@@ -36,6 +36,12 @@ def route_errors(errors: DataFrame, model: PipelineModel) -> DataFrame:
     return predicted.select(*errors.columns, "predicted_column", confidence.alias("confidence"))
 
 
+def route_unnamed_errors(workspace: Workspace) -> DataFrame:
+    """The import errors that name no column, routed by the workspace's model."""
+    unnamed = workspace.read("import_errors").where("column_name IS NULL AND error_message IS NOT NULL")
+    return route_errors(unnamed, load_model(workspace, MODEL))
+
+
 def classify_errors(workspace: Workspace, learn_before: Column) -> DataFrame:
     """Learn from the errors before a time that name a column, keep the model, and route all the others."""
     errors = workspace.read("import_errors").dropna(subset="error_message")

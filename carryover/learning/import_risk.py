@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.labels import first_label
-from carryover.learning.models import fit_logistic, keep_model, report_quality, with_chance
+from carryover.learning.models import fit_logistic, keep_model, load_model, report_quality, with_chance
 from carryover.operators.lineage import store
 from carryover.plans.staging import LINE
 from carryover.sources.workspace import Workspace
@@ -41,6 +41,12 @@ def score_lines(lines: DataFrame, model: PipelineModel) -> DataFrame:
     return with_chance(_with_features(lines, "row_id"), model, "risk").select("row_id", "risk")
 
 
+def score_waiting_lines(workspace: Workspace) -> DataFrame:
+    """The ``risk`` of each validated line under the workspace's model."""
+    waiting = workspace.read("staged_lines").where(status.has_status(status.VALIDATED))
+    return score_lines(waiting, load_model(workspace, MODEL))
+
+
 def _examples(lines: DataFrame, interface_rows: DataFrame, learn_before: Column) -> DataFrame:
     label = first_label({1: status.has_import_status("ERROR"), 0: status.has_import_status("SUCCESS")})
     answers = interface_rows.where((F.col("record_type") == LINE) & label.isNotNull()).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carryover.learning.models import fit_logistic, keep_model, report_quality, with_chance
 from carryover.operators.groups import distinct_keys, first_per_key, per_key
 from carryover.operators.lineage import materialize, store
-from carryover.operators.similarity import similar_texts
+from carryover.operators.similarity import reworded_texts, similar_texts
 from carryover.session import side_by_side
 from carryover.sources.workspace import Workspace
 
@@ -43,25 +43,26 @@ def _pooled(own: DataFrame, other: DataFrame, pool: Column) -> DataFrame:
 
 
 def _name_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Pairs of similar names within a pool, with their features; ``label`` says if they share a number."""
+    """Pairs of misspelt or reworded names within a pool, with features; ``label`` says if they share a number."""
     old, new = old.selectExpr("block", "number", "plain AS sought"), new.selectExpr("block", "number", "plain AS known")
     truth = old.join(new, ["block", "number"]).selectExpr("block", "sought", "known", "1 AS label").distinct()
-    pairs = similar_texts(old, new, "block", segments=4)
+    pair = ["block", "sought", "known"]
+    pairs = similar_texts(old, new, "block", segments=4).join(reworded_texts(old, new, "block"), pair, "full")
     same_figures = "regexp_replace(sought, '[^0-9]', '') = regexp_replace(known, '[^0-9]', '')"
-    return pairs.join(truth, ["block", "sought", "known"], "full").selectExpr(
+    return pairs.join(truth, pair, "full").selectExpr(
         "block",
         "sought",
         "known",
-        "distance",
+        "levenshtein(sought, known) AS distance",
         "coalesce(label, 0) AS label",
-        "concat(block.kind, ' ', distance) AS edits",
+        "concat(block.kind, ' ', coalesce(string(distance), rewording)) AS edits",
         f"concat(block.kind, ' ', {same_figures}) AS figures",
     )
 
 
 def _quality(scored: DataFrame) -> dict[str, float | None]:
     """Precision and recall. True pairs whose names are too far apart to be candidates count as missed."""
-    proposed, true = F.isnotnull("distance") & (F.col("chance") >= MIN_CHANCE), F.col("label") == 1
+    proposed, true = F.isnotnull("edits") & (F.col("chance") >= MIN_CHANCE), F.col("label") == 1
     right = F.count_if(proposed & true)
     (figures,) = scored.agg(
         F.try_divide(right, F.count_if(proposed)).alias("precision"),
@@ -112,7 +113,7 @@ def propose_links(workspace: Workspace) -> DataFrame:
         workspace.spark, lambda: _pooled(old_names, new_names, dealt), lambda: _pooled(new_names, old_names, parted)
     )
     pool = F.col("block.pool")
-    is_training = (pool >= _HELD_OUT_POOLS) & F.isnotnull("distance")
+    is_training = (pool >= _HELD_OUT_POOLS) & F.isnotnull("edits")
     pairs = store(_name_pairs(old, new), training=F.count_if(is_training))
     if pairs.metrics["training"]:
         fitted = fit_logistic(pairs.rows.where(is_training), _FEATURES, 1 / pairs.metrics["training"], slots=2**10)

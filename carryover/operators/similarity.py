@@ -1,4 +1,4 @@
-"""Find all pairs of texts that are at most two edits apart, by an equi-join instead of comparing all pairs.
+"""Find texts that are two edits or one word apart, by equi-joins instead of comparing all pairs.
 
 A known text is cut into segments. Two edits can touch only two of them, so for some choice of two segments
 everything outside them occurs unchanged in the other text. That rest, hashed, is the join key. It covers most
@@ -56,3 +56,25 @@ def similar_texts(sought: DataFrame, known: DataFrame, block: str, segments: int
     # Size estimates do not see the multiplying either, so neither side may be chosen for a broadcast.
     pairs = probes.join(index.hint("merge"), ["signature", block]).drop("signature").distinct()
     return pairs.withColumn("distance", F.levenshtein("sought", "known", MAX_EDITS)).where("distance >= 0")
+
+
+def reworded_texts(sought: DataFrame, known: DataFrame, block: str) -> DataFrame:
+    """All pairs of a ``sought`` and a ``known`` text of one ``block`` that are at most one word apart.
+
+    ``rewording`` says how: 'reordered', a word 'added' or 'dropped', or one 'swapped' for another. The join key
+    is the sorted words, whole or without one; a swap has to leave at least two words in common.
+    """
+
+    def variants(rows: DataFrame, column: str) -> DataFrame:
+        texts = rows.select(block, column).dropna().distinct().withColumn("words", F.sort_array(F.split(column, " ")))
+        rests = texts.select("*", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("left_out")).selectExpr(
+            block, column, "filter(words, (word, place) -> place <> left_out) AS rest", f"left_out >= 0 AS {column}_cut"
+        )
+        return rests.where("size(rest) > 0")
+
+    probes, index = variants(sought, "sought"), variants(known, "known")
+    may_swap = "NOT sought_cut OR size(rest) > 1"
+    probes = probes.selectExpr("*", f"explode(if({may_swap}, array(false, true), array(false))) AS known_cut")
+    pairs = probes.join(index.hint("merge"), [block, "rest", "known_cut"]).groupBy(block, "sought", "known")
+    cuts = "min(2 * int(sought_cut) + int(known_cut))"
+    return pairs.agg(F.expr(f"array('reordered', 'added', 'dropped', 'swapped')[{cuts}] AS rewording"))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from carryover.cli import main
 from carryover.functions.dates import moment
 from carryover.learning import error_routing, import_risk, master_links
 from carryover.learning.models import load_model
@@ -119,3 +120,22 @@ def test_renumbered_masters_are_linked_again(spark, tiny, tmp_path):
     assert sum(judged) >= 0.95 * len(judged) and sum(judged) >= 0.9 * len(truth)
     assert len(bag(links, "kind", "legacy_id")) == len(bag(links, "kind", "target_id")) == len(links)
     assert min(workspace.state.models[master_links.MODEL]["quality"].values()) > 0.85
+
+
+def test_masters_with_an_added_or_swapped_word_are_linked(spark, tmp_path):
+    world, chance = World(), random.Random(6)
+    renamings = ["{} {} Mills Incorporated", "{} {} Textiles", "Mills {1} {0}"]
+    for number in range(1000, 1600):
+        first, second = ("".join(chance.choices("abcdefghijklmnop", k=7)) for _ in range(2))
+        world.old("vendor", number, code=str(number), name=f"{first} {second} Mills")
+        code = str(number) if number >= 1030 else f"X{number}"
+        world.new("vendor", number, code=code, name=renamings[number % 3].format(first, second))
+    links = learning.learn_master_links(spark, world.write(tmp_path))
+    assert bag(links, "legacy_id", "target_id") == {(number, number): 1 for number in range(1000, 1030)}
+
+
+def test_a_model_is_trained_into_a_workspace_and_scores_from_it(spark, small, tmp_path):
+    options = ["import_risk", "--workspace", f"{tmp_path}/workspace", "--sources", small, "--adopt", "--output"]
+    assert main(["train", *options, f"{tmp_path}/trained"]) == main(["score", *options, f"{tmp_path}/scored"]) == 0
+    trained, scored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("trained", "scored"))
+    assert Counter() < bag(trained, "row_id", "risk") <= bag(scored)
