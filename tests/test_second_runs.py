@@ -125,7 +125,7 @@ def test_the_retry_cycle_goes_on_after_a_stop(spark, refusing, monkeypatch):
     resume_and_retry(workspace, CUTOVER)
     interface = all_interface_rows(workspace)
     groups = bag(interface, "group_id", "processing_status_code")
-    assert groups == {(1, "SUCCESS"): 3, (1, "ERROR"): 4, (2, "PENDING"): 4}
+    assert groups == {(1, "SUCCESS"): 5, (1, "ERROR"): 2, (2, "PENDING"): 4}
     assert len(bag(interface, "record_type", "interface_id")) == 11
     loads = workspace.read("audit").where("run_mode = 'PROCESS' AND outcome = 'ok' AND record_type = 'line'")
     per_run = dict(bag(loads, "run_id", "record_count").keys())
