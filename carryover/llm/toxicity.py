@@ -34,6 +34,9 @@ NEIGHBOURS = 15
 _FOLDS = 5
 # The log-likelihood ratio that chance exceeds once in two hundred times.
 _LEAST_ASSOCIATION = 7.88
+# How far a term must move the chance of toxicity from the prior towards one. Given enough examples, common words
+# pass the test above by a hair; they weigh next to nothing, but would put most examples on every query's lists.
+_LEAST_LIFT = 0.25
 _ANY_WORD_WEIGHT = 0.15
 _PRIOR_VOTES = 0.5
 _EVIDENCE = 3
@@ -179,11 +182,12 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
     positive = tables.select("term", F.inline("tables")).where("toxic > 1 AND toxic * all_clean > clean * all_toxic")
     gain = _log_likelihood("toxic", "clean") + _log_likelihood("all_toxic - toxic", "all_clean - clean")
     prior = F.expr("all_toxic / (all_toxic + all_clean)")
-    scored = positive.select(
+    lift = (F.col("toxic") + prior) / F.expr("toxic + clean + 1") - prior
+    scored = positive.where(lift >= _LEAST_LIFT * (1 - prior)).select(
         "term",
         "left_out",
         (2 * (gain - _log_likelihood("all_toxic", "all_clean"))).alias("association"),
-        F.pow((F.col("toxic") + prior) / F.expr("toxic + clean + 1") - prior, 2).alias("relevance"),
+        F.pow(lift, 2).alias("relevance"),
     )
     telling = scored.where(F.col("association") >= _LEAST_ASSOCIATION)
     return first_per_key(telling, ["left_out"], [F.desc("association"), "term"], max_terms, "rank")
