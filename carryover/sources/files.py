@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def uri_of(self, path: str) -> str:
+        """A path with its scheme and host, as programs other than Spark need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of all paths that match a glob pattern."""
         matches = self._system.globStatus(self._path(pattern)) or []
