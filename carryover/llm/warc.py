@@ -69,14 +69,15 @@ def write_archives(
 
     Each partition becomes one archive, which gets its name only when whole, so a task can be run again.
     """
-    Files(pages.sparkSession, folder).make_new_folder(folder)
+    files = Files(pages.sparkSession, folder)
+    files.make_new_folder(folder)
     rows = pages.select(F.col("page_id").cast("long"), text_or_empty("url"), text_or_empty("html"))
     long_enough = rows.where(F.octet_length("html") >= least_revisit_bytes)
     digests = materialize(long_enough.select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")))
     firsts = per_key(digests, ["digest"], F.min("page_id").alias("refers_to"))
     revisits = digests.join(firsts, "digest").where("page_id > refers_to")
     planned = rows.join(revisits.groupBy("page_id").agg(F.min("refers_to").alias("refers_to")), "page_id", "left")
-    write = partial(_write_partition, folder=folder, date=f"{captured:%Y-%m-%dT%H:%M:%SZ}")
+    write = partial(_write_partition, folder=files.uri_of(folder), date=f"{captured:%Y-%m-%dT%H:%M:%SZ}")
     return map_partitions(planned, write, "records long").agg(F.zeroifnull(F.sum("records"))).first()[0]
 
 

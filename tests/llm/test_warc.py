@@ -60,7 +60,7 @@ def test_an_archive_compressed_as_a_whole_is_read():
 
 
 def test_pages_come_back_and_damage_is_logged(spark, tmp_path):
-    long, folder = "é" * 50, tmp_path / "archives"
+    long, folder = "é" * 50, tmp_path / "web archives"
     rows = [(2, "http://a/ b\r\nX: y", long), (-1, None, long), (3, "u", "é" * 49), (4, "u", "é" * 49)]
     rows += [(5, "u", None), (5, "u", None), (None, "u", long), (6, "u" * 9000, "x" * 5_000_000)]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS refers_to")
