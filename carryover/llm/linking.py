@@ -2,7 +2,9 @@
 
 A task gets cells of bounded weight and returns only a spanning forest of each. A small group is one cell. A large
 one is cut into blocks, and a few pivot members go to all of them, so a crowd of near copies joins up in one pass
-of linear cost. Only members left outside the group's main tree then meet all the others, block by block.
+of linear cost. Where a group is still in several trees, a screen of linear cost rules out the members that cannot
+be similar to any other, such as texts that merely share a frequent passage. Only those who pass it and are outside
+the group's main tree then meet all the others, block by block.
 """
 
 from __future__ import annotations
@@ -45,10 +47,17 @@ class Forest:
 Linker = Callable[[pa.Array, np.ndarray, Forest], None]
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, linker: Linker, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    linker: Linker,
+    screen: Callable[[DataFrame], DataFrame],
+    block_weight: int,
+) -> DataFrame:
     """Edges (``node``, ``neighbour``) that connect just what the similar pairs within groups would connect.
 
     ``members`` has ``group``, ``node`` and ``weight``; ``payloads`` has ``node`` and the ``payload`` to compare.
+    Of some nodes, ``screen`` returns at least those that are similar to another of them.
     """
 
     def link(cells: DataFrame) -> DataFrame:
@@ -59,7 +68,12 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, linker: Linker,
     linked = store_and_release(link(_blocks(members, block_weight)), split=F.count_if(F.col("blocks") > 1))
     forest = linked.rows
     if linked.metrics["split"]:
-        forest = forest.union(link(_straggler_tiles(forest.where("blocks > 1"), block_weight)))
+        split = forest.where("blocks > 1")
+        in_trees = per_key(split, ["group"], F.expr("min(root) < max(root) AS divided")).where("divided")
+        divided = store_and_release(split.join(in_trees, "group", "left_semi"))
+        if divided.count:
+            hopeful = store_and_release(divided.rows.join(screen(divided.rows.select("node")), "node", "left_semi"))
+            forest = forest.union(link(_straggler_tiles(hopeful.rows, block_weight)))
     return forest.where("node <> root").selectExpr("node", "root AS neighbour")
 
 

@@ -15,6 +15,7 @@ that is exactly at the threshold less than once in five million times, and more
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from carryover.llm.arrays import from_binaries, mix, offsets_of, owners_of, ranges, run_offsets, starts_run, to_binaries
 from carryover.llm.components import connected_components
+from carryover.llm.fingerprints import Occurrences, shared_occurrences
 from carryover.llm.linking import Forest, link_within_groups
 from carryover.llm.tasks import Columns, id_and_text, map_slices, store_and_release
 from carryover.llm.words import Words
@@ -84,6 +86,11 @@ class MinHash:
         packed = [to_binaries(matrix, rows * matrix.shape[1]) for matrix in (digests, minima, minima.astype("u1"))]
         return batch["doc_id"], np.diff(offsets), *packed
 
+    def minimum_sets(self, signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each signature as a set: the hashes of its minima with their places, and their offsets."""
+        minima, offsets = from_binaries(signatures, "<u4")
+        return mix((minima.reshape(-1, self.size) + (np.arange(self.size) << 32)).astype(np.uint64).ravel()), offsets
+
     def link_by_sketch(self, sketches: pa.Array, cells: np.ndarray, forest: Forest) -> None:
         """Unite rows whose signatures agree enough. Each is compared with the row 1, 2, 3... places further on."""
         matrix, sizes = from_binaries(sketches, "u1")[0].reshape(-1, self.size), np.diff(cells)
@@ -152,15 +159,46 @@ def _verified_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(minhash.bands)]
     buckets = sets.select(F.explode(F.array(*keys)).alias("group"), "node", F.lit(1).alias("weight"))
     sketches = sets.selectExpr("node", "sketch AS payload")
-    return link_within_groups(buckets, sketches, minhash.link_by_sketch, _TEXTS_PER_BLOCK)
+
+    def screen(nodes: DataFrame) -> DataFrame:
+        signatures = sets.join(nodes, "node", "left_semi").selectExpr("node", "signature AS payload")
+        shared = _count_shared(signatures, minhash.minimum_sets, nodes.distinct().count() * minhash.size)
+        return shared.where(F.col("shared") >= minhash.least_agreement)
+
+    return link_within_groups(buckets, sketches, minhash.link_by_sketch, screen, _TEXTS_PER_BLOCK)
 
 
 def _confirmed_links(neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     centres = neighbourhoods.selectExpr("component AS node", "component").distinct()
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_BLOCK // _TEXTS_PER_BLOCK)).alias("weight")
     members = neighbourhoods.union(centres).join(sets, "node").select(F.col("component").alias("group"), "node", weight)
-    payloads = texts.selectExpr("doc_id AS node", "text AS payload")
-    return link_within_groups(store_and_release(members).rows, payloads, minhash.link_by_set, _SHINGLES_PER_BLOCK)
+    members, payloads = store_and_release(members).rows, texts.selectExpr("doc_id AS node", "text AS payload")
+
+    def screen(nodes: DataFrame) -> DataFrame:
+        sizes = sets.join(nodes, "node", "left_semi").select("node", "n_shingles")
+        sizes = store_and_release(sizes, total=F.sum("n_shingles"))
+        own_texts = payloads.join(sizes.rows, "node", "left_semi")
+        shared = _count_shared(own_texts, minhash.shingle_sets, sizes.metrics["total"]).join(sizes.rows, "node")
+        return shared.where(100 * F.col("shared") >= minhash.percent * F.col("n_shingles"))
+
+    return link_within_groups(members, payloads, minhash.link_by_set, screen, _SHINGLES_PER_BLOCK)
+
+
+def _count_shared(
+    payloads: DataFrame, sets_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], elements: int
+) -> DataFrame:
+    """Per ``node``, a bound on what its set has in common with any other: how many of its elements are ``shared``."""
+
+    def find(batch: pa.RecordBatch) -> Occurrences:
+        hashes, offsets = sets_of(batch["payload"])
+        nodes = np.repeat(batch["node"].to_numpy(), np.diff(offsets))
+        return Occurrences(hashes, nodes, np.zeros_like(nodes))
+
+    def report(shared: Occurrences, _: Occurrences) -> Columns:
+        return np.unique(shared.doc_id, return_counts=True)
+
+    counts = shared_occurrences(payloads, find, elements, report, "node long, shared long")
+    return counts.groupBy("node").agg(F.sum("shared").alias("shared"))
 
 
 def _intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:

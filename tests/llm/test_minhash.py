@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from carryover.llm import minhash
+from carryover.llm import linking, minhash
 from carryover.llm.arrays import from_binaries
 from carryover.llm.components import connected_components
 from carryover.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
@@ -61,6 +61,21 @@ def test_classes_are_those_of_all_pairs_even_where_groups_are_split(spark, tiny,
     assert bag(found) == classes_by_all_pairs(texts, 4)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TEXTS_PER_BLOCK", 4)
+    tile, stragglers, chance = linking._straggler_tiles, [], random.Random(6)
+
+    def counting(rows, block_weight):
+        stragglers.append(rows.select("node").distinct().count())
+        return tile(rows, block_weight)
+
+    monkeypatch.setattr(linking, "_straggler_tiles", counting)
+    passage = prose(chance, 40)
+    docs = documents(spark, [" ".join(passage + prose(chance, 80)) for _ in range(1000)]).coalesce(2)
+    assert near_duplicate_classes(docs).where("kept").count() == 1000
+    assert stragglers and max(stragglers) <= 10
+
+
 def test_minima_agree_as_often_as_sets_overlap():
     chance, texts = random.Random(2), []
     for _ in range(500):
