@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover import status
@@ -108,12 +109,13 @@ class _Steps:
         return StepSummary(counts, self.target.context.warnings, self.target.context.errors)
 
     def load_range(self, workspace: Workspace, settings: Settings) -> StepSummary:
-        log = workspace.read_part("load_log", BY_OUTCOME, {PRESENT, REJECTED})
-        log = log.where(F.col("run_id") == self.target.settings.run_id)
+        def logged_as(record_type: str, *outcomes: str) -> DataFrame:
+            own = (F.col("run_id") == self.target.settings.run_id) & (F.col("record_type") == record_type)
+            return workspace.read_part("load_log", BY_OUTCOME, outcomes).where(own)
 
         def load(interface: Interface) -> Counts:
-            taken = workspace.take(STAGING_TABLE[interface.record_type], self.layout, {str(settings.ids.low)})
-            own_log = log.where(F.col("record_type") == interface.record_type)
-            return carry_out_verdicts(workspace, settings, interface, taken, own_log, self.layout)
+            kind = interface.record_type
+            taken = workspace.take(STAGING_TABLE[kind], self.layout, {str(settings.ids.low)})
+            return carry_out_verdicts(workspace, settings, interface, taken, partial(logged_as, kind), self.layout)
 
         return StepSummary(side_by_side(workspace.spark, *[partial(load, interface) for interface in INTERFACES]))

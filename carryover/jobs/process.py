@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -48,14 +49,21 @@ def log_verdicts(workspace: Workspace, settings: Settings, interface: Interface)
 
 
 def carry_out_verdicts(
-    workspace: Workspace, settings: Settings, interface: Interface, taken: DataFrame, log: DataFrame, layout: Layout
+    workspace: Workspace,
+    settings: Settings,
+    interface: Interface,
+    taken: DataFrame,
+    logged_as: Callable[..., DataFrame],
+    layout: Layout,
 ) -> Counts:
     """Load the run's candidates among rows ``taken`` out of staging, keep the rejects, and put all rows back.
 
-    ``log`` has the verdicts other than 'written'. Normally they are few, so the wide rows need no shuffle.
+    ``logged_as`` gives the verdicts with some outcomes. Normally few rows are anything but written, so the wide
+    rows meet only those few and need no shuffle.
     """
-    is_candidate, rejects = _is_candidate(settings), log.where(F.col("outcome") == REJECTED)
-    accepted = empty_strings_to_null(taken.where(is_candidate)).join(log, "row_id", "left_anti")
+    is_candidate, rejects = _is_candidate(settings), logged_as(REJECTED)
+    candidates = empty_strings_to_null(taken.where(is_candidate))
+    accepted = candidates.join(logged_as(PRESENT, REJECTED), "row_id", "left_anti")
     updated, rejected = after_load(taken, is_candidate, rejects), F.isnotnull("reason")
     counts = {"ok": F.count_if(F.col("candidate") & ~rejected), "failed": F.count_if(rejected)}
     written, *_ = side_by_side(
@@ -72,9 +80,12 @@ def load_interface(workspace: Workspace, settings: Settings, interface: Interfac
     logged = log_verdicts(workspace, settings, interface)
     if not logged.count:
         return Counts("PROCESS", interface.record_type, 0)
-    log = workspace.read("load_log", [path for path in logged.paths if BY_OUTCOME.may_hold(path, {PRESENT, REJECTED})])
+
+    def logged_as(*outcomes: str) -> DataFrame:
+        return workspace.read("load_log", [path for path in logged.paths if BY_OUTCOME.may_hold(path, outcomes)])
+
     taken = take_staged(workspace, interface.record_type, folders_of(status.VALIDATED))
-    return carry_out_verdicts(workspace, settings, interface, taken, log, BY_STATUS)
+    return carry_out_verdicts(workspace, settings, interface, taken, logged_as, BY_STATUS)
 
 
 def load(workspace: Workspace, settings: Settings) -> StepSummary:

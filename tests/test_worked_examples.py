@@ -1,12 +1,12 @@
 """Reports and repairs on a few rows, with the expected result worked out by hand."""
 
 from carryover.jobs import upkeep
+from carryover.queries import control_figures
 from carryover.queries.common import trial
-from carryover.queries.control_figures import trace_legacy_receipts
 from carryover.queries.loading import load_rejects, withdraw_pending_load
-from carryover.queries.staging_checks import half_loaded_shipments
+from carryover.queries.staging_checks import half_loaded_shipments, staging_state_violations
 from tests.support import bag
-from tests.world import NOW, World
+from tests.world import DAY, NOW, World
 
 
 def test_a_reject_lists_every_rule_that_it_breaks(spark, tmp_path):
@@ -75,10 +75,71 @@ def test_a_receipt_is_traced_to_the_next_staged_one_of_its_po_line(spark, tmp_pa
     world.add("interface_rows", interface_id=20, group_id=3, **loaded)
     for number, kind in {70: "DELIVER", 71: "RECEIVE", 72: "RECEIVE"}.items():
         world.add("target_receipts", transaction_id=number, transaction_type=kind, interface_source_line_id=20)
-    assert bag(trace_legacy_receipts(spark, world.write(tmp_path))) == {
+    assert bag(control_figures.trace_legacy_receipts(spark, world.write(tmp_path))) == {
         (-1, "none", None, None, None, None, None, 0, None): 1,
         (1, "later", 20, 2, "new", 3, "Success", 2, 71): 1,
         (2, "own", 20, 2, "new", 3, "Success", 2, 71): 1,
         (3, "later", 10, 4, "new", None, None, 0, None): 1,
         (5, "none", None, None, None, None, None, 0, None): 1,
     }
+
+
+def test_open_quantities_are_aged_by_their_latest_receipt(spark, tmp_path):
+    world = World()
+    world.receipt(1, transaction_date=NOW - 400 * DAY)
+    world.transaction(5, po=1, transaction_date=NOW - 30 * DAY)
+    world.receipt(2, po_line={"quantity_billed": 8}, transaction_date=NOW - 31 * DAY)
+    world.receipt(3, po_line={"quantity_billed": 9.96})
+    world.po_line(4)
+    assert set(bag(control_figures.received_not_billed_aging(spark, world.write(tmp_path)))) == {
+        (1, "EA", "0-30", 1, 6, 0.75),
+        (1, "EA", "31-90", 1, 2, 0.25),
+        (None, "EA", "no receipt", 1, 6, 1.0),
+    }
+
+
+def test_lines_of_a_schedule_add_up_to_an_over_receipt(spark, tmp_path):
+    world = World()
+    for _ in range(2):
+        world.add("target_po_lines", po_line_location_id=7, quantity=10, quantity_received=4)
+    for row_id, (schedule, quantity) in enumerate([(7, 6), (7, None), (7, 2), (8, 1)], 1):
+        line = {"po_line_location_id_r12": schedule, "receipt_quantity": quantity}
+        world.staged_line(row_id, process_status="validated", **line)
+    assert set(bag(control_figures.over_receipt_check(spark, world.write(tmp_path)))) == {
+        (1, 7, 10, 10, "fits", None),
+        (2, 7, 10, 10, "fits", None),
+        (3, 7, 10, 12, "over", 2),
+        (4, 8, None, 1, "unknown", None),
+    }
+
+
+def test_each_verdict_on_source_against_target(spark, tmp_path):
+    world = World()
+    cases = {
+        "matched": ("success", [1]),
+        "missing": ("Success", []),
+        "loaded_twice": ("success", [1, 1]),
+        "in_flight": ("interfaced", [1]),
+        "unexpected": ("new", [1]),
+        "quantity_differs": ("success", [1.0001]),
+    }
+    for number, (status, quantities) in enumerate(cases.values(), 1):
+        world.staged_line(number, process_status=status)
+        for quantity in quantities:
+            world.add("target_receipts", transaction_type="RECEIVE", interface_source_line_id=number, quantity=quantity)
+    found = control_figures.source_target_reconciliation(spark, world.write(tmp_path))
+    assert sorted(bag(found, "shipment_line_id", "verdict")) == list(enumerate(cases, 1))
+
+
+def test_states_that_no_run_produces(spark, tmp_path):
+    world = World()
+    world.staged_header(1)
+    world.staged_header(2, process_status="new ")
+    world.staged_line(1, process_status="validated", error_message="left over")
+    world.staged_line(2, 1, transaction_id=1, process_status="load_error", process_stage="Interfaced")
+    found = bag(staging_state_violations(spark, world.write(tmp_path)), "record_type", "row_id", "violation")
+    assert set(found) == {
+        *[("header", 2, name) for name in ("unknown_status", "alone")],
+        *[("line", 1, name) for name in ("wrong_stage", "stray_message", "no_interface_id", "ahead_of_header")],
+        *[("line", 2, name) for name in ("no_message", "repeated")],
+    }
