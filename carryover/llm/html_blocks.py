@@ -79,7 +79,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Parse any text as HTML. Scripts, styles, form controls and hidden elements give no blocks."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     return parser.finish()
 
 

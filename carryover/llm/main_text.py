@@ -25,6 +25,8 @@ MAX_TRAINING_BLOCKS = 500
 BLOCK_SEPARATOR = "\n\n"
 _BOUNDARY_KINDS = 4
 _PENALTY = 0.3
+_APART_WEIGHT = 1e-4
+_GRANDCHILD_WEIGHT = 0.7
 # Roles that mean nothing on an element around the whole page, such as one form or a class "has-sidebar".
 _WRAPPER_ROLES = {"form", "aside"}
 _EXAMPLES = "items array<struct<features array<string>, boundary int>>, labels binary"
@@ -79,28 +81,33 @@ def block_items(page: Page) -> list[Item]:
     """The features of each block. A boundary's kind says whether the parent, and whether the nearest role, changes."""
     headline = _headline(page)
     contexts = _contexts(page, headline)
-    body = _densest_element(page, contexts)
-    story = body
+    # Running text: a block that is half links has none, and one that its roles set apart has next to none.
+    amounts = [
+        len(block.text) * max(1 - 2 * block.link_share, 0) * (_APART_WEIGHT if contexts[block.element].is_apart else 1)
+        for block in page.blocks
+    ]
+    story = body = _densest_element(page, amounts)
     while headline is not None and not story.first <= headline < story.end:
         story = story.parent
-    items, before = [], page.elements[0]
+    items, before, total = [], page.elements[0], sum(amounts) or 1
     for number, block in enumerate(page.blocks):
         element, context = block.element, contexts[block.element]
         zone = "body" if body.first <= number < body.end else "story" if story.first <= number < story.end else "rest"
         side = "none" if headline is None else (number > headline) - (number < headline)
         links, length = round(block.link_share * 4), min(len(block.text).bit_length(), 10)
         features = [
-            f"first={number == 0},apart={context.is_apart}",
+            f"first={number == 0},last={number == len(page.blocks) - 1},apart={context.is_apart}",
             f"tag={element.tag}",
             f"parent={element.parent and element.parent.tag}",
             f"zone={zone},apart={context.is_apart}",
             f"zone={zone},headline={side}",
             f"zone={zone},tag={element.tag}",
-            f"last={number == len(page.blocks) - 1},apart={context.is_apart}",
+            f"only_text={amounts[number] > 0.99 * total},apart={context.is_apart}",
             f"headline={side}",
             f"links={links}",
             f"links={links},tag={element.tag}",
             f"length={length}",
+            f"share={round(3 * amounts[number] / total)},apart={context.is_apart},headline={side}",
             f"sentence={block.text[-1] in '.!?…。'}",
             f"copyright={block.text.startswith(('©', 'Copyright'))}",
             *[f"nearest={role}" for role in context.nearest_roles],
@@ -140,7 +147,7 @@ def _contexts(page: Page, headline: int | None) -> dict[Element | None, _Context
     """Elements around the headline wrap the article whatever they are called, so they set nothing apart."""
     contexts: dict[Element | None, _Context] = {None: _Context()}
     for element in page.elements:
-        outer, wraps = contexts[element.parent], headline is not None and element.first <= headline < element.end
+        outer, wraps = contexts[element.parent], None if headline is None else element.first <= headline < element.end
         roles = element.roles & {"content"} if wraps else element.roles
         if element.end - element.first == len(page.blocks):
             roles -= _WRAPPER_ROLES
@@ -150,14 +157,11 @@ def _contexts(page: Page, headline: int | None) -> dict[Element | None, _Context
     return contexts
 
 
-def _densest_element(page: Page, contexts: dict[Element | None, _Context]) -> Element:
-    """The element with the most text outside links in its children and, counting less, its grandchildren."""
-    amounts: Counter[Element] = Counter({page.elements[0]: 0})
-    for block in page.blocks:
-        amount = len(block.text) * (1 - block.link_share) * (1e-4 if contexts[block.element].is_apart else 1)
-        parent = block.element.parent or block.element
-        if "content" in block.element.roles:
-            parent = block.element
-        amounts[parent] += amount
-        amounts[parent.parent or parent] += 0.7 * amount
-    return amounts.most_common(1)[0][0]
+def _densest_element(page: Page, amounts: list[float]) -> Element:
+    """The element with the most running text, by the ``amounts`` of its child blocks and, less, their children."""
+    held: Counter[Element] = Counter({page.elements[0]: 0})
+    for block, amount in zip(page.blocks, amounts):
+        holder = block.element if "content" in block.element.roles else block.element.parent or block.element
+        held[holder] += amount
+        held[holder.parent or holder] += _GRANDCHILD_WEIGHT * amount
+    return held.most_common(1)[0][0]

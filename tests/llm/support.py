@@ -12,8 +12,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Leading and trailing  blanks \n",
-    "no break em\x1cfield\x85next and\x00nul",
-    "Größe ΟΔΟΣ İstanbul é ́mark 汉字 🙂 it's 12,345.6",
+    "no\u00a0break\u2003em\x1cfield\x85next and\x00nul",
+    "Größe ΟΔΟΣ İstanbul e\u0301 \u0301mark 汉字 🙂 it's 12,345.6",
     "<|endoftext|> in<|startoftext|>side <s> </s> <0x41>",
     "x" * 5000,
     "again " * 3000,
