@@ -23,7 +23,7 @@ from carryover.jobs.validate import validation_counts
 from carryover.operators.ranges import EvenSplit
 from carryover.plans import validate as plan
 from carryover.plans.id_ranges import configured_range_count, split_conversion_ids
-from carryover.plans.load import INTERFACES, PRESENT, REJECTED, Interface
+from carryover.plans.load import INTERFACES, Interface
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, RECORD_TYPES, STAGING_TABLE, Staging, for_both
 from carryover.plans.target import Target
 from carryover.session import side_by_side
