@@ -27,7 +27,9 @@ from carryover.llm.words import WordCache, split_words
 CAPACITY = 2048
 DOCUMENTS_PER_GROUP = 2048
 
-_TEXTS_PER_CALL = 1024
+_WORDS_PER_CALL = 32
+# A word that texts rarely have, put between words to tell their ids apart.
+_DIVIDER = "^"
 
 
 class CapacityTree:
@@ -130,13 +132,19 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            for text in tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False):
-                yield array("I", text.ids).tobytes()
-
-    probe = " One  two,\tthree\n\n4 5\r\x0b\x0csix's "
-    if b"".join(encode([probe])) != b"".join(encode(probe.split())):
-        return lambda texts: from_binaries(pa.array(encode(texts.to_pylist()), pa.large_binary()), "<u4")
-    cache = WordCache(encode)
+    def encode(text: str) -> bytes:
+        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        """A call costs as much as a word, so words go several at a time, unless one of them holds the divider."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            parts = encode(f" {_DIVIDER} ".join(some)).split(divider)
+            is_clear = len(parts) == len(some) and not any(len(part) % 4 for part in parts)
+            yield from parts if is_clear else map(encode, some)
+
+    divider, probe = encode(_DIVIDER), " One  two,\tthree\n\n4 5\r\x0b\x0csix's "
+    if not divider or encode(probe) != b"".join(map(encode, probe.split())):
+        return lambda texts: from_binaries(pa.array(map(encode, texts.to_pylist()), pa.large_binary()), "<u4")
+    cache = WordCache(encode_words)
     return lambda texts: cache.ids(*split_words(texts))

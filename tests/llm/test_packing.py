@@ -35,7 +35,8 @@ def test_the_tree_finds_the_bin_that_a_scan_finds(count):
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_ids_of_whole_texts(spark, name):
-    texts, tokenizer = ODD_TEXTS + varied_texts(60), Tokenizer.from_file(tokenizer_file(name))
+    texts = ODD_TEXTS + varied_texts(60) + ["x^2 ^ ^^ y"]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
     cut = packing.cut_documents(documents(spark, texts), tokenizer_file(name), end_id=1, capacity=128)
     pieces, found = rows_of(packing.pack_pieces(cut, groups=3, capacity=128)), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
