@@ -99,8 +99,10 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed:
         bins, offsets = np.array(first_fit(group["length"].to_pylist(), capacity)).T
         return *group.select(carried).columns, bins * groups + group["sequence_id"].to_numpy(), offsets
 
-    # A group is known by the id of its first sequence.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
+    # A group is known by the id of its first sequence. Full pieces fill a sequence wherever they go, so they are
+    # dealt singly, and no document is long enough to swell a group.
+    lot = F.xxhash64(F.lit(seed), "doc_id", "start", "length")
+    dealt = pieces.withColumn("sequence_id", F.pmod(lot, F.lit(groups)))
     schema = f"{pieces.schema.toNullable().toDDL()}, sequence_id long, offset long"
     return map_groups(dealt, "sequence_id", pack, schema)
 

@@ -64,11 +64,15 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return packing_manifest(read_table(spark, folder, "documents"), tokenizer_dir)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids, which then need not be shuffled."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces to be packed, with their ids and a checksum of those."""
     pieces = packing.cut_documents(docs, _tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), END_OF_DOCUMENT)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(summed, packing.group_count(docs))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Packed pieces without their ids, which then need not be shuffled."""
+    return packing.pack_pieces(token_pieces(docs, tokenizer_dir).drop("ids"), packing.group_count(docs))
 
 
 def encode_sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
