@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryover.llm.minhash import drop_near_duplicates
-from carryover.llm.queries import packing_manifest, read_table
+from carryover.llm.packing import group_count, pack_pieces
+from carryover.llm.queries import read_table, token_pieces
 from carryover.llm.substrings import without_duplicate_spans
 from carryover.llm.tasks import store_and_release
 from carryover.llm.toxicity import ToxicityModel
@@ -35,8 +36,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+    """Give each piece of each document, with its token ids, a place in a sequence of 2048 tokens."""
+    packed = pack_pieces(token_pieces(docs), group_count(docs))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
