@@ -12,6 +12,7 @@ from carryover.llm.arrays import run_heads
 
 _ENTRY_POINTS = 128
 _POINTS_AT_ONCE = 256
+_EXPANDED_AT_ONCE = 8
 _BUILD_PASSES = 2
 # A squared distance, as a share of the squared length; about a cosine of 0.95.
 _NEAR_COPY = 0.1
@@ -25,28 +26,44 @@ class _Beams:
         self.nodes = np.zeros((len(queries), min(width, len(points))), np.int64)
         self._scores = np.full(self.nodes.shape, -np.inf, np.float32)
         self._seen = np.zeros((len(queries), len(points)), bool)
+        self._expanded = np.zeros_like(self._seen)
 
-    def advance(self, avoiding: np.ndarray | slice = slice(0)) -> np.ndarray:
-        """From the entry points on, expand the best node of each beam until all its nodes are expanded."""
-        self._seen[:, avoiding] = True
-        expanded, active = np.zeros_like(self._seen), np.arange(len(self._queries))
-        met = np.tile(np.arange(min(_ENTRY_POINTS, len(self._points))), (len(active), 1))
+    def advance(self, at_once: int = 1, avoiding: np.ndarray | None = None) -> np.ndarray:
+        """From the entry points on, expand the best few nodes of each beam until all its nodes are expanded.
+
+        Nodes that the mask ``avoiding`` marks are left for a later call to meet.
+        """
+        if avoiding is not None:
+            self._seen[:, avoiding] = True
+        active, at_once = np.arange(len(self._queries)), min(at_once, self.nodes.shape[1])
+        met = np.tile(np.arange(min(_ENTRY_POINTS, len(self._points))), (1, len(active), 1))
         while len(active):
             nodes, scores = self._admit(active, met)
-            scores[expanded[active[:, None], nodes]] = -np.inf
+            scores[self._expanded[active[:, None], nodes]] = -np.inf
             going_on = np.flatnonzero(scores.max(1) > -np.inf)
-            active, chosen = active[going_on], nodes[going_on, scores.argmax(1)[going_on]]
-            expanded[active, chosen] = True
-            met = self._graph[chosen]
-        self._seen[:, avoiding] = False
+            best = np.argpartition(scores[going_on], -at_once)[:, -at_once:]
+            # A beam with fewer open nodes expands its best one several times.
+            best = np.where(scores[going_on[:, None], best] > -np.inf, best, scores.argmax(1)[going_on, None])
+            active, chosen = active[going_on], nodes[going_on[:, None], best]
+            self._expanded[active[:, None], chosen] = True
+            met = self._graph[chosen.T]
+        if avoiding is not None:
+            self._seen[:, avoiding] = False
+            self._expanded &= ~avoiding[self._graph].any(1)
         return self.nodes
 
+    def _meet(self, active: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The scores of one row of nodes for each active search; those that it has met before are out of the race."""
+        scores = (self._points.take(nodes, axis=0) @ self._queries[active, :, None])[:, :, 0]
+        places = nodes + active[:, None] * len(self._points)
+        scores[self._seen.take(places)] = -np.inf
+        self._seen.put(places, True)
+        return scores
+
     def _admit(self, active: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Let the nodes that are met for the first time compete for the active beams; return those beams."""
-        scores = (self._points.take(met, axis=0) @ self._queries[active, :, None])[:, :, 0]
-        scores[self._seen[active[:, None], met]] = -np.inf
-        self._seen[active[:, None], met] = True
-        nodes, scores = np.hstack([self.nodes[active], met]), np.hstack([self._scores[active], scores])
+        """Let some rows of nodes for each active search compete for its beam; return those beams."""
+        nodes = np.hstack([self.nodes[active], *met])
+        scores = np.hstack([self._scores[active], *(self._meet(active, row) for row in met)])
         width = self.nodes.shape[1]
         best = np.argpartition(scores, -width)[:, -width:] + np.arange(len(active))[:, None] * nodes.shape[1]
         self.nodes[active], self._scores[active] = beams = nodes.take(best), scores.take(best)
@@ -54,7 +71,7 @@ class _Beams:
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """For each query, the ``width`` nodes with the largest inner product that a greedy best-first search meets.
+    """For each query, the ``width`` nodes with the largest inner product that a best-first search meets.
 
     A crowd of near copies would fill the beam and end the search early, so the search first runs without them.
     """
@@ -63,8 +80,8 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, widt
     found = []
     for part in _parts(len(queries)):
         beams = _Beams(points, graph, queries[part], width)
-        beams.advance(avoiding=near_copies)
-        found.append(beams.advance() if near_copies.any() else beams.nodes)
+        beams.advance(_EXPANDED_AT_ONCE, avoiding=near_copies)
+        found.append(beams.advance(_EXPANDED_AT_ONCE) if near_copies.any() else beams.nodes)
     return np.concatenate(found)
 
 
