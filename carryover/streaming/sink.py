@@ -41,7 +41,6 @@ def start_stream(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame], object],
     pace: Pace,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream, or resume the one of that name, with each batch applied in one transaction.
 
@@ -52,15 +51,13 @@ def start_stream(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number <= workspace.state.marks.get(mark, -1):
-            # Stateful operators save their state only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
             return
         with short_lived_results(workspace.spark), workspace.transaction():
             apply_batch(batch)
             workspace.state.marks[mark] = number
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(apply_once).trigger(**trigger)
     return writer.option("checkpointLocation", f"{workspace.folder}/streams/{name}").start()
 
 
