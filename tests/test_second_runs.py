@@ -52,6 +52,21 @@ def test_a_converted_workspace_through_further_runs(spark, tmp_path):
     assert workspace.state.tables == tables
 
 
+def test_resuming_after_the_import_reloads_a_refused_shipment(spark, tmp_path):
+    world = World()
+    world.receipt(1)
+    workspace = Workspace.scratch(spark, world.write(tmp_path))
+    convert(workspace, "ALL", CUTOVER).raise_if_stopped()
+    world.add("interface_rows", record_type="header", interface_id=1, group_id=1, processing_status_code="ERROR")
+    error = {"table_name": "RCV_HEADERS_INTERFACE", "interface_type": "RCV-856"}
+    world.add("import_errors", interface_header_id=1, batch_id=1, **error)
+    world.write(tmp_path)
+    statuses = [convert(workspace, mode, CUTOVER).status for mode in ("RECONCILE", "RESUME")]
+    assert statuses == [RunStatus.WARNING, RunStatus.SUCCESS]
+    assert bag(workspace.read("staged_lines"), "process_status") == {("interfaced",): 1}
+    assert bag(workspace.read("transaction_interface"), "interface_transaction_id", "group_id") == {(2, 2): 1}
+
+
 def test_steps_leave_the_folders_of_other_statuses_alone(spark, tmp_path):
     world = World()
     for row_id, status in enumerate(["success", "load_error", "new", "odd"], 1):
