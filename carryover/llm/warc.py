@@ -6,7 +6,6 @@ memory of a few records. The folder must be one that all executors reach.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import re
 import uuid
@@ -65,18 +64,19 @@ def write_archives(
 
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one with the least id is a response and
     the others revisit it. Null html is an empty payload, and a null URL is ``about:blank``. A row without an id is
-    always a response, and a repeated row gives its record again. Other columns are ignored. ``captured`` is in UTC.
+    always a response, a repeated row gives its record again, and rows that share only their id are each judged by
+    their own payload. Other columns are ignored. ``captured`` is in UTC.
 
     Each partition becomes one archive, which gets its name only when whole, so a task can be run again.
     """
     files = Files(pages.sparkSession, folder)
     files.make_new_folder(folder)
     rows = pages.select(F.col("page_id").cast("long"), text_or_empty("url"), text_or_empty("html"))
-    long_enough = rows.where(F.octet_length("html") >= least_revisit_bytes)
-    digests = materialize(long_enough.select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    digests = materialize(rows.where(F.octet_length("html") >= least_revisit_bytes).select("page_id", "digest"))
     firsts = per_key(digests, ["digest"], F.min("page_id").alias("refers_to"))
-    revisits = digests.join(firsts, "digest").where("page_id > refers_to")
-    planned = rows.join(revisits.groupBy("page_id").agg(F.min("refers_to").alias("refers_to")), "page_id", "left")
+    revisits, key = digests.join(firsts, "digest").where("page_id > refers_to"), ["page_id", "digest"]
+    planned = rows.join(per_key(revisits, key, F.min("refers_to").alias("refers_to")), key, "left")
     write = partial(_write_partition, folder=files.uri_of(folder), date=f"{captured:%Y-%m-%dT%H:%M:%SZ}")
     return map_partitions(planned, write, "records long").agg(F.zeroifnull(F.sum("records"))).first()[0]
 
@@ -105,16 +105,15 @@ def _write_partition(batches: Iterator[pa.RecordBatch], folder: str, date: str)
     yield [[count]]
 
 
-def _page_record(page_id: int | None, url: str, html: str, refers_to: int | None, date: str) -> bytes:
+def _page_record(page_id: int | None, url: str, html: str, digest: bytes, refers_to: int | None, date: str) -> bytes:
     payload = html.encode()
-    digest = hashlib.sha256(payload).hexdigest()
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda unsafe: quote(unsafe[0]), url) or "about:blank",
-        "WARC-Payload-Digest": f"sha256:{digest}",
+        "WARC-Payload-Digest": f"sha256:{digest.hex()}",
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:

@@ -82,6 +82,19 @@ def test_pages_come_back_and_damage_is_logged(spark, tmp_path):
         write_archives(pages, str(folder), CAPTURED)
 
 
+def test_a_page_keeps_its_payload_when_another_with_its_id_is_a_revisit(spark, tmp_path):
+    repeated, own = "r" * 100, "o" * 100
+    pages = spark.createDataFrame([(1, "a", repeated), (2, "b", repeated), (2, "c", own), (2, "d", "short")], PAGES)
+    write_archives(pages, f"{tmp_path}/archives", CAPTURED)
+    records = read_archives(spark, f"{tmp_path}/archives").records
+    assert bag(records.selectExpr("fields['warc-target-uri']", "fields['warc-type']", "string(payload)")) == {
+        ("a", "response", repeated): 1,
+        ("b", "revisit", ""): 1,
+        ("c", "response", own): 1,
+        ("d", "response", "short"): 1,
+    }
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(spark.createDataFrame([], PAGES), f"{tmp_path}/none", CAPTURED) == 0
     assert rows_of(read_archives(spark, f"{tmp_path}/none").entries) == []
