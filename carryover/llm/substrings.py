@@ -32,13 +32,15 @@ WINDOW = 13
 WINDOWS_PER_BLOCK = 512
 
 _BYTES_PER_WORD = 5
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def duplicate_spans(docs: DataFrame, window: int = WINDOW, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """Word ranges (``doc_id``, ``start``, ``end``) made of windows that the earlier ``source_id`` holds too.
 
     Together they cover exactly the words of all such windows; they may overlap. Repeats within one document do not
-    count. Null texts and rows without an id take no part. Rows that share an id must be copies, and count once.
+    count. Null texts and rows without an id take no part. A repeated row counts once. Different texts under one id
+    are no earlier than each other, and ``text_hash`` tells their spans apart.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     words = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // _BYTES_PER_WORD
@@ -51,7 +53,8 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW, windows_per_block: in
     )
     suspects = texts.join(stretches.groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches")), "doc_id")
     cut = partial(_cut_blocks, window=window, windows_per_block=windows_per_block)
-    blocks = map_slices(suspects.dropDuplicates(["doc_id"]), cut, "doc_id long, start long, windows long, text string")
+    distinct = suspects.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(_TEXT_KEY)
+    blocks = map_slices(distinct, cut, "doc_id long, text_hash long, start long, windows long, text string")
     stored = store_and_release(blocks, windows=F.zeroifnull(F.sum("windows")))
 
     routes = shared_occurrences(
@@ -63,8 +66,8 @@ def duplicate_spans(docs: DataFrame, window: int = WINDOW, windows_per_block: in
     )
     references = stored.rows.selectExpr("doc_id AS source_id", "start AS source_start", "text AS reference")
     parses = routes.distinct().join(stored.rows, ["doc_id", "start"]).join(references, ["source_id", "source_start"])
-    spans = map_slices(parses, partial(_parse, window=window), "doc_id long, start long, end long, source_id long")
-    return store_and_release(spans).rows
+    schema = "doc_id long, text_hash long, start long, end long, source_id long"
+    return store_and_release(map_slices(parses, partial(_parse, window=window), schema)).rows
 
 
 def remove_duplicate_spans(
@@ -76,8 +79,10 @@ def remove_duplicate_spans(
     that is all duplicate becomes empty. Other columns are carried, unless they have one of these names.
     """
     spans = duplicate_spans(docs, window, windows_per_block)
-    per_document = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = docs.drop("spans").withColumn("text", F.make_valid_utf8("text")).join(per_document, "doc_id", "left")
+    per_text = spans.groupBy(_TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    rows = docs.drop("spans").withColumn("text", F.make_valid_utf8("text"))
+    is_own = (rows["doc_id"] == per_text["doc_id"]) & (F.xxhash64(rows["text"]) == per_text["text_hash"])
+    marked = rows.join(per_text, is_own, "left").select(rows["*"], per_text["spans"])
     return with_computed(marked, _remove, "text string, n_words long, n_removed long")
 
 
@@ -117,7 +122,8 @@ def _cut_blocks(batch: pa.RecordBatch, window: int, windows_per_block: int) -> C
     windows = np.minimum(np.repeat(ends, blocks) - first, windows_per_block)
     extents = map(slice, words.starts[first].tolist(), words.ends[first + windows + window - 2].tolist())
     owners, data = words.owners[first], words.data.tobytes()
-    return batch["doc_id"].take(owners), first - words.offsets[owners], windows, [data[extent] for extent in extents]
+    keys = batch.select(_TEXT_KEY).take(owners).columns
+    return *keys, first - words.offsets[owners], windows, [data[extent] for extent in extents]
 
 
 def _windows(blocks: pa.RecordBatch, window: int) -> Occurrences:
@@ -144,7 +150,7 @@ def _parse(batch: pa.RecordBatch, window: int) -> Columns:
     ]
     rows, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
     before = batch["start"].to_numpy()[rows]
-    return batch["doc_id"].take(rows), before + starts, before + ends, batch["source_id"].take(rows)
+    return *batch.select(_TEXT_KEY).take(rows).columns, before + starts, before + ends, batch["source_id"].take(rows)
 
 
 def _remove(batch: pa.RecordBatch) -> Columns:

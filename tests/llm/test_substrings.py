@@ -50,7 +50,15 @@ def test_the_kept_words_are_those_of_a_plain_scan(spark, window, vocabulary):
 
 def test_spans_name_their_source(spark):
     docs = spark.createDataFrame([(9, "x a b c y d e f"), (-4, "a b c"), (5, "z d e f")], DOCUMENTS)
-    assert bag(duplicate_spans(docs, window=3)) == {(9, 1, 4, -4): 1, (9, 5, 8, 5): 1}
+    spans = duplicate_spans(docs, window=3)
+    assert bag(spans, "doc_id", "start", "end", "source_id") == {(9, 1, 4, -4): 1, (9, 5, 8, 5): 1}
+
+
+def test_different_texts_under_one_id_lose_only_their_own_spans(spark):
+    rows = [(1, "a b c"), (1, "d e f"), (2, "a b c x"), (2, "p q r s"), (2, "y d e f"), (2, "p q r t"), (3, "q r s z")]
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "7 AS text_hash")
+    kept = [(1, "a b c"), (1, "d e f"), (2, "x"), (2, "p q r s"), (2, "y "), (2, "p q r t"), (3, "z")]
+    assert bag(remove_duplicate_spans(docs, window=3), "doc_id", "text", "text_hash") == {(*row, 7): 1 for row in kept}
 
 
 def test_layout_other_columns_and_odd_rows_stay(spark):
