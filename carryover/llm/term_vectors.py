@@ -1,4 +1,8 @@
-"""TF-IDF vectors over a vocabulary. A term is the 64-bit hash of a lower-case word without punctuation."""
+"""TF-IDF vectors over a vocabulary.
+
+A term is the 64-bit hash of a lower-case word without punctuation, or of a stem: the first few bytes of such a word.
+Stems let one inflected form speak for the others, in any language that inflects by endings.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from carryover.llm.arrays import from_binaries, offsets_of, to_binaries
 from carryover.llm.words import Words
 
 _ASCII_PUNCTUATION_TO_BLANK = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_STEM_BYTES = (5, 7)
 _FILTER_BITS = np.uint64((1 << 20) - 1)
 
 
@@ -57,14 +62,15 @@ def term_words(texts: pa.Array) -> Words:
 def count_terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> TermCounts:
     """Count all terms of whole texts, or those of a vocabulary."""
     words = term_words(texts)
-    wanted = np.arange(len(words.hashes))
+    hashes, owners = map(np.concatenate, zip((words.hashes, words.owners), *map(words.stem_hashes, _STEM_BYTES)))
+    wanted = slice(None)
     if vocabulary is not None:
         may_be_known = np.zeros(int(_FILTER_BITS) + 1, bool)
         may_be_known[vocabulary & _FILTER_BITS] = True
-        wanted = np.flatnonzero(may_be_known[words.hashes & _FILTER_BITS])
-        wanted = wanted[np.isin(words.hashes[wanted], vocabulary)]
-    terms, numbers = np.unique(words.hashes[wanted], return_inverse=True)
-    cells, counts = np.unique(words.owners[wanted] << 32 | numbers, return_counts=True)
+        wanted = np.flatnonzero(may_be_known[hashes & _FILTER_BITS])
+        wanted = wanted[np.isin(hashes[wanted], vocabulary)]
+    terms, numbers = np.unique(hashes[wanted], return_inverse=True)
+    cells, counts = np.unique(owners[wanted] << 32 | numbers, return_counts=True)
     return TermCounts(cells >> 32, terms[cells & 0xFFFFFFFF], counts, words.counts)
 
 

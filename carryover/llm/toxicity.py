@@ -1,7 +1,7 @@
 """Score texts for toxicity by the votes of their nearest labelled examples.
 
 Nearness is the exact cosine of TF-IDF vectors, found with a block-max index. Over all words that cosine follows
-topic and language, which drown a few insults. So the vocabulary is the words that go with the toxic label, and
+topic and language, which drown a few insults. So the vocabulary is the terms that go with the toxic label, and
 each one's inverse document frequency is scaled by how strongly it does (supervised term weighting; Debole and
 Sebastiani, 2003). Votes become probabilities by Platt scaling, fitted to examples that were scored as strangers:
 with their fold left out of both the vocabulary and the index.
@@ -32,8 +32,10 @@ MAX_TERMS = 4096
 NEIGHBOURS = 15
 
 _FOLDS = 5
-# The log-likelihood ratio that chance exceeds once in two hundred times.
-_LEAST_ASSOCIATION = 7.88
+# The log-likelihood ratio that chance exceeds once in forty times.
+_LEAST_ASSOCIATION = 5.02
+# A long text holds nearly any term by chance. It speaks fully for a term only with one use in so many words.
+_WORDS_PER_FULL_USE = 300
 # How far a term must move the chance of toxicity from the prior towards one. Given enough examples, common words
 # pass the test above by a hair; they weigh next to nothing, but would put most examples on every query's lists.
 _LEAST_LIFT = 0.25
@@ -164,7 +166,10 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
     def tally(batch: pa.RecordBatch) -> Columns:
         counted, cell = count_terms(batch["text"]), 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
         terms, places = np.unique(counted.terms, return_inverse=True)
-        table = np.bincount(cell[counted.rows] * len(terms) + places, minlength=len(cells) * len(terms))
+        uses = np.minimum(counted.counts * _WORDS_PER_FULL_USE / counted.lengths[counted.rows], 1)
+        # Binary fractions add up exactly, so the vocabulary does not depend on the order of summing.
+        uses = np.ceil(uses * 256) / 256
+        table = np.bincount(cell[counted.rows] * len(terms) + places, uses, len(cells) * len(terms))
         return terms.view(np.int64), *table.reshape(len(cells), len(terms))
 
     sizes = dict(sample.groupBy(F.expr("2 * fold + toxic")).count().collect())
@@ -177,7 +182,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
             fields.append(F.lit(float(sum(sizes.get(cell, 0) for cell in own))).alias(f"all_{name}"))
         return F.struct(*fields)
 
-    tallies = map_slices(sample, tally, ", ".join(["term long", *(f"{cell} int" for cell in cells)]))
+    tallies = map_slices(sample, tally, ", ".join(["term long", *(f"{cell} float" for cell in cells)]))
     tables = tallies.groupBy("term").agg(F.array(*map(without, range(_FOLDS + 1))).alias("tables"))
     positive = tables.select("term", F.inline("tables")).where("toxic > 1 AND toxic * all_clean > clean * all_toxic")
     gain = _log_likelihood("toxic", "clean") + _log_likelihood("all_toxic - toxic", "all_clean - clean")

@@ -48,8 +48,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """The hash of each word, taken eight bytes at a time over all words together."""
-        eight_bytes = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
+        eight_bytes, lengths = self._eight_bytes, self.ends - self.starts
         hashes = lengths.astype(np.uint64) * _SPREAD
         for done in range(0, _LONG_WORD, 8):
             rest = np.flatnonzero(lengths > done) if done else slice(None)
@@ -59,6 +58,11 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the first ``size`` bytes (eight at most) of all words that long, and those words' owners."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        return mix(self._eight_bytes[self.starts[long_enough]] & _LOW_BYTES[size]), self.owners[long_enough]
+
     def sequence_hashes(self, size: int) -> np.ndarray:
         """For each word, the hash of the ``size`` words from there on, or of as many as its text still has."""
         spaced_at = np.arange(len(self.starts)) + self.owners * size
@@ -70,6 +74,11 @@ class Words:
             sums += spaced[step : step - size]
         return mix(sums[spaced_at])
 
+    @property
+    def _eight_bytes(self) -> np.ndarray:
+        """For each position in ``data``, the eight bytes from there as one number."""
+        return np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts as one array, among them some empty strings, and the offsets of each text's words."""

@@ -47,6 +47,14 @@ def test_odd_rows_and_labels(spark):
     assert bag(model.drop_toxic(docs)) == bag(docs.where("NOT doc_id <=> 50"))
 
 
+def test_an_unseen_form_of_a_telling_stem_is_toxic(spark):
+    chance = random.Random(2)
+    texts = [" ".join(prose(chance, 40, 300) + [f"blorfen{n}a", f"blorfen{n}b"] * (n % 5 == 0)) for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    model, plain = ToxicityModel.fit(documents(spark, texts), labels), " ".join(prose(chance, 40, 300))
+    assert bag(model.drop_toxic(documents(spark, [f"{plain} blorfenest blorfening", plain]))) == {(1, plain): 1}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, ["some text", None])
     model = ToxicityModel.fit(docs.limit(0), spark.createDataFrame([], LABELS))
