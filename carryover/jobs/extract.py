@@ -107,7 +107,7 @@ def reextract(workspace: Workspace, settings: Settings) -> StepSummary:
     def gather() -> tuple[int, int]:
         affected = staging.lines.join(marked.rows, SHIPMENT, "left_semi").select(*PO_LINE_KEY).distinct()
         receipts = legacy.transactions.where(is_receipt()).join(materialize(affected), list(PO_LINE_KEY), "left_semi")
-        needed = legacy.around(materialize(receipts))
+        needed = legacy.around(receipts)
         return _replace_work_rows(workspace, needed, unsettled_po_lines(needed.po_lines))
 
     def remove(record_type: str) -> None:

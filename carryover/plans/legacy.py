@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryover.operators.lineage import store
 from carryover.sources.schemas import QUANTITY
 from carryover.sources.tables import Tables
 
@@ -47,15 +48,18 @@ class Legacy:
     def around(self, transactions: DataFrame) -> Legacy:
         """The tables cut down to what extracting some transactions needs; the extraction's result is the same.
 
-        Where their ids prove few, Spark broadcasts them and filters the other tables as it scans them.
+        The transactions are stored, and the spans of their ids go to the scans of the other tables. Ids rise with
+        time, so for recent transactions Parquet skips nearly all of the history.
         """
+        keys = ("po_line_location_id", "shipment_header_id", "shipment_line_id")
+        stored = store(transactions, **{key: F.struct(F.min(key), F.max(key)) for key in keys})
 
         def used(rows: DataFrame, key: str) -> DataFrame:
-            return rows.join(transactions.select(key), key, "left_semi")
+            return rows.where(F.col(key).between(*stored.metrics[key])).join(stored.rows.select(key), key, "left_semi")
 
         return replace(
             self,
-            transactions=transactions,
+            transactions=stored.rows,
             po_lines=used(self.po_lines, "po_line_location_id"),
             shipment_headers=used(self.shipment_headers, "shipment_header_id"),
             shipment_lines=used(self.shipment_lines, "shipment_line_id"),

@@ -8,7 +8,9 @@ from carryover.operators.ranges import IdRange
 from carryover.plans.extract import work_rows
 from carryover.plans.legacy import Legacy, open_po_lines
 from carryover.plans.lookups import PO_HEADER, apply_rules
+from carryover.plans.staging import Staging
 from carryover.plans.target import Target
+from carryover.plans.validate import settle_shipments
 from carryover.queries.catalog import QUERIES
 from carryover.queries.common import CUTOVER
 from carryover.session import SESSION_DEFAULTS
@@ -16,6 +18,10 @@ from carryover.sources.tables import Tables
 from tests.support import configured, read_tables, write_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -27,36 +33,56 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def plain(spark):
+    """A session without the library's adaptive settings."""
+    session = spark.newSession()
+    for name in SESSION_DEFAULTS:
+        if "adaptive" in name:
+            session.conf.unset(name)
+    return session
+
+
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
     rows = spark.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
-    with configured(spark, NOTHING_IS_SMALL | small_partitions):
+    with configured(spark, NOTHING_IS_SMALL | TINY_PARTITIONS):
         joined = rows.join(per_key(rows, ["key"], F.max("id").alias("latest")), "key", "left")
         assert len(joined.collect()) == 40_000
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_order_is_split_on_a_session_built_elsewhere(spark, small, tmp_path, plan_of):
-    tables, plain = read_tables(small), spark.newSession()
-    for name in SESSION_DEFAULTS:
-        if "adaptive" in name:
-            plain.conf.unset(name)
+def test_a_hot_order_is_split_on_a_session_built_elsewhere(plain, small, tmp_path, plan_of):
+    tables = read_tables(small)
     for line in tables["staged_lines"][300:]:
         line.update(process_status="new", po_number=tables["target_po_lines"][0]["po_number"])
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(plain, NOTHING_IS_SMALL | tiny_partitions):
+    with configured(plain, NOTHING_IS_SMALL | TINY_PARTITIONS):
         folder = Tables(plain, write_tables(tmp_path, tables))
         lines = folder.read("staged_lines").repartition(4, "row_id")
         found = apply_rules(lines, Target(folder, CUTOVER), PO_HEADER).groupBy("po_number").agg(F.sum("row_id"))
         assert found.collect() and "skew=true" in plan_of(found)
 
 
+def test_a_hot_shipment_is_split_on_a_session_built_elsewhere(plain, small, tmp_path, plan_of):
+    tables = read_tables(small)
+    for line in tables["staged_lines"][300:]:
+        line["shipment_header_id"] = tables["staged_headers"][0]["shipment_header_id"]
+    with configured(plain, NOTHING_IS_SMALL | TINY_PARTITIONS):
+        staging = Staging.read(Tables(plain, write_tables(tmp_path, tables))).map(lambda rows: rows.repartition(4))
+        nothing = staging.map(lambda rows: rows.limit(0))
+        settled, _ = settle_shipments(staging, nothing, nothing.headers)
+        assert len(settled.lines.collect()) == len(tables["staged_lines"]) and "skew=true" in plan_of(settled.lines)
+
+
+def test_the_ids_of_a_few_transactions_bound_the_scans_around_them(spark, tiny, plan_of):
+    legacy = Legacy.read(Tables(spark, tiny))
+    ids = ("id AS po_line_location_id", "id + 10 AS shipment_header_id", "id + 20 AS shipment_line_id")
+    needed = legacy.around(spark.range(5, 8).selectExpr(*ids))
+    with configured(spark, NOTHING_IS_SMALL):
+        assert "GreaterThanOrEqual(po_line_location_id,5)" in plan_of(needed.po_lines)
+        assert "LessThanOrEqual(shipment_header_id,17)" in plan_of(needed.shipment_headers)
+        assert "GreaterThanOrEqual(shipment_line_id,25)" in plan_of(needed.shipment_lines)
+
+
 def test_checking_for_loaded_receipts_takes_few_shuffles(spark, tiny, plan_of):
     with configured(spark, NOTHING_IS_SMALL):
         assert plan_of(QUERIES["check_already_loaded"](spark, tiny)).count("Exchange") <= 8
