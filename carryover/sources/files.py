@@ -18,6 +18,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def holds_data(self, path: str) -> bool:
+        """Whether the path is a file, or a folder with an entry that Spark does not take for hidden."""
+        return self._system.isFile(self._path(path)) or bool(self._system.globStatus(self._path(f"{path}/[^_.]*")))
+
     def uri_of(self, path: str) -> str:
         """A path with its scheme and host, as programs other than Spark need it."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from carryover.operators.frames import no_rows
 from carryover.session import split_hot_keys
+from carryover.sources.files import Files
 from carryover.sources.schemas import SCHEMAS
 
 # Never null and only compared with constants. They stay untouched so that those filters reach the scan.
@@ -59,11 +60,13 @@ class Tables:
         return self._scan(table, self.paths(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it has and that are added to it."""
+        """A table as a stream of the files that it has and that are added to it. ``strict`` verifies the former."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         (path,) = self.paths(table)
+        if self._strict and Files(self.spark, path).holds_data(path):
+            self.verify(table)
         # The file source takes a plain path only for a folder, but a pattern for a single file as well.
         return empty_strings_to_null(reader.parquet(re.sub(r"(.)$", r"[\1]", path)))
 

@@ -14,7 +14,7 @@ from carryover.plans import reconcile
 from carryover.plans.staging import STAGING_TABLE, Staging, for_both
 from carryover.sources.schemas import SCHEMAS
 from carryover.sources.workspace import Workspace
-from carryover.streaming.sink import Batch, Pace, add_to_totals, periods_of, remember, start_stream
+from carryover.streaming.sink import Batch, Pace, add_to_totals, compact, periods_of, remember, start_stream
 
 
 def reconcile_errors(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
@@ -111,5 +111,6 @@ def feedback(workspace: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     def apply_batch(batch: DataFrame) -> None:
         new, earlier = remember(workspace, "import_events", batch, pace.blocks_of("interface_id"))
         workspace.append("import_feedback", pairs(earlier.union(new.rows), new.rows).union(pairs(new.rows, earlier)))
+        compact(workspace, "import_feedback")
 
     return start_stream(workspace, "feedback", events, apply_batch, pace)

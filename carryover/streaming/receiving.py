@@ -21,7 +21,7 @@ from carryover.plans.validate import check_headers
 from carryover.settings import Settings
 from carryover.sources.schemas import PO_LINE_KEY, SCHEMAS, STAGED_LINES
 from carryover.sources.workspace import Workspace
-from carryover.streaming.sink import Batch, Pace, add_to_totals, remember, start_stream
+from carryover.streaming.sink import Batch, Pace, add_to_totals, compact, remember, start_stream
 
 
 def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace()) -> StreamingQuery:
@@ -58,11 +58,13 @@ def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace())
 
 def validate_headers(workspace: Workspace, settings: Settings, pace: Pace = Pace()) -> StreamingQuery:
     """Check the headers that arrive in the source folder, into ``passed_headers`` and ``failed_headers``."""
-    target = Target(workspace, settings)
+    target, tables = Target(workspace, settings), ("passed_headers", "failed_headers")
 
     def apply_batch(headers: DataFrame) -> None:
         passed = status.has_exact_status(status.VALIDATED)
-        workspace.route(check_headers(headers, target), passed, "passed_headers", "failed_headers", order="row_id")
+        workspace.route(check_headers(headers, target), passed, *tables, order="row_id")
+        for table in tables:
+            compact(workspace, table)
 
     arriving = workspace.sources.stream("staged_headers", pace.files_per_batch)
     pending = arriving.where(status.is_pending() & settings.in_range)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from carryover.sources.schemas import SCHEMAS
 from carryover.sources.workspace import Layout, Workspace, partition_of
 
 _MOST_FOLDERS_PER_PART = 8
+_MERGES = "merges"
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,24 @@ def remember(workspace: Workspace, table: str, rows: DataFrame, layout: Layout)
     return Batch(workspace.read(table, paths), set(map(partition_of, paths))), earlier
 
 
+def compact(workspace: Workspace, table: str) -> None:
+    """Keep the folders of a table that only grows few, by merging those that have been merged equally often.
+
+    Both the number of folders and the times that a row is rewritten grow with the logarithm of the batches.
+    """
+    for merges in count():
+        paths = workspace.paths(table)
+        alike = [path for path in paths if _merges_of(path) == merges]
+        if len(alike) < _MOST_FOLDERS_PER_PART:
+            return
+        workspace.keep(table, [path for path in paths if path not in alike])
+        workspace.append(table, workspace.read(table, alike), F.lit(merges + 1).alias(_MERGES))
+
+
+def _merges_of(path: str) -> int:
+    return int(partition_of(path)) if path.rpartition("/")[2].startswith(f"{_MERGES}=") else 0
+
+
 def add_to_totals(
     workspace: Workspace, table: str, rows: DataFrame, keys: Sequence[str], **aggregates: Callable[[str], Column]
 ) -> None:

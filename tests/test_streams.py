@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,11 +12,11 @@ from carryover.jobs.steps import run_step
 from carryover.plans.staging import Staging
 from carryover.queries.common import CUTOVER, trial
 from carryover.sources.files import Files
-from carryover.sources.tables import Tables
+from carryover.sources.tables import SchemaMismatch, Tables
 from carryover.sources.workspace import Workspace
 from carryover.status import IMPORT_ERROR, has_status
 from carryover.streaming import imports, receiving
-from carryover.streaming.sink import Pace, remember
+from carryover.streaming.sink import Pace, compact, remember
 from tests.support import INPUT_TABLES, Stop, bag, read_table, rows_of, stated, stop_at, write_table
 from tests.world import NOW, World
 
@@ -111,6 +112,37 @@ def test_the_extraction_stream_refuses_staging_with_loaded_lines(spark, tmp_path
         receiving.extract_lines(trial(spark, world.write(tmp_path)), CUTOVER)
 
 
+def test_a_stream_waits_for_its_first_file_but_refuses_one_without_a_column(spark, tmp_path):
+    folder = tmp_path / "legacy_transactions.parquet"
+    folder.mkdir()
+    (folder / "_SUCCESS").touch()
+    receiving.daily_receipts(Workspace.scratch(spark, tmp_path)).awaitTermination()
+    write_table(folder / "0.parquet", "legacy_transactions", [{"transaction_id": 1}])
+    pq.write_table(pq.read_table(folder / "0.parquet").drop_columns("quantity"), folder / "0.parquet")
+    with pytest.raises(SchemaMismatch, match="quantity is missing"):
+        receiving.daily_receipts(Workspace.scratch(spark, tmp_path))
+
+
+def test_a_batch_without_receipts_stages_nothing(spark, tmp_path):
+    world = World()
+    world.add("legacy_transactions", transaction_id=1, transaction_type="DELIVER")
+    workspace = Workspace.scratch(spark, world.write(tmp_path))
+    receiving.extract_lines(workspace, CUTOVER).awaitTermination()
+    assert workspace.state.marks["stream.extract_lines"] == 0 and workspace.read("staged_lines").isEmpty()
+
+
+def test_compacting_keeps_every_row_and_leaves_merged_folders_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("carryover.streaming.sink._MOST_FOLDERS_PER_PART", 2)
+    workspace, folders = Workspace.scratch(spark, World().write(tmp_path)), []
+    with workspace.transaction():
+        for number in range(7):
+            workspace.append("import_feedback", spark.range(number, number + 1).toDF("interface_id"))
+            compact(workspace, "import_feedback")
+            folders.append(workspace.paths("import_feedback"))
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3][0] in folders[6]
+    assert bag(workspace.read("import_feedback"), "interface_id") == {(number,): 1 for number in range(7)}
+
+
 def test_a_small_batch_rewrites_only_its_own_block_of_staging(spark, tmp_path):
     world, pace = World(), Pace(ids_per_block=10)
     for header in (1, 11, 21):
