@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the input, so that the join sorts and merges and neither side is broadcast.
+
+    Spark takes a few columns of a wide Parquet table for a small share of its compressed size, and would gather
+    millions of rows on the driver. Sorting can spill, and adaptive execution still splits a hot key.
+    """
+    return rows.hint("merge")
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row of aggregates per key, meant to be joined to rows among which a key may be hot.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import seconds_between
 from carryover.functions.labels import first_label
 from carryover.operators.frames import literal_rows, tagged_union, union_all
-from carryover.operators.groups import most_frequent, per_key
+from carryover.operators.groups import most_frequent, per_key, shuffled
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import RunningWindow
 from carryover.plans.legacy import (
@@ -119,7 +119,7 @@ def unusual_quantities(
     """Receipts whose quantity is a multiple or a fraction of the exact (lower) median of their item."""
     items = shipment_lines.where("item_id IS NOT NULL").select("shipment_line_id", "item_id")
     positive = distinct_receipts(transactions.where("quantity > 0"), "shipment_line_id", "quantity")
-    receipts = materialize(positive.join(items, "shipment_line_id").drop("shipment_line_id"))
+    receipts = materialize(positive.join(shuffled(items), "shipment_line_id").drop("shipment_line_id"))
     window = RunningWindow(["item_id"], ["quantity"])
     histogram = window.slice(receipts.groupBy("item_id", "quantity").agg(F.count("*").alias("times")))
     sizes = per_key(histogram, ["item_id"], F.sum("times").alias("item_receipts"))
