@@ -11,7 +11,7 @@ from carryover.jobs.interface import all_interface_rows, rewrite_pending
 from carryover.jobs.layouts import folders_of, put_staged, status_folder, take_staged
 from carryover.jobs.steps import StepSummary
 from carryover.operators.frames import union_all
-from carryover.operators.lineage import store
+from carryover.operators.lineage import materialize, store
 from carryover.plans import reconcile as plan
 from carryover.plans.load import INTERFACES
 from carryover.plans.staging import Staging, for_both
@@ -39,9 +39,9 @@ def take_verdicts(workspace: Workspace, settings: Settings) -> StepSummary:
     """Answer every pending interface row, for an import that reports its ``import_refusals`` by legacy ids."""
     staging, refusals = Staging.read(workspace), workspace.read("import_refusals")
     workspace.replace("import_answers", plan.import_answers(all_interface_rows(workspace), staging, refusals))
-    verdicts = workspace.read("import_answers").select(*plan.ROW_KEY, "verdict").distinct()
-    code = {"processing_status_code": F.coalesce("verdict", "processing_status_code")}
-    rewrite_pending(workspace, lambda rows: rows.join(verdicts, list(plan.ROW_KEY), "left").withColumns(code))
+    answers = workspace.read("import_answers")
+    refused = materialize(answers.where("verdict = 'ERROR'").select(*plan.ROW_KEY, "verdict").distinct())
+    rewrite_pending(workspace, lambda rows: plan.with_verdicts(rows, refused))
     return StepSummary()
 
 

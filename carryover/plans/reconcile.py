@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryover import status
-from carryover.operators.groups import joined_texts, per_key
+from carryover.operators.groups import joined_texts, per_key, shuffled
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, SHIPMENT, Staging, update_where, with_remark
 from carryover.sources.schemas import MESSAGE_WIDTH
 
@@ -59,10 +59,18 @@ def import_answers(interface_rows: DataFrame, staging: Staging, refusals: DataFr
         F.zeroifnull("shipment_line_id").alias("shipment_line_id"),
         "error_message",
     )
-    errors = sent.join(refused.distinct(), subject).select(*ROW_KEY, "error_message", F.lit("ERROR").alias("verdict"))
+    matched = sent.join(shuffled(refused.distinct()), subject)
+    errors = matched.select(*ROW_KEY, "error_message", F.lit("ERROR").alias("verdict"))
     return pending.join(errors.distinct(), list(ROW_KEY), "left").fillna({"verdict": "SUCCESS"})
 
 
+def with_verdicts(interface_rows: DataFrame, refused: DataFrame) -> DataFrame:
+    """Interface rows once all pending ones are answered. The wide rows meet only the ``refused``; the rest succeed."""
+    is_answered = status.has_import_status("PENDING") & F.isnotnull("record_type") & F.isnotnull("interface_id")
+    code = F.coalesce("verdict", F.when(is_answered, "SUCCESS"), "processing_status_code")
+    return interface_rows.join(refused, list(ROW_KEY), "left").withColumn("processing_status_code", code)
+
+
 def before_streamed_errors(staging: Staging, baseline: DataFrame) -> Staging:
     """Staging as it was before a stream failed some rows, so that no failure is passed on a second time."""
 

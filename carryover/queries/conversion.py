@@ -13,6 +13,7 @@ from carryover.jobs.by_ranges import validate_and_load_by_ranges
 from carryover.jobs.conversion import convert, resume_and_retry
 from carryover.jobs.rehearsal import rehearse
 from carryover.jobs.steps import log_faults, run_step
+from carryover.operators.groups import shuffled
 from carryover.plans.id_ranges import UnusableSetting
 from carryover.plans.staging import SHIPMENT, Staging
 from carryover.plans.target import resolve_context
@@ -26,9 +27,9 @@ _ROW = ["record_type", "row_id"]
 
 
 def _verdicts(workspace: Workspace, status_name: str, message_name: str) -> DataFrame:
-    """The status and message of every staged row, under the names given."""
+    """The status and message of every staged row, under the names given and ready to join."""
     rows = Staging.read(workspace).records("row_id", "process_status", "error_message")
-    return rows.toDF(*_ROW, status_name, message_name)
+    return shuffled(rows.toDF(*_ROW, status_name, message_name))
 
 
 def run_conversion(spark: SparkSession, folder: str, settings: Settings = CUTOVER) -> DataFrame:

@@ -209,7 +209,7 @@ class Workspace(Tables):
         """Write rows to a new folder, partitioned by their last column if asked; return the data folders."""
         self._require_transaction()
         path = self.new_path(table)
-        rows.write.parquet(path, partitionBy=rows.columns[-1] if partitioned else None)
+        rows.write.parquet(path, partitionBy=rows.columns[-1] if partitioned else None, compression="zstd")
         return [f"{path}/{name}" for name in self.files.names(f"{path}/*=*")] if partitioned else [path]
 
     def _commit_file(self, version: int) -> str:

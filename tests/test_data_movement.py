@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from carryover.plans.legacy import Legacy
+from carryover.queries.conversion import reconcile_after_resume
 from carryover.reports import legacy_quality
 from carryover.sources.tables import Tables
 from tests.support import bag
@@ -42,3 +43,13 @@ def test_unusual_quantities_do_not_broadcast_the_shipment_lines(spark, world, tm
     found = legacy_quality.unusual_quantities(legacy.transactions, legacy.shipment_lines)
     assert bag(found, "transaction_id", "direction") == {(6, "high"): 1}
     assert stored and not any(naming(nodes_of(rows, "BroadcastExchange"), "shipment_line_id") for rows in stored)
+
+
+def test_the_retry_cycle_stores_compactly_and_broadcasts_no_staging(spark, world, tmp_path, nodes_of):
+    world.add("import_refusals", shipment_header_id=1, shipment_line_id=1, error_message="closed")
+    found = reconcile_after_resume(spark, world.write(tmp_path))
+    statuses = bag(found, "import_status", "process_status")
+    assert statuses == {("import error", "interfaced"): 2, ("success", "success"): 10}
+    written = [name for name in found.inputFiles() if "/data/" in name]
+    assert written and all(name.endswith(".zstd.parquet") for name in written)
+    assert not nodes_of(found, "BroadcastExchange")
