@@ -50,9 +50,12 @@ def stage_work_rows(workspace: Workspace, settings: Settings) -> tuple[int, int]
 
 def stage_lines(workspace: Workspace, work: DataFrame) -> int:
     """Stage the latest receipts among some work rows, unless they are staged; return how many."""
-    lines = plan.receipt_lines(work, workspace.read("legacy_masters"))
-    if workspace.paths("staged_lines"):
-        lines = plan.not_among(lines, workspace.read_as_stored("staged_lines"), "transaction_id")
+
+    def not_staged(latest: DataFrame) -> DataFrame:
+        return plan.not_among(latest, workspace.read_as_stored("staged_lines"), "transaction_id")
+
+    choose = not_staged if workspace.paths("staged_lines") else None
+    lines = plan.receipt_lines(work, workspace.read("legacy_masters"), choose)
     return add_staged_rows(workspace, LINE, lines).count
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Choice = Callable[[DataFrame], DataFrame]
+
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the input, so that the join sorts and merges and neither side is broadcast.
@@ -32,13 +34,14 @@ def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return per_key(rows, keys, F.expr("count(*) AS _rows")).drop("_rows")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, choose: Choice | None = None) -> DataFrame:
     """The rows that hold their key's greatest ``order``. Ties all stay; rows with a null key all go.
 
-    The join back includes ``order``, which spreads the rows of a hot key over all partitions.
+    The join back includes ``order``, which spreads the rows of a hot key over all partitions. ``choose``
+    may thin out the keys with their greatest ``order`` before that, which spares the wide rows a second join.
     """
     greatest = rows.groupBy(*keys).agg(F.max(order).alias(order))
-    return rows.join(greatest, [*keys, order], "left_semi")
+    return rows.join(shuffled(choose(greatest) if choose else greatest), [*keys, order], "left_semi")
 
 
 def first_per_key(

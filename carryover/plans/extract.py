@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.text import like_prefix
-from carryover.operators.groups import distinct_keys, latest_per_key
+from carryover.operators.groups import Choice, distinct_keys, latest_per_key, shuffled
 from carryover.plans.legacy import Legacy, is_former_employee, is_receipt, master, receipt_quantity
 from carryover.plans.staging import SHIPMENT, Staging
 from carryover.sources.schemas import PO_LINE_KEY, po_line_attributes, shipment_attributes, transaction_attributes
@@ -126,9 +126,9 @@ def _with_parties(rows: DataFrame, masters: DataFrame, vendor: str, site: str, e
     )
 
 
-def latest_receipts(work: DataFrame) -> DataFrame:
-    """The work rows of each PO line's most recently entered receipt."""
-    return latest_per_key(work, PO_LINE_KEY, "transaction_id")
+def latest_receipts(work: DataFrame, choose: Choice | None = None) -> DataFrame:
+    """The work rows of each PO line's most recently entered receipt; ``choose`` picks among their keys and ids."""
+    return latest_per_key(work, PO_LINE_KEY, "transaction_id", choose)
 
 
 def as_lines(latest: DataFrame, masters: DataFrame) -> DataFrame:
@@ -150,9 +150,9 @@ def as_lines(latest: DataFrame, masters: DataFrame) -> DataFrame:
     )
 
 
-def receipt_lines(work: DataFrame, masters: DataFrame) -> DataFrame:
+def receipt_lines(work: DataFrame, masters: DataFrame, choose: Choice | None = None) -> DataFrame:
     """The staged lines for work rows. If a latest receipt cannot be staged, no older one takes its place."""
-    return as_lines(latest_receipts(work), masters)
+    return as_lines(latest_receipts(work, choose), masters)
 
 
 def receipt_headers(work: DataFrame, lines: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def receipt_headers(work: DataFrame, lines: DataFrame) -> DataFrame:
 
 def not_among(rows: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """The rows whose key no staged row has, whatever its status."""
-    return rows.join(distinct_keys(staged, key), key, "left_anti")
+    return rows.join(shuffled(distinct_keys(staged, key)), key, "left_anti")
 
 
 def marked_shipments(staging: Staging) -> DataFrame:

@@ -5,11 +5,14 @@ from dataclasses import replace
 
 import pytest
 
+from carryover.jobs.extract import stage_lines, stage_work_rows
 from carryover.plans.legacy import Legacy
+from carryover.queries.common import CUTOVER, trial
 from carryover.queries.conversion import reconcile_after_resume
 from carryover.reports import legacy_quality
 from carryover.sources.tables import Tables
-from tests.support import bag
+from carryover.sources.workspace import Workspace
+from tests.support import bag, configured
 from tests.world import World
 
 
@@ -53,3 +56,26 @@ def test_the_retry_cycle_stores_compactly_and_broadcasts_no_staging(spark, world
     written = [name for name in found.inputFiles() if "/data/" in name]
     assert written and all(name.endswith(".zstd.parquet") for name in written)
     assert not nodes_of(found, "BroadcastExchange")
+
+
+@pytest.fixture
+def appended(monkeypatch):
+    """Per table, the frames that have been appended to it in any workspace."""
+    frames, append = {}, Workspace.append
+
+    def watched(workspace, table, rows, *arguments, **named):
+        frames.setdefault(table, []).append(rows)
+        return append(workspace, table, rows, *arguments, **named)
+
+    monkeypatch.setattr(Workspace, "append", watched)
+    return frames
+
+
+def test_adding_new_receipts_shuffles_their_attributes_once(spark, world, tmp_path, appended, nodes_of):
+    world.staged_line(1)
+    workspace = trial(spark, world.write(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), workspace.transaction():
+        stage_work_rows(workspace, CUTOVER)
+        assert stage_lines(workspace, workspace.read("work_rows")) == 5
+        wide = naming(nodes_of(appended["staged_lines"][0], "Exchange"), "(transaction_attributes|attribute1_11i_txn)")
+    assert len([node for node in wide if re.search(r"hashpartitioning\(.*transaction_id#", node)]) == 1
