@@ -19,6 +19,14 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal rows by their keys to at least so many tasks, which adaptive execution will not merge again.
+
+    It merges by compressed bytes, and ids or mostly empty rows take many times that in memory.
+    """
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row of aggregates per key, meant to be joined to rows among which a key may be hot.
 

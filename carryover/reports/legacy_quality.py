@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import seconds_between
 from carryover.functions.labels import first_label
 from carryover.operators.frames import literal_rows, tagged_union, union_all
-from carryover.operators.groups import most_frequent, per_key, shuffled
+from carryover.operators.groups import most_frequent, per_key, shuffled, spread
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import RunningWindow
 from carryover.plans.legacy import (
@@ -42,6 +42,9 @@ _MASTER_COLUMNS = {
     "legacy_shipment_lines": {"ship_to_location_id": "location", "category_id": "category", "item_id": "item"},
 }
 
+_IDS_PER_TASK = 500_000
+_SHARES_OF_AN_ID = 64
+
 
 def orphan_references(legacy: Legacy) -> DataFrame:
     """Ids that lead nowhere, with the number of rows that hold them and the first of those rows."""
@@ -63,10 +66,20 @@ def orphan_references(legacy: Legacy) -> DataFrame:
         return counted(table, ids.where("missing_id IS NOT NULL").join(master_ids, ["kind", "missing_id"], "left_anti"))
 
     def among_rows(table: str, column: str, others: DataFrame, key: str) -> DataFrame:
-        """Against a big table, counting first takes the hot ids out of the join."""
-        ids = tables[table].where(F.isnotnull(column))
-        ids = ids.selectExpr("*", f"'{column}' AS column_name", f"{column} AS missing_id")
-        return counted(table, ids).join(others.selectExpr(f"{key} AS missing_id").distinct(), "missing_id", "left_anti")
+        """Against a big table, ids meet in tasks of a fixed size. Counting them in shares first takes out hot ones."""
+        own_id, size = tables[table].columns[0], tables[table].count()
+        share = f"pmod(xxhash64({own_id}), {_SHARES_OF_AN_ID}) AS share"
+        ids = tables[table].where(F.isnotnull(column)).selectExpr(own_id, f"{column} AS missing_id", share)
+        shares = spread(ids, size // _IDS_PER_TASK, "missing_id", "share").groupBy("missing_id", "share")
+        wanted = shares.agg(F.count("*").alias("row_count"), F.min(own_id).alias("first_id")).drop("share")
+        both = union_all([wanted, others.selectExpr(f"{key} AS missing_id").dropna()])
+        totals = spread(both, (size + others.count()) // _IDS_PER_TASK, "missing_id").groupBy("missing_id").agg(
+            F.expr("coalesce(sum(row_count), 0) AS row_count"),
+            F.expr("min(first_id) AS first_id"),
+            F.expr("count(*) > count(row_count) AS found"),
+        )
+        names = (f"'{table}' AS table_name", f"'{column}' AS column_name")
+        return totals.where("NOT found").selectExpr(*names, "missing_id", "row_count", "first_id")
 
     orphans = [
         *[among_masters(table, kinds) for table, kinds in _MASTER_COLUMNS.items()],

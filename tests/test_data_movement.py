@@ -79,3 +79,16 @@ def test_adding_new_receipts_shuffles_their_attributes_once(spark, world, tmp_pa
         assert stage_lines(workspace, workspace.read("work_rows")) == 5
         wide = naming(nodes_of(appended["staged_lines"][0], "Exchange"), "(transaction_attributes|attribute1_11i_txn)")
     assert len([node for node in wide if re.search(r"hashpartitioning\(.*transaction_id#", node)]) == 1
+
+
+def test_orphans_are_sought_in_tasks_of_a_fixed_size(spark, world, tmp_path, nodes_of):
+    world.old("item", 1)
+    for number in (7, 8):
+        world.transaction(number, po=1, shipment=1, parent_transaction_id=99)
+    world.tables["legacy_transactions"] *= 2
+    legacy = Legacy.read(Tables(spark, world.write(tmp_path)))
+    found = legacy_quality.orphan_references(legacy)
+    assert bag(found) == {("legacy_transactions", "parent_transaction_id", 99, 4, 7): 1}
+    many = spark.range(200_000_000).selectExpr("id AS po_line_location_id")
+    shuffles = nodes_of(legacy_quality.orphan_references(replace(legacy, po_lines=many)), "Exchange")
+    assert any(", 400), REPARTITION_BY_NUM" in node for node in shuffles)
