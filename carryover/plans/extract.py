@@ -82,20 +82,19 @@ def work_rows(legacy: Legacy, po_lines: DataFrame) -> DataFrame:
         "reason_id",
         _packed(transaction_attributes(), "transaction_attributes"),
     )
-    return (
-        receipts.join(orders, list(PO_LINE_KEY))
-        .join(_shipment_lines(legacy), [SHIPMENT, "shipment_line_id"])
-        .join(_shipment_headers(legacy), SHIPMENT)
+    gathered = (
+        receipts.join(shuffled(orders), list(PO_LINE_KEY))
+        .join(shuffled(_shipment_lines(legacy)), [SHIPMENT, "shipment_line_id"])
+        .join(shuffled(_shipment_headers(legacy)), SHIPMENT)
         .where(like_prefix(F.col("legacy_po_number"), F.col("typed_po_number")))
     )
+    return _with_shipment_masters(gathered, legacy.masters)
 
 
 def _shipment_lines(legacy: Legacy) -> DataFrame:
-    key = "ship_to_location_id"
-    ship_to = master(legacy.masters, "location", key, ship_to_location_code="code", ship_to_organization_id="parent_id")
     attributes = shipment_attributes()
     lines = legacy.shipment_lines.selectExpr("*", _packed(attributes, "line_attributes"))
-    return lines.drop(*attributes).join(ship_to, key)
+    return lines.drop(*attributes)
 
 
 def _shipment_headers(legacy: Legacy) -> DataFrame:
@@ -103,9 +102,16 @@ def _shipment_headers(legacy: Legacy) -> DataFrame:
     headers = legacy.shipment_headers.selectExpr(
         "*", "attribute9 AS typed_po_number", _packed(attributes, "header_attributes")
     )
-    terms = master(legacy.masters, "terms", "payment_terms_id", payment_terms="name")
-    with_terms = headers.drop(*attributes).join(terms, "payment_terms_id", "left")
-    return _with_parties(with_terms, legacy.masters, "vendor_id", "vendor_site_id", "employee_id")
+    return headers.drop(*attributes)
+
+
+def _with_shipment_masters(rows: DataFrame, masters: DataFrame) -> DataFrame:
+    """Names are far wider than ids, so they are added only after the large tables have met."""
+    key = "ship_to_location_id"
+    ship_to = master(masters, "location", key, ship_to_location_code="code", ship_to_organization_id="parent_id")
+    terms = master(masters, "terms", "payment_terms_id", payment_terms="name")
+    placed = rows.join(ship_to, key).join(terms, "payment_terms_id", "left")
+    return _with_parties(placed, masters, "vendor_id", "vendor_site_id", "employee_id")
 
 
 def _with_parties(rows: DataFrame, masters: DataFrame, vendor: str, site: str, employee: str) -> DataFrame:
@@ -158,7 +164,8 @@ def receipt_lines(work: DataFrame, masters: DataFrame, choose: Choice | None = N
 def receipt_headers(work: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct headers that the work rows give for the shipments of ``lines``.
 
-    Both sides are made distinct before they meet, so a shipment with very many lines is not squared.
+    The lines shrink to their distinct site codes first, so a shipment with very many lines is not squared. The
+    headers are made distinct where the join has brought them, which takes no second shuffle.
     """
     headers = work.selectExpr(
         SHIPMENT,
@@ -171,7 +178,7 @@ def receipt_headers(work: DataFrame, lines: DataFrame) -> DataFrame:
         "payment_terms",
         "header_attributes",
     )
-    paired = headers.distinct().join(lines.select(SHIPMENT, "vendor_site_code").distinct(), SHIPMENT)
+    paired = headers.join(shuffled(lines.select(SHIPMENT, "vendor_site_code").distinct()), SHIPMENT).distinct()
     return _as_new(paired, *_unpacked("header_attributes", shipment_attributes("_11i")))
 
 

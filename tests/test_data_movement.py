@@ -6,6 +6,8 @@ from dataclasses import replace
 import pytest
 
 from carryover.jobs.extract import stage_lines, stage_work_rows
+from carryover.operators.lineage import materialize
+from carryover.plans.extract import receipt_headers, work_rows
 from carryover.plans.legacy import Legacy
 from carryover.queries.common import CUTOVER, trial
 from carryover.queries.conversion import reconcile_after_resume
@@ -40,7 +42,7 @@ def naming(nodes, column):
 
 
 def test_unusual_quantities_do_not_broadcast_the_shipment_lines(spark, world, tmp_path, monkeypatch, nodes_of):
-    stored, materialize = [], legacy_quality.materialize
+    stored = []
     monkeypatch.setattr(legacy_quality, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     legacy = Legacy.read(Tables(spark, world.write(tmp_path)))
     found = legacy_quality.unusual_quantities(legacy.transactions, legacy.shipment_lines)
@@ -92,3 +94,16 @@ def test_orphans_are_sought_in_tasks_of_a_fixed_size(spark, world, tmp_path, nod
     many = spark.range(200_000_000).selectExpr("id AS po_line_location_id")
     shuffles = nodes_of(legacy_quality.orphan_references(replace(legacy, po_lines=many)), "Exchange")
     assert any(", 400), REPARTITION_BY_NUM" in node for node in shuffles)
+
+
+def test_gathering_work_rows_broadcasts_only_masters_and_shuffles_no_names(spark, world, tmp_path, nodes_of):
+    legacy = Legacy.read(Tables(spark, world.write(tmp_path)))
+    work = work_rows(legacy, legacy.po_lines)
+    shuffles = nodes_of(work, "Exchange")
+    assert shuffles and not naming(shuffles, "(vendor_name|employee_name|payment_terms|ship_to_location_code)")
+    assert not naming(nodes_of(work, "BroadcastExchange"), "(po_line_id|shipment_header_id)")
+    stored = materialize(work)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        headers = receipt_headers(stored, stored)
+        assert len(naming(nodes_of(headers, "Exchange"), "header_attributes")) == 1
+    assert bag(headers, "vendor_name", "ship_to_location_code") == {("Acme Mills", "123"): 6}
