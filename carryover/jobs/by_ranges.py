@@ -2,7 +2,8 @@
 
 A range checks its rows alone. What rows owe to each other, across ranges too, is decided for all of them before
 any is loaded: which shipments fail as a whole, and which of several rows with one interface id is written. Rows
-that take part lie in one folder per range, so a range reads and rewrites only its own.
+that take part lie in one folder per range, so a range reads and rewrites only its own. The target's orders and
+receipts are dealt to the ranges beforehand, so that no range has to group all of them again.
 """
 
 from __future__ import annotations
@@ -20,16 +21,20 @@ from carryover.jobs.layouts import BY_OUTCOME, by_range
 from carryover.jobs.process import UNSETTLED_MARK, assign_groups, carry_out_verdicts, log_verdicts
 from carryover.jobs.steps import StepSummary, run_per_range, run_step
 from carryover.jobs.validate import validation_counts
+from carryover.operators.lineage import materialize, short_lived_results
 from carryover.operators.ranges import EvenSplit
 from carryover.plans import validate as plan
 from carryover.plans.id_ranges import configured_range_count, split_conversion_ids
 from carryover.plans.load import INTERFACES, Interface
+from carryover.plans.lookups import candidates_by_part
 from carryover.plans.staging import HEADER, INTERFACE_ID, LINE, RECORD_TYPES, STAGING_TABLE, Staging, for_both
 from carryover.plans.target import Target
 from carryover.session import side_by_side
 from carryover.settings import Settings
 from carryover.sources.workspace import Layout, Workspace
 
+_RANGE = "range_start"
+
 
 @dataclass(frozen=True)
 class RangedRun:
@@ -46,7 +51,8 @@ def validate_and_load_by_ranges(workspace: Workspace, settings: Settings) -> Ran
     if not split:
         return None
     steps = _Steps(split, Target(workspace, replace(settings, ids=split.covered)))
-    run_per_range(workspace, settings, steps.check_range, split)
+    with short_lived_results(workspace.spark):
+        run_per_range(workspace, settings, steps.with_candidates(workspace).check_range, split)
     validated = run_step(workspace, steps.target.settings, steps.settle_ranges)
     loaded = run_per_range(workspace, settings, steps.load_range, split)
     run_step(workspace, steps.target.settings, assign_groups)
@@ -57,14 +63,22 @@ def validate_and_load_by_ranges(workspace: Workspace, settings: Settings) -> Ran
 class _Steps:
     split: EvenSplit
     target: Target
+    candidates: tuple[DataFrame, ...] = ()
 
     @cached_property
     def layout(self) -> Layout:
         takes_part = ", ".join(f"'{name.upper()}'" for name in (*status.PENDING, status.VALIDATED))
         return by_range(self.split, f"upper(process_status) IN ({takes_part})")
 
+    def with_candidates(self, workspace: Workspace) -> _Steps:
+        pending = workspace.read(STAGING_TABLE[LINE]).where(status.is_pending() & self.target.settings.in_range)
+        dealt = candidates_by_part(pending.withColumn(_RANGE, self.layout.column), _RANGE, self.target)
+        stores = [partial(materialize, rows.sortWithinPartitions(_RANGE)) for rows in dealt]
+        return replace(self, candidates=tuple(side_by_side(workspace.spark, *stores)))
+
     def check_range(self, workspace: Workspace, settings: Settings) -> StepSummary:
         marks, selected = workspace.state.marks, status.is_pending() & settings.in_range
+        target = self.target.narrowed(*[rows.where(F.col(_RANGE) == str(settings.ids.low)) for rows in self.candidates])
         if UNSETTLED_MARK not in marks:
             for record_type, last_id in last_interface_ids(workspace).items():
                 note_taken(workspace, INTERFACE_ID[record_type], last_id)
@@ -73,7 +87,7 @@ class _Steps:
         def check(record_type: str) -> None:
             table, id_column = STAGING_TABLE[record_type], INTERFACE_ID[record_type]
             taken = workspace.take(table, self.layout, {str(settings.ids.low)})
-            results = plan.check_alone(taken.where(selected), record_type, self.target, marks[id_column])
+            results = plan.check_alone(taken.where(selected), record_type, target, marks[id_column])
             rows = plan.with_results(taken.where(selected), record_type, results).unionByName(taken.where(~selected))
             written = workspace.append(table, rows, self.layout.column, greatest_id=F.max(id_column))
             note_taken(workspace, id_column, written.metrics["greatest_id"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carryover.functions.dates import current_at, ends_after
 from carryover.functions.labels import first_label
 from carryover.functions.text import fill_in
+from carryover.operators.groups import shuffled
 from carryover.operators.lookup import AMBIGUOUS, FOUND, MISSING, SKIPPED, exact_one, outcome_of
 from carryover.plans.target import Target
 from carryover.sources.schemas import PO_LINE_KEY
@@ -303,6 +304,21 @@ LINE_RULES = (
 )
 
 
+def candidates_by_part(lines: DataFrame, part: str, target: Target) -> tuple[DataFrame, DataFrame]:
+    """The target's PO lines and receipts that the line rules can match, once for each ``part`` of the lines.
+
+    An order comes whole, whether a line names it by its number or by a stored id.
+    """
+    numbers = lines.select(part, "po_number").distinct()
+    named = target.po_lines.join(shuffled(numbers), "po_number").select(part, "po_header_id")
+    orders = named.union(lines.select(part, "po_header_id_r12")).distinct()
+    sources = lines.selectExpr(part, "shipment_line_id AS interface_source_line_id").distinct()
+    return (
+        target.po_lines.join(shuffled(orders), "po_header_id"),
+        target.receipts.join(shuffled(sources), "interface_source_line_id"),
+    )
+
+
 def apply_rules(rows: DataFrame, target: Target, *rules: Rule) -> DataFrame:
     """Apply rules in order; a later one sees the ids that the earlier ones found.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -125,6 +126,12 @@ class Target:
         (row,) = resolve_context(self.masters, self.settings).collect()
         return RunContext(**row.asDict())
 
+    def narrowed(self, po_lines: DataFrame, receipts: DataFrame) -> Target:
+        """The same target for staged rows that can match only some of its PO lines and receipts."""
+        part = copy.copy(self)
+        part.context, part.po_lines, part.receipts = self.context, po_lines, receipts
+        return part
+
     def master(self, kind: str) -> DataFrame:
         """The masters of one kind."""
         return self.masters.where(is_kind(kind))

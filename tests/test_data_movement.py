@@ -5,8 +5,10 @@ from dataclasses import replace
 
 import pytest
 
+from carryover.jobs.by_ranges import validate_and_load_by_ranges
 from carryover.jobs.extract import stage_lines, stage_work_rows
 from carryover.operators.lineage import materialize
+from carryover.plans import validate
 from carryover.plans.extract import receipt_headers, work_rows
 from carryover.plans.legacy import Legacy
 from carryover.queries.common import CUTOVER, trial
@@ -107,3 +109,25 @@ def test_gathering_work_rows_broadcasts_only_masters_and_shuffles_no_names(spark
         headers = receipt_headers(stored, stored)
         assert len(naming(nodes_of(headers, "Exchange"), "header_attributes")) == 1
     assert bag(headers, "vendor_name", "ship_to_location_code") == {("Acme Mills", "123"): 6}
+
+
+def test_a_range_looks_only_at_its_own_orders_and_receipts(spark, world, tmp_path, monkeypatch):
+    world.new("value_map", 1, name="THREADS", code="RECEIPTS", code2="2")
+    numbers = {"po_line_num": 1, "shipment_num": 1, "po_distribution_num": 1}
+    for number, order in [(1, {"po_number": "R1"}), (2, {"po_header_id_r12": 9002})]:
+        world.staged_header(number, conversion_id=10 * number)
+        world.staged_line(number, conversion_id=10 * number, **order, **numbers)
+    ids = dict.fromkeys(["po_header_id", "po_line_id", "po_line_location_id", "po_distribution_id"], 9002)
+    world.add("target_receipts", transaction_id=1, interface_source_line_id=2, **ids)
+    seen, check = [], validate.check_lines_alone
+
+    def watched(lines, target):
+        seen.append((bag(target.po_lines, "po_header_id"), target.receipts.count()))
+        return check(lines, target)
+
+    monkeypatch.setattr(validate, "check_lines_alone", watched)
+    workspace = trial(spark, world.write(tmp_path))
+    validate_and_load_by_ranges(workspace, CUTOVER)
+    assert seen == [({(9001,): 1}, 0), ({(9002,): 1}, 1)]
+    lines = bag(workspace.read("staged_lines"), "po_distribution_id_r12", "process_status")
+    assert lines == {(9001, "interfaced"): 1, (9002, "validation error"): 1}
