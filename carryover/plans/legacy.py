@@ -21,6 +21,9 @@ FORMER_EMPLOYEE = 9
 # Quantities are settled to one decimal place, so a smaller difference counts as none.
 QUANTITY_TOLERANCE = Decimal("0.05")
 
+# Every task can hold the ids of so many transactions, to drop other rows before they are shuffled.
+_MOST_IDS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Legacy:
@@ -49,13 +52,17 @@ class Legacy:
         """The tables cut down to what extracting some transactions needs; the extraction's result is the same.
 
         The transactions are stored, and the spans of their ids go to the scans of the other tables. Ids rise with
-        time, so for recent transactions Parquet skips nearly all of the history.
+        time, so for recent transactions Parquet skips nearly all of the history. Within the spans, rows are picked
+        by id only for few transactions; for many, that is left to the joins of the extraction.
         """
         keys = ("po_line_location_id", "shipment_header_id", "shipment_line_id")
         stored = store(transactions, **{key: F.struct(F.min(key), F.max(key)) for key in keys})
 
         def used(rows: DataFrame, key: str) -> DataFrame:
-            return rows.where(F.col(key).between(*stored.metrics[key])).join(stored.rows.select(key), key, "left_semi")
+            spanned = rows.where(F.col(key).between(*stored.metrics[key]))
+            if stored.count > _MOST_IDS_PER_TASK:
+                return spanned
+            return spanned.join(stored.rows.select(key), key, "left_semi")
 
         return replace(
             self,

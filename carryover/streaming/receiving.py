@@ -13,6 +13,7 @@ from carryover import status
 from carryover.functions.dates import SECONDS_PER_DAY, seconds_between
 from carryover.jobs.ids import add_staged_rows, last_row_id
 from carryover.operators.frames import conform
+from carryover.operators.groups import shuffled
 from carryover.plans import extract
 from carryover.plans.legacy import Legacy, is_receipt, open_po_lines
 from carryover.plans.staging import LINE
@@ -49,7 +50,8 @@ def extract_lines(workspace: Workspace, settings: Settings, pace: Pace = Pace())
         last_row_id(workspace, LINE)
         workspace.append("latest_receipts", not_replaced("latest_receipts").unionByName(winners.rows), blocks.column)
         workspace.append("staged_lines", not_replaced("staged_lines"), blocks.column)
-        lines = extract.as_lines(work.rows.join(winners.rows, "transaction_id", "left_semi"), legacy.masters)
+        latest = work.spread_by("transaction_id").join(shuffled(winners.rows), "transaction_id", "left_semi")
+        lines = extract.as_lines(latest, legacy.masters)
         add_staged_rows(workspace, LINE, conform(lines, STAGED_LINES).distinct(), blocks)
 
     transactions = workspace.sources.stream("legacy_transactions", pace.files_per_batch).where(is_receipt())

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carryover.operators.frames import conform
+from carryover.operators.groups import spread
 from carryover.operators.lineage import short_lived_results, store
 from carryover.sources.schemas import SCHEMAS
 from carryover.sources.workspace import Layout, Workspace, partition_of
 
 _MOST_FOLDERS_PER_PART = 8
 _MERGES = "merges"
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -65,16 +67,21 @@ def start_stream(
 
 @dataclass(frozen=True)
 class Batch:
-    """Stored rows, and the ``parts`` of a layout that they fall into."""
+    """Stored rows, the ``parts`` of a layout that they fall into, and their number."""
 
     rows: DataFrame
     parts: set[str]
+    count: int
 
     @classmethod
     def of(cls, rows: DataFrame, layout: Layout) -> Batch:
         """Compute rows once, noting their parts on the way."""
         stored = store(rows, parts=F.collect_set(layout.column))
-        return cls(stored.rows, set(stored.metrics["parts"]))
+        return cls(stored.rows, set(stored.metrics["parts"]), stored.count)
+
+    def spread_by(self, key: str) -> DataFrame:
+        """The rows dealt by a key that is never hot, so that a larger batch makes more tasks and not larger ones."""
+        return spread(self.rows, self.count // _ROWS_PER_TASK, key)
 
 
 def periods_of(time: str, pattern: str) -> Layout:
@@ -93,8 +100,8 @@ def remember(workspace: Workspace, table: str, rows: DataFrame, layout: Layout)
     if crowded := {part for part in arrived.parts if folders[part] >= _MOST_FOLDERS_PER_PART}:
         workspace.append(table, workspace.take(table, layout, crowded), layout.column)
     earlier = workspace.read_part(table, layout, arrived.parts)
-    paths = workspace.append(table, arrived.rows.subtract(earlier), layout.column).paths
-    return Batch(workspace.read(table, paths), set(map(partition_of, paths))), earlier
+    added = workspace.append(table, arrived.rows.subtract(earlier), layout.column)
+    return Batch(workspace.read(table, added.paths), set(map(partition_of, added.paths)), added.count), earlier
 
 
 def compact(workspace: Workspace, table: str) -> None:

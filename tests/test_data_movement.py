@@ -16,6 +16,7 @@ from carryover.queries.conversion import reconcile_after_resume
 from carryover.reports import legacy_quality
 from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
+from carryover.streaming.sink import Batch, Pace
 from tests.support import bag, configured
 from tests.world import World
 
@@ -131,3 +132,14 @@ def test_a_range_looks_only_at_its_own_orders_and_receipts(spark, world, tmp_pat
     assert seen == [({(9001,): 1}, 0), ({(9002,): 1}, 1)]
     lines = bag(workspace.read("staged_lines"), "po_distribution_id_r12", "process_status")
     assert lines == {(9001, "interfaced"): 1, (9002, "validation error"): 1}
+
+
+def test_a_large_batch_makes_more_tasks_and_is_not_broadcast(spark, world, tmp_path, nodes_of):
+    legacy = Legacy.read(Tables(spark, world.write(tmp_path)))
+    ids = [f"id % 3 AS {key}" for key in ("po_line_location_id", "shipment_header_id", "shipment_line_id")]
+    needed = legacy.around(spark.range(1_000_000).selectExpr(*ids))
+    assert not nodes_of(needed.shipment_lines, "BroadcastExchange")
+    assert bag(needed.shipment_lines, "shipment_line_id") == {(1,): 1, (2,): 1}
+    spread = Batch.of(spark.range(1_000_000), Pace().blocks_of("id")).spread_by("id")
+    sizes = spread.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sizes.where("count > 60000").isEmpty()
