@@ -31,11 +31,11 @@ def refresh_lines(workspace: Workspace, settings: Settings) -> DataFrame:
         stage_work_rows(workspace, settings)
         staged = workspace.read_as_stored("staged_lines")
         compared, others = staged.where(settings.in_range), staged.where(~settings.in_range)
-        extracted = receipt_lines(workspace.read("work_rows"), workspace.read("legacy_masters"))
-        actions = materialize(plan.refresh_actions(compared, extracted))
-        kept = plan.lines_with_action(compared, actions, "keep", "locked")
-        keep_staged_rows(workspace, LINE, others.unionByName(kept))
-        add_staged_rows(workspace, LINE, plan.lines_with_action(extracted, actions, "insert", "replace"))
+        work, masters = workspace.read("work_rows"), workspace.read("legacy_masters")
+        actions = materialize(plan.refresh_actions(compared, receipt_lines(work, masters)))
+        keep_staged_rows(workspace, LINE, others.unionByName(plan.kept_lines(compared, actions)))
+        fresh = receipt_lines(work, masters, lambda keys: plan.lines_with_action(keys, actions, "insert", "replace"))
+        add_staged_rows(workspace, LINE, fresh)
     return actions
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carryover import status
 from carryover.functions.labels import first_label
-from carryover.operators.groups import per_key, varies
+from carryover.operators.groups import per_key, shuffled, varies
 from carryover.plans.reconcile import ROW_KEY
 from carryover.plans.staging import HEADER, SHIPMENT, Staging, update_where
 from carryover.sources.schemas import PO_LINE_KEY, shipment_attributes
@@ -59,7 +59,14 @@ def refresh_actions(staged: DataFrame, extracted: DataFrame) -> DataFrame:
 
 def lines_with_action(lines: DataFrame, actions: DataFrame, *wanted: str) -> DataFrame:
     """The lines whose PO line has one of the wanted ``refresh_actions``."""
-    return lines.join(actions.where(F.col("action").isin(*wanted)), list(PO_LINE_KEY), "left_semi")
+    return lines.join(shuffled(actions.where(F.col("action").isin(*wanted))), list(PO_LINE_KEY), "left_semi")
+
+
+def kept_lines(staged: DataFrame, actions: DataFrame) -> DataFrame:
+    """The staged lines that their ``refresh_actions`` leave. A loaded one locks its own PO line, so needs no join."""
+    is_loaded = status.has_status(*status.LOADED)
+    loaded = staged.where(is_loaded).dropna(subset=PO_LINE_KEY)
+    return loaded.unionByName(lines_with_action(staged.where(~is_loaded), actions, "keep", "locked"))
 
 
 def stuck_shipments(staging: Staging) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from carryover.jobs.by_ranges import validate_and_load_by_ranges
 from carryover.jobs.extract import stage_lines, stage_work_rows
+from carryover.jobs.upkeep import refresh_lines
 from carryover.operators.lineage import materialize
 from carryover.plans import validate
 from carryover.plans.extract import receipt_headers, work_rows
@@ -143,3 +144,18 @@ def test_a_large_batch_makes_more_tasks_and_is_not_broadcast(spark, world, tmp_p
     spread = Batch.of(spark.range(1_000_000), Pace().blocks_of("id")).spread_by("id")
     sizes = spread.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert sizes.where("count > 60000").isEmpty()
+
+
+def test_a_refresh_shuffles_fresh_lines_once_and_broadcasts_no_keys(spark, world, tmp_path, appended, nodes_of):
+    world.staged_line(1, process_status="success")
+    world.staged_line(2)
+    world.staged_line(3, receipt_quantity=6)
+    world.staged_line(9)
+    workspace = trial(spark, world.write(tmp_path))
+    actions = bag(refresh_lines(workspace, CUTOVER), "action")
+    assert actions == {("locked",): 1, ("replace",): 1, ("keep",): 1, ("delete",): 1, ("insert",): 3}
+    lines = bag(workspace.read("staged_lines"), "transaction_id", "receipt_quantity")
+    assert lines == {(number, 1 if number == 1 else 6): 1 for number in range(1, 7)}
+    kept, fresh = appended["staged_lines"]
+    assert not naming(nodes_of(kept, "BroadcastExchange") + nodes_of(fresh, "BroadcastExchange"), "po_line_id")
+    assert len(naming(nodes_of(fresh, "Exchange"), "(transaction_attributes|attribute1_11i_txn)")) == 1
