@@ -18,6 +18,7 @@ from carryover.functions.dates import current_at, ends_after
 from carryover.functions.labels import first_label
 from carryover.functions.text import fill_in
 from carryover.operators.groups import shuffled
+from carryover.operators.lineage import materialize
 from carryover.operators.lookup import AMBIGUOUS, FOUND, MISSING, SKIPPED, exact_one, outcome_of
 from carryover.plans.target import Target
 from carryover.sources.schemas import PO_LINE_KEY
@@ -129,7 +130,7 @@ class AlreadyLoaded(Rule):
         loaded = receipts.toDF(*self.inputs, "transaction_id").groupBy(*self.inputs).agg(
             F.expr("count(*) AS existing_rows"), F.expr("min(transaction_id) AS first_transaction_id")
         )
-        return rows.join(loaded, list(self.inputs), "left")
+        return rows.join(shuffled(loaded), list(self.inputs), "left")
 
     def results(self) -> dict[str, Column]:
         exists = F.isnotnull("existing_rows")
@@ -159,11 +160,14 @@ def _current_employees(target: Target) -> DataFrame:
 
 
 def _allowed_categories(target: Target) -> DataFrame:
-    """One row per way in which the run's category set allows a category; a repeated link is ambiguous."""
+    """One row per way in which the run's category set allows a category; a repeated link is ambiguous.
+
+    Stored, as Spark takes the size of a join for the product of its sides and would shuffle all lines to meet it.
+    """
     sets = target.master("category_set").where(F.col("name") == target.settings.category_set)
     links = target.master("category_link").selectExpr("master_id", "parent_id AS set_id")
     categories = target.master("category").where("flag = 'Y'").select("master_id", "code")
-    return categories.join(links, "master_id").join(sets.selectExpr("master_id AS set_id"), "set_id")
+    return materialize(categories.join(links, "master_id").join(sets.selectExpr("master_id AS set_id"), "set_id"))
 
 
 def _active_units(target: Target) -> DataFrame:
@@ -177,11 +181,11 @@ def _reasons(target: Target) -> DataFrame:
 def _approved_orders(target: Target) -> DataFrame:
     approved = F.expr("authorization_status = 'APPROVED' AND enabled_flag = 'Y'")
     active = current_at(target.now, "start_date_active", "end_date_active")
-    return target.po_lines.where(approved & active)
+    return shuffled(target.po_lines.where(approved & active))
 
 
 def _own_distributions(target: Target) -> DataFrame:
-    return target.po_lines.where(F.col("distribution_org_id") == target.id("org_id"))
+    return shuffled(target.po_lines.where(F.col("distribution_org_id") == target.id("org_id")))
 
 
 def _location_lookup(name: str, code: str, target_id: str, label: str) -> Lookup:
@@ -303,6 +307,9 @@ LINE_RULES = (
     ALREADY_LOADED,
 )
 
+# The line rules whose candidates are no masters but grow with the orders, so that each takes a shuffle.
+ORDER_RULES = (PO_HEADER, PO_LINE, ALREADY_LOADED)
+
 
 def candidates_by_part(lines: DataFrame, part: str, target: Target) -> tuple[DataFrame, DataFrame]:
     """The target's PO lines and receipts that the line rules can match, once for each ``part`` of the lines.

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from carryover import status
 from carryover.functions.text import empty_to_null, join_text
 from carryover.operators.frames import union_all
-from carryover.operators.groups import per_key
+from carryover.operators.groups import per_key, shuffled
 from carryover.operators.lineage import materialize
 from carryover.operators.ordered import number_rows
 from carryover.plans.attributes import derive_header_attributes, derive_line_attributes
-from carryover.plans.lookups import HEADER_RULES, LINE_RULES, Rule, apply_rules
+from carryover.plans.lookups import HEADER_RULES, LINE_RULES, ORDER_RULES, Rule, apply_rules
 from carryover.plans.staging import (
     HEADER,
     INTERFACE_ID,
@@ -101,8 +101,10 @@ def check_lines_alone(lines: DataFrame, target: Target) -> DataFrame:
     organizations = {"to_organization_id_r12": _organization(target, "to_organization_id")}
     if target.context.org_id is not None:
         organizations["from_organization_id_r12"] = _organization(target, "from_organization_id")
+    # The masters come first, so that the shuffles carry their ids and not the names that were looked up.
+    master_rules = [rule for rule in LINE_RULES if rule not in ORDER_RULES]
     return _with_verdict(
-        apply_rules(without_attributes(lines), target, *LINE_RULES),
+        apply_rules(apply_rules(without_attributes(lines), target, *master_rules), target, *ORDER_RULES),
         join_text(*_error_texts(target, LINE_RULES)),
         org_id_r12=target.id("org_id"),
         user_id_r12=target.id("user_id"),
@@ -167,7 +169,7 @@ def settle_shipments(checked: Staging, others: Staging, resting_headers: DataFra
     def settled(rows: Staging, joined: Staging) -> Staging:
         return Staging.of(lambda kind: _fail_with_shipment(joined[kind], kind).selectExpr(*rows[kind].columns))
 
-    with_facts = checked.map(lambda rows: rows.join(facts, SHIPMENT))
+    with_facts = checked.map(lambda rows: rows.join(shuffled(facts), SHIPMENT))
     return (
         settled(checked, Staging(with_facts.headers, check_parentage(with_facts.lines))),
         settled(others, others.map(lambda rows: rows.join(failed, SHIPMENT, "left"))),
@@ -176,7 +178,7 @@ def settle_shipments(checked: Staging, others: Staging, resting_headers: DataFra
 
 def merge_results(staged: DataFrame, results: DataFrame) -> DataFrame:
     """The staged rows that have a result, with the result's columns in place of their own."""
-    return staged.drop(*[name for name in results.columns if name != "row_id"]).join(results, "row_id")
+    return staged.drop(*[name for name in results.columns if name != "row_id"]).join(shuffled(results), "row_id")
 
 
 def check_alone(rows: DataFrame, record_type: str, target: Target, last_id: int) -> DataFrame:

@@ -12,6 +12,7 @@ from carryover.operators.lineage import materialize
 from carryover.plans import validate
 from carryover.plans.extract import receipt_headers, work_rows
 from carryover.plans.legacy import Legacy
+from carryover.plans.target import Target
 from carryover.queries.common import CUTOVER, trial
 from carryover.queries.conversion import reconcile_after_resume
 from carryover.reports import legacy_quality
@@ -159,3 +160,13 @@ def test_a_refresh_shuffles_fresh_lines_once_and_broadcasts_no_keys(spark, world
     kept, fresh = appended["staged_lines"]
     assert not naming(nodes_of(kept, "BroadcastExchange") + nodes_of(fresh, "BroadcastExchange"), "po_line_id")
     assert len(naming(nodes_of(fresh, "Exchange"), "(transaction_attributes|attribute1_11i_txn)")) == 1
+
+
+def test_checking_lines_broadcasts_no_orders_and_shuffles_no_names(spark, world, tmp_path, nodes_of):
+    world.staged_line(1, po_number="R9", vendor_num="100", vendor_name="Acme Mills", uom="XX")
+    tables = Tables(spark, world.write(tmp_path))
+    checked = validate.check_alone(tables.read("staged_lines"), "line", Target(tables, CUTOVER), 0)
+    assert not naming(nodes_of(checked, "BroadcastExchange"), "(_po_header|_po_line|existing_rows)")
+    assert not naming(nodes_of(checked, "Exchange"), "(vendor_name|employee_name|reason_name)")
+    message = " |po number R9 is not converted to r12 |UOM codeXX is not converted to r12"
+    assert bag(checked, "vendor_id_r12", "error_message") == {(511, message): 1}
