@@ -74,13 +74,12 @@ def land_export(workspace: Workspace, folder: str) -> DataFrame:
     month = month_of("transaction_date").alias("transaction_month")
     once = first_per_key(records.where(is_good).drop("raw"), [key], ["creation_date"], 1, "copy")
     fresh = once.join(workspace.read("landed_transactions"), key, "left_anti")
-    by_month = fresh.select("*", month).hint("rebalance", "transaction_month")
     bad = records.where(~is_good).selectExpr("raw.*", "outcome AS reason")
     newly_bad = bad.subtract(workspace.read("quarantined_records"))
     with workspace.transaction():
         side_by_side(
             workspace.spark,
-            lambda: workspace.append("landed_transactions", by_month, month),
+            lambda: workspace.append("landed_transactions", fresh, month),
             lambda: workspace.append("quarantined_records", newly_bad),
         )
         workspace.keep("legacy_transactions", workspace.paths("landed_transactions"))

@@ -16,6 +16,7 @@ from carryover.plans.target import Target
 from carryover.queries.common import CUTOVER, trial
 from carryover.queries.conversion import reconcile_after_resume
 from carryover.reports import legacy_quality
+from carryover.sources.export import land_export, write_export
 from carryover.sources.tables import Tables
 from carryover.sources.workspace import Workspace
 from carryover.streaming.sink import Batch, Pace
@@ -170,3 +171,11 @@ def test_checking_lines_broadcasts_no_orders_and_shuffles_no_names(spark, world,
     assert not naming(nodes_of(checked, "Exchange"), "(vendor_name|employee_name|reason_name)")
     message = " |po number R9 is not converted to r12 |UOM codeXX is not converted to r12"
     assert bag(checked, "vendor_id_r12", "error_message") == {(511, message): 1}
+
+
+def test_landing_shuffles_the_transactions_once(spark, world, tmp_path, appended, nodes_of):
+    workspace = Workspace.scratch(spark, world.write(tmp_path / "sources"))
+    write_export(workspace.read_as_stored("legacy_transactions"), str(tmp_path / "export"))
+    land_export(workspace, str(tmp_path / "export"))
+    assert workspace.read("landed_transactions").count() == 6
+    assert len(nodes_of(appended["landed_transactions"][0], "Exchange")) == 1
